@@ -1,0 +1,43 @@
+"""Steps that the learned models share."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starlift.sources.store import TableStore
+
+_FEATURE_SLOTS = 1 << 15
+
+
+def hashed_features(rows: DataFrame, **categories: Column) -> DataFrame:
+    """Add `features`, a one-hot vector of the categories.
+
+    Hashing keeps the model's size fixed, needs no pass to learn a vocabulary, and gives a value
+    that training never saw a slot whose weight is almost surely zero.
+    """
+    texts = {f"_{name}": value.cast("string") for name, value in categories.items()}
+    hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    return hasher.transform(rows.withColumns(texts)).drop(*texts)
+
+
+def fit_and_reload(estimator: Estimator, training: DataFrame, store: TableStore) -> Model:
+    """Fit a model, save it under `models/` in the store and return the saved one."""
+    model = estimator.fit(training)
+    path = f"{store.root}/models/{type(model).__name__}-{uuid4().hex}"
+    model.save(path)
+    return type(model).load(path)
+
+
+def clipped(value: Column, lowest: float, highest: float) -> Column:
+    """The value, held within bounds."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """The result of a model that had nothing to learn from."""
+    return spark.createDataFrame([], schema)

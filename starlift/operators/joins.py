@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlift.sources.filesystem import locate
-
 # A hot key is cut into slices of at most a quarter of an even shuffle partition.
 _SLICES_PER_PARTITION = 4
 
@@ -52,18 +49,14 @@ def lookup(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all files behind `table` stay within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether all that `table` reads stays within `spark.sql.autoBroadcastJoinThreshold`.
 
-    That bounds any projection or aggregate of them. A frame that reads no files has no known size.
+    The size of the sources bounds any projection or aggregate of them, whereas an estimate of the
+    result would be a guess. A source of unknown size, such as a database, never fits.
     """
-    room = _broadcast_limit(table.sparkSession)
-    files = table.inputFiles()
-    for uri in files:
-        filesystem, path = locate(unquote(uri))
-        room -= filesystem.get_file_info(path).size
-        if room < 0:
-            return False
-    return bool(files)
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+    return sum(map(int, sizes)) <= _broadcast_limit(table.sparkSession)
 
 
 def task_slots(spark: SparkSession) -> int:

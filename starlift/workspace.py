@@ -70,7 +70,11 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def now() -> datetime:
+    """The present in UTC, without a zone, as the tables store it."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def load_time(at: datetime | None = None) -> Column:
-    """A timestamp literal, by default the present in UTC, that stays the same on every retry."""
-    at = at or datetime.now(UTC).replace(tzinfo=None)
-    return F.lit(at.isoformat()).cast("timestamp_ntz")
+    """A timestamp literal, by default `now`, that stays the same on every retry."""
+    return F.lit((at or now()).isoformat()).cast("timestamp_ntz")
