@@ -12,6 +12,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starlift.functions.columns import takes_names
+
+_MONEY = "decimal(12,2)"
+
 _NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 _PLAIN_WHOLE = r"\A[+-]?\d++(?:\.0*+)?\z"
 _PLAIN_DECIMAL = r"\A[+-]?\d++(?:\.\d*+)?\z"
@@ -22,12 +26,14 @@ _YEAR_FIRST = rf"\A{_YEAR}-\d\d-\d\d{_TIME}\z"
 _DAY_FIRST = rf"\A(\d\d?)([/-])(\d\d?)\2({_YEAR})({_TIME})\z"
 
 
+@takes_names
 def number(text: Column) -> Column:
     """ASCII digits with optional sign, point and exponent, as a finite double."""
     value = text.try_cast("double")
     return F.when(text.rlike(_NUMBER) & (F.abs(value) <= sys.float_info.max), value)
 
 
+@takes_names
 def whole(text: Column) -> Column:
     """A number whose value is a 64-bit integer, such as `120.0`, `+7` or `1e3`."""
     exact = text.try_cast("decimal(38,19)")
@@ -40,29 +46,33 @@ def whole(text: Column) -> Column:
     )
 
 
-def money(text: Column, precision: int = 12) -> Column:
-    """A number rounded to cents, halves away from zero; null if it needs more digits."""
-    amount = text.try_cast(f"decimal({precision},2)")
+@takes_names
+def money(text: Column) -> Column:
+    """A number rounded to cents, halves away from zero; null from 10^10 up."""
+    amount = text.try_cast(_MONEY)
     size = F.abs(text.try_cast("double"))
     return (
         F.when(text.rlike(_PLAIN_DECIMAL), amount)
         .when(~text.rlike(_NUMBER), None)
         # Rescaling a decimal such as 1e-999999999 would never finish.
-        .when(size < 0.001, F.lit(0).cast(f"decimal({precision},2)"))
+        .when(size < 0.001, F.lit(0).cast(_MONEY))
         .when(size < 1e38, amount)
     )
 
 
+@takes_names
 def moment(text: Column) -> Column:
     """`yyyy-MM-dd`, `d/M/yyyy` or `d-M-yyyy`, with an optional time, as a local timestamp."""
     return _iso_text(text).try_cast("timestamp_ntz")
 
 
+@takes_names
 def day(text: Column) -> Column:
     """The calendar day of a `moment`."""
     return _iso_text(text).try_cast("date")
 
 
+@takes_names
 def flag(text: Column) -> Column:
     """1 for `true` and 0 for `false`, in any case."""
     return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.cast("boolean").cast("bigint"))
@@ -74,6 +84,7 @@ def category(text: Column, allowed: Iterable[str]) -> Column:
     return F.when(label.isin(*allowed), label)
 
 
+@takes_names
 def date_key(date: Column) -> Column:
     """A date or timestamp as the number yyyyMMdd."""
     return (F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)).cast("bigint")

@@ -8,6 +8,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starlift.functions.columns import takes_names
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
@@ -15,33 +17,51 @@ WHITE_SPACE = (
 )
 
 # What exporting programs write for a missing value.
-NULL_WORDS = ("nan", "None", "")
+NULL_WORDS = ("nan", "None")
 
-_ALREADY_CLEAN = r"\A(?!nan\z|None\z)[!-~][^\t\r\n]*+(?<=[!-~])\z"
+_NULL_WORD = f"(?:{'|'.join(NULL_WORDS)})"
+_BLANK = rf"\A\p{{IsWhite_Space}}*+{_NULL_WORD}?\p{{IsWhite_Space}}*+\z"
+_ALREADY_CLEAN = rf"\A(?!{_NULL_WORD}\z)[!-~][^\t\r\n]*+(?<=[!-~])\z"
 _LAST_COMPOSED_CODE_POINT = 0x2FA1D
 
+# Hangul syllables decompose by arithmetic: the first code of each block, and two block sizes.
+_SYLLABLE, _LEAD, _VOWEL, _TAIL = 0xAC00, 0x1100, 0x1161, 0x11A7
+_VOWELS, _TAILS = 21, 28
+_A_SYLLABLE = r"[\x{AC00}-\x{D7A3}]"
+
 
+@takes_names
 def cleaned(text: Column) -> Column:
-    """Strip outer white space, turn each inner tab, CR or LF into a space and null `NULL_WORDS`.
+    """Strip outer white space, turn each inner tab, CR or LF into a space, and null blank text.
 
     Most cells need none of this, and one regex test is three times cheaper than the rewrite.
     """
-    stripped = F.btrim(text, F.lit(WHITE_SPACE))
-    return F.when(text.rlike(_ALREADY_CLEAN), text).when(
-        ~stripped.isin(*NULL_WORDS), F.translate(stripped, "\t\r\n", "   ")
-    )
+    rewritten = F.translate(F.btrim(text, F.lit(WHITE_SPACE)), "\t\r\n", "   ")
+    return F.when(text.rlike(_ALREADY_CLEAN), text).when(~text.rlike(_BLANK), rewritten)
+
+
+@takes_names
+def is_blank(text: Column) -> Column:
+    """Whether a cell is null, white space or one of the `NULL_WORDS`."""
+    return F.isnull(text) | text.rlike(_BLANK)
 
 
+@takes_names
 def folded(text: Column) -> Column:
     """Text without accents and in lower case, so that `Bogotá` and `BOGOTA` compare equal.
 
-    Composed and decomposed accents fold alike. Hangul syllables carry no accents and stay whole.
+    This is canonical decomposition (NFD) without the combining marks, for which Spark has no
+    function of its own.
     """
     unaccented = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}", "")
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.lower(F.when(is_ascii, text).otherwise(unaccented))
+    letters = F.array_join(F.transform(F.split(unaccented, ""), _hangul_letters), "")
+    return F.lower(
+        F.when(is_ascii, text).when(text.rlike(_A_SYLLABLE), letters).otherwise(unaccented)
+    )
 
 
+@takes_names
 def dataset_of(path: Column) -> Column:
     """A file's name without its folders and its last extension."""
     return F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*+\z", "")
@@ -52,6 +72,17 @@ def staging_table_of(dataset: Column) -> Column:
     return F.concat(F.lit("stg_"), dataset)
 
 
+def _hangul_letters(character: Column) -> Column:
+    number = F.ascii(character) - _SYLLABLE
+    codes = (
+        F.floor(number / (_VOWELS * _TAILS)) + _LEAD,
+        F.floor(number / _TAILS) % _VOWELS + _VOWEL,
+        F.when(number % _TAILS > 0, number % _TAILS + _TAIL),
+    )
+    letters = F.decode(F.unhex(F.concat_ws("", *map(F.hex, codes))), "UTF-16BE")
+    return F.when(character.rlike(_A_SYLLABLE), letters).otherwise(character)
+
+
 @cache
 def _base_letters() -> tuple[str, str]:
     """Every character with a canonical decomposition, and the letter left without its marks."""

@@ -63,7 +63,7 @@ class FileCleaner:
         is_room_type = (name == "tipo") & category(text, ROOM_TYPE_IDS).isNotNull()
         sums = {
             "room_type_cells": is_room_type.cast("int"),
-            "tickets": F.when(name == tickets.cell, tickets.accepted(tickets.read(text))),
+            "tickets": F.when(name == tickets.cell, tickets.accepted(tickets.read("text"))),
         }
         return infer_types(cells.where(name.isNotNull()), ["file_path", "column_no"], sums)
 

@@ -33,7 +33,7 @@ def estimate_prices(feed: DataFrame, store: TableStore) -> DataFrame:
         .dropna(subset=columns)
         .withColumns(
             {
-                "city_key": folded(F.col("city")),
+                "city_key": folded("city"),
                 "year": F.year("show_date"),
                 "weekday": F.weekday("show_date"),
             }

@@ -50,7 +50,7 @@ def drop_repeated_rows(rows: DataFrame, same: Sequence[str], position: str) -> D
 
 def clean_strings(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
     """Apply `cleaned` to the text columns `cells`."""
-    return rows.withColumns({cell: cleaned(F.col(cell)) for cell in cells})
+    return rows.withColumns({cell: cleaned(cell) for cell in cells})
 
 
 def apply_inferred_types(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
@@ -70,7 +70,7 @@ def apply_inferred_types(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
 def with_lineage(rows: DataFrame, path: str, loaded_at: Column) -> DataFrame:
     """Add the dataset of the file named in column `path`, and the load time."""
     return rows.withColumns(
-        {"etl_archivo_fuente": dataset_of(F.col(path)), "etl_fecha_carga": loaded_at}
+        {"etl_archivo_fuente": dataset_of(path), "etl_fecha_carga": loaded_at}
     )
 
 

@@ -50,14 +50,14 @@ def infer_types(
     values = (
         cells.groupBy(*group, "raw_text")
         .count()
-        .select(*group, "count", cleaned(F.col("raw_text")).alias("text"))
+        .select(*group, "count", cleaned("raw_text").alias("text"))
     )
     readings = {
         "filled_cells": text,
-        "flag_cells": flag(text),
-        "number_cells": number(text),
-        "whole_cells": whole(text),
-        "date_cells": moment(text),
+        "flag_cells": flag("text"),
+        "number_cells": number("text"),
+        "whole_cells": whole("text"),
+        "date_cells": moment("text"),
     }
     amounts = {name: reading.isNotNull().cast("int") for name, reading in readings.items()}
     counts = values.groupBy(*group).agg(

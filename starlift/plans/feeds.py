@@ -20,7 +20,7 @@ from starlift.warehouse.feeds import (
 )
 from starlift.warehouse.lookups import resolve_ids
 from starlift.warehouse.validation import can_sync
-from starlift.workspace import Scratch
+from starlift.workspace import Scratch, load_time
 
 
 def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,17 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("source_file", "line_no", "copies")
 
 
+def auto_typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main feed cleaned without a declared schema: each column takes the type it suggests."""
+    return (
+        read_feed(spark, data_dir, "wide_sales")
+        .transform(cleaning.normalize_headers)
+        .transform(cleaning.drop_repeated_columns)
+        .transform(cleaning.apply_inferred_types, SALES_CELLS)
+        .transform(cleaning.with_lineage, "source_file", load_time())
+    )
+
+
 def stage_wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the main feed, append it to staging and return what is staged."""
     staging = FeedStaging(TableStore.fresh(spark, "staging"), "wide_sales")

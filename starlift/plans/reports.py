@@ -15,6 +15,7 @@ from starlift.reports.summary import RunningTotals
 from starlift.schemas import STAR_TABLES
 from starlift.sources.store import TableStore
 from starlift.sources.tables import read_tables
+from starlift.workspace import fresh_folder, written
 
 
 def base_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,14 @@ def kpi_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each city stands in each year on four goals, in words, from one pass over the facts."""
+    star = Star.read(spark, data_dir)
+    totals = star.totals(["city", "show_year", "show_date", "room_type"])
+    daily = star.over(written(totals, fresh_folder(spark, "daily-totals")))
+    return kpis.status_board(daily, ["city", "show_year"])
+
+
 def summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six cards on the report's cover."""
     return kpis.cover_cards(Star.read(spark, data_dir))

@@ -15,7 +15,15 @@ from starlift.reports.star import BASE_MEASURES, Star, sum_by, total_of
 from starlift.schemas import AUDIT_COLUMNS, FACT_IDENTITY, FACTS, MEMBER_IDS, STAR_TABLES
 from starlift.sources.store import TableStore
 from starlift.sources.tables import read_feed, read_table, read_tables
-from starlift.warehouse.dimensions import DATE, FILM, IDENTITY_COLUMNS, ROOM, THEATER, Dimension
+from starlift.warehouse.dimensions import (
+    DATE,
+    FILM,
+    IDENTITY_COLUMNS,
+    ROOM,
+    ROOM_TYPE,
+    THEATER,
+    Dimension,
+)
 from starlift.warehouse.keyed import load_keyed_sales
 from starlift.warehouse.rules import RULES
 from starlift.warehouse.sync import (
@@ -82,7 +90,7 @@ def feed_to_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _adopt(spark, data_dir)
     sync_feed(warehouse, read_feed(spark, data_dir, "wide_sales"))
     spellings = Star.of(warehouse.tables()).totals(["city", "show_year"])
-    cities = spellings.withColumn("city_key", folded(F.col("city")))
+    cities = spellings.withColumn("city_key", folded("city"))
     return (
         sum_by(cities, ["city_key", "show_year"], BASE_MEASURES)
         .withColumn("occupancy_pct", kpis.occupancy_pct())
@@ -111,6 +119,13 @@ def dim_room_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_members(spark, data_dir, ROOM)
 
 
+def dim_room_type_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The room types, with their fixed ids, that the main feed gives a new warehouse."""
+    warehouse = Warehouse.reset(TableStore.fresh(spark, "warehouse"))
+    load_dimension(warehouse, ROOM_TYPE, read_table(spark, data_dir, "wide_sales"))
+    return warehouse.table(ROOM_TYPE.table)
+
+
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the main feed adds, each with its source line and its members' keys."""
     warehouse = _adopt(spark, data_dir, copy=[FACTS])
@@ -121,7 +136,7 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no",
         "sale_id",
         *MEMBER_IDS,
-        *(folded(F.col(text)).alias(f"{text}_key") for text in ("title", "theater", "city")),
+        *(folded(text).alias(f"{text}_key") for text in ("title", "theater", "city")),
         F.col("seats").alias("capacity"),
         "tickets",
         "price",

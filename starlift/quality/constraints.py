@@ -30,8 +30,8 @@ def rule_breaks(feed: DataFrame) -> DataFrame:
     verdicts = (
         F.when(
             name == rule.cell,
-            F.when(~rule.well_formed(text), "malformed").when(
-                F.isnull(rule.accepted(rule.read(text))), "limit"
+            F.when(~rule.well_formed("text"), "malformed").when(
+                F.isnull(rule.accepted(rule.read("text"))), "limit"
             ),
         )
         for column, rule in RULES.items()
@@ -42,7 +42,7 @@ def rule_breaks(feed: DataFrame) -> DataFrame:
         long_cells(feed, ["source_file", "line_no"], REQUIRED_CELLS)
         .groupBy("source_file", "column_name", "raw_text")
         .agg(*counted)
-        .withColumn("text", cleaned(F.col("raw_text")))
+        .withColumn("text", cleaned("raw_text"))
         .withColumn("rule_name", F.when(text.isNull(), "missing").otherwise(F.coalesce(*verdicts)))
         .drop("raw_text", "text")
     )
@@ -68,7 +68,7 @@ def key_collisions(wide: DataFrame, keyed: DataFrame) -> DataFrame:
     sale = F.struct(*FEED_IDS, "boletos_vendidos", "precio_boleto")
     theaters = valid_values(_counted(wide, THEATER.attributes), THEATER.attributes, ["count"])
     days = valid_values(_counted(wide, DATE.attributes), DATE.attributes, ["count"])
-    name, city, zone = (folded(F.col(column)) for column in THEATER.attributes)
+    name, city, zone = (folded(column) for column in THEATER.attributes)
     sales = keyed.dropna(subset="id_fact").withColumn("count", F.lit(1))
     in_conflict = F.col("variants") > 1
     return (

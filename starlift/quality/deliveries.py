@@ -27,7 +27,7 @@ def type_drift(types: DataFrame) -> DataFrame:
     # The window holds one row per delivery, not per sale.
     history = Window.partitionBy("dataset", "column_name").orderBy("source_file")
     return (
-        types.withColumn("dataset", dataset_of(F.col("source_file")))
+        types.withColumn("dataset", dataset_of("source_file"))
         .select(
             "source_file",
             "column_name",
@@ -43,7 +43,7 @@ def type_drift(types: DataFrame) -> DataFrame:
 def reconcile_revenue(feed: DataFrame) -> DataFrame:
     """Per delivery, the revenue that the sender states against tickets times price."""
     stated = clean_strings(feed, ["ingreso_total_cop"])
-    keep = ["source_file", money(F.col("ingreso_total_cop")).alias("supplied")]
+    keep = ["source_file", money("ingreso_total_cop").alias("supplied")]
     rows = valid_values(stated, ["tickets", "price"], keep).withColumn(
         "computed", revenue_of(F.col("tickets"), F.col("price"))
     )
@@ -66,12 +66,12 @@ def reconcile_revenue(feed: DataFrame) -> DataFrame:
 
 def corrections(feed: DataFrame) -> DataFrame:
     """The sales that came in several versions, and the revenue of all but the latest version."""
-    keep = ["source_file", "line_no", whole(F.col("id_fact")).alias("id_fact")]
+    keep = ["source_file", "line_no", whole("id_fact").alias("id_fact")]
     versions = (
         valid_values(clean_strings(feed, ["id_fact"]), ["tickets", "price"], keep)
         .withColumn("revenue", revenue_of(F.col("tickets"), F.col("price")))
         .dropna(subset=["id_fact", "revenue"])
-        .withColumn("dataset", dataset_of(F.col("source_file")))
+        .withColumn("dataset", dataset_of("source_file"))
         .groupBy("dataset", "id_fact", "tickets", "price", "revenue")
         .agg(F.max(F.struct("source_file", "line_no")).alias("sent"))
     )
@@ -107,7 +107,7 @@ def lateness(feed: DataFrame) -> DataFrame:
     dataset = Window.partitionBy("dataset")
     rows = F.sum("row_count")
     return (
-        per_file.groupBy(dataset_of(F.col("source_file")).alias("dataset"), "months_late")
+        per_file.groupBy(dataset_of("source_file").alias("dataset"), "months_late")
         .agg(rows.alias("row_count"), F.coalesce(F.sum("tickets"), F.lit(0)).alias("tickets"))
         .withColumn(
             "arrived_pct", percent(rows.over(dataset.orderBy("months_late")), rows.over(dataset))

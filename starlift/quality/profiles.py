@@ -15,7 +15,7 @@ from starlift.operators.inference import long_cells
 
 def with_changes(feed: DataFrame, cells: Sequence[str]) -> DataFrame:
     """The feed with `cells` cleaned, and a list `changes` of what that did to each row."""
-    both = feed.withColumns({f"_{cell}": cleaned(F.col(cell)) for cell in cells})
+    both = feed.withColumns({f"_{cell}": cleaned(cell) for cell in cells})
     changes = (
         F.when(
             ~F.col(cell).eqNullSafe(F.col(f"_{cell}")),
@@ -36,12 +36,12 @@ def with_changes(feed: DataFrame, cells: Sequence[str]) -> DataFrame:
 def profile_cells(feed: DataFrame, cells: Sequence[str]) -> DataFrame:
     """Per dataset and cell: filled cells, greatest length and estimated distinct values."""
     text = F.col("text")
-    rows = feed.withColumn("dataset", dataset_of(F.col("source_file")))
+    rows = feed.withColumn("dataset", dataset_of("source_file"))
     return (
         long_cells(rows, ["dataset"], cells)
         .groupBy("dataset", "column_name", "raw_text")
         .count()
-        .withColumn("text", cleaned(F.col("raw_text")))
+        .withColumn("text", cleaned("raw_text"))
         .withColumn("key", folded(text))
         .groupBy("dataset", "column_name")
         .agg(
@@ -60,8 +60,8 @@ def frequent_values(feed: DataFrame, cells: Sequence[str], percent: float = 1.0)
     cell for a sketch. The counts are therefore exact.
     """
     raw = long_cells(feed, [], cells).groupBy("column_name", "raw_text").count()
-    keys = raw.withColumn("text", cleaned(F.col("raw_text"))).select(
-        "column_name", folded(F.col("text")).alias("value_key"), "count"
+    keys = raw.withColumn("text", cleaned("raw_text")).select(
+        "column_name", folded("text").alias("value_key"), "count"
     )
     counts = (
         computed_once(keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,6 +126,28 @@ def premium_share(star: Star, by: Sequence[str], goal: Goal = goals.PREMIUM_SHAR
     )
 
 
+def status_board(star: Star, by: Sequence[str]) -> DataFrame:
+    """One row per group and goal: the `value`, its `target`, and its status as words and color."""
+    boards = {
+        "occupancy": (occupancy, "occupancy_pct", goals.OCCUPANCY),
+        "revenue_growth": (revenue_growth, "growth_pct", goals.REVENUE_GROWTH),
+        "premium_share": (premium_share, "premium_pct", goals.PREMIUM_SHARE),
+        "ticket_growth": (ticket_growth, "growth_pct", goals.CITY_GROWTH),
+    }
+    rows = (
+        kpi(star, by, goal).select(
+            *by,
+            F.lit(name).alias("kpi"),
+            F.col(measure).alias("value"),
+            F.lit(float(goal.target)).alias("target"),
+            "status",
+            "color",
+        )
+        for name, (kpi, measure, goal) in boards.items()
+    )
+    return reduce(DataFrame.unionByName, rows)
+
+
 def ranking(star: Star, member: str, within: Sequence[str] = ()) -> DataFrame:
     """The selected members with their dense `ticket_rank` among all members, selected or not."""
     totals = star.lifting(member).totals([*within, member], ["tickets"])

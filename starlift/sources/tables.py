@@ -32,4 +32,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that would leave most cores idle. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    # By hash, because Spark sorts the rows before it deals them out in turn.
+    return scan.repartition(cores, *scan.columns[:4])

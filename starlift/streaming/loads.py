@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +48,13 @@ class FolderStream(StreamJob):
         super().catch_up(stream)
         self.load.load(self._not_taken())
 
+    def watch(self, pause_seconds: float, keep_going: Callable[[], bool] = lambda: True) -> None:
+        """Catch up with the folder again and again."""
+        self.catch_up(self.arrivals())
+        while keep_going():
+            time.sleep(pause_seconds)
+            self.catch_up(self.arrivals())
+
     def commit(self, batch: DataFrame, label: str) -> None:
         listed = self._not_taken()
         with Scratch(self.spark) as scratch:

@@ -17,7 +17,7 @@ from starlift.schemas import FACTS
 from starlift.sources.store import TableStore
 from starlift.streaming.base import StreamJob, UpdatedTable
 from starlift.warehouse.rules import RULES
-from starlift.warehouse.validation import is_blank, valid_values
+from starlift.warehouse.validation import all_blank, valid_values
 
 
 class DailyOccupancy(StreamJob):
@@ -96,9 +96,9 @@ class FeedQuality(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         keep = [
-            dataset_of(F.col("source_file")).alias("dataset"),
+            dataset_of("source_file").alias("dataset"),
             F.to_date("received_at").alias("received_date"),
-            is_blank().alias("blank"),
+            all_blank().alias("blank"),
         ]
         watched = {"bad_tickets": "tickets", "bad_prices": "price", "bad_dates": "show_date"}
         complete = reduce(operator.and_, map(F.isnotnull, RULES))

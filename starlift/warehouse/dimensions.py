@@ -44,7 +44,7 @@ class Dimension:
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """Add the folded texts of the identity."""
-        return rows.withColumns({f"{text}_key": folded(F.col(text)) for text in self.texts})
+        return rows.withColumns({f"{text}_key": folded(text) for text in self.texts})
 
     def ids(self, members: DataFrame) -> DataFrame:
         """Each identity with its lowest id, so that a join never multiplies rows."""

@@ -9,11 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starlift.functions.cells import day, money, number, whole
+from starlift.functions.columns import takes_names
 from starlift.schemas import ROOM_TYPE_IDS
 
 _LARGEST_INT = 2_147_483_647
 
-Expression = Callable[[Column], Column]
+Reader = Callable[[Column | str], Column]
+Test = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -22,11 +24,11 @@ class Rule:
 
     cell: str
     sql_type: str
-    read: Expression
-    within: Expression
-    recognize: Expression | None = None
+    read: Reader
+    within: Test
+    recognize: Reader | None = None
 
-    def well_formed(self, text: Column) -> Column:
+    def well_formed(self, text: Column | str) -> Column:
         """Whether a cleaned cell is of the right kind, whatever its size."""
         return (self.recognize or self.read)(text).isNotNull()
 
@@ -35,8 +37,13 @@ class Rule:
         return F.when(self.within(value), value.try_cast(self.sql_type))
 
 
+@takes_names
+def _as_it_is(text: Column) -> Column:
+    return text
+
+
 def _text(cell: str, characters: int) -> Rule:
-    return Rule(cell, "string", lambda text: text, lambda text: F.length(text) <= characters)
+    return Rule(cell, "string", _as_it_is, lambda text: F.length(text) <= characters)
 
 
 def _count(cell: str, highest: int) -> Rule:
@@ -75,7 +82,7 @@ RULES = {
 # The 15 cells without which a feed cannot be synced.
 REQUIRED_CELLS = tuple(dict.fromkeys(rule.cell for rule in RULES.values()))
 
-LIMITS: dict[str, Expression] = {
+LIMITS: dict[str, Test] = {
     **{column: rule.within for column, rule in RULES.items()},
     "revenue": lambda revenue: revenue < 10**10,
 }

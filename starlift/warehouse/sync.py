@@ -25,8 +25,10 @@ from starlift.sources.store import Transaction
 from starlift.warehouse.dimensions import DATE, DIMENSIONS, FILM, ROOM, THEATER, Dimension
 from starlift.warehouse.tables import REJECTED_SALES, WAITING_SALES, Warehouse, years_of
 from starlift.warehouse.validation import (
+    EARLIER_LOADS,
     UNKNOWN_THEATER,
     can_sync,
+    known_theaters,
     needs_known_theater,
     valid_values,
     validate_sales,
@@ -35,9 +37,6 @@ from starlift.workspace import Scratch, load_time, side_by_side
 
 DELIVERY_AUDIT = "delivery_audit"
 
-# Stands for the loads of earlier runs, as it sorts before the name of every delivery.
-_EARLIER = ""
-
 _MEMBER_COUNTS = {
     "films_added": FILM,
     "theaters_added": THEATER,
@@ -126,14 +125,15 @@ class _Sync:
 
     def run(self) -> None:
         together = partial(side_by_side, self.warehouse.spark)
-        last_sale_id, doubtful, *_ = together(
+        doubtful, last_sale_id, *_ = together(
+            self._judge_doubtful,
             partial(self.warehouse.last_id, FACTS),
-            self._settle_theaters,
-            self._keep_rejects,
-            *(partial(self._add_members, other) for other in DIMENSIONS if other != THEATER),
+            *(partial(self._add_members, dimension) for dimension in DIMENSIONS),
         )
-        facts, _ = together(
-            partial(self._add_facts, doubtful, last_sale_id), partial(self._keep_waiting, doubtful)
+        facts, *_ = together(
+            partial(self._add_facts, doubtful, last_sale_id),
+            partial(self._keep_waiting, doubtful),
+            self._keep_rejects,
         )
         if self.by_delivery:
             self.change.write(DELIVERY_AUDIT, self._audit(doubtful, facts))
@@ -150,26 +150,16 @@ class _Sync:
         write = self.warehouse.append_members(self.change, dimension, members, self.loaded_at)
         self.added[dimension] = self.store.scan(write)
 
-    def _members(self, dimension: Dimension) -> DataFrame:
-        """Stored and new members, with the `source_file` from which each exists."""
-        stored = self.warehouse.table(dimension.table).withColumn("source_file", F.lit(_EARLIER))
-        return stored.unionByName(self.added[dimension])
+    def _judge_doubtful(self) -> DataFrame:
+        """Decide which of the sales that bring no zone of their own are `admitted`.
 
-    def _settle_theaters(self) -> DataFrame:
-        """Add the new theaters, then decide on the sales that bring no zone of their own.
-
-        Those are `admitted` or not. `carried` marks the ones left over from earlier syncs, and
-        `admitted_by` the later delivery that lets a sale in.
+        `carried` marks those left over from earlier syncs, and `admitted_by` names the later
+        delivery that lets a sale in.
         """
-        self._add_members(THEATER)
-        known = (
-            THEATER.with_keys(self._members(THEATER))
-            .groupBy(THEATER.identity)
-            .agg(F.min("source_file").alias("known_from"))
-        )
+        known = known_theaters(self.sales, self.warehouse.table(THEATER.table))
         doubtful = lookup(self._without_zone(), known, THEATER.identity)
         if self.by_delivery:
-            own_turn = F.when(F.col("carried"), _EARLIER).otherwise(F.col("source_file"))
+            own_turn = F.when(F.col("carried"), EARLIER_LOADS).otherwise(F.col("source_file"))
             earliest = F.when(F.isnotnull("known_from"), F.greatest("known_from", own_turn))
             doubtful = _with_next_delivery(doubtful, earliest, self.deliveries)
             turn = F.col("next_delivery")
@@ -200,7 +190,11 @@ class _Sync:
     def _add_facts(self, doubtful: DataFrame, last_sale_id: int) -> DataFrame:
         certain = self.sales.where(F.isnull("reason") & F.isnotnull("zone_name"))
         sales = certain.unionByName(doubtful.where("admitted"), allowMissingColumns=True)
-        keyed = with_member_ids(sales, {kind.table: self._members(kind) for kind in DIMENSIONS})
+        members = {
+            kind.table: self.warehouse.table(kind.table).unionByName(new.drop("source_file"))
+            for kind, new in self.added.items()
+        }
+        keyed = with_member_ids(sales, members)
         keyed = self.scratch.keep(
             keyed.select("source_file", "line_no", "admitted_by", *FACT_IDENTITY, "revenue")
         )
@@ -248,7 +242,7 @@ def _with_next_delivery(sales: DataFrame, earliest: Column, deliveries: DataFram
 
     The search runs along a timeline of file names, on which no sales row takes part.
     """
-    dataset = dataset_of(F.col("source_file"))
+    dataset = dataset_of("source_file")
     sales = sales.withColumns({"dataset": dataset, "earliest": earliest})
     arrivals = deliveries.select(
         dataset.alias("dataset"), F.col("source_file").alias("earliest"), "source_file"

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from starlift.operators.ids import with_new_ids
 from starlift.operators.joins import lookup
 from starlift.schemas import FACT_IDENTITY, FACTS, ID_COLUMNS, SCHEMAS, STAR_TABLES, columns_of
+from starlift.sources.filesystem import qualified
 from starlift.sources.store import TableStore, Transaction, Write
 from starlift.sources.tables import read_table, table_path
 from starlift.warehouse.dimensions import Dimension
@@ -38,9 +39,7 @@ class Warehouse:
         with store.transaction() as change:
             for table in STAR_TABLES:
                 change.clear(table, StructType.fromDDL(SCHEMAS[table]))
-            for table in (REJECTED_SALES, WAITING_SALES):
-                if store.has_rows(table):
-                    change.clear(table, store.read(table).schema)
+            _clear_quarantine(change)
         return cls(store)
 
     @classmethod
@@ -50,7 +49,7 @@ class Warehouse:
         The tables in `copy` are written into the store. The others are read where they lie, at no
         cost, and only their new rows go to the store.
         """
-        warehouse = cls(store)
+        warehouse, data_dir = cls(store), qualified(store.spark, data_dir)
         with store.transaction() as change:
             copies = []
             for table in STAR_TABLES:
@@ -60,6 +59,7 @@ class Warehouse:
                 else:
                     change.link(table, table_path(data_dir, table), rows.schema)
             side_by_side(store.spark, *copies)
+            _clear_quarantine(change)
         return warehouse
 
     def check(self) -> None:
@@ -149,5 +149,11 @@ def years_of(rows: DataFrame) -> list[int]:
     return rows.agg(F.collect_set(_year())).first()[0]
 
 
+def _clear_quarantine(change: Transaction) -> None:
+    for table in (REJECTED_SALES, WAITING_SALES):
+        if change.store.has_rows(table):
+            change.clear(table, change.store.read(table).schema)
+
+
 def _year() -> Column:
     return F.expr(f"date_id div {_IDS_PER_YEAR}")

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlift.functions.text import cleaned, folded
+from starlift.functions.text import cleaned, folded, is_blank
 from starlift.operators.cleaning import computed_once
 from starlift.operators.joins import lookup
 from starlift.schemas import SALES_CELLS
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 UNKNOWN_THEATER = "unknown_theater"
 
+# Stands in for a delivery's name, before all of which it sorts.
+EARLIER_LOADS = ""
+
 # The reasons for a reject in the order they are tested, and the columns that each needs valid.
 _REASONS = {
     "tickets": ["tickets"],
@@ -60,17 +63,17 @@ def valid_values(
         *keep, *(cleaned(F.col(cell).cast("string")).alias(name) for cell, name in cells.items())
     )
     kept = texts.columns[: len(keep)]
-    values = texts.select(
-        *kept, *(RULES[name].read(F.col(cells[RULES[name].cell])).alias(name) for name in columns)
+    values = computed_once(texts).select(
+        *kept, *(RULES[name].read(cells[RULES[name].cell]).alias(name) for name in columns)
     )
     return computed_once(
         values.select(*kept, *(RULES[name].accepted(F.col(name)).alias(name) for name in columns))
     )
 
 
-def is_blank(cells: Sequence[str] = SALES_CELLS) -> Column:
+def all_blank(cells: Iterable[str] = SALES_CELLS) -> Column:
     """Whether all cells of a raw row are null once cleaned. Stops at the first that is not."""
-    return reduce(operator.and_, (cleaned(F.col(cell)).isNull() for cell in cells))
+    return reduce(operator.and_, (is_blank(cell) for cell in cells))
 
 
 def first_failure(reasons: Mapping[str, Sequence[str]]) -> Column:
@@ -97,22 +100,21 @@ def validate_sales(feed: DataFrame) -> DataFrame:
     )
     keep = ["source_file", "line_no", F.struct(*SALES_CELLS).alias("cells")]
     texts = [text for dimension in DIMENSIONS if dimension != ROOM for text in dimension.texts]
+    keyed = valid_values(raw, list(RULES), keep).withColumns(
+        {
+            "revenue": revenue_of(F.col("tickets"), F.col("price")),
+            **{f"{text}_key": folded(text) for text in texts},
+        }
+    )
+    blank = all_blank(f"cells.{cell}" for cell in SALES_CELLS)
     return (
-        valid_values(raw, list(RULES), [*keep, is_blank().alias("blank")])
-        .withColumns(
-            {
-                "revenue": revenue_of(F.col("tickets"), F.col("price")),
-                **{f"{text}_key": folded(F.col(text)) for text in texts},
-            }
-        )
-        .withColumns(
+        keyed.withColumns(
             {
                 "room_title_key": F.when(F.isnotnull("room_title"), F.col("title_key")),
-                "reason": F.when(F.col("blank"), "blank").otherwise(first_failure(_REASONS)),
+                "reason": F.when(blank, "blank").otherwise(first_failure(_REASONS)),
             }
         )
         .withColumn("cells", F.when(F.isnotnull("reason") | F.isnull("zone_name"), F.col("cells")))
-        .drop("blank")
     )
 
 
@@ -121,18 +123,26 @@ def needs_known_theater() -> Column:
     return F.isnull("reason") & F.isnull("zone_name")
 
 
-def flag_unknown_theaters(sales: DataFrame, theaters: DataFrame) -> DataFrame:
-    """Give a reason to the sales whose theater is neither stored nor offered by any of `sales`."""
-    known = (
+def known_theaters(sales: DataFrame, theaters: DataFrame) -> DataFrame:
+    """The theaters that are stored or offered by validated sales, and the delivery `known_from`."""
+    columns = [*THEATER.identity, "source_file"]
+    stored = THEATER.with_keys(theaters).withColumn("source_file", F.lit(EARLIER_LOADS))
+    return (
         THEATER.offers(sales)
-        .select(THEATER.identity)
-        .unionByName(THEATER.with_keys(theaters).select(THEATER.identity))
+        .select(columns)
         .distinct()
-        .withColumn("known", F.lit(True))
+        .unionByName(stored.select(columns))
+        .groupBy(THEATER.identity)
+        .agg(F.min("source_file").alias("known_from"))
     )
+
+
+def flag_unknown_theaters(sales: DataFrame, theaters: DataFrame) -> DataFrame:
+    """Give a reason to the sales whose theater is not among the `known_theaters`."""
+    known = known_theaters(sales, theaters)
     judged = (
         lookup(sales.where(needs_known_theater()), known, THEATER.identity)
-        .withColumn("reason", F.when(F.isnull("known"), UNKNOWN_THEATER))
-        .drop("known")
+        .withColumn("reason", F.when(F.isnull("known_from"), UNKNOWN_THEATER))
+        .drop("known_from")
     )
     return sales.where(~needs_known_theater()).unionByName(judged)
