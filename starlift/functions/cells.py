@@ -18,6 +18,7 @@ _MONEY = "decimal(12,2)"
 
 _NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 _PLAIN_WHOLE = r"\A[+-]?\d++(?:\.0*+)?\z"
+_ZERO = r"\A[+-]?[0.]++(?:[eE]|\z)"
 _PLAIN_DECIMAL = r"\A[+-]?\d++(?:\.\d*+)?\z"
 
 _YEAR = r"(?!0000)\d{4}"
@@ -41,7 +42,7 @@ def whole(text: Column) -> Column:
     return (
         F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
         .when(~text.rlike(_NUMBER) | text.rlike(_PLAIN_DECIMAL), None)
-        .when(size == 0, 0)
+        .when(text.rlike(_ZERO), 0)
         .when(size.between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint"))
     )
 

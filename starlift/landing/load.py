@@ -96,12 +96,14 @@ class Load:
         started = time.monotonic()
         self.warehouse.check()
         try:
-            batches = self.resume()
-            batches += self.load(self.folder.manifest())
+            resumed = self.resume()
+            new = self.load(self.folder.manifest())
         except Exception:
             self._record(RunSummary(0, 0, 0, FAILED, time.monotonic() - started))
             raise
-        loaded, failed, rows = self._totals(batches)
+        loaded, rows = (self._total(name, resumed + new) for name in ("loaded", "rows_staged"))
+        # The failed files of a resumed batch were still in the folder, and have failed again.
+        failed = self._total("failed", new)
         status = OK if not failed else PARTLY_FAILED if loaded else FAILED
         return self._record(RunSummary(loaded, failed, rows, status, time.monotonic() - started))
 
@@ -151,12 +153,18 @@ class Load:
     def _finish(self, batch: str) -> None:
         files = self.store.read(STAGED_FILES, f"{batch}:staged")
         self._stop_if_asked()
-        files = self._sync(batch, files)
+        audit = self._sync(batch, files)
         self._stop_if_asked()
-        self.folder.archive(files.where(F.col("status") == "loaded"))
+        loaded = F.col("status") == "loaded"
+        self.folder.archive(files.where(loaded))
+        figures = {
+            "loaded": F.count_if(loaded),
+            "failed": F.count_if(~loaded),
+            "rows_staged": F.sum("rows_staged"),
+        }
         with self.store.transaction(f"{batch}:audited") as change:
             stamps = {"batch": F.lit(batch), "finished_at": load_time()}
-            change.write(LOAD_AUDIT, files.withColumns(stamps))
+            change.write(LOAD_AUDIT, audit.withColumns(stamps), figures=figures)
 
     def _sync(self, batch: str, files: DataFrame) -> DataFrame:
         """Sync a batch's staged sales unless that is done, and add `facts_added` to its files."""
@@ -183,15 +191,9 @@ class Load:
         if self.should_stop():
             raise LoadStopped(f"Stopped loading {self.folder.path}")
 
-    def _totals(self, batches: list[str]) -> tuple[int, int, int]:
-        if not batches:
-            return 0, 0, 0
+    def _total(self, figure: str, batches: list[str]) -> int:
         commits = self.store.commits()
-        audit = self.store.scan(*(commits[f"{batch}:audited"][0] for batch in batches))
-        loaded = F.col("status") == "loaded"
-        # A file that failed before a restart fails again after it, and is still one file.
-        failed = F.count_distinct(F.when(~loaded, F.col("file_path")))
-        return tuple(audit.agg(F.count_if(loaded), failed, F.sum("rows_staged")).first())
+        return sum(commits[f"{batch}:audited"][0].figures[figure] for batch in batches)
 
     def _record(self, summary: RunSummary) -> RunSummary:
         log.info("%s", summary)

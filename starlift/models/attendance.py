@@ -3,29 +3,47 @@
 Both models are linear in what is known when a showing is planned: the theater and its weekly
 rhythm, the season, the week of the film's run, its genre and the kind of room. The title is left
 out, as nearly all future showings are of films that training never saw.
+
+Showings that agree in all of this are merged into one weighted example. The facts are thus read
+once, and the optimizer's passes stop growing with the data.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from uuid import uuid4
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlift.functions.ratios import ratio
-from starlift.models.fitting import clipped, fit_and_reload, hashed_features, no_rows
+from starlift.functions.ratios import clipped, ratio
 from starlift.reports import goals
-from starlift.reports.star import Star
+from starlift.reports.star import Star, sum_by
 from starlift.sources.store import TableStore
+from starlift.sources.tables import spread
+from starlift.workspace import Scratch
+
+_FEATURES = {
+    "venue": "theater_id",
+    "weekday": "weekday(show_date)",
+    "venue_weekday": "concat_ws('/', theater_id, weekday(show_date))",
+    "month": "month(show_date)",
+    "week_of_run": "least(greatest(floor(datediff(show_date, release_date) / 7), -1), 12)",
+    "genre": "genre",
+    "room_type": "room_type",
+}
+
+# Hashing fixes the model's size, and gives an unseen value a weight that is almost surely zero.
+_FEATURE_SLOTS = 1 << 15
 
 # An effect is shrunk as if this many further showings had shown none.
 _PRIOR_SHOWINGS = 4
-_ITERATIONS = 15
-_LAST_DISTINCT_WEEK = 12
+_FITTING = {"weightCol": "showings", "standardization": False, "maxIter": 15}
 
 
 def predict_tickets(star: Star, holdout_from: date, store: TableStore) -> DataFrame:
@@ -36,30 +54,31 @@ def predict_tickets(star: Star, holdout_from: date, store: TableStore) -> DataFr
     """
     training, held_out = _split(star, holdout_from)
     seats = F.col("seats")
-    showings, occupancy = training.agg(F.count("*"), ratio(F.sum("tickets"), F.sum(seats))).first()
-    if not showings:
-        columns = "sale_id bigint, tickets int, baseline_tickets double, predicted_tickets double"
-        return no_rows(store.spark, columns)
-    regression = LinearRegression(
-        regParam=_PRIOR_SHOWINGS / showings, standardization=False, maxIter=_ITERATIONS
-    )
-    label = clipped(ratio(F.col("tickets"), seats), 0, 1)
-    model = fit_and_reload(regression, _with_features(training).withColumn("label", label), store)
+    training = training.withColumn("filled", clipped(ratio(F.col("tickets"), seats), 0, 1))
+    with Scratch(store.spark) as scratch:
+        sums = ["showings", "tickets", "seats", "filled"]
+        examples = scratch.keep(sum_by(training, list(_FEATURES), sums))
+        overall = ratio(F.sum("tickets"), F.sum(seats))
+        showings, occupancy = examples.agg(F.sum("showings"), overall).first()
+        if not showings:
+            result = "sale_id bigint, tickets int, baseline_tickets double"
+            return store.spark.createDataFrame([], f"{result}, predicted_tickets double")
+        regression = LinearRegression(regParam=_PRIOR_SHOWINGS / showings, **_FITTING)
+        model = _fit(regression, examples.withColumn("label", F.expr("filled / showings")), store)
     store.replace(
-        predictions=model.transform(_with_features(held_out)).select(
+        predictions=model.transform(_hashed(held_out)).select(
             "sale_id",
             "tickets",
             (seats * occupancy).alias("baseline_tickets"),
             (seats * clipped(F.col("prediction"), 0, 1)).alias("predicted_tickets"),
         )
     )
-    predictions = store.read("predictions")
     errors = (
         F.avg(F.abs(F.col(f"{kind}_tickets") - F.col("tickets"))).alias(f"{kind}_error")
         for kind in ("predicted", "baseline")
     )
-    store.replace(evaluation=predictions.agg(*errors))
-    return predictions
+    store.replace(evaluation=store.read("predictions").agg(*errors))
+    return store.read("predictions")
 
 
 def predict_goal(star: Star, holdout_from: date, store: TableStore) -> DataFrame:
@@ -69,45 +88,55 @@ def predict_goal(star: Star, holdout_from: date, store: TableStore) -> DataFrame
     area under the ROC curve, and the mean chance beside the share that met the goal.
     """
     training, held_out = _split(star, holdout_from)
-    if not (showings := training.count()):
-        return no_rows(store.spark, "sale_id bigint, goal_met boolean, goal_chance double")
     met = F.col("tickets") * 100.0 >= F.col("seats") * float(goals.OCCUPANCY.target)
-    # A yes-or-no outcome carries about a quarter of the information of a count.
-    classifier = LogisticRegression(
-        regParam=_PRIOR_SHOWINGS / 4 / showings, standardization=False, maxIter=_ITERATIONS
-    )
-    labeled = _with_features(training).withColumn("label", met.cast("double"))
-    scored = fit_and_reload(classifier, labeled, store).transform(_with_features(held_out))
+    training = training.withColumn("label", met.cast("double"))
+    with Scratch(store.spark) as scratch:
+        examples = scratch.keep(sum_by(training, [*_FEATURES, "label"], ["showings"]))
+        if not (showings := examples.agg(F.sum("showings")).first()[0]):
+            result = "sale_id bigint, goal_met boolean, goal_chance double"
+            return store.spark.createDataFrame([], result)
+        # The logistic loss curves a quarter as much as the squared one.
+        classifier = LogisticRegression(regParam=_PRIOR_SHOWINGS / 4 / showings, **_FITTING)
+        scored = _fit(classifier, examples, store).transform(_hashed(held_out))
     chance = (1 - vector_to_array("probability")[0]).alias("goal_chance")
     store.replace(predictions=scored.select("sale_id", met.alias("goal_met"), chance))
-    predictions = store.read("predictions")
-    outcomes = predictions.withColumn("label", F.col("goal_met").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="goal_chance").evaluate(outcomes)
-    quality = outcomes.agg(
-        F.lit(area).alias("area_under_roc"),
-        F.avg("goal_chance").alias("mean_chance"),
-        F.avg("label").alias("share_met"),
-    )
-    store.replace(evaluation=quality)
-    return predictions
+    store.replace(evaluation=_quality(store.read("predictions")))
+    return store.read("predictions")
 
 
 def _split(star: Star, holdout_from: date) -> tuple[DataFrame, DataFrame]:
     showings = star.showings("show_date", "release_date", "genre", "city", "seats", "room_type")
+    showings = showings.withColumns(
+        {name: F.expr(feature).cast("string") for name, feature in _FEATURES.items()}
+    )
     earlier = F.col("show_date") < holdout_from
     return showings.where(earlier), showings.where(~earlier)
 
 
-def _with_features(showings: DataFrame) -> DataFrame:
-    weekday = F.weekday("show_date")
-    week = F.floor(F.datediff("show_date", "release_date") / 7)
-    return hashed_features(
-        showings,
-        theater=F.col("theater_id"),
-        theater_weekday=F.concat_ws("/", "theater_id", weekday),
-        weekday=weekday,
-        month=F.month("show_date"),
-        week_of_run=clipped(week, -1, _LAST_DISTINCT_WEEK),
-        genre=F.col("genre"),
-        room_type=F.col("room_type"),
+def _hashed(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features")
+    return hasher.setNumFeatures(_FEATURE_SLOTS).transform(rows)
+
+
+def _fit(estimator: Estimator, examples: DataFrame, store: TableStore) -> Model:
+    """Fit a model, save it under `models/` in the store and return the saved one."""
+    model = estimator.fit(_hashed(spread(examples)))
+    path = f"{store.root}/models/{type(model).__name__}-{uuid4().hex}"
+    model.save(path)
+    return type(model).load(path)
+
+
+def _quality(predictions: DataFrame) -> DataFrame:
+    """The ROC curve is traced over chances to four decimals, so over at most 10,001 points."""
+    met, missed = F.col("met"), F.col("missed")
+    levels = predictions.groupBy(F.round("goal_chance", 4).alias("chance")).agg(
+        F.count_if("goal_met").alias("met"), F.count_if(~F.col("goal_met")).alias("missed")
+    )
+    outranked = F.sum(missed).over(Window.orderBy("chance")) - missed / 2
+    return levels.withColumn("outranked", outranked).agg(
+        ratio(F.sum(met * F.col("outranked")), F.sum(met) * 1.0 * F.sum(missed)).alias(
+            "area_under_roc"
+        ),
+        ratio(F.sum(F.col("chance") * (met + missed)), F.sum(met + missed)).alias("mean_chance"),
+        ratio(F.sum(met), F.sum(met + missed)).alias("share_met"),
     )

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlift.functions.ratios import ratio
 from starlift.operators.joins import lookup
 from starlift.reports.star import Star
 from starlift.workspace import Scratch
 
+_REMEMBERED_PASSES = 10
+
 
 def title_theater_effects(
-    star: Star, scratch: Scratch, tolerance: float = 5e-6, max_passes: int = 10_000
+    star: Star, scratch: Scratch, tolerance: float = 5e-6, max_passes: int = 1000
 ) -> DataFrame:
     """Fit `tickets ≈ capacity * title_factor * theater_factor` for each title and theater.
 
@@ -22,28 +26,30 @@ def title_theater_effects(
     """
     sold = star.over(star.facts.where(F.col("tickets") >= 1)).selecting(seats=F.col("seats") >= 1)
     cells = scratch.keep(sold.totals(["title", "theater_id"], ["tickets", "capacity"]))
-    factor = F.col("theater_factor")
-    fitted = _fit_titles(cells.withColumn("theater_factor", F.lit(1.0)))
+    mixer = _Mixer()
+    factors = cells.select("theater_id").distinct().withColumns(mixer.start())
     for _ in range(max_passes):
-        seen = Observation()
-        theaters = scratch.keep(
-            fitted.groupBy("theater_id", "theater_factor")
-            .agg(
-                (F.sum("tickets") / F.sum("expected_tickets")).alias("correction"),
-                F.sum("capacity").alias("capacity"),
-            )
-            .observe(
-                seen,
-                F.max(F.abs(F.col("correction") - 1)).alias("error"),
-                F.try_divide(
-                    F.sum(factor * F.col("correction") * F.col("capacity")), F.sum("capacity")
-                ).alias("mean"),
-            )
+        current = factors.select("theater_id", "theater_factor")
+        fitted = _fit_titles(lookup(cells, current, ["theater_id"]))
+        misfits = fitted.groupBy("theater_id").agg(
+            F.log(F.sum("tickets") / F.sum("expected_tickets")).alias("misfit"),
+            F.sum("capacity").alias("capacity"),
+        )
+        theaters, seen = scratch.measure(
+            lookup(misfits, factors, ["theater_id"]).withColumns(mixer.remembered()),
+            error=F.max(F.abs("misfit")),
+            mean=ratio(F.sum(F.col("theater_factor") * F.col("capacity")), F.sum("capacity")),
+            overlaps=mixer.overlaps(),
         )
-        if (seen.get["error"] or 0) <= tolerance:
-            return fitted
-        corrected = (factor * F.col("correction") / seen.get["mean"]).alias("theater_factor")
-        fitted = _fit_titles(lookup(cells, theaters.select("theater_id", corrected), ["theater_id"]))
+        if seen["error"] is None or seen["error"] <= tolerance:
+            return fitted.withColumns(
+                {
+                    "title_factor": F.col("title_factor") * seen["mean"],
+                    "theater_factor": F.col("theater_factor") / seen["mean"],
+                }
+            )
+        factors = theaters.withColumn("theater_factor", mixer.mixed(seen["overlaps"]))
+        factors = factors.drop("misfit", "capacity")
     raise ArithmeticError(f"The factors did not settle within {max_passes} passes")
 
 
@@ -63,3 +69,41 @@ def _fit_titles(cells: DataFrame) -> DataFrame:
         "theater_factor",
         (exposure * F.col("title_factor")).alias("expected_tickets"),
     )
+
+
+class _Mixer:
+    """Anderson mixing: the blend of the last passes' corrections whose misfits cancel best.
+
+    Plain fitting needs hundreds of passes where theaters share few titles. The history stays in
+    the theaters' rows; only the dot products of its misfits come back, at most 10 per pass.
+    """
+
+    def __init__(self) -> None:
+        self._products = np.zeros((0, 0))
+
+    def start(self) -> dict[str, Column]:
+        nothing = F.array().cast("array<double>")
+        return {"theater_factor": F.lit(1.0), "misfits": nothing, "corrected": nothing}
+
+    def remembered(self) -> dict[str, Column]:
+        latest = {"misfits": F.col("misfit"), "corrected": F.log("theater_factor") + F.col("misfit")}
+        return {
+            name: F.array_prepend(F.slice(name, 1, len(self._products)), value)
+            for name, value in latest.items()
+        }
+
+    def overlaps(self) -> Column:
+        weighted = F.col("capacity") * F.col("misfit")
+        passes = range(len(self._products) + 1)
+        return F.array(*(F.sum(weighted * F.col("misfits")[age]) for age in passes))
+
+    def mixed(self, overlaps: list[float]) -> Column:
+        products = np.pad(self._products, (1, 0))
+        products[0, :] = products[:, 0] = overlaps
+        if products[0, 0] > 4 * products.diagonal().min():
+            products = products[:1, :1]  # The last blend did harm, so take a plain step.
+        ridge = 1e-10 * np.diag(products.diagonal())
+        weights = np.linalg.solve(products + ridge, np.ones(len(products)))
+        self._products = products[: _REMEMBERED_PASSES - 1, : _REMEMBERED_PASSES - 1]
+        shares = (weights / weights.sum()).tolist()
+        return F.exp(sum(F.col("corrected")[age] * share for age, share in enumerate(shares)))

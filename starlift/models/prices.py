@@ -2,68 +2,81 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlift.functions.ratios import clipped
 from starlift.functions.text import folded
-from starlift.models.fitting import clipped, fit_and_reload, hashed_features, no_rows
 from starlift.operators.joins import lookup
 from starlift.sources.store import TableStore
 from starlift.warehouse.validation import valid_values
 from starlift.workspace import Scratch
 
-# Every tenth line with a price is held out to measure the error.
+# Every tenth line is held out to measure the error.
 HOLDOUT_EVERY = 10
 
-_TARIFF = ["room_type", "city_key", "year", "weekday"]
-
 
 def estimate_prices(feed: DataFrame, store: TableStore) -> DataFrame:
     """Estimate the price of the raw sales that have none, and of the held-out ones.
 
     A price is taken as a product of factors for room type, city, year and weekday. They are fitted
-    to the median price of each combination, which mistyped prices do not move and which leaves
-    little to fit however large the feed is. The store gets the model, the `estimates` and, as
-    `evaluation`, their median error beside that of guessing the median of the room type.
+    to the median price of each such tariff, which mistyped prices do not move and which leaves
+    little to fit however large the feed is. The store gets the `estimates` and, as `evaluation`,
+    their median error beside that of guessing the median of the room type.
     """
-    columns = ["city", "room_type", "show_date"]
-    sales = (
-        valid_values(feed, [*columns, "price"], ["source_file", "line_no"])
-        .dropna(subset=columns)
-        .withColumns(
-            {
-                "city_key": folded("city"),
-                "year": F.year("show_date"),
-                "weekday": F.weekday("show_date"),
-            }
-        )
-        .select("source_file", "line_no", "price", *_TARIFF)
-    )
     trains = F.isnotnull("price") & (F.col("line_no") % HOLDOUT_EVERY != 0)
-    median = F.percentile_approx(F.col("price").cast("double"), 0.5).alias("median")
     with Scratch(store.spark) as scratch:
-        sales = scratch.keep(sales)
+        sales = scratch.keep(_with_tariff(feed))
         training = sales.where(trains)
-        tariffs = scratch.keep(training.groupBy(_TARIFF).agg(median, F.count("*").alias("sales")))
-        if tariffs.isEmpty():
-            result = "source_file string, line_no bigint, price decimal(10,2)"
-            return no_rows(store.spark, f"{result}, estimated_price double")
-        regression = LinearRegression(loss="huber", weightCol="sales", regParam=1e-6, maxIter=30)
-        labeled = _with_features(tariffs).withColumn("label", F.log("median"))
-        model = fit_and_reload(regression, labeled, store)
-        estimates = model.transform(_with_features(sales.where(~trains))).withColumn(
-            "estimated_price", clipped(F.exp("prediction"), 0.01, 1e8)
+        examples = scratch.keep(
+            training.groupBy("tariff").agg(
+                F.log(_median(F.col("price"))).alias("label"), F.count("*").alias("sales")
+            )
         )
-        store.replace(estimates=estimates.drop("features", "prediction"))
-        guesses = training.groupBy("room_type").agg(median)
-        errors = (
-            F.percentile_approx(F.abs(F.col(guess) - F.col("price")), 0.5).alias(name)
-            for name, guess in {"model_error": "estimated_price", "baseline_error": "median"}.items()
-        )
-        store.replace(evaluation=lookup(store.read("estimates"), guesses, ["room_type"]).agg(*errors))
-    return store.read("estimates").select("source_file", "line_no", "price", "estimated_price")
+        if examples.isEmpty():
+            scored = sales.limit(0).withColumn("prediction", F.lit(0.0))
+        else:
+            scored = _fit(examples).transform(sales.where(~trains))
+        estimate = clipped(F.exp("prediction"), 0.01, 1e8).alias("estimated_price")
+        store.replace(estimates=scored.select(*sales.drop("tariff").columns, estimate))
+        store.replace(evaluation=_errors(store.read("estimates"), training))
+    return store.read("estimates").drop("room_type")
+
+
+def _with_tariff(feed: DataFrame) -> DataFrame:
+    needed = ["city", "room_type", "show_date"]
+    factors = {
+        "room": F.col("room_type"),
+        "city": folded("city"),
+        "year": F.year("show_date"),
+        "weekday": F.weekday("show_date"),
+    }
+    tariff = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in factors.items()))
+    return (
+        valid_values(feed, [*needed, "price"], ["source_file", "line_no"])
+        .dropna(subset=needed)
+        .select("source_file", "line_no", "price", "room_type", tariff.alias("tariff"))
+    )
+
+
+def _fit(examples: DataFrame) -> PipelineModel:
+    one_hot = CountVectorizer(inputCol="tariff", outputCol="features")
+    # Huber's loss, because the median of a rare tariff may be a mistyped price after all.
+    regression = LinearRegression(loss="huber", weightCol="sales", regParam=1e-6, maxIter=30)
+    return Pipeline(stages=[one_hot, regression]).fit(examples)
+
+
+def _errors(estimates: DataFrame, training: DataFrame) -> DataFrame:
+    price = F.col("price")
+    guesses = training.groupBy("room_type").agg(_median(price).alias("guess"))
+    return lookup(estimates, guesses, ["room_type"]).agg(
+        _median(F.abs(F.col("estimated_price") - price)).alias("model_error"),
+        _median(F.abs(F.col("guess") - price)).alias("baseline_error"),
+    )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return hashed_features(rows, **{name: F.col(name) for name in _TARIFF})
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value.cast("double"), 0.5)

@@ -1,22 +1,19 @@
-"""Grouping theaters by their weekly rhythm, and suggesting titles from what similar ones sell."""
+"""Grouping theaters by their weekly rhythm."""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlift.functions.ratios import percent, ratio
-from starlift.operators.joins import lookup
+from starlift.functions.ratios import percent
 from starlift.reports.star import Star
-from starlift.workspace import Scratch
 
 WEEKDAY_COLUMNS = [f"{day}_pct" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun")]
 
-# A title's appeal is shrunk as if this many further tickets had sold just as expected.
-_PRIOR_TICKETS = 500.0
-
 
 def weekly_patterns(star: Star) -> DataFrame:
     """Each theater's occupancy per calendar weekday; its overall one on days without facts."""
@@ -33,72 +30,22 @@ def weekly_patterns(star: Star) -> DataFrame:
     return totals.groupBy("theater_id").agg(*days)
 
 
-def with_segments(patterns: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
-    """Add `segment_no`, counted from 1, to written `weekly_patterns` by k-means."""
-    if patterns.isEmpty():
+def with_segments(patterns: DataFrame, segments: int = 4) -> DataFrame:
+    """Add `segment_no`, counted from 1, to written `weekly_patterns` by k-means.
+
+    No segment is empty, so there are fewer of them if there are fewer distinct patterns.
+    """
+    wanted = min(segments, patterns.select(WEEKDAY_COLUMNS).distinct().count())
+    if wanted < 2:
         return patterns.withColumn("segment_no", F.lit(1))
     points = VectorAssembler(inputCols=WEEKDAY_COLUMNS, outputCol="features").transform(patterns)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0).fit(points)
-    used = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
-    number = F.array_position(F.lit(used), F.col("prediction")).cast("int")
-    return model.transform(points).select(*patterns.columns, number.alias("segment_no"))
+    fits = (KMeans(k=wanted, seed=seed, maxIter=100, tol=0).fit(points) for seed in count(1))
+    model = next(fit for fit in fits if all(fit.summary.clusterSizes))
+    number = (F.col("prediction") + 1).alias("segment_no")
+    return model.transform(points).select(*patterns.columns, number)
 
 
 def segment_profiles(theaters: DataFrame) -> DataFrame:
     """Each segment's number of theaters and mean pattern."""
     means = (F.avg(name).alias(name) for name in WEEKDAY_COLUMNS)
     return theaters.groupBy("segment_no").agg(F.count("*").alias("theaters"), *means)
-
-
-def suggest_titles(
-    star: Star, theaters: DataFrame, scratch: Scratch, top: int = 5, current_days: int = 56
-) -> DataFrame:
-    """For each theater of `with_segments`, the `top` current titles that it has never shown.
-
-    A title is current if it played in the last `current_days` of the calendar. Its `appeal` in a
-    segment is the tickets it sold there over those that the theaters' usual occupancy would give.
-    A theater walks down its segment's list just far enough to pass the titles it has shown, so
-    theaters are never paired with all titles. The result can be read while `scratch` is open.
-    """
-    played = star.totals(["theater_id", "title", "show_date"], ["tickets", "capacity"])
-    recent = F.datediff(star.last_day(), "show_date") < current_days
-    played = scratch.keep(
-        played.withColumn("recent", recent)
-        .groupBy("theater_id", "title")
-        .agg(*(F.sum(name).alias(name) for name in ("tickets", "capacity")), F.max("recent").alias("recent"))
-    )
-    current = played.where("recent").select("title").distinct()
-    shown = played.join(current, "title", "left_semi")
-    usual = played.groupBy("theater_id").agg(ratio(F.sum("tickets"), F.sum("capacity")).alias("usual"))
-    audiences = scratch.keep(
-        theaters.select("theater_id", "segment_no")
-        .join(usual, "theater_id")
-        .join(shown.groupBy("theater_id").count(), "theater_id", "left")
-        .withColumn("depth", (F.coalesce("count", F.lit(0)) + top).cast("int"))
-    )
-    deepest = audiences.agg(F.max("depth")).first()[0] or top
-
-    expected = F.sum(F.col("capacity") * F.col("usual"))
-    best_first = Window.partitionBy("segment_no").orderBy(F.desc("appeal"), "title")
-    lists = (
-        lookup(shown, audiences, ["theater_id"], "inner")
-        .groupBy("segment_no", "title")
-        .agg(((F.sum("tickets") + _PRIOR_TICKETS) / (expected + _PRIOR_TICKETS)).alias("appeal"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= deepest)
-    )
-    walks = audiences.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
-    choice = F.row_number().over(Window.partitionBy("theater_id").orderBy("place"))
-    return (
-        walks.join(lists, ["segment_no", "place"])
-        .join(shown, ["theater_id", "title"], "left_anti")
-        .withColumn("choice_no", choice)
-        .where(F.col("choice_no") <= top)
-        .select(
-            "theater_id",
-            "choice_no",
-            "title",
-            "appeal",
-            F.least(F.col("usual") * F.col("appeal") * 100, F.lit(100.0)).alias("expected_occupancy_pct"),
-        )
-    )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlift.models import attendance, duplicates, effects, forecast, prices, segments
+from starlift.models import attendance, bookings, duplicates, effects, forecast, prices, segments
 from starlift.reports.star import Star
 from starlift.schemas import FACTS
 from starlift.sources.store import TableStore
@@ -85,6 +85,6 @@ def recommend_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.fresh(spark, "bookings")
     with Scratch(spark) as scratch:
         theaters = segments.with_segments(scratch.keep(segments.weekly_patterns(star)))
-        store.replace(suggestions=segments.suggest_titles(star, theaters, scratch))
+        store.replace(suggestions=bookings.suggest_titles(star, theaters, scratch))
     names = star.dimensions["dim_theater"].select("theater_id", "theater", "city")
     return names.join(store.read("suggestions"), "theater_id")

@@ -57,7 +57,7 @@ def stream_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = read_tables(spark, data_dir, DIMENSION_TABLES)
     job = DailyOccupancy(TableStore.fresh(spark, "live-report"), dimensions)
     replay(read_table(spark, data_dir, FACTS), "loaded_at", job)
-    return job.table.read()
+    return job.read()
 
 
 def stream_film_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +72,4 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blank and unusable rows per dataset and arrival day, after the whole feed has arrived."""
     job = FeedQuality(TableStore.fresh(spark, "live-report"))
     replay(read_feed(spark, data_dir, "wide_sales"), "received_at", job)
-    return job.table.read()
+    return job.read()

@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 PIECE_BYTES = 16 * 1024 * 1024
+_BYTES_PER_TASK = 4 * PIECE_BYTES
 _BYTES_PER_OPEN = 16 * 1024
 _BLOCK_ROWS = 500
 
@@ -148,7 +149,7 @@ def read_blocks(
     """
     size = F.col("size_bytes")
     effort, largest = manifest.agg(F.sum(size + _BYTES_PER_OPEN), F.max(size)).fillna(0).first()
-    tasks = max(math.ceil(effort / (4 * piece_bytes)), folder.spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(effort / _BYTES_PER_TASK), folder.spark.sparkContext.defaultParallelism)
 
     divisible = F.col("extension").isin("csv", "json") & (size > piece_bytes)
     pieces = manifest.where(~divisible).select(

@@ -26,7 +26,8 @@ class FolderStream(StreamJob):
     """Takes each file that arrives in a drop folder through a `Load`, once.
 
     Spark's file source announces the files and remembers them. A file counts as taken once the
-    load audit has it, so a batch that is offered again loads only what it had not reached.
+    load audit has it, so a batch that is offered again loads only what it had not reached. The
+    source cannot see empty and hidden files, so they go with the next batch.
     """
 
     name = "drop_folder"
@@ -44,7 +45,7 @@ class FolderStream(StreamJob):
         return files.load(self.load.folder.path).select(name.alias("file_path"))
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Also takes what the source never announces: empty, hidden and re-sent files."""
+        """Ends by taking what the source has not announced, such as a name that is used again."""
         super().catch_up(stream)
         self.load.load(self._not_taken())
 
@@ -56,9 +57,12 @@ class FolderStream(StreamJob):
             self.catch_up(self.arrivals())
 
     def commit(self, batch: DataFrame, label: str) -> None:
-        listed = self._not_taken()
+        announced = batch.withColumn("announced", F.lit(True))
+        listed = self._not_taken().join(announced, "file_path", "left")
+        invisible = (F.col("size_bytes") == 0) | F.col("file_path").rlike(r"\A[._]")
+        taken = listed.where(F.col("announced") | invisible).drop("announced")
         with Scratch(self.spark) as scratch:
-            self.load.load(scratch.keep(listed.join(batch, "file_path", "left_semi")))
+            self.load.load(scratch.keep(taken))
 
     def audit(self) -> DataFrame:
         """Each file's latest outcome, and how often it has been loaded."""

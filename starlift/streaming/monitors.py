@@ -48,6 +48,10 @@ class DailyOccupancy(StreamJob):
         with self.store.transaction(label) as change:
             self.table.update(change, days)
 
+    def read(self) -> DataFrame:
+        """All days so far."""
+        return self.table.read()
+
 
 class FilmRanking(StreamJob):
     """The titles with the `top` highest ticket totals of each month, from a stream of facts.
@@ -120,3 +124,7 @@ class FeedQuality(StreamJob):
     def commit(self, batch: DataFrame, label: str) -> None:
         with self.store.transaction(label) as change:
             self.table.update(change, batch)
+
+    def read(self) -> DataFrame:
+        """The counts so far."""
+        return self.table.read()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starlift.operators.joins import lookup
 from starlift.schemas import FACT_IDENTITY, FACTS, FEED_IDS, ID_COLUMNS
 from starlift.warehouse.rules import revenue_of
-from starlift.warehouse.tables import Warehouse, years_of
+from starlift.warehouse.tables import Warehouse, fact_years
 from starlift.warehouse.validation import first_failure, valid_values
 from starlift.workspace import Scratch, load_time, side_by_side
 
@@ -53,7 +53,7 @@ def load_keyed_sales(
         "reason", first_failure(_REASONS)
     )
     with Scratch(warehouse.spark) as scratch, warehouse.store.transaction() as change:
-        judged = scratch.keep(judged)
+        judged, seen = scratch.measure(judged, years=fact_years())
         refused = judged.where(F.isnotnull("reason")).select(*feed.columns, "reason")
         sales = judged.where(F.isnull("reason")).select(
             "source_file",
@@ -62,11 +62,10 @@ def load_keyed_sales(
             *FACT_IDENTITY,
             "revenue",
         )
-        years, last_id, _ = side_by_side(
+        last_id, _ = side_by_side(
             warehouse.spark,
-            partial(years_of, sales),
             partial(warehouse.last_id, FACTS),
             partial(change.write, REFUSED_SALES, refused),
         )
-        new = warehouse.unstored(sales, years)
+        new = warehouse.unstored(sales, seen["years"])
         return warehouse.append_facts(change, new, last_id, load_time(loaded_at)).rows

@@ -23,7 +23,7 @@ from starlift.operators.joins import lookup
 from starlift.schemas import FACT_IDENTITY, FACTS
 from starlift.sources.store import Transaction
 from starlift.warehouse.dimensions import DATE, DIMENSIONS, FILM, ROOM, THEATER, Dimension
-from starlift.warehouse.tables import REJECTED_SALES, WAITING_SALES, Warehouse, years_of
+from starlift.warehouse.tables import REJECTED_SALES, WAITING_SALES, Warehouse, fact_years
 from starlift.warehouse.validation import (
     EARLIER_LOADS,
     UNKNOWN_THEATER,
@@ -195,10 +195,11 @@ class _Sync:
             for kind, new in self.added.items()
         }
         keyed = with_member_ids(sales, members)
-        keyed = self.scratch.keep(
-            keyed.select("source_file", "line_no", "admitted_by", *FACT_IDENTITY, "revenue")
+        keyed, seen = self.scratch.measure(
+            keyed.select("source_file", "line_no", "admitted_by", *FACT_IDENTITY, "revenue"),
+            years=fact_years(),
         )
-        new = self.warehouse.unstored(keyed, years_of(keyed))
+        new = self.warehouse.unstored(keyed, seen["years"])
         if self.by_delivery:
             turns = new.withColumn("turn", F.coalesce("admitted_by", "source_file"))
             new = first_deliveries(turns, FACT_IDENTITY, "turn")

@@ -110,7 +110,7 @@ class Warehouse:
         return self._write(change, dimension.table, rows)
 
     def unstored(self, sales: DataFrame, years: Sequence[int]) -> DataFrame:
-        """The sales that equal no stored fact. Reads only the facts of `years_of` the sales."""
+        """The sales that equal no stored fact. Reads only the partitions of their `fact_years`."""
         if not years or not self.store.has_rows(FACTS):
             return sales
         stored = self.store.read(FACTS)
@@ -144,9 +144,9 @@ class Warehouse:
         )
 
 
-def years_of(rows: DataFrame) -> list[int]:
-    """The fact partitions into which rows with a member's `date_id` fall: one per calendar year."""
-    return rows.agg(F.collect_set(_year())).first()[0]
+def fact_years() -> Column:
+    """Aggregate: the fact partitions into which members' `date_id` fall, one per calendar year."""
+    return F.collect_set(_year())
 
 
 def _clear_quarantine(change: Transaction) -> None:

@@ -10,7 +10,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.sources.filesystem import locate, qualified
@@ -59,6 +59,12 @@ class Scratch:
         """Compute `rows` now. The result can be read until the block ends."""
         return written(rows, f"{self._folder}/{uuid4().hex}")
 
+    def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """`keep` the rows, and compute some aggregates of them on the way."""
+        observation = Observation()
+        named = (value.alias(name) for name, value in aggregates.items())
+        return self.keep(rows.observe(observation, *named)), observation.get
+
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
