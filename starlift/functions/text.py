@@ -53,12 +53,11 @@ def folded(text: Column) -> Column:
     This is canonical decomposition (NFD) without the combining marks, for which Spark has no
     function of its own.
     """
-    unaccented = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}", "")
+    letters = F.array_join(F.transform(F.split(text, ""), _hangul_letters), "")
+    spelled = F.when(text.rlike(_A_SYLLABLE), letters).otherwise(text)
+    unaccented = F.regexp_replace(F.translate(spelled, *_base_letters()), r"\p{M}", "")
     is_ascii = F.length(text) == F.octet_length(text)
-    letters = F.array_join(F.transform(F.split(unaccented, ""), _hangul_letters), "")
-    return F.lower(
-        F.when(is_ascii, text).when(text.rlike(_A_SYLLABLE), letters).otherwise(unaccented)
-    )
+    return F.lower(F.when(is_ascii, text).otherwise(unaccented))
 
 
 @takes_names

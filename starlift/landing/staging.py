@@ -99,12 +99,6 @@ class FileStaging:
         load, has staged its key.
         """
         files = plan.where(F.isnotnull("columns"))
-        catalog = files.select("staging_table", "file_path", F.posexplode("columns")).select(
-            "staging_table",
-            F.struct(loaded_at.alias("loaded_at"), "file_path", "pos").alias("seen_at"),
-            F.col("col.name").alias("column_name"),
-            F.col("col.type").alias("column_type"),
-        )
         records = partial(_records, cleaner, loaded_at)
 
         def stage_checked() -> list[Write]:
@@ -120,7 +114,7 @@ class FileStaging:
             self.store.spark,
             lambda: _write(change, records(files.where(F.isnull("pass_no")))),
             stage_checked,
-            partial(change.write, STAGED_COLUMNS, catalog),
+            partial(change.write, STAGED_COLUMNS, _catalog(files, loaded_at)),
         )
         counts = self.store.scan(direct, *filtered).groupBy("file_path").count()
         return plan.join(counts.toDF("file_path", "rows_staged"), "file_path", "left").fillna(
@@ -171,6 +165,17 @@ class FileStaging:
         return writes
 
 
+def _catalog(files: DataFrame, loaded_at: Column) -> DataFrame:
+    """One row per file and staged column, the looked-up ids included."""
+    names = F.posexplode(F.concat("columns.name", "added_ids")).alias("position", "column_name")
+    return files.select("staging_table", "file_path", "columns.type", names).select(
+        "staging_table",
+        F.struct(loaded_at.alias("loaded_at"), "file_path", "position").alias("seen_at"),
+        "column_name",
+        F.coalesce(F.get("type", "position"), F.lit("integer")).alias("column_type"),
+    )
+
+
 def _records(cleaner: FileCleaner, loaded_at: Column, files: DataFrame) -> DataFrame:
     needed = ["file_path", "columns", "staging_table", "synced", "key_set", "added_ids", "pass_no"]
     return cleaner.records(files.select(needed), loaded_at).drop("columns")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlift.operators.joins import lookup
+from starlift.operators.joins import lookup, narrowed
 
 
 def first_deliveries(
@@ -24,7 +24,7 @@ def first_deliveries(
     """
     sightings = rows.select(*key, delivery, F.lit(False).alias("_known"))
     if known is not None:
-        stored = known.select(*key, F.lit(True).alias("_known"))
+        stored = narrowed(known, rows, key).select(*key, F.lit(True).alias("_known"))
         sightings = sightings.unionByName(stored, allowMissingColumns=True)
     first, last, is_known = F.col("_first"), F.col("_last"), F.col("_known")
     contested = (

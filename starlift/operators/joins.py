@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A hot key is cut into slices of at most a quarter of an even shuffle partition.
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_SLOT = 4
+
+# Keys are counted by hash bucket, so the count shuffles little however many keys there are.
+_BUCKETS_PER_SLOT = 128
 
 
 def lookup(
@@ -35,19 +38,33 @@ def lookup(
     if fits_broadcast(table):
         return keyed.join(F.broadcast(table), "_key", how).drop("_key")
 
-    hot = F.broadcast(_hot_keys((rows if keys_from is None else keys_from).select(key)))
+    slots = task_slots(rows.sparkSession)
+    key_type = keyed.select("_key").union(table.select("_key")).schema["_key"].dataType
+    bucket = F.pmod(F.xxhash64(F.col("_key").cast(key_type)), slots * _BUCKETS_PER_SLOT)
+    counted = (rows if keys_from is None else keys_from).select(key).select(bucket.alias("_bucket"))
+    hot = F.broadcast(_hot_buckets(counted, slots * _SLICES_PER_SLOT))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sliced = side.join(hot, bucket == F.col("_bucket"), "left")
+        return sliced.withColumn("_salt", salt).drop("_bucket", "_slices")
+
     slices = F.coalesce("_slices", F.lit(1))
     # The partition id parts even exact copies, and a retried task deals its rows the same way.
-    salt = F.pmod(F.hash(F.spark_partition_id()), slices)
-    dealt = keyed.join(hot, "_key", "left").withColumn("_salt", salt).drop("_slices")
-    copied = (
-        table.join(hot, "_key", "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .drop("_slices")
-    )
+    dealt = salted(keyed, F.spark_partition_id() % slices)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, ["_key", "_salt"], how).drop("_key", "_salt")
 
 
+def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`history`, less some rows that match nothing in `batch`.
+
+    A small batch filters a large history as it is scanned, which spares the history its shuffle.
+    """
+    if fits_broadcast(history) or not fits_broadcast(batch):
+        return history
+    return lookup(history, batch.select(*on).distinct(), on, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether all that `table` reads stays within `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -65,12 +82,12 @@ def task_slots(spark: SparkSession) -> int:
     return max(shuffled, spark.sparkContext.defaultParallelism)
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
-    """The keys that need several slices. There are fewer of them than slices, so few."""
-    counts = keys.groupBy("_key").count()
+def _hot_buckets(buckets: DataFrame, total_slices: int) -> DataFrame:
+    """The buckets that need several `_slices`. There are fewer of them than `total_slices`."""
+    counts = buckets.groupBy("_bucket").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * _SLICES_PER_PARTITION * task_slots(keys.sparkSession)).cast("int")
-    return counts.select("_key", slices.alias("_slices")).where(F.col("_slices") > 1)
+    slices = F.ceil(share * total_slices).cast("int")
+    return counts.select("_bucket", slices.alias("_slices")).where(F.col("_slices") > 1)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

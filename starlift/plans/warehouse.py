@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.functions.text import folded
-from starlift.operators.joins import lookup
 from starlift.reports import goals, kpis
 from starlift.reports.star import BASE_MEASURES, Star, sum_by, total_of
 from starlift.schemas import AUDIT_COLUMNS, FACT_IDENTITY, FACTS, MEMBER_IDS, STAR_TABLES
@@ -29,9 +28,9 @@ from starlift.warehouse.rules import RULES
 from starlift.warehouse.sync import (
     DELIVERY_AUDIT,
     load_dimension,
+    match_stored,
     sync_feed,
     sync_sales,
-    with_member_ids,
 )
 from starlift.warehouse.tables import Warehouse
 from starlift.warehouse.validation import can_sync, flag_unknown_theaters, validate_sales
@@ -157,11 +156,8 @@ def star_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, STAR_TABLES)
     sales = validate_sales(read_feed(spark, data_dir, "wide_sales"))
     needed = sales.select("source_file", "line_no", "tickets", "price", *IDENTITY_COLUMNS)
-    keyed = with_member_ids(written(needed, fresh_folder(spark, "sales")), tables)
-    stored = tables[FACTS].groupBy(*FACT_IDENTITY).agg(F.min("sale_id").alias("stored_sale_id"))
-    return lookup(keyed, stored, FACT_IDENTITY).select(
-        "source_file", "line_no", *MEMBER_IDS, "stored_sale_id"
-    )
+    matched = match_stored(written(needed, fresh_folder(spark, "sales")), tables)
+    return matched.select("source_file", "line_no", *MEMBER_IDS, "stored_sale_id")
 
 
 def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

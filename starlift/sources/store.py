@@ -175,6 +175,10 @@ class Transaction:
         jobs = (partial(self.write, name, rows, replace=replace) for name, rows in tables.items())
         side_by_side(self.store.spark, *jobs)
 
+    def rows_written(self, table: str) -> int:
+        """How many rows this transaction has written to a table."""
+        return sum(write.rows or 0 for write in self.writes if write.table == table)
+
     def link(self, table: str, path: str, schema: StructType) -> None:
         """Start a table from Parquet that lies elsewhere, which is neither copied nor changed."""
         self.writes.append(Write(table, path, schema.jsonValue(), None, replaces=True))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.functions.cells import date_key
 from starlift.functions.text import folded
+from starlift.operators.cleaning import computed_once
+from starlift.operators.joins import narrowed
 from starlift.schemas import ID_COLUMNS, ROOM_TYPE_IDS
 
 
@@ -46,34 +50,43 @@ class Dimension:
         """Add the folded texts of the identity."""
         return rows.withColumns({f"{text}_key": folded(text) for text in self.texts})
 
-    def ids(self, members: DataFrame) -> DataFrame:
-        """Each identity with its lowest id, so that a join never multiplies rows."""
-        lowest = F.min(self.id_column).alias(self.id_column)
-        return self.with_keys(members).groupBy(*self.identity).agg(lowest)
+    def stored_ids(self, members: DataFrame, sales: DataFrame) -> DataFrame:
+        """The lowest id of each identity that `sales` may need, so that no join multiplies rows."""
+        keyed = computed_once(self.with_keys(members).select(self.id_column, *self.identity))
+        needed = narrowed(keyed, sales, self.identity)
+        return needed.groupBy(self.identity).agg(F.min(self.id_column).alias(self.id_column))
 
-    def offers(self, sales: DataFrame) -> DataFrame:
-        """The validated sales rows that offer a member."""
-        return sales.dropna(subset=[*self.texts, *self.values, *self.required])
+    def is_offered(self) -> Column:
+        """Whether a validated sales row offers a member."""
+        return reduce(operator.and_, map(F.isnotnull, [*self.texts, *self.values, *self.required]))
 
-    def unseen(self, sales: DataFrame, stored: DataFrame, by_delivery: bool = False) -> DataFrame:
-        """One row per offered member that `stored` lacks, with the first `source_file` to offer it.
+    def members_named(
+        self, sales: DataFrame, stored: DataFrame, by_delivery: bool = False
+    ) -> DataFrame:
+        """One row per identity in `sales` that is stored, with its id, or is new and offered.
 
-        Where rows differ in spelling or details the smallest value wins, so row order does not
-        matter. `by_delivery` lets only the rows of that first delivery take part.
+        A new member has the first `source_file` to offer it. Where rows differ in spelling or
+        details the smallest value wins, so row order does not matter. `by_delivery` lets only the
+        rows of that first delivery take part.
         """
         chosen = [*self.texts, *self.required, *self.optional]
+        offered = self.is_offered()
 
         def smallest(name: str) -> Column:
-            if by_delivery:
-                return F.min(F.struct("source_file", F.isnull(name), name))[name].alias(name)
-            return F.min(name).alias(name)
+            if by_delivery and name != "source_file":
+                entry = F.struct("source_file", F.isnull(name), name)
+                return F.min(F.when(offered, entry))[name].alias(name)
+            return F.min(F.when(offered, F.col(name))).alias(name)
 
         # A minimum of text needs a sort, so the repeats are first merged by hashing.
-        variants = self.offers(sales).select("source_file", *self.identity, *chosen).distinct()
+        variants = sales.select("source_file", *self.identity, *chosen).distinct()
         return (
-            variants.groupBy(*self.identity)
-            .agg(F.min("source_file").alias("source_file"), *map(smallest, chosen))
-            .join(self.with_keys(stored).select(self.identity), self.identity, "left_anti")
+            variants.dropna(subset=self.identity)
+            .groupBy(self.identity)
+            .agg(*map(smallest, ["source_file", *chosen]))
+            .join(self.stored_ids(stored, sales), self.identity, "left")
+            .withColumn("is_new", F.isnull(self.id_column))
+            .where(~F.col("is_new") | F.isnotnull("source_file"))
         )
 
 

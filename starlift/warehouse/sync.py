@@ -10,6 +10,7 @@ give the result of the loop in a fixed number of Spark jobs.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -20,15 +21,13 @@ from starlift.functions.text import dataset_of
 from starlift.operators.cleaning import computed_once
 from starlift.operators.incremental import first_deliveries
 from starlift.operators.joins import lookup
-from starlift.schemas import FACT_IDENTITY, FACTS
+from starlift.schemas import FACT_IDENTITY, FACTS, STAR_TABLES
 from starlift.sources.store import Transaction
 from starlift.warehouse.dimensions import DATE, DIMENSIONS, FILM, ROOM, THEATER, Dimension
 from starlift.warehouse.tables import REJECTED_SALES, WAITING_SALES, Warehouse, fact_years
 from starlift.warehouse.validation import (
-    EARLIER_LOADS,
     UNKNOWN_THEATER,
     can_sync,
-    known_theaters,
     needs_known_theater,
     valid_values,
     validate_sales,
@@ -37,7 +36,10 @@ from starlift.workspace import Scratch, load_time, side_by_side
 
 DELIVERY_AUDIT = "delivery_audit"
 
-_MEMBER_COUNTS = {
+# Stands in for a delivery's name, before all of which it sorts.
+_EARLIER_LOADS = ""
+
+_ADDED = {
     "films_added": FILM,
     "theaters_added": THEATER,
     "rooms_added": ROOM,
@@ -55,7 +57,7 @@ def sync_feed(
 ) -> dict[str, int]:
     """Validate raw sales and `sync_sales` them. Warns and skips if required cells are missing."""
     if not can_sync(feed.columns):
-        return {}
+        return dict.fromkeys(STAR_TABLES, 0)
     with Scratch(warehouse.spark) as scratch:
         sales = scratch.keep(validate_sales(feed))
         return sync_sales(warehouse, sales, deliveries=deliveries, label=label, loaded_at=loaded_at)
@@ -69,7 +71,7 @@ def sync_sales(
     label: str | None = None,
     loaded_at: datetime | None = None,
 ) -> dict[str, int]:
-    """Merge a written result of `validate_sales`; returns the rows written to each table.
+    """Merge a written result of `validate_sales`; returns the rows added to each table.
 
     By default all rows are one batch: equal sales all load, and every sale that was waiting for
     its theater is tried again.
@@ -80,7 +82,7 @@ def sync_sales(
     """
     with Scratch(warehouse.spark) as scratch, warehouse.store.transaction(label) as change:
         _Sync(warehouse, change, scratch, sales, deliveries, load_time(loaded_at)).run()
-    return {write.table: write.rows for write in change.writes}
+    return {table: change.rows_written(table) for table in STAR_TABLES}
 
 
 def load_dimension(
@@ -88,143 +90,162 @@ def load_dimension(
 ) -> int:
     """Add the unseen members that raw sales offer to one dimension; returns how many."""
     values = valid_values(feed, dimension.attributes, ["source_file"], distinct=True)
-    offers = computed_once(dimension.with_keys(values))
-    members = dimension.unseen(offers, warehouse.table(dimension.table))
+    sales = computed_once(dimension.with_keys(values))
+    named = dimension.members_named(sales, warehouse.table(dimension.table))
+    members = warehouse.with_ids(dimension, named.where("is_new"))
     with warehouse.store.transaction() as change:
         return warehouse.append_members(change, dimension, members, load_time(loaded_at)).rows
 
 
-def with_member_ids(sales: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
-    """The validated sales whose five members exist, with the ids of those."""
+def match_stored(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The validated sales whose five members are stored, with their ids. Nothing is loaded.
+
+    `stored_sale_id` is the lowest id among the facts that a sale equals, if there are any.
+    """
     rows = sales
     for dimension in DIMENSIONS:
-        ids = dimension.ids(members[dimension.table])
+        ids = dimension.stored_ids(tables[dimension.table], sales)
         rows = lookup(rows, ids, dimension.identity, "inner", keys_from=sales)
-    return rows
+    facts = tables[FACTS].groupBy(*FACT_IDENTITY).agg(F.min("sale_id").alias("stored_sale_id"))
+    return lookup(rows, facts, FACT_IDENTITY)
 
 
+@dataclass
 class _Sync:
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        change: Transaction,
-        scratch: Scratch,
-        sales: DataFrame,
-        deliveries: DataFrame | None,
-        loaded_at: Column,
-    ):
-        self.warehouse = warehouse
-        self.store = warehouse.store
-        self.change = change
-        self.scratch = scratch
-        self.sales = sales
-        self.deliveries = deliveries
-        self.by_delivery = deliveries is not None
-        self.loaded_at = loaded_at
-        self.added: dict[Dimension, DataFrame] = {}
+    warehouse: Warehouse
+    change: Transaction
+    scratch: Scratch
+    batch: DataFrame
+    deliveries: DataFrame | None
+    loaded_at: Column
+
+    @property
+    def by_delivery(self) -> bool:
+        return self.deliveries is not None
 
     def run(self) -> None:
         together = partial(side_by_side, self.warehouse.spark)
-        doubtful, last_sale_id, *_ = together(
-            self._judge_doubtful,
+        sales = self._with_carried()
+        last_sale_id, *named = together(
             partial(self.warehouse.last_id, FACTS),
-            *(partial(self._add_members, dimension) for dimension in DIMENSIONS),
+            *(partial(self._name_members, dimension, sales) for dimension in DIMENSIONS),
         )
-        facts, *_ = together(
-            partial(self._add_facts, doubtful, last_sale_id),
-            partial(self._keep_waiting, doubtful),
+        members = {dimension: rows for dimension, (rows, _) in zip(DIMENSIONS, named)}
+        append = partial(self.warehouse.append_members, self.change, loaded_at=self.loaded_at)
+        together(
+            partial(self._add_facts, sales, members, last_sale_id),
             self._keep_rejects,
-        )
-        if self.by_delivery:
-            self.change.write(DELIVERY_AUDIT, self._audit(doubtful, facts))
-
-    def _keep_rejects(self) -> None:
-        rejects = self.sales.where(F.isnotnull("reason"))
-        self.change.write(
-            REJECTED_SALES, rejects.select("source_file", "line_no", "reason", "cells")
+            *(
+                partial(append, dimension, rows)
+                for dimension, (rows, seen) in zip(DIMENSIONS, named)
+                if seen["new"]
+            ),
         )
 
-    def _add_members(self, dimension: Dimension) -> None:
-        stored = self.warehouse.table(dimension.table)
-        members = dimension.unseen(self.sales, stored, self.by_delivery)
-        write = self.warehouse.append_members(self.change, dimension, members, self.loaded_at)
-        self.added[dimension] = self.store.scan(write)
+    def _with_carried(self) -> DataFrame:
+        """The batch, and marked as `carried` the waiting sales that it does not bring again."""
+        sales, store = self.batch.withColumn("carried", F.lit(False)), self.warehouse.store
+        if not store.has_rows(WAITING_SALES):
+            return sales
+        same_row = ["source_file", "line_no", "cells"]
+        again = self.batch.where(needs_known_theater()).select(same_row)
+        carried = self.scratch.keep(store.read(WAITING_SALES).join(again, same_row, "left_anti"))
+        return sales.unionByName(carried.withColumn("carried", F.lit(True)))
 
-    def _judge_doubtful(self) -> DataFrame:
-        """Decide which of the sales that bring no zone of their own are `admitted`.
+    def _name_members(self, dimension: Dimension, sales: DataFrame) -> tuple[DataFrame, dict]:
+        """The members that the sales name, and how many are `new`.
 
-        `carried` marks those left over from earlier syncs, and `admitted_by` names the later
-        delivery that lets a sale in.
+        This is the only time that a dimension is read. The sales are joined to this extract.
         """
-        known = known_theaters(self.sales, self.warehouse.table(THEATER.table))
-        doubtful = lookup(self._without_zone(), known, THEATER.identity)
-        if self.by_delivery:
-            own_turn = F.when(F.col("carried"), EARLIER_LOADS).otherwise(F.col("source_file"))
-            earliest = F.when(F.isnotnull("known_from"), F.greatest("known_from", own_turn))
-            doubtful = _with_next_delivery(doubtful, earliest, self.deliveries)
-            turn = F.col("next_delivery")
-            admitted, admitted_by = turn.isNotNull(), F.when(turn != own_turn, turn)
-        else:
-            admitted, admitted_by = F.isnotnull("known_from"), F.lit(None).cast("string")
-        return self.scratch.keep(
-            doubtful.select(
-                *self.sales.columns,
-                "carried",
-                admitted.alias("admitted"),
-                admitted_by.alias("admitted_by"),
-            )
-        )
+        stored = self.warehouse.table(dimension.table)
+        members = dimension.members_named(sales, stored, self.by_delivery)
+        members = self.warehouse.with_ids(dimension, members)
+        return self.scratch.measure(members, new=F.count_if("is_new"))
 
-    def _without_zone(self) -> DataFrame:
-        own = self.sales.where(needs_known_theater()).withColumn("carried", F.lit(False))
-        if not self.store.has_rows(WAITING_SALES):
-            return own
-        same_row = ["source_file", "line_no", "cells"]
-        carried = self.store.read(WAITING_SALES).join(own.select(same_row), same_row, "left_anti")
-        return own.unionByName(carried.withColumn("carried", F.lit(True)))
-
-    def _keep_waiting(self, doubtful: DataFrame) -> None:
-        waiting = doubtful.where(~F.col("admitted")).withColumn("reason", F.lit(UNKNOWN_THEATER))
-        self.change.write(WAITING_SALES, waiting.select(self.sales.columns), replace=True)
-
-    def _add_facts(self, doubtful: DataFrame, last_sale_id: int) -> DataFrame:
-        certain = self.sales.where(F.isnull("reason") & F.isnotnull("zone_name"))
-        sales = certain.unionByName(doubtful.where("admitted"), allowMissingColumns=True)
-        members = {
-            kind.table: self.warehouse.table(kind.table).unionByName(new.drop("source_file"))
-            for kind, new in self.added.items()
-        }
-        keyed = with_member_ids(sales, members)
+    def _keep_rejects(self) -> None:
+        rejects = self.batch.select("source_file", "line_no", "reason", "cells")
+        self.change.write(REJECTED_SALES, rejects.where(F.isnotnull("reason")))
+
+    def _add_facts(
+        self, sales: DataFrame, members: Mapping[Dimension, DataFrame], last_sale_id: int
+    ) -> None:
         keyed, seen = self.scratch.measure(
-            keyed.select("source_file", "line_no", "admitted_by", *FACT_IDENTITY, "revenue"),
+            self._keyed(sales, members),
             years=fact_years(),
+            late=F.count_if(F.isnull("turn") & F.isnotnull("known_from")),
         )
-        new = self.warehouse.unstored(keyed, seen["years"])
+        if seen["late"]:
+            keyed = self._admit_late(keyed)
+        waiting = keyed.where(F.isnull("turn")).select("as_validated.*")
+        waiting = waiting.withColumn("reason", F.lit(UNKNOWN_THEATER))
+        new = keyed.where(F.isnotnull("turn")).drop("as_validated")
+        if self.by_delivery:
+            new = first_deliveries(new, FACT_IDENTITY, "turn")
+        new = self.warehouse.unstored(new, seen["years"])
+        facts, _ = side_by_side(
+            self.warehouse.spark,
+            partial(self.warehouse.append_facts, self.change, new, last_sale_id, self.loaded_at),
+            partial(self.change.write, WAITING_SALES, waiting, replace=True),
+        )
+        if self.by_delivery:
+            audit = self._audit(keyed, self.warehouse.store.scan(facts), members)
+            self.change.write(DELIVERY_AUDIT, audit)
+
+    def _keyed(self, sales: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+        """The sales with member ids. `turn` is their own delivery if the theater is known by then.
+
+        A sale that may have to wait keeps a copy of itself `as_validated`.
+        """
+        copy = F.when(needs_known_theater(), F.struct(*self.batch.columns))
+        sales = rows = sales.where(F.isnull("reason")).withColumn("as_validated", copy)
+        known_from = F.when(F.col("is_new"), F.col("source_file")).otherwise(_EARLIER_LOADS)
+        for dimension in DIMENSIONS:
+            since = [known_from.alias("known_from")] if dimension == THEATER else []
+            ids = members[dimension].select(dimension.id_column, *dimension.identity, *since)
+            rows = lookup(rows, ids, dimension.identity, keys_from=sales)
+        on_time = F.isnotnull("known_from")
         if self.by_delivery:
-            turns = new.withColumn("turn", F.coalesce("admitted_by", "source_file"))
-            new = first_deliveries(turns, FACT_IDENTITY, "turn")
-        write = self.warehouse.append_facts(self.change, new, last_sale_id, self.loaded_at)
-        return self.store.scan(write)
+            on_time = ~F.col("carried") & (F.col("known_from") <= F.col("source_file"))
+        return rows.select(
+            "source_file",
+            "line_no",
+            *FACT_IDENTITY,
+            "revenue",
+            "carried",
+            "known_from",
+            "as_validated",
+            F.when(on_time, F.col("source_file")).alias("turn"),
+            F.lit(None).cast("string").alias("admitted_by"),
+        )
 
-    def _audit(self, doubtful: DataFrame, facts: DataFrame) -> DataFrame:
+    def _admit_late(self, keyed: DataFrame) -> DataFrame:
+        """Give a sale whose theater came too late the next turn of its dataset, if there is one."""
+        late = keyed.where(F.isnull("turn")).withColumn("dataset", dataset_of("source_file"))
+        turns = lookup(late, _next_deliveries(late, self.deliveries), ["dataset", "known_from"])
+        turns = turns.withColumns(dict.fromkeys(["turn", "admitted_by"], F.col("next_delivery")))
+        admitted = self.scratch.keep(turns.select(keyed.columns))
+        return keyed.where(F.isnotnull("turn")).unionByName(admitted)
+
+    def _audit(
+        self, keyed: DataFrame, facts: DataFrame, members: Mapping[Dimension, DataFrame]
+    ) -> DataFrame:
         """Account for every row of every delivery."""
         late = F.isnotnull("admitted_by")
-        counted = {
-            "rows_in": self.sales,
-            "rows_loaded": facts.where(~late),
-            "rows_waiting": doubtful.where(~F.col("carried") & (late | ~F.col("admitted"))),
-            "rows_rejected": self.sales.where(F.isnotnull("reason")),
-            "late_loaded": facts.where(late).select(F.col("admitted_by").alias("source_file")),
-            **{name: self.added[dimension] for name, dimension in _MEMBER_COUNTS.items()},
-        }
-        marks = (
-            rows.select("source_file", F.lit(name).alias("counts_as"))
-            for name, rows in {"delivery": self.deliveries, **counted}.items()
-        )
+        counts = [
+            _counts(self.deliveries),
+            _counts(self.batch, rows_in=F.lit(True), rows_rejected=F.isnotnull("reason")),
+            _counts(keyed, rows_waiting=~F.col("carried") & (late | F.isnull("turn"))),
+            _counts(
+                facts.withColumn("source_file", F.coalesce("admitted_by", "source_file")),
+                rows_loaded=~late,
+                late_loaded=late,
+            ),
+            *(_counts(members[kind], **{name: F.col("is_new")}) for name, kind in _ADDED.items()),
+        ]
+        marks = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), counts)
         return (
-            reduce(DataFrame.unionByName, marks)
-            .groupBy("source_file")
-            .agg(*(F.count_if(F.col("counts_as") == name).alias(name) for name in counted))
+            marks.groupBy("source_file")
+            .agg(*(F.count_if(name).alias(name) for name in marks.columns[1:]))
             .select(
                 "source_file",
                 "rows_in",
@@ -233,27 +254,29 @@ class _Sync:
                 "rows_waiting",
                 "rows_rejected",
                 "late_loaded",
-                *_MEMBER_COUNTS,
+                *_ADDED,
             )
         )
 
 
-def _with_next_delivery(sales: DataFrame, earliest: Column, deliveries: DataFrame) -> DataFrame:
-    """Add `next_delivery`: the first delivery of the sale's dataset from `earliest` on, if any.
+def _counts(rows: DataFrame, **conditions: Column) -> DataFrame:
+    return rows.select("source_file", *(test.alias(name) for name, test in conditions.items()))
 
-    The search runs along a timeline of file names, on which no sales row takes part.
+
+def _next_deliveries(late: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """For each `dataset` and `known_from` of late sales: its `next_delivery` from then on, if any.
+
+    The search runs along a timeline of file names, in which no sales row takes part.
     """
-    dataset = dataset_of("source_file")
-    sales = sales.withColumns({"dataset": dataset, "earliest": earliest})
-    arrivals = deliveries.select(
-        dataset.alias("dataset"), F.col("source_file").alias("earliest"), "source_file"
-    )
-    wanted = sales.select("dataset", "earliest").dropna().distinct()
-    from_here_on = Window.partitionBy("dataset").orderBy(F.desc("earliest"))
-    found = (
-        wanted.unionByName(arrivals, allowMissingColumns=True)
-        .withColumn("next_delivery", F.min("source_file").over(from_here_on))
+    dataset = dataset_of("source_file").alias("dataset")
+    arrivals = deliveries.select(dataset, F.col("source_file").alias("known_from"), "source_file")
+    from_then_on = Window.partitionBy("dataset").orderBy(F.desc("known_from"))
+    return (
+        late.select("dataset", "known_from")
+        .dropna()
+        .distinct()
+        .unionByName(arrivals, allowMissingColumns=True)
+        .withColumn("next_delivery", F.min("source_file").over(from_then_on))
         .where(F.isnull("source_file"))
         .drop("source_file")
     )
-    return lookup(sales, found, ["dataset", "earliest"])

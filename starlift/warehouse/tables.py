@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlift.operators.ids import with_new_ids
-from starlift.operators.joins import lookup
+from starlift.operators.joins import lookup, narrowed
 from starlift.schemas import FACT_IDENTITY, FACTS, ID_COLUMNS, SCHEMAS, STAR_TABLES, columns_of
 from starlift.sources.filesystem import qualified
 from starlift.sources.store import TableStore, Transaction, Write
@@ -90,24 +90,30 @@ class Warehouse:
             recorded = self.table(table).agg(F.max(ID_COLUMNS[table])).fillna(0).first()
         return max([0, *recorded])
 
-    def append_members(
-        self, change: Transaction, dimension: Dimension, members: DataFrame, loaded_at: Column
-    ) -> Write:
-        """Write `Dimension.unseen` members with their ids and audit values."""
+    def with_ids(self, dimension: Dimension, members: DataFrame) -> DataFrame:
+        """Give the new ones among `Dimension.members_named` their ids and derived columns."""
+        members = members.withColumnRenamed(dimension.id_column, "stored_id")
         if dimension.derive:
             members = members.withColumns(dimension.derive())
         else:
-            above = self.last_id(dimension.table)
-            members = with_new_ids(members, dimension.id_column, above).withColumns(
-                {
-                    "created_at": loaded_at,
-                    "created_by": F.current_user(),
-                    "modified_at": F.lit(None).cast("timestamp_ntz"),
-                    "modified_by": F.lit(None).cast("string"),
-                }
-            )
-        rows = members.select(*columns_of(dimension.table), "source_file")
-        return self._write(change, dimension.table, rows)
+            members = with_new_ids(members, dimension.id_column, self.last_id(dimension.table))
+        member_id = F.coalesce("stored_id", dimension.id_column)
+        return members.withColumn(dimension.id_column, member_id).drop("stored_id")
+
+    def append_members(
+        self, change: Transaction, dimension: Dimension, members: DataFrame, loaded_at: Column
+    ) -> Write:
+        """Write the new ones among members `with_ids`, along with their audit values."""
+        audit = {
+            "created_at": loaded_at,
+            "created_by": F.current_user(),
+            "modified_at": F.lit(None).cast("timestamp_ntz"),
+            "modified_by": F.lit(None).cast("string"),
+        }
+        new = members.where("is_new").withColumns(audit)
+        return self._write(
+            change, dimension.table, new.select(*columns_of(dimension.table), "source_file")
+        )
 
     def unstored(self, sales: DataFrame, years: Sequence[int]) -> DataFrame:
         """The sales that equal no stored fact. Reads only the partitions of their `fact_years`."""
@@ -119,7 +125,8 @@ class Warehouse:
         # Adopted facts have no partitions; there the range is tested on Parquet statistics.
         low, high = (min(years) - 1) * _IDS_PER_YEAR, (max(years) + 1) * _IDS_PER_YEAR
         stored = stored.where(F.col("date_id").between(low, high) & _year().isin(*years))
-        return lookup(sales, stored.select(*FACT_IDENTITY).distinct(), FACT_IDENTITY, "left_anti")
+        stored = narrowed(stored.select(*FACT_IDENTITY), sales, FACT_IDENTITY)
+        return lookup(sales, stored.distinct(), FACT_IDENTITY, "left_anti")
 
     def append_facts(
         self, change: Transaction, sales: DataFrame, above: int, loaded_at: Column

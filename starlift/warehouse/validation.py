@@ -21,9 +21,6 @@ log = logging.getLogger(__name__)
 
 UNKNOWN_THEATER = "unknown_theater"
 
-# Stands in for a delivery's name, before all of which it sorts.
-EARLIER_LOADS = ""
-
 # The reasons for a reject in the order they are tested, and the columns that each needs valid.
 _REASONS = {
     "tickets": ["tickets"],
@@ -123,26 +120,14 @@ def needs_known_theater() -> Column:
     return F.isnull("reason") & F.isnull("zone_name")
 
 
-def known_theaters(sales: DataFrame, theaters: DataFrame) -> DataFrame:
-    """The theaters that are stored or offered by validated sales, and the delivery `known_from`."""
-    columns = [*THEATER.identity, "source_file"]
-    stored = THEATER.with_keys(theaters).withColumn("source_file", F.lit(EARLIER_LOADS))
-    return (
-        THEATER.offers(sales)
-        .select(columns)
-        .distinct()
-        .unionByName(stored.select(columns))
-        .groupBy(THEATER.identity)
-        .agg(F.min("source_file").alias("known_from"))
-    )
-
-
 def flag_unknown_theaters(sales: DataFrame, theaters: DataFrame) -> DataFrame:
-    """Give a reason to the sales whose theater is not among the `known_theaters`."""
-    known = known_theaters(sales, theaters)
+    """Give a reason to the sales whose theater is neither stored nor offered by any of `sales`."""
+    offered = sales.where(THEATER.is_offered()).select(THEATER.identity)
+    known = offered.unionByName(THEATER.with_keys(theaters).select(THEATER.identity)).distinct()
+    doubtful = sales.where(needs_known_theater())
     judged = (
-        lookup(sales.where(needs_known_theater()), known, THEATER.identity)
-        .withColumn("reason", F.when(F.isnull("known_from"), UNKNOWN_THEATER))
-        .drop("known_from")
+        lookup(doubtful, known.withColumn("known", F.lit(True)), THEATER.identity)
+        .withColumn("reason", F.when(F.isnull("known"), UNKNOWN_THEATER))
+        .drop("known")
     )
     return sales.where(~needs_known_theater()).unionByName(judged)

@@ -88,7 +88,7 @@ def test_a_sync_that_fails_at_the_facts_adds_no_members(store, monkeypatch):
 
 def test_a_feed_without_the_required_cells_is_skipped(spark, store, caplog):
     feed = frame(spark, "wide_sales", delivery("a.csv", sale())).drop("zona")
-    assert sync_feed(Warehouse.reset(store), feed) == {}
+    assert sync_feed(Warehouse.reset(store), feed) == dict.fromkeys(STAR_TABLES, 0)
     assert "lacks zona" in caplog.text
 
 
