@@ -51,21 +51,7 @@ class FileCleaner:
 
     def column_types(self) -> DataFrame:
         """`infer_types` for every kept column of every file with records."""
-        cells = self._records.select(
-            "file_path", F.posexplode(F.arrays_zip("names", "cells")).alias("column_no", "cell")
-        ).select(
-            "file_path",
-            "column_no",
-            F.col("cell.names").alias("column_name"),
-            F.col("cell.cells").alias("raw_text"),
-        )
-        name, text, tickets = F.col("column_name"), F.col("text"), RULES["tickets"]
-        is_room_type = (name == "tipo") & category(text, ROOM_TYPE_IDS).isNotNull()
-        sums = {
-            "room_type_cells": is_room_type.cast("int"),
-            "tickets": F.when(name == tickets.cell, tickets.accepted(tickets.read("text"))),
-        }
-        return infer_types(cells.where(name.isNotNull()), ["file_path", "column_no"], sums)
+        return self._judged_columns().where(F.isnotnull("column_no"))
 
     def layouts(self) -> DataFrame:
         """One row per file with records: `row_count`, valid `tickets` and the cleaned `columns`.
@@ -82,7 +68,7 @@ class FileCleaner:
         own = F.sort_array(F.collect_list(column))
         derived = F.collect_list(F.when((name == "fecha") & has_dates, key))
         return (
-            self.column_types()
+            self._judged_columns()
             .groupBy("file_path")
             .agg(
                 F.max("row_count").alias("row_count"),
@@ -116,6 +102,24 @@ class FileCleaner:
         joined = lookup(records, layouts, ["file_path"], "inner")
         return with_lineage(joined.withColumn("cells", cells), "file_path", loaded_at)
 
+    def _judged_columns(self) -> DataFrame:
+        """A file whose records have no cells at all gets one row, without a `column_no`."""
+        pairs = F.posexplode_outer(F.arrays_zip("names", "cells")).alias("column_no", "cell")
+        cells = self._records.select("file_path", pairs).select(
+            "file_path",
+            "column_no",
+            F.col("cell.names").alias("column_name"),
+            F.col("cell.cells").alias("raw_text"),
+        )
+        name, text, tickets = F.col("column_name"), F.col("text"), RULES["tickets"]
+        is_room_type = (name == "tipo") & category(text, ROOM_TYPE_IDS).isNotNull()
+        sums = {
+            "room_type_cells": is_room_type.cast("int"),
+            "tickets": F.when(name == tickets.cell, tickets.accepted(tickets.read("text"))),
+        }
+        kept = cells.where(name.isNotNull() | F.isnull("column_no"))
+        return infer_types(kept, ["file_path", "column_no"], sums)
+
 
 def null_counts(layouts: DataFrame) -> DataFrame:
     """Per cleaned file and column with nulls: `null_count` and `null_pct`."""

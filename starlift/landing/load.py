@@ -22,6 +22,7 @@ from starlift.schemas import FACTS, SALES_CELLS
 from starlift.sources.drop_folder import DropFolder
 from starlift.sources.intake import Intake, read_blocks
 from starlift.sources.store import TableStore
+from starlift.sources.tables import no_rows
 from starlift.warehouse.sync import DELIVERY_AUDIT, sync_feed
 from starlift.warehouse.tables import Warehouse
 from starlift.workspace import Scratch, load_time, side_by_side
@@ -35,6 +36,12 @@ RUN_AUDIT = "run_audit"
 
 OK, FAILED, PARTLY_FAILED = 0, 1, 2
 
+_AUDIT_SCHEMA = (
+    "file_path string, staging_table string, size_bytes bigint, modified_ns bigint, status string, "
+    "problem string, key_set int, rows_read bigint, rows_staged bigint, tickets bigint, "
+    "synced boolean, facts_added bigint, batch string, finished_at timestamp_ntz"
+)
+
 
 class LoadStopped(Exception):
     """The load was asked to stop. What it has committed stands, and the next run finishes it."""
@@ -107,6 +114,12 @@ class Load:
         status = OK if not failed else PARTLY_FAILED if loaded else FAILED
         return self._record(RunSummary(loaded, failed, rows, status, time.monotonic() - started))
 
+    def audit(self) -> DataFrame:
+        """One row for each time that a load has taken a file, with what became of it."""
+        if self.store.has_rows(LOAD_AUDIT):
+            return self.store.read(LOAD_AUDIT)
+        return no_rows(self.spark, _AUDIT_SCHEMA)
+
     def resume(self) -> list[str]:
         """Finish the batches that are staged but not audited, and return their names."""
         commits = self.store.commits()
@@ -124,9 +137,9 @@ class Load:
         with Scratch(self.spark) as scratch:
             intake = Intake(scratch.keep(read_blocks(self.folder, manifest)))
             cleaner = FileCleaner(intake, self.options)
-            for files in _in_dependency_order(
-                scratch.keep(plan_staging(manifest, cleaner.layouts()))
-            ):
+            listed = manifest.join(intake.unreadable_files(), "file_path", "left")
+            plan = scratch.keep(plan_staging(listed, cleaner.layouts()))
+            for files in _in_dependency_order(plan):
                 batch = uuid4().hex
                 self._stage(batch, cleaner, files, problems=None if batches else intake)
                 self._finish(batch)
@@ -211,12 +224,14 @@ class Load:
 
 
 def _file_outcome() -> list[str | Column]:
+    failed = F.isnull("columns")
     return [
         "file_path",
         "staging_table",
         "size_bytes",
         "modified_ns",
-        F.when(F.isnull("columns"), "failed").otherwise("loaded").alias("status"),
+        F.when(failed, "failed").otherwise("loaded").alias("status"),
+        F.when(failed, F.coalesce("problem", F.lit("the file has no records"))).alias("problem"),
         "key_set",
         F.col("row_count").alias("rows_read"),
         "rows_staged",

@@ -25,7 +25,7 @@ from starlift.functions.ratios import clipped, ratio
 from starlift.reports import goals
 from starlift.reports.star import Star, sum_by
 from starlift.sources.store import TableStore
-from starlift.sources.tables import spread
+from starlift.sources.tables import no_rows, spread
 from starlift.workspace import Scratch
 
 _FEATURES = {
@@ -62,7 +62,7 @@ def predict_tickets(star: Star, holdout_from: date, store: TableStore) -> DataFr
         showings, occupancy = examples.agg(F.sum("showings"), overall).first()
         if not showings:
             result = "sale_id bigint, tickets int, baseline_tickets double"
-            return store.spark.createDataFrame([], f"{result}, predicted_tickets double")
+            return no_rows(store.spark, f"{result}, predicted_tickets double")
         regression = LinearRegression(regParam=_PRIOR_SHOWINGS / showings, **_FITTING)
         model = _fit(regression, examples.withColumn("label", F.expr("filled / showings")), store)
     store.replace(
@@ -94,7 +94,7 @@ def predict_goal(star: Star, holdout_from: date, store: TableStore) -> DataFrame
         examples = scratch.keep(sum_by(training, [*_FEATURES, "label"], ["showings"]))
         if not (showings := examples.agg(F.sum("showings")).first()[0]):
             result = "sale_id bigint, goal_met boolean, goal_chance double"
-            return store.spark.createDataFrame([], result)
+            return no_rows(store.spark, result)
         # The logistic loss curves a quarter as much as the squared one.
         classifier = LogisticRegression(regParam=_PRIOR_SHOWINGS / 4 / showings, **_FITTING)
         scored = _fit(classifier, examples, store).transform(_hashed(held_out))

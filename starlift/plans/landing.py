@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.landing.cleaning import CleaningOptions, FileCleaner, null_counts, typed_cells
-from starlift.landing.load import LOAD_AUDIT, NULL_COUNTS, RUN_AUDIT, Load, LoadStopped, run_load
+from starlift.landing.load import NULL_COUNTS, RUN_AUDIT, Load, LoadStopped, run_load
 from starlift.landing.staging import STAGED_ROWS, FileStaging, plan_staging
 from starlift.reports.star import total_of
 from starlift.schemas import DIMENSION_TABLES, FACTS
@@ -101,8 +101,9 @@ def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the drop folder into the stored warehouse, and return the audit of every file."""
     folder, store = _folder_and_warehouse(spark, data_dir)
-    run_load(spark, folder.path, store.root)
-    return store.read(LOAD_AUDIT).select(
+    load = Load(folder, Warehouse(store))
+    load.run()
+    return load.audit().select(
         "file_path", "status", "rows_read", "rows_staged", "synced", "facts_added"
     )
 

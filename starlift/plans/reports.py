@@ -145,7 +145,8 @@ def daily_calendar_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.read(spark, data_dir)
     store = TableStore.fresh(spark, "report")
     store.replace(calendar=periods.gap_free_calendar(star.dimensions["dim_date"]))
-    return periods.year_to_date(star, star.dimensions["dim_theater"].select("city").distinct())
+    cities = star.dimensions["dim_theater"].select("city").distinct()
+    return periods.year_to_date(star, cities, store.read("calendar"))
 
 
 def film_run_curve(spark: SparkSession, data_dir: str) -> DataFrame:

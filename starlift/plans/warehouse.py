@@ -40,6 +40,7 @@ from starlift.workspace import Scratch, fresh_folder, written
 def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the main feed twice, and report per table what the sync and its replay added."""
     warehouse = _adopt(spark, data_dir)
+    before = warehouse.tables()
     feed = read_feed(spark, data_dir, "wide_sales")
     added = replayed = dict.fromkeys(STAR_TABLES, 0)
     if can_sync(feed.columns):
@@ -47,17 +48,29 @@ def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
             sales = scratch.keep(validate_sales(feed))
             added = sync_sales(warehouse, sales)
             replayed = sync_sales(warehouse, sales)
-    reports = (
-        after.agg(
-            F.lit(name).alias("table_name"),
-            (F.count(F.lit(1)) - added[name] - replayed[name]).alias("rows_before"),
-            F.lit(added[name]).cast("bigint").alias("rows_added"),
-            F.count(F.lit(1)).alias("rows_after"),
-            F.lit(replayed[name]).cast("bigint").alias("replay_added"),
+
+    marks = (
+        rows.select(F.lit(name).alias("table_name"), F.lit(is_after).alias("is_after"))
+        for is_after, tables in ((False, before), (True, warehouse.tables()))
+        for name, rows in tables.items()
+    )
+    counts = (
+        reduce(DataFrame.union, marks)
+        .groupBy("table_name")
+        .agg(
+            F.count_if(~F.col("is_after")).alias("rows_before"),
+            F.count_if("is_after").alias("rows_after"),
         )
-        for name, after in warehouse.tables().items()
     )
-    return reduce(DataFrame.unionByName, reports)
+    changes = spark.createDataFrame(
+        [(name, added[name], replayed[name]) for name in STAR_TABLES],
+        "table_name string, rows_added bigint, replay_added bigint",
+    )
+    return (
+        changes.join(counts, "table_name", "left")
+        .select("table_name", "rows_before", "rows_added", "rows_after", "replay_added")
+        .fillna(0)
+    )
 
 
 def sync_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

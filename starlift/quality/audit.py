@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlift.operators.joins import lookup
 from starlift.reports.star import Star
 from starlift.schemas import DIMENSION_TABLES, FACT_IDENTITY, FACTS, ID_COLUMNS, STAR_TABLES
 from starlift.warehouse.dimensions import DIMENSIONS
@@ -27,7 +28,8 @@ def audit_star(tables: Mapping[str, DataFrame]) -> DataFrame:
     ]
     complete = facts
     for table in DIMENSION_TABLES:
-        complete = complete.join(tables[table], ID_COLUMNS[table], "left_semi")
+        ids = tables[table].select(ID_COLUMNS[table])
+        complete = lookup(complete, ids, ids.columns, "left_semi", keys_from=facts)
     counted = F.count(F.lit(1))
     about_facts = [
         facts.agg(

@@ -34,7 +34,11 @@ def with_changes(feed: DataFrame, cells: Sequence[str]) -> DataFrame:
 
 
 def profile_cells(feed: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """Per dataset and cell: filled cells, greatest length and estimated distinct values."""
+    """Per dataset and cell: filled cells, greatest length and estimated distinct values.
+
+    Repeats are merged first, which spares nine in ten cells their cleaning and folding. Sketches
+    then stand in for the two further shuffles that exact counts would take.
+    """
     text = F.col("text")
     rows = feed.withColumn("dataset", dataset_of("source_file"))
     return (

@@ -43,7 +43,8 @@ def with_prior_year(star: Star, by: Sequence[str], measures: Sequence[str]) -> D
 def gap_free_calendar(dates: DataFrame) -> DataFrame:
     """Every day from the first to the last `show_date`."""
     day = F.col("show_date")
-    return dates.agg(_all_days().alias("days")).select(F.explode("days").alias("show_date")).select(
+    span = dates.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    return span.select(F.explode("days").alias("show_date")).select(
         date_key(day).alias("date_id"),
         day,
         F.year(day).alias("show_year"),
@@ -54,13 +55,14 @@ def gap_free_calendar(dates: DataFrame) -> DataFrame:
     )
 
 
-def year_to_date(star: Star, members: DataFrame) -> DataFrame:
+def year_to_date(star: Star, members: DataFrame, calendar: DataFrame) -> DataFrame:
     """Daily and year-to-date revenue against last year's, for each row of `members` and day.
 
-    `members` holds distinct attribute values. Days and members without facts are included.
+    `members` holds distinct attribute values, and `calendar` is the `gap_free_calendar`. Days and
+    members without facts are included.
     """
     by = members.columns
-    days = star.dimensions["dim_date"].agg(_all_days()).scalar()
+    days = calendar.agg(F.collect_list("show_date")).scalar()
     blanks = members.select(*by, days.alias("days")).select(
         *by, F.explode("days").alias("show_date"), F.lit(0).alias("revenue")
     )
@@ -86,10 +88,6 @@ def year_to_date(star: Star, members: DataFrame) -> DataFrame:
     )
 
 
-def _all_days() -> Column:
-    return F.sequence(F.min("show_date"), F.max("show_date"))
-
-
 def _a_year_later(single_days: bool) -> list[Column]:
     """The days whose prior value `show_date` supplies.
 

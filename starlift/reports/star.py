@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlift.operators.joins import fits_broadcast
+from starlift.operators.joins import fits_broadcast, lookup
 from starlift.schemas import DIMENSION_TABLES, FACTS, ID_COLUMNS
 from starlift.sources.tables import read_table
 
@@ -112,13 +112,10 @@ class Star:
         return sum_by(self._narrowed(rows), by, measures)
 
     def showings(self, *attributes: str) -> DataFrame:
-        """The selected facts, one by one, with some of their members' attributes.
-
-        Each join is between two scans, so adaptive execution splits the partition of a hot member.
-        """
+        """The selected facts, one by one, with some of their members' attributes."""
         rows = self.facts
         for member_id, members in self._members({*attributes, *self.selections}).items():
-            rows = rows.join(members, member_id)
+            rows = lookup(rows, members, [member_id], "inner", keys_from=self.facts)
         return self._narrowed(rows)
 
     def _members(self, attributes: set[str]) -> dict[str, DataFrame]:

@@ -119,15 +119,18 @@ class Intake:
         missing = _missing(columns).alias("missing_columns")
         return self.files().select("file_path", missing).where(F.size("missing_columns") > 0)
 
+    def unreadable_files(self) -> DataFrame:
+        """The files that have a `problem`."""
+        return self.files().where(F.isnotnull("problem")).select("file_path", "problem")
+
     def report_problems(self, change: Transaction) -> None:
         """Append to the tables `unreadable_files` and `rejected_lines`."""
-        unreadable = self.files().where(F.col("problem").isNotNull()).select("file_path", "problem")
         rejected = self.blocks.select(
             "file_path", F.inline("too_long"), F.lit("more fields than the header").alias("reason")
         )
         files, lines = side_by_side(
             self.blocks.sparkSession,
-            partial(change.write, "unreadable_files", unreadable),
+            partial(change.write, "unreadable_files", self.unreadable_files()),
             partial(change.write, "rejected_lines", rejected),
         )
         if files.rows or lines.rows:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlift.sources.filesystem import locate, qualified
+from starlift.sources.tables import no_rows
 from starlift.workspace import fresh_folder, side_by_side
 
 
@@ -87,11 +88,11 @@ class TableStore:
     def scan(self, *writes: Write) -> DataFrame:
         """The rows of some writes of one table, committed or not."""
         schema = StructType.fromJson(writes[-1].schema)
-        reader = self.spark.read.schema(schema)
         if paths := [write.path for write in writes if write.rows]:
-            own = reader.option("basePath", f"{self.root}/{writes[-1].table}").parquet(*paths)
+            reader = self.spark.read.option("basePath", f"{self.root}/{writes[-1].table}")
+            own = reader.schema(schema).parquet(*paths)
         else:
-            own = reader.parquet().limit(0)
+            own = no_rows(self.spark, schema)
         linked = [
             self.spark.read.schema(StructType.fromJson(write.schema)).parquet(write.path)
             for write in writes

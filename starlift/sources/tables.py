@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starlift.schemas import SCHEMAS
 
@@ -29,6 +30,11 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that would leave most cores idle. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlift.landing.load import LOAD_AUDIT, Load
+from starlift.landing.load import Load
 from starlift.schemas import FEED_IDS
 from starlift.sources.store import TableStore
 from starlift.sources.tables import spread
@@ -68,7 +68,7 @@ class FolderStream(StreamJob):
         """Each file's latest outcome, and how often it has been loaded."""
         outcome = F.struct("status", "rows_read", "tickets", "synced")
         return (
-            self.store.read(LOAD_AUDIT)
+            self.load.audit()
             .groupBy("file_path")
             .agg(
                 F.max_by(outcome, "finished_at").alias("latest"),
@@ -86,10 +86,7 @@ class FolderStream(StreamJob):
 
     def _not_taken(self) -> DataFrame:
         self.load.resume()
-        listed = self.load.folder.manifest()
-        if not self.store.has_rows(LOAD_AUDIT):
-            return listed
-        return listed.join(self.store.read(LOAD_AUDIT), _SAME_FILE, "left_anti")
+        return self.load.folder.manifest().join(self.load.audit(), _SAME_FILE, "left_anti")
 
 
 class SalesStream(StreamJob):

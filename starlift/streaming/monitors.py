@@ -69,7 +69,8 @@ class FilmRanking(StreamJob):
         self.totals = UpdatedTable(store, "film_totals", ["month_start", "film_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        facts = Star.of({**self.dimensions, FACTS: stream}).showings("month_start")
+        month = F.trunc("show_date", "month").alias("month_start")
+        facts = stream.join(self.dimensions["dim_date"].select("date_id", month), "date_id")
         return sum_by(facts, self.totals.key, ["tickets"])
 
     def commit(self, batch: DataFrame, label: str) -> None:

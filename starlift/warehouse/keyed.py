@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlift.functions.text import cleaned
 from starlift.operators.joins import lookup
 from starlift.schemas import FACT_IDENTITY, FACTS, FEED_IDS, ID_COLUMNS
-from starlift.warehouse.rules import revenue_of
+from starlift.warehouse.rules import RULES, revenue_of
 from starlift.warehouse.tables import Warehouse, fact_years
-from starlift.warehouse.validation import first_failure, valid_values
+from starlift.warehouse.validation import first_failure
 from starlift.workspace import Scratch, load_time, side_by_side
 
 REFUSED_SALES = "refused_keyed_sales"
@@ -43,14 +44,15 @@ def load_keyed_sales(
 
     No member is added. The other rows go to `REFUSED_SALES` with their reason.
     """
-    members = with_known_ids(feed, warehouse.tables())
-    values = valid_values(
-        members.withColumn("precio_boleto_cop", F.col("precio_boleto")),
-        ["tickets", "price"],
-        members.columns,
-    )
-    judged = values.withColumn("revenue", revenue_of(F.col("tickets"), F.col("price"))).withColumn(
-        "reason", first_failure(_REASONS)
+    tickets, price = RULES["tickets"], RULES["price"]
+    judged = (
+        with_known_ids(feed, warehouse.tables())
+        .withColumn("price", cleaned("precio_boleto"))
+        .withColumn("price", price.read("price"))
+        .withColumn("price", price.accepted(F.col("price")))
+        .withColumn("tickets", tickets.accepted(F.col("boletos_vendidos")))
+        .withColumn("revenue", revenue_of(F.col("tickets"), F.col("price")))
+        .withColumn("reason", first_failure(_REASONS))
     )
     with Scratch(warehouse.spark) as scratch, warehouse.store.transaction() as change:
         judged, seen = scratch.measure(judged, years=fact_years())

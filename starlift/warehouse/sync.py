@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from starlift.functions.text import dataset_of
 from starlift.operators.cleaning import computed_once
-from starlift.operators.incremental import first_deliveries
 from starlift.operators.joins import lookup
 from starlift.schemas import FACT_IDENTITY, FACTS, STAR_TABLES
 from starlift.sources.store import Transaction
@@ -178,10 +177,8 @@ class _Sync:
             keyed = self._admit_late(keyed)
         waiting = keyed.where(F.isnull("turn")).select("as_validated.*")
         waiting = waiting.withColumn("reason", F.lit(UNKNOWN_THEATER))
-        new = keyed.where(F.isnotnull("turn")).drop("as_validated")
-        if self.by_delivery:
-            new = first_deliveries(new, FACT_IDENTITY, "turn")
-        new = self.warehouse.unstored(new, seen["years"])
+        ready = keyed.where(F.isnotnull("turn")).drop("as_validated")
+        new = self.warehouse.unstored(ready, seen["years"], "turn" if self.by_delivery else None)
         facts, _ = side_by_side(
             self.warehouse.spark,
             partial(self.warehouse.append_facts, self.change, new, last_sale_id, self.loaded_at),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlift.operators.ids import with_new_ids
+from starlift.operators.incremental import first_deliveries
 from starlift.operators.joins import lookup, narrowed
 from starlift.schemas import FACT_IDENTITY, FACTS, ID_COLUMNS, SCHEMAS, STAR_TABLES, columns_of
 from starlift.sources.filesystem import qualified
@@ -76,7 +77,8 @@ class Warehouse:
 
     def loaded_rows(self, name: str) -> DataFrame:
         """The rows that loads have added to a table, with their lineage columns."""
-        return self.store.scan(*self.store.writes(name)[1:])
+        _, *loads = self.store.writes(name)
+        return self.store.scan(*loads) if loads else self.table(name).limit(0)
 
     def quarantine(self) -> DataFrame:
         """Every feed row that is not a sale yet, once, with its `reason` and raw `cells`."""
@@ -115,18 +117,20 @@ class Warehouse:
             change, dimension.table, new.select(*columns_of(dimension.table), "source_file")
         )
 
-    def unstored(self, sales: DataFrame, years: Sequence[int]) -> DataFrame:
-        """The sales that equal no stored fact. Reads only the partitions of their `fact_years`."""
-        if not years or not self.store.has_rows(FACTS):
+    def unstored(
+        self, sales: DataFrame, years: Sequence[int], delivery: str | None = None
+    ) -> DataFrame:
+        """The sales that equal no stored fact. Reads only the partitions of their `fact_years`.
+
+        With a `delivery` column, the sales of each delivery count as stored for the later ones.
+        """
+        stored = self._identities(years) if years and self.store.has_rows(FACTS) else None
+        if delivery:
+            return first_deliveries(sales, FACT_IDENTITY, delivery, stored)
+        if stored is None:
             return sales
-        stored = self.store.read(FACTS)
-        if _YEAR in stored.columns:
-            stored = stored.where(F.col(_YEAR).isNull() | F.col(_YEAR).isin(*years))
-        # Adopted facts have no partitions; there the range is tested on Parquet statistics.
-        low, high = (min(years) - 1) * _IDS_PER_YEAR, (max(years) + 1) * _IDS_PER_YEAR
-        stored = stored.where(F.col("date_id").between(low, high) & _year().isin(*years))
-        stored = narrowed(stored.select(*FACT_IDENTITY), sales, FACT_IDENTITY)
-        return lookup(sales, stored.distinct(), FACT_IDENTITY, "left_anti")
+        stored = narrowed(stored, sales, FACT_IDENTITY).distinct()
+        return lookup(sales, stored, FACT_IDENTITY, "left_anti")
 
     def append_facts(
         self, change: Transaction, sales: DataFrame, above: int, loaded_at: Column
@@ -139,6 +143,15 @@ class Warehouse:
         rows = facts.select(*columns_of(FACTS), "source_file", "line_no", "admitted_by")
         return self._write(change, FACTS, rows)
 
+    def _identities(self, years: Sequence[int]) -> DataFrame:
+        facts = self.store.read(FACTS)
+        if _YEAR in facts.columns:
+            facts = facts.where(F.col(_YEAR).isNull() | F.col(_YEAR).isin(*years))
+        # Adopted facts have no partitions; there the range is tested on Parquet statistics.
+        low, high = (min(years) - 1) * _IDS_PER_YEAR, (max(years) + 1) * _IDS_PER_YEAR
+        facts = facts.where(F.col("date_id").between(low, high) & _year().isin(*years))
+        return facts.select(*FACT_IDENTITY)
+
     def _write(
         self, change: Transaction, table: str, rows: DataFrame, replace: bool = False
     ) -> Write:

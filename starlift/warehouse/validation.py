@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def valid_values(
     keep: Sequence[str | Column] = (),
     distinct: bool = False,
 ) -> DataFrame:
-    """The warehouse `columns` as the feed's cells fill them, null where a cell is not valid.
+    """The warehouse `columns` from the feed's text cells, null where a cell is not valid.
 
     Each step is its own projection, so that a cell is cleaned once and parsed once. With
     `distinct`, rows that are equal as delivered are merged before any of that work.
@@ -56,16 +56,17 @@ def valid_values(
     cells = {RULES[column].cell: f"_{RULES[column].cell}" for column in columns}
     if distinct:
         feed = feed.select(*keep, *cells).distinct()
-    texts = feed.select(
-        *keep, *(cleaned(F.col(cell).cast("string")).alias(name) for cell, name in cells.items())
-    )
+    texts = feed.select(*keep, *(cleaned(cell).alias(name) for cell, name in cells.items()))
     kept = texts.columns[: len(keep)]
     values = computed_once(texts).select(
         *kept, *(RULES[name].read(cells[RULES[name].cell]).alias(name) for name in columns)
     )
-    return computed_once(
-        values.select(*kept, *(RULES[name].accepted(F.col(name)).alias(name) for name in columns))
-    )
+    return computed_once(values).select(*kept, *map(_accepted, columns))
+
+
+@cache
+def _accepted(column: str) -> Column:
+    return RULES[column].accepted(F.col(column)).alias(column)
 
 
 def all_blank(cells: Iterable[str] = SALES_CELLS) -> Column:
@@ -87,32 +88,30 @@ def validate_sales(feed: DataFrame) -> DataFrame:
     keep their raw `cells`: the rejects, and the rows without a zone, whose theater may be unknown.
     """
     present = set(feed.columns)
-    raw = feed.select(
-        "source_file",
-        "line_no",
-        *(
-            (F.col(cell) if cell in present else F.lit(None)).cast("string").alias(cell)
-            for cell in SALES_CELLS
-        ),
-    )
+    cells = (f"string({cell if cell in present else 'NULL'}) AS {cell}" for cell in SALES_CELLS)
+    raw = feed.selectExpr("source_file", "line_no", *cells)
     keep = ["source_file", "line_no", F.struct(*SALES_CELLS).alias("cells")]
+    sales = valid_values(raw, list(RULES), keep)
+    for step in _judging_steps():
+        sales = sales.withColumns(step)
+    return sales
+
+
+@cache
+def _judging_steps() -> list[dict[str, Column]]:
     texts = [text for dimension in DIMENSIONS if dimension != ROOM for text in dimension.texts]
-    keyed = valid_values(raw, list(RULES), keep).withColumns(
+    blank = F.isnull("tickets") & all_blank(f"cells.{cell}" for cell in SALES_CELLS)
+    return [
         {
             "revenue": revenue_of(F.col("tickets"), F.col("price")),
             **{f"{text}_key": folded(text) for text in texts},
-        }
-    )
-    blank = all_blank(f"cells.{cell}" for cell in SALES_CELLS)
-    return (
-        keyed.withColumns(
-            {
-                "room_title_key": F.when(F.isnotnull("room_title"), F.col("title_key")),
-                "reason": F.when(blank, "blank").otherwise(first_failure(_REASONS)),
-            }
-        )
-        .withColumn("cells", F.when(F.isnotnull("reason") | F.isnull("zone_name"), F.col("cells")))
-    )
+        },
+        {
+            "room_title_key": F.when(F.isnotnull("room_title"), F.col("title_key")),
+            "reason": F.when(blank, "blank").otherwise(first_failure(_REASONS)),
+        },
+        {"cells": F.when(F.isnotnull("reason") | F.isnull("zone_name"), F.col("cells"))},
+    ]
 
 
 def needs_known_theater() -> Column:

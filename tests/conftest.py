@@ -5,6 +5,8 @@ import pytest
 
 from starlift.session import build_session
 from starlift.sources.store import TableStore
+from tests.support.awkward import write_awkward_data
+from tests.support.rows import write_data
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -16,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tests compile many plans and run each briefly, so optimizing the JVM's code is lost.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -43,11 +47,14 @@ def medium_data(sample_root) -> str:
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     """A small made-up data folder that is full of odd rows."""
-    from tests.support.awkward import write_awkward_data
-
     return write_awkward_data(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_data(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -198,9 +198,11 @@ def _files(chance: random.Random) -> dict[str, bytes]:
         "header only.csv": b"a,b\n",
         "cut.json": b'{"a": 1}\n{"a": ',
         "nothing.json": b"[]",
+        "no cells 12:30.json": b"[{}, {}]",
         "cut.xlsx": xlsx_bytes(records(_named_row))[:-40],
         "old.xls": b"\xd0\xcf\x11\xe0",
         "notes.txt": b"a\n1\n",
         "csv": b"a\n1\n",
         "procesados/ids.csv": b"a\n1\n",
+        "day=1/ids.csv": b"a\n1\n",
     }
