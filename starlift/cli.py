@@ -79,8 +79,11 @@ def _parser() -> ArgumentParser:
     for name in ("load", "watch"):
         commands[name].add_argument("folder", help="the drop folder")
         for option in fields(CleaningOptions):
-            switch = f"--{option.name.replace('_', '-')}"
-            commands[name].add_argument(switch, action=BooleanOptionalAction, default=option.default)
+            commands[name].add_argument(
+                f"--{option.name.replace('_', '-')}",
+                action=BooleanOptionalAction,
+                default=option.default,
+            )
     return parser
 
 

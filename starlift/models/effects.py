@@ -86,7 +86,8 @@ class _Mixer:
         return {"theater_factor": F.lit(1.0), "misfits": nothing, "corrected": nothing}
 
     def remembered(self) -> dict[str, Column]:
-        latest = {"misfits": F.col("misfit"), "corrected": F.log("theater_factor") + F.col("misfit")}
+        misfit = F.col("misfit")
+        latest = {"misfits": misfit, "corrected": F.log("theater_factor") + misfit}
         return {
             name: F.array_prepend(F.slice(name, 1, len(self._products)), value)
             for name, value in latest.items()

@@ -94,12 +94,13 @@ def _city_shares(history: DataFrame) -> DataFrame:
 
     covariance = mean(time * share) - mean(time) * mean(share)
     variance = mean(time * time) - mean(time) * mean(time)
+    trend = ratio(covariance * F.sum(weight), variance * F.sum(weight) + _TREND_PRIOR)
     return (
         history.withColumns({"share": of_chain, "weight": _recency() * F.col("showings")})
         .groupBy("city")
         .agg(
             mean(time).alias("center"),
-            ratio(covariance * F.sum(weight), variance * F.sum(weight) + _TREND_PRIOR).alias("trend"),
+            trend.alias("trend"),
             (F.count_if(time >= -_RECENT_MONTHS) / _RECENT_MONTHS).alias("open"),
             mean(share).alias("share"),
         )

@@ -1,12 +1,13 @@
-WITH $showings,
-$periods,
+WITH $periods,
 totals AS (
     SELECT city, year(period_start)::INT AS show_year,
         sum(tickets) FILTER (NOT is_prior) AS tickets, sum(tickets) FILTER (is_prior) AS prior_tickets,
         sum(revenue) FILTER (NOT is_prior) AS revenue, sum(revenue) FILTER (is_prior) AS prior_revenue,
         sum(capacity) FILTER (NOT is_prior) AS capacity,
         sum(revenue) FILTER (NOT is_prior AND room_type IN ('VIP', 'XD')) AS premium
-    FROM showings JOIN periods ON unit = 'year' AND show_date BETWEEN first_day AND final_day
+    FROM fact_sales JOIN dim_theater USING (theater_id) JOIN dim_room USING (room_id)
+    JOIN dim_room_type USING (room_type_id) JOIN dim_date USING (date_id)
+    JOIN periods ON unit = 'year' AND show_date BETWEEN first_day AND final_day
     GROUP BY city, period_start
 ),
 measured (city, show_year, kpi, target, near, praise, part, total) AS (

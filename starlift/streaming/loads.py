@@ -39,8 +39,13 @@ class FolderStream(StreamJob):
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
         """The stream of file names. No content is read for it."""
         files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        # By default the source would pass over files that are a week older than the newest.
-        files = files.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+        files = files.options(
+            maxFilesPerTrigger=files_per_batch,
+            # By default the source passes over files that are a week older than the newest,
+            maxFileAge="100000d",
+            # and takes a subfolder with `=` in its name for a partition.
+            recursiveFileLookup=True,
+        )
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return files.load(self.load.folder.path).select(name.alias("file_path"))
 
@@ -57,7 +62,7 @@ class FolderStream(StreamJob):
             self.catch_up(self.arrivals())
 
     def commit(self, batch: DataFrame, label: str) -> None:
-        announced = batch.withColumn("announced", F.lit(True))
+        announced = batch.distinct().withColumn("announced", F.lit(True))
         listed = self._not_taken().join(announced, "file_path", "left")
         invisible = (F.col("size_bytes") == 0) | F.col("file_path").rlike(r"\A[._]")
         taken = listed.where(F.col("announced") | invisible).drop("announced")

@@ -111,6 +111,8 @@ def match_stored(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame
 
 @dataclass
 class _Sync:
+    """One sync in three steps: name the members, key the sales, write what is new."""
+
     warehouse: Warehouse
     change: Transaction
     scratch: Scratch
@@ -149,7 +151,8 @@ class _Sync:
         same_row = ["source_file", "line_no", "cells"]
         again = self.batch.where(needs_known_theater()).select(same_row)
         carried = self.scratch.keep(store.read(WAITING_SALES).join(again, same_row, "left_anti"))
-        return sales.unionByName(carried.withColumn("carried", F.lit(True)))
+        undecided = carried.drop("reason").withColumn("carried", F.lit(True))
+        return sales.unionByName(undecided, allowMissingColumns=True)
 
     def _name_members(self, dimension: Dimension, sales: DataFrame) -> tuple[DataFrame, dict]:
         """The members that the sales name, and how many are `new`.

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,8 +19,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests compile many plans and run each briefly, so optimizing the JVM's code is lost.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -66,3 +65,24 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, awkward_data):
+    """Futures for the rows of each `job` that the module's selected tests ask for.
+
+    A job on little data mostly waits for its next stage, so a few of them run at a time. The odd
+    rows also take the joins meant for large tables, in a time zone other than UTC.
+    """
+    session = spark.newSession()
+    if data_dir == awkward_data:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    tests = (test for test in request.session.items if test.module is request.module)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with ThreadPoolExecutor(3) as pool:
+        yield {
+            job: pool.submit(lambda job=job: job(session, data_dir).toArrow().to_pylist())
+            for job in jobs
+        }
+        pool.shutdown(cancel_futures=True)

@@ -94,7 +94,13 @@ def _star(chance: random.Random) -> dict[str, list[dict]]:
             theater(5, "Cine Viejo", "Neiva"),
             theater(6, "Cine Nuevo", "c" * 101),
         ],
-        "dim_room": [room(1), room(2, title="el faro"), room(3, 0), room(4, 280, "La ola"), room(5)],
+        "dim_room": [
+            room(1),
+            room(2, title="el faro"),
+            room(3, capacity=0),
+            room(4, capacity=280, title="La ola"),
+            room(5),
+        ],
         "dim_date": [*map(day, days), day("2020-06-30", date_id=7, show_year=1, weekday_name="x")],
         "dim_room_type": ROOM_TYPES[:3],
     }

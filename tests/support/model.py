@@ -121,7 +121,7 @@ def read_csv(content):
     first_line = next(line for line in re.split(r"\r?\n", text) if line)
     delimiter = sorted(",;\t", key=lambda candidate: -first_line.count(candidate))[0]
     records, fields, field, state = [], [], "", "line"
-    for token in [*re.findall(r'\r\n|.', text, re.DOTALL), "\n"]:
+    for token in [*re.findall(r"\r\n|.", text, re.DOTALL), "\n"]:
         if state == "quoted":
             state, field = ("closed", field) if token == '"' else (state, field + token)
         elif token == '"' and state != "plain":
@@ -207,7 +207,7 @@ class File:
     """A dropped file, read and cleaned. `header` is None if it is unreadable."""
 
     def __init__(self, path, content):
-        self.path = path
+        self.path, self.size = path, len(content)
         self.dataset, _, extension = path.rpartition(".")
         self.extension = extension.lower()
         readers = {"csv": read_csv, "json": read_json, "xlsx": read_xlsx}

@@ -20,7 +20,7 @@ from tests.support.compare import tuples_of
 
 def applied(spark, function, texts):
     rows = spark.createDataFrame(list(enumerate(texts)), "position int, text string")
-    return [value for _, value in tuples_of(rows.select("position", function("text").alias("as")))]
+    return [value for _, value in tuples_of(rows.select("position", function("text").alias("out")))]
 
 
 def random_texts(pieces, longest=6, count=4000):
@@ -91,10 +91,10 @@ def test_folding_every_character_of_unicode_3_2(spark):
 
 def test_reading_random_numbers(spark):
     texts = random_texts([*"0159.+-eE d٣", "00", "999999999", "005"])
-    amounts = (model.money(text) for text in texts)
+    amounts = [None if value and abs(value) >= 1e10 else value for value in map(model.money, texts)]
     assert applied(spark, number, texts) == list(map(model.number, texts))
     assert applied(spark, whole, texts) == list(map(model.whole, texts))
-    assert applied(spark, money, texts) == [a if a is None or abs(a) < 1e10 else None for a in amounts]
+    assert applied(spark, money, texts) == amounts
 
 
 def test_reading_random_dates(spark):
@@ -108,7 +108,8 @@ def test_reading_random_dates(spark):
     moments = list(map(model.moment, texts))
     assert applied(spark, moment, texts) == moments
     assert applied(spark, day, texts) == [value and value.date() for value in moments]
-    assert applied(spark, lambda text: date_key(day(text)), texts) == list(map(model.date_key, texts))
+    keys = applied(spark, lambda text: date_key(day(text)), texts)
+    assert keys == list(map(model.date_key, texts))
 
 
 def test_ratios_of_nulls_zeros_and_cents(spark):

@@ -83,7 +83,8 @@ def test_pieces_keep_line_numbers(read):
 
 def test_json_numbers_stay_as_written(read):
     line = '{"b": 1.50, "a": {"n": [1E3, -0], "t": "x y"}}'
-    intake = read({"array.json": f" \n[{line}, {{}}]".encode(), "lines.JSON": f"{line}\n\n{{}}".encode()})
+    array, lines = f" \n[{line}, {{}}]", f"{line}\n\n{{}}"
+    intake = read({"array.json": array.encode(), "lines.JSON": lines.encode()})
     content = (["b", "a"], [["1.50", '{"n":[1E3,-0],"t":"x y"}'], [None, None]])
     assert contents_of(intake) == {"array.json": content, "lines.JSON": content}
 

@@ -52,7 +52,8 @@ def test_warehouse_rules_lineage_and_null_report(spark, drop):
 
 def test_row_switches_act_before_cleaning_and_typing(spark, drop):
     content = "a,b\n1.0,x\n1.0,x\n1.0,x \n,\n,\n"
-    records, _ = cleaned_records(spark, drop, content, drop_empty_rows=True, drop_repeated_rows=True)
+    switches = {"drop_empty_rows": True, "drop_repeated_rows": True}
+    records, _ = cleaned_records(spark, drop, content, **switches)
     cells = [("a", "1"), ("b", "x")]
     assert [(row["row_no"], row["cells"]) for row in records] == [(2, cells), (4, cells)]
 
@@ -108,7 +109,8 @@ def test_stopping_before_the_sync_and_before_the_archive(spark, drop, store):
 
 def test_staging_appends_by_name_across_runs_of_a_watcher(spark, drop, store):
     Warehouse.reset(store)
-    for content in ("fecha,total\n1/2/2024,5\n", "nota,total,fecha\nx,1,2024-02-01\ny,2.5,2/2/2024"):
+    versions = ["fecha,total\n1/2/2024,5\n", "nota,total,fecha\nx,1,2024-02-01\ny,2.5,2/2/2024"]
+    for content in versions:
         (drop / "caja.csv").write_text(content)
         assert main(["watch", store.root, str(drop), "--once"]) == 0
     staged = FileStaging(store).table("stg_caja")

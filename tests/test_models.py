@@ -47,11 +47,9 @@ def one_edit_apart(one, other):
 
 
 def check_duplicate_groups(spark, data_dir):
+    details = ["genre", "rating", "runtime", "release_date"]
     films = {
-        row["film_id"]: (
-            model.fold(row["title"]),
-            [model.fold(row["genre"]), model.fold(row["rating"]), row["runtime"], row["release_date"]],
-        )
+        row["film_id"]: (model.fold(row["title"]), [model.fold(str(row[name])) for name in details])
         for row in model.table(data_dir, "dim_film")
     }
 
@@ -119,8 +117,8 @@ def test_effects_reproduce_both_margins(spark, data_dir):
 
 def test_effects_settle_when_theaters_share_few_titles(spark, tmp_path):
     facts = [
-        fact(10 * place + step, tickets=20 + 7 * step + place, film_id=place + step, theater_id=place)
-        for place in range(1, 9)
+        fact(10 * site + step, tickets=20 + 7 * step + site, film_id=site + step, theater_id=site)
+        for site in range(1, 9)
         for step in (0, 1)
     ]
     facts.append(fact(999, film_id=20, theater_id=20))
@@ -203,7 +201,7 @@ def test_forecast_knows_only_the_past(spark):
         for rows in (past, past + future)
     )
     assert_same_rows(with_future, rows_of(without.drop("tickets")))
-    closed, steady = tuples_of(with_future, "city", "tickets", "baseline_tickets", "forecast_tickets")
+    closed, steady = tuples_of(with_future.drop("month_start"))
     assert closed == ("closed", 0, 0, 0.0)
     assert steady == ("steady", 99_999, 1000, pytest.approx(1000, rel=0.05))
 
@@ -291,7 +289,12 @@ def test_suggestions_follow_what_sells_at_similar_theaters(spark, tmp_path):
         dim_theater=[theater(1), theater(2, "Cine Luna")],
     )
     suggestions = models.recommend_bookings(spark, data_dir)
-    assert tuples_of(suggestions, "theater_id", "choice_no", "title") == [(1, 1, "Hit"), (1, 2, "Flop")]
+    choices = tuples_of(suggestions, "theater_id", "choice_no", "title")
+    assert choices == [(1, 1, "Hit"), (1, 2, "Flop")]
+
+
+def exact_rows(name, data_dir):
+    return sorted(tuple(row.values()) for row in run_sql(statement(name), data_dir))
 
 
 def check_distinct_estimates(pairs):
@@ -301,14 +304,14 @@ def check_distinct_estimates(pairs):
 
 def test_titles_shown_are_close(spark, data_dir):
     found = tuples_of(reports.approx_titles_shown(spark, data_dir))
-    exact = sorted(tuple(row.values()) for row in run_sql(statement("exact_titles_shown"), data_dir))
+    exact = exact_rows("exact_titles_shown", data_dir)
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     check_distinct_estimates([(one[3], other[3]) for one, other in zip(found, exact)])
 
 
 def test_feed_profile_is_close(spark, data_dir):
     found = tuples_of(quality.approx_feed_profile(spark, data_dir))
-    exact = sorted(tuple(row.values()) for row in run_sql(statement("exact_feed_profile"), data_dir))
+    exact = exact_rows("exact_feed_profile", data_dir)
     assert [row[:4] for row in found] == [row[:4] for row in exact]
     check_distinct_estimates([(a[at], b[at]) for a, b in zip(found, exact) for at in (4, 5)])
 

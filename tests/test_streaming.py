@@ -16,7 +16,8 @@ from tests.support.rows import fact, film, frame, write_star
 def dimensions(spark, tmp_path):
     facts = [fact(1), fact(2, "2020-04-01")]
     films = [film(1, "A"), film(2, "B"), film(3, "C")]
-    return read_tables(spark, write_star(tmp_path / "star", facts, dim_film=films), DIMENSION_TABLES)
+    data_dir = write_star(tmp_path / "star", facts, dim_film=films)
+    return read_tables(spark, data_dir, DIMENSION_TABLES)
 
 
 @pytest.fixture

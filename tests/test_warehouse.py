@@ -44,12 +44,14 @@ def test_a_sync_keeps_stored_rows_and_every_constraint(spark, store, awkward_dat
 
 def test_equal_sales_load_together_and_a_correction_is_an_extra_fact(store):
     warehouse = Warehouse.reset(store)
-    first = delivery("1/a.csv", sale(), sale(ciudad=" BOGOTA", ingreso_total_cop="1"), sale(genero=""))
+    same_sale = sale(ciudad=" BOGOTA", ingreso_total_cop="1")
+    first = delivery("1/a.csv", sale(), same_sale, sale(genero=""))
     assert sync(warehouse, *first)[FACTS] == 2
     added = sync(warehouse, *first, *delivery("2/a.csv", sale(precio_boleto_cop="10.005")))
     assert [added[name] for name in STAR_TABLES] == [0, 0, 0, 0, 0, 1]
     assert tuples_of(warehouse.table(FACTS), "revenue") == [(500,), (500,), (Decimal("500.50"),)]
-    assert tuples_of(warehouse.quarantine(), "line_no", "reason", "cells.genero") == [(3, "film", "")]
+    rejects = tuples_of(warehouse.quarantine(), "line_no", "reason", "cells.genero")
+    assert rejects == [(3, "film", "")]
 
     Warehouse.reset(store)
     assert all(rows.isEmpty() for rows in [*warehouse.tables().values(), warehouse.quarantine()])
