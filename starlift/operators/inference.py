@@ -1,6 +1,6 @@
 """Inferring column types from text, for any number of files in one aggregate.
 
-Cells come in long form, one row per cell, so files of different layouts are judged together and
+Cells come in long form, one row per cell, so files of different layouts are typed together and
 no type decision passes through the application.
 """
 
@@ -39,7 +39,7 @@ def long_cells(rows: DataFrame, keep: Sequence[str], cells: Sequence[str]) -> Da
 def infer_types(
     cells: DataFrame, by: Sequence[str], also_sum: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Judge each `column_name` within each group `by`, from its cells' `raw_text`.
+    """Type each `column_name` within each group `by`, from its cells' `raw_text`.
 
     Gives `inferred_type`, `row_count` and the counts `filled_cells`, `number_cells`, `date_cells`
     and `converted_cells`. `also_sum` adds sums of expressions over the cleaned cell, `text`.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +63,15 @@ def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("is_after").alias("rows_after"),
         )
     )
-    changes = spark.createDataFrame(
-        [(name, added[name], replayed[name]) for name in STAR_TABLES],
-        "table_name string, rows_added bigint, replay_added bigint",
+    changes = pa.Table.from_pylist(
+        [
+            {"table_name": name, "rows_added": added[name], "replay_added": replayed[name]}
+            for name in STAR_TABLES
+        ]
     )
     return (
-        changes.join(counts, "table_name", "left")
+        spark.createDataFrame(changes)
+        .join(counts, "table_name", "left")
         .select("table_name", "rows_before", "rows_added", "rows_after", "replay_added")
         .fillna(0)
     )

@@ -1,4 +1,4 @@
-"""Testing incoming feeds against the warehouse's row, key and reference constraints."""
+"""Testing incoming feeds against the warehouse's row rules, unique keys and foreign keys."""
 
 from __future__ import annotations
 

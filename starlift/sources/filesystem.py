@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -20,7 +21,7 @@ def qualified(spark: SparkSession, path: str) -> str:
     path = os.fspath(path)
     if _SCHEME.fullmatch(path):
         return path.rstrip("/")
-    default = spark.sql("SET fs.defaultFS").first()["value"]
+    default = _default_filesystem(spark)
     if default.startswith("file:"):
         return f"file:{os.path.abspath(path)}"
     return f"{default.rstrip('/')}/{path.strip('/')}"
@@ -32,3 +33,8 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
+@lru_cache(maxsize=4)
+def _default_filesystem(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first()["value"]

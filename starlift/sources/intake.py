@@ -1,6 +1,6 @@
 """Reading any number of dropped files, each with its own format, dialect and header, in one job.
 
-Spark's CSV and JSON sources want one schema and one dialect per scan, and judge records rather
+Spark's CSV and JSON sources want one schema and one dialect per scan, and reject records rather
 than files. Here the list of files is the distributed input instead: tasks decode their share into
 blocks of text records, and Spark does the rest. A large CSV or JSON Lines file is cut into pieces
 that many tasks read.

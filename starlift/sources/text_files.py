@@ -109,14 +109,16 @@ def _csv_header(stream: BinaryIO) -> tuple[str, int, list[str]]:
 
 def _csv_records(lines: Iterable[str], delimiter: str, starts_quoted: bool) -> Iterator[Record]:
     """Records with the offset of their first line; -1 for one that began before `lines`."""
-    drained = False
+    drained = hidden = False
 
     def feed() -> Iterator[str]:
-        nonlocal drained
+        nonlocal drained, hidden
         if starts_quoted:
             yield '"'
         for line in lines:
-            yield _LONE_CR.sub(_HIDDEN_CR, line)
+            if line.count("\r") > line.endswith("\r\n"):
+                line, hidden = _LONE_CR.sub(_HIDDEN_CR, line), True
+            yield line
         drained = True
 
     csv.field_size_limit(2**31 - 1)
@@ -125,8 +127,10 @@ def _csv_records(lines: Iterable[str], delimiter: str, starts_quoted: bool) -> I
     for fields in reader:
         if drained:
             raise OpenQuote("a quote is never closed")
+        if hidden:
+            fields, hidden = [field.replace(_HIDDEN_CR, "\r") for field in fields], False
         if fields:
-            yield offset, [field.replace(_HIDDEN_CR, "\r") for field in fields]
+            yield offset, fields
         offset = reader.line_num - starts_quoted
 
 

@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 from starlift.sources.text_files import Record
@@ -17,6 +17,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _MAX_ROWS = 1_048_576
 _MAX_COLUMNS = 16_384
 
+_CHUNK_BYTES = 8192
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -35,6 +36,8 @@ class _FirstSheet:
         self._archive = archive
         book = fromstring(archive.read("xl/workbook.xml"))
         self._namespace = book.tag.removesuffix("workbook")
+        self._text_tag = f"{self._namespace}t"
+        self._columns = _ColumnNumbers()
         self._parts = {}
         for link in fromstring(archive.read("xl/_rels/workbook.xml.rels")):
             path = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
@@ -43,25 +46,26 @@ class _FirstSheet:
         self._sheet = next(value for name, value in tab.items() if name.endswith("}id"))
         from_1904 = any(part.get("date1904") in ("1", "true") for part in book)
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        self._shared = [self._text(item) for item in self._elements("sharedStrings", "si")]
+        self._shared = list(map(self._text, self._children("sharedStrings", "{*}sst")))
         self._date_styles = self._find_date_styles()
 
     def rows(self) -> Iterator[Record]:
         """The rows that store a value. Rows and cells without an address follow the last."""
+        inline_tag, value_tag = f"{self._namespace}is", f"{self._namespace}v"
         number = 0
-        for row in self._elements(self._sheet, "row"):
+        for row in self._children(self._sheet, "{*}worksheet/{*}sheetData"):
             number = int(row.get("r", number + 1))
             values, column = {}, 0
             for cell in row:
-                column = _column_number(cell.get("r", "")) or column + 1
-                if (inline := cell.find(f"{self._namespace}is")) is not None:
-                    values[column] = self._text(inline)
-                elif stored := cell.findtext(f"{self._namespace}v"):
+                column = self._columns[cell.get("r", "").rstrip("0123456789")] or column + 1
+                if stored := cell.findtext(value_tag):
                     values[column] = self._value(cell, stored)
+                elif (inline := cell.find(inline_tag)) is not None:
+                    values[column] = self._text(inline)
             if number > _MAX_ROWS or max(values, default=0) > _MAX_COLUMNS:
                 raise ValueError("a cell lies outside the sheet")
             if values:
-                yield number, [values.get(column + 1) for column in range(max(values))]
+                yield number, list(map(values.get, range(1, max(values) + 1)))
 
     def _value(self, cell: Element, stored: str) -> str | None:
         match cell.get("t", "n"):
@@ -85,34 +89,42 @@ class _FirstSheet:
             return serial
 
     def _text(self, item: Element) -> str:
-        runs = item.findall(f"{self._namespace}r") or [item]
-        text = "".join(run.findtext(f"{self._namespace}t", "") for run in runs)
-        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+        tag = self._text_tag
+        text = item.findtext(tag)
+        if text is None:
+            text = "".join(run.findtext(tag, "") for run in item.findall(f"{self._namespace}r"))
+        if "_x" in text:
+            text = _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+        return text
 
     def _find_date_styles(self) -> set[str]:
         shows_date = {str(format_id): True for format_id in _DATE_FORMAT_IDS}
-        styles = []
-        for sheet in self._elements("styles", "styleSheet"):
-            for custom in sheet.iterfind("{*}numFmts/{*}numFmt"):
-                codes = _FORMAT_LITERALS.sub("", custom.get("formatCode"))
-                shows_date[custom.get("numFmtId")] = bool(re.search("[ymdhs]", codes.lower()))
-            styles = [style.get("numFmtId") for style in sheet.iterfind("{*}cellXfs/{*}xf")]
-        return {str(index) for index, format_id in enumerate(styles) if shows_date.get(format_id)}
-
-    def _elements(self, part: str, name: str) -> Iterator[Element]:
-        """Stream the elements `name` of a part, holding one at a time. Only a sheet must exist."""
+        for custom in self._children("styles", "{*}styleSheet/{*}numFmts"):
+            codes = _FORMAT_LITERALS.sub("", custom.get("formatCode"))
+            shows_date[custom.get("numFmtId")] = bool(re.search("[ymdhs]", codes.lower()))
+        styles = enumerate(self._children("styles", "{*}styleSheet/{*}cellXfs"))
+        return {str(index) for index, style in styles if shows_date.get(style.get("numFmtId"))}
+
+    def _children(self, part: str, parent_path: str) -> Iterator[Element]:
+        """Stream the children of an element, holding few at a time. Only a sheet must exist."""
         if part not in self._parts and part != self._sheet:
             return
-        tag = self._namespace + name
+        builder = TreeBuilder()
+        document = builder.start("document", {})
+        parser = XMLParser(target=builder)
         with self._archive.open(self._parts[part]) as xml:
-            for _, element in iterparse(xml):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := xml.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.iterfind(parent_path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.iterfind(f"{parent_path}/*")
+
 
+class _ColumnNumbers(dict[str, int]):
+    """`A` is 1 and `AA` is 27."""
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+    def __missing__(self, letters: str) -> int:
+        self[letters] = self[letters[:-1]] * 26 + ord(letters[-1]) - ord("A") + 1 if letters else 0
+        return self[letters]

@@ -124,7 +124,8 @@ class NewKeysStream(StreamJob):
         return typed_keyed_sales(stream)
 
     def commit(self, batch: DataFrame, label: str) -> None:
-        self.staging.append(batch, key=list(FEED_IDS), label=label)
+        with Scratch(self.spark) as scratch:
+            self.staging.append(scratch.keep(batch), key=list(FEED_IDS), label=label)
 
     def audit(self) -> DataFrame:
         """The staging audit, with the number of distinct keys that each delivery brought first."""

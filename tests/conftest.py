@@ -15,7 +15,7 @@ pytest.register_assert_rewrite("tests.support.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",  # A task gets a second attempt, as it would on a cluster.
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

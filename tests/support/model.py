@@ -14,6 +14,7 @@ import zipfile
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
 from xml.dom import minidom
 
 import pyarrow.parquet as pq
@@ -256,6 +257,7 @@ def _infer(name, texts):
     return "string"
 
 
+@cache
 def dropped_files(data_dir):
     """The files that a load takes, in order."""
     contents = {row["file_path"]: row["file_bytes"] for row in table(data_dir, "landing_files")}
@@ -269,6 +271,7 @@ class Warehouse:
     def __init__(self, data_dir):
         self.members = defaultdict(dict)
         self.names = defaultdict(list)
+        self.lowest_ids = {}
         self.waiting = defaultdict(list)
         self.staged = defaultdict(list)
         columns = {
@@ -354,18 +357,19 @@ class Warehouse:
 
     def _remember(self, kind, values, member_id):
         self.members[kind].setdefault(_identity(values), member_id)
-        self.names[kind].append((values, member_id))
+        self.names[kind].append(values)
+        names = tuple(enumerate(values[:2]))
+        for known in (names, names[:1], names[1:]):
+            self.lowest_ids.setdefault((kind, known), member_id)
 
     def _looked_up(self, row):
         def lowest(kind, *columns):
-            wanted = {
-                place: whole(clean(row[name])) if name == "numero_sala" else clean(row[name])
+            wanted = tuple(
+                (place, whole(clean(row[name])) if name == "numero_sala" else clean(row[name]))
                 for place, name in enumerate(columns)
                 if name in row
-            }
-            members = self.names[kind]
-            matches = (n for values, n in members if all(values[p] == v for p, v in wanted.items()))
-            return min(matches, default=None)
+            )
+            return self.lowest_ids.get((kind, wanted))
 
         ways = {
             "titulo": ("id_pelicula", lambda: lowest("film", "titulo")),

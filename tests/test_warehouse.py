@@ -1,12 +1,14 @@
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from starlift.operators.ids import with_new_ids
 from starlift.quality.audit import audit_star
 from starlift.schemas import FACTS, FEED_IDS, ID_COLUMNS, SCHEMAS, STAR_TABLES
 from starlift.sources.tables import read_table
-from starlift.warehouse.dimensions import THEATER
+from starlift.warehouse.dimensions import DIMENSIONS, THEATER
 from starlift.warehouse.feeds import FeedStaging, typed_keyed_sales, typed_wide_sales
 from starlift.warehouse.keyed import REFUSED_SALES, load_keyed_sales
 from starlift.warehouse.sync import DELIVERY_AUDIT, load_dimension, sync_feed
@@ -88,6 +90,27 @@ def test_a_sync_that_fails_at_the_facts_adds_no_members(store, monkeypatch):
     assert not any(map(store.has_rows, STAR_TABLES))
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_repeat_rows(spark, store):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = spark.range(50_000, numPartitions=4).mapInArrow(die_on_the_first_attempt, "id bigint")
+    with store.transaction() as change:
+        assert change.write("rows", with_new_ids(rows, "new_id", above=0)).rows == 50_000
+    counts = store.read("rows").agg(F.count("*"), *map(F.count_distinct, ["id", "new_id"]))
+    assert tuples_of(counts) == [(50_000, 50_000, 50_000)]
+
+
+@pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.table)
+def test_a_second_load_adds_no_member(spark, store, awkward_data, dimension):
+    warehouse = Warehouse.adopt(store, awkward_data)
+    feed = read_table(spark, awkward_data, "wide_sales")
+    assert load_dimension(warehouse, dimension, feed) > 0
+    assert load_dimension(warehouse, dimension, feed) == 0
+
+
 def test_a_feed_without_the_required_cells_is_skipped(spark, store, caplog):
     feed = frame(spark, "wide_sales", delivery("a.csv", sale())).drop("zona")
     assert sync_feed(Warehouse.reset(store), feed) == dict.fromkeys(STAR_TABLES, 0)
