@@ -51,7 +51,7 @@ class FileCleaner:
 
     def column_types(self) -> DataFrame:
         """`infer_types` for every kept column of every file with records."""
-        return self._judged_columns().where(F.isnotnull("column_no"))
+        return self._typed_columns().where(F.isnotnull("column_no"))
 
     def layouts(self) -> DataFrame:
         """One row per file with records: `row_count`, valid `tickets` and the cleaned `columns`.
@@ -68,7 +68,7 @@ class FileCleaner:
         own = F.sort_array(F.collect_list(column))
         derived = F.collect_list(F.when((name == "fecha") & has_dates, key))
         return (
-            self._judged_columns()
+            self._typed_columns()
             .groupBy("file_path")
             .agg(
                 F.max("row_count").alias("row_count"),
@@ -102,7 +102,7 @@ class FileCleaner:
         joined = lookup(records, layouts, ["file_path"], "inner")
         return with_lineage(joined.withColumn("cells", cells), "file_path", loaded_at)
 
-    def _judged_columns(self) -> DataFrame:
+    def _typed_columns(self) -> DataFrame:
         """A file whose records have no cells at all gets one row, without a `column_no`."""
         pairs = F.posexplode_outer(F.arrays_zip("names", "cells")).alias("column_no", "cell")
         cells = self._records.select("file_path", pairs).select(

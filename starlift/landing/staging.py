@@ -9,7 +9,7 @@ named, typed columns.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ KEY_SETS = {
     3: ("id_fecha", "fecha"),
 }
 
+_MOST_PUSHED_NAMES = 1000
 _LINEAGE = ("file_path", "row_no", "etl_archivo_fuente", "etl_fecha_carga")
 _ROW_COLUMNS = ("staging_table", "synced", "cells", *_LINEAGE)
 
@@ -153,17 +154,32 @@ class FileStaging:
         has_key = F.col("key_set") > 0
         for number in range(passes):
             in_pass = F.col("pass_no") == number
-            known = None
-            if earlier := [*self.store.writes(STAGED_ROWS), *writes]:
-                tables = files.where(in_pass & has_key).select("staging_table", "key_set")
-                staged = self.store.scan(*earlier)
-                known = lookup(staged, tables.distinct(), ["staging_table"], "inner")
-                known = known.withColumn("key", _key())
+            tables = files.where(in_pass & has_key).select("staging_table", "key_set").distinct()
+            known = self._staged_keys(tables, writes)
             keyed = rows.where(in_pass & has_key).withColumn("key", _key())
             new = first_deliveries(keyed, ["staging_table", "key"], "file_path", known).drop("key")
             writes.append(_write(change, new.unionByName(rows.where(in_pass & ~has_key))))
         return writes
 
+    def _staged_keys(self, tables: DataFrame, pending: list[Write]) -> DataFrame | None:
+        """The rows that `tables` hold so far, each with its `key` under the table's `key_set`.
+
+        The catalog tells which of them exist. If they are few, Parquet skips all other datasets.
+        """
+        parts = [self.store.scan(*pending)] if pending else []
+        if self.store.has_rows(STAGED_ROWS):
+            existing = self.store.read(STAGED_COLUMNS).select("staging_table").distinct()
+            names = existing.join(tables, "staging_table", "left_semi").take(_MOST_PUSHED_NAMES + 1)
+            stored = self.store.read(STAGED_ROWS)
+            if len(names) > _MOST_PUSHED_NAMES:
+                parts.append(stored)
+            elif names:
+                parts.append(stored.where(F.col("staging_table").isin([name for (name,) in names])))
+        if not parts:
+            return None
+        staged = lookup(reduce(DataFrame.unionByName, parts), tables, ["staging_table"], "inner")
+        return staged.withColumn("key", _key())
+
 
 def _catalog(files: DataFrame, loaded_at: Column) -> DataFrame:
     """One row per file and staged column, the looked-up ids included."""
@@ -221,7 +237,9 @@ def _with_ids(records: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
         if way.qualifier:
             on.append(marker := f"has_{way.qualifier}")
             fallback = way.ids(dimensions, qualified=False).withColumn(marker, F.lit(False))
-            ids = ids.withColumn(marker, F.lit(True)).unionByName(fallback, True)
+            ids = ids.withColumn(marker, F.lit(True)).unionByName(
+                fallback, allowMissingColumns=True
+            )
         rows = lookup(rows, ids, on, keys_from=named)
     # Cleaning has derived id_fecha wherever fecha holds a date, so here it can only be null.
     rows = rows.withColumn("id_fecha", F.lit(None).cast("bigint"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starlift.functions.ratios import clipped
 from starlift.functions.text import folded
-from starlift.operators.joins import lookup
 from starlift.sources.store import TableStore
 from starlift.warehouse.validation import valid_values
 from starlift.workspace import Scratch
@@ -72,7 +71,8 @@ def _fit(examples: DataFrame) -> PipelineModel:
 def _errors(estimates: DataFrame, training: DataFrame) -> DataFrame:
     price = F.col("price")
     guesses = training.groupBy("room_type").agg(_median(price).alias("guess"))
-    return lookup(estimates, guesses, ["room_type"]).agg(
+    # Only valid room types get this far, so there are at most four guesses.
+    return estimates.join(F.broadcast(guesses), "room_type", "left").agg(
         _median(F.abs(F.col("estimated_price") - price)).alias("model_error"),
         _median(F.abs(F.col("guess") - price)).alias("baseline_error"),
     )

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlift.workspace import fresh_folder, written
+
 # A hot key is cut into slices of at most a quarter of an even shuffle partition.
 _SLICES_PER_SLOT = 4
 
@@ -55,6 +57,13 @@ def lookup(
     return dealt.join(copied, ["_key", "_salt"], how).drop("_key", "_salt")
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Write an aggregate of large sources, so that its own size decides whether it is broadcast."""
+    if fits_broadcast(table):
+        return table
+    return written(table, fresh_folder(table.sparkSession, "lookup"))
+
+
 def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """`history`, less some rows that match nothing in `batch`.
 

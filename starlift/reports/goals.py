@@ -21,6 +21,7 @@ class Goal:
     target: float
     near: float | None = None
     labels: tuple[str, str] = ("Goal met", "Below goal")
+    colors: tuple[str, str, str] = (GREEN, AMBER, RED)
 
     def met(self, value: Column) -> Column:
         """True or false, never null."""
@@ -29,7 +30,8 @@ class Goal:
     def color(self, value: Column) -> Column:
         """The traffic light as a hex code."""
         near = self.target if self.near is None else self.near
-        return F.when(value >= self.target, GREEN).when(value >= near, AMBER).otherwise(RED)
+        green, amber, red = self.colors
+        return F.when(value >= self.target, green).when(value >= near, amber).otherwise(red)
 
     def label(self, value: Column) -> Column:
         """The status in words."""

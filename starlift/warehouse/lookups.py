@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlift.operators.joins import lookup
+from starlift.operators.joins import lookup, measured
 from starlift.schemas import FEED_IDS, ID_COLUMNS
 
 
@@ -61,5 +61,7 @@ def resolve_ids(
         if way.feed_id not in feed.columns and way.name in feed.columns:
             qualified = way.qualifier in feed.columns
             ids = way.ids(dimensions, qualified, all_matches)
+            if way.qualifier and not qualified:
+                ids = measured(ids)  # However many rooms there are, they share a few numbers.
             rows = lookup(rows, ids, way.columns(qualified), keys_from=feed)
     return rows

@@ -92,13 +92,13 @@ def validate_sales(feed: DataFrame) -> DataFrame:
     raw = feed.selectExpr("source_file", "line_no", *cells)
     keep = ["source_file", "line_no", F.struct(*SALES_CELLS).alias("cells")]
     sales = valid_values(raw, list(RULES), keep)
-    for step in _judging_steps():
+    for step in _validation_steps():
         sales = sales.withColumns(step)
     return sales
 
 
 @cache
-def _judging_steps() -> list[dict[str, Column]]:
+def _validation_steps() -> list[dict[str, Column]]:
     texts = [text for dimension in DIMENSIONS if dimension != ROOM for text in dimension.texts]
     blank = F.isnull("tickets") & all_blank(f"cells.{cell}" for cell in SALES_CELLS)
     return [
