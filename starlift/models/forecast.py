@@ -94,9 +94,11 @@ def _city_shares(history: DataFrame) -> DataFrame:
 
     covariance = mean(time * share) - mean(time) * mean(share)
     variance = mean(time * time) - mean(time) * mean(time)
-    trend = ratio(covariance * F.sum(weight), variance * F.sum(weight) + _TREND_PRIOR)
+    # A month must not weigh by its own showings, or the busy ones would inflate the share.
+    evidence = F.sum(weight) * F.avg("showings")
+    trend = ratio(covariance * evidence, variance * evidence + _TREND_PRIOR)
     return (
-        history.withColumns({"share": of_chain, "weight": _recency() * F.col("showings")})
+        history.withColumns({"share": of_chain, "weight": _recency()})
         .groupBy("city")
         .agg(
             mean(time).alias("center"),

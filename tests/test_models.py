@@ -189,6 +189,7 @@ def test_forecast_beats_last_year(spark, sample_root, size):
     assert (rows.groupby("city").month_start.nunique() == 6).all()
     error = (rows.forecast_tickets - rows.tickets).abs().sum()
     assert error < (rows.baseline_tickets - rows.tickets).abs().sum()
+    assert rows.forecast_tickets.sum() == pytest.approx(rows.tickets.sum(), rel=0.25)
 
 
 def test_forecast_knows_only_the_past(spark):
