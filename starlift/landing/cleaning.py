@@ -80,9 +80,9 @@ class FileCleaner:
         )
 
     def records(self, layouts: DataFrame, loaded_at: Column) -> DataFrame:
-        """The records of the files in `layouts`, with their columns, lineage and cleaned `cells`.
+        """The records of the files in `layouts`, with lineage and any further columns of those.
 
-        `cells` maps each column name to its `converted` text.
+        `cells` maps each column name to its `converted` text, and `types` lists their types.
         """
 
         def value(column: Column, text: Column) -> Column:
@@ -100,7 +100,8 @@ class FileCleaner:
         cells = F.map_from_arrays("columns.name", F.zip_with("columns", values, ruled))
         records = self._records.select("file_path", "row_no", "cells")
         joined = lookup(records, layouts, ["file_path"], "inner")
-        return with_lineage(joined.withColumn("cells", cells), "file_path", loaded_at)
+        typed = joined.withColumns({"cells": cells, "types": F.col("columns.type")}).drop("columns")
+        return with_lineage(typed, "file_path", loaded_at)
 
     def _typed_columns(self) -> DataFrame:
         """A file whose records have no cells at all gets one row, without a `column_no`."""
@@ -145,8 +146,8 @@ def typed_cells(records: DataFrame) -> DataFrame:
     return (
         records.select(
             "file_path",
-            F.col("columns.name").alias("column_name"),
-            F.col("columns.type").alias("type"),
+            F.map_keys("cells").alias("column_name"),
+            F.col("types").alias("type"),
             F.map_values("cells").alias("text"),
         )
         .select("file_path", F.inline(F.arrays_zip("column_name", "type", "text")))

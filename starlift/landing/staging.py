@@ -194,7 +194,7 @@ def _catalog(files: DataFrame, loaded_at: Column) -> DataFrame:
 
 def _records(cleaner: FileCleaner, loaded_at: Column, files: DataFrame) -> DataFrame:
     needed = ["file_path", "columns", "staging_table", "synced", "key_set", "added_ids", "pass_no"]
-    return cleaner.records(files.select(needed), loaded_at).drop("columns")
+    return cleaner.records(files.select(needed), loaded_at)
 
 
 def _write(change: Transaction, rows: DataFrame) -> Write:

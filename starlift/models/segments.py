@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -14,6 +12,8 @@ from starlift.reports.star import Star
 
 WEEKDAY_COLUMNS = [f"{day}_pct" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun")]
 
+_MOST_STARTS = 20
+
 
 def weekly_patterns(star: Star) -> DataFrame:
     """Each theater's occupancy per calendar weekday; its overall one on days without facts."""
@@ -39,10 +39,12 @@ def with_segments(patterns: DataFrame, segments: int = 4) -> DataFrame:
     if wanted < 2:
         return patterns.withColumn("segment_no", F.lit(1))
     points = VectorAssembler(inputCols=WEEKDAY_COLUMNS, outputCol="features").transform(patterns)
-    fits = (KMeans(k=wanted, seed=seed, maxIter=100, tol=0).fit(points) for seed in count(1))
-    model = next(fit for fit in fits if all(fit.summary.clusterSizes))
     number = (F.col("prediction") + 1).alias("segment_no")
-    return model.transform(points).select(*patterns.columns, number)
+    for seed in range(1, _MOST_STARTS + 1):
+        model = KMeans(k=wanted, seed=seed, initSteps=wanted, maxIter=100, tol=0).fit(points)
+        if all(model.summary.clusterSizes):
+            return model.transform(points).select(*patterns.columns, number)
+    raise ArithmeticError(f"k-means left a segment empty in each of {_MOST_STARTS} starts")
 
 
 def segment_profiles(theaters: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from starlift.sources.store import TableStore
 from starlift.sources.tables import read_feed, read_table
 from starlift.workspace import Scratch
 
-# Models learn from the showings before this day and are judged on the rest.
+# Models learn from the showings before this day and are measured on the rest.
 HOLDOUT_FROM = date(2022, 1, 1)
 
 

@@ -1,2 +1,2 @@
-WITH $judged_sales
-SELECT source_file, line_no, reason FROM judged_sales WHERE reason IS NOT NULL
+WITH $checked_sales
+SELECT source_file, line_no, reason FROM checked_sales WHERE reason IS NOT NULL

@@ -5,7 +5,7 @@ known_theaters AS (
     UNION
     SELECT lower(strip_accents(theater)), lower(strip_accents(city)), true FROM dim_theater
 ),
-judged_sales AS (
+checked_sales AS (
     SELECT *, CASE
         WHEN blank THEN 'blank'
         WHEN tickets IS NULL THEN 'tickets'

@@ -1,5 +1,5 @@
--- The judged rows with the lowest ids of the stored members and facts that they equal.
-$judged_sales,
+-- The checked rows with the lowest ids of the stored members and facts that they equal.
+$checked_sales,
 stored_films AS (
     SELECT lower(strip_accents(title)) AS title_key, lower(strip_accents(genre)) AS genre_key,
         lower(strip_accents(rating)) AS rating_key, runtime, release_date, min(film_id) AS film_id
@@ -27,7 +27,7 @@ stored_facts AS (
 ),
 matched_sales AS MATERIALIZED (
     SELECT *
-    FROM judged_sales
+    FROM checked_sales
     LEFT JOIN stored_films USING (title_key, genre_key, rating_key, runtime, release_date)
     LEFT JOIN stored_theaters USING (theater_key, city_key)
     LEFT JOIN stored_rooms USING (room_title_key, room_number, capacity)

@@ -23,7 +23,7 @@ SELECT 'dim_room', count(*), count(*) - count(DISTINCT room_id),
 FROM dim_room
 UNION ALL
 SELECT 'dim_date', count(*), count(*) - count(DISTINCT date_id),
-    count(*) - count(DISTINCT show_date), 0,
+    count(*) - count(DISTINCT show_date), count(*) FILTER (length(weekday_name) > 20),
     (SELECT count(*) FROM fact_sales ANTI JOIN dim_date USING (date_id)),
     (SELECT count(*) FROM dim_date ANTI JOIN fact_sales USING (date_id))
 FROM dim_date

@@ -180,15 +180,17 @@ def star_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the main feed into accepted and quarantined rows; list the latter with the reason."""
     store = TableStore.fresh(spark, "quarantine")
+    line, values = ["source_file", "line_no"], [*RULES, "revenue"]
     rejected = F.isnotnull("reason")
     with Scratch(spark) as scratch:
-        sales = scratch.keep(validate_sales(read_feed(spark, data_dir, "wide_sales")))
-        judged = flag_unknown_theaters(sales, read_table(spark, data_dir, "dim_theater"))
+        sales = validate_sales(read_feed(spark, data_dir, "wide_sales"))
+        sales = scratch.keep(sales.select(*line, *values, *THEATER.identity, "reason", "cells"))
+        checked = flag_unknown_theaters(sales, read_table(spark, data_dir, "dim_theater"))
         store.append(
-            quarantine=judged.where(rejected).select("source_file", "line_no", "reason", "cells.*"),
-            accepted=judged.where(~rejected).select("source_file", "line_no", *RULES, "revenue"),
+            quarantine=checked.where(rejected).select(*line, "reason", "cells.*"),
+            accepted=checked.where(~rejected).select(*line, *values),
         )
-    return store.read("quarantine").select("source_file", "line_no", "reason")
+    return store.read("quarantine").select(*line, "reason")
 
 
 def _adopt(spark: SparkSession, data_dir: str, copy: Collection[str] = ()) -> Warehouse:

@@ -43,8 +43,10 @@ class FolderStream(StreamJob):
             maxFilesPerTrigger=files_per_batch,
             # By default the source passes over files that are a week older than the newest,
             maxFileAge="100000d",
-            # and takes a subfolder with `=` in its name for a partition.
+            # takes a subfolder with `=` in its name for a partition,
             recursiveFileLookup=True,
+            # and fails on a repeated batch whose files have been archived since.
+            ignoreMissingFiles=True,
         )
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return files.load(self.load.folder.path).select(name.alias("file_path"))

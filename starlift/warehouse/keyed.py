@@ -45,7 +45,7 @@ def load_keyed_sales(
     No member is added. The other rows go to `REFUSED_SALES` with their reason.
     """
     tickets, price = RULES["tickets"], RULES["price"]
-    judged = (
+    checked = (
         with_known_ids(feed, warehouse.tables())
         .withColumn("price", cleaned("precio_boleto"))
         .withColumn("price", price.read("price"))
@@ -55,9 +55,9 @@ def load_keyed_sales(
         .withColumn("reason", first_failure(_REASONS))
     )
     with Scratch(warehouse.spark) as scratch, warehouse.store.transaction() as change:
-        judged, seen = scratch.measure(judged, years=fact_years())
-        refused = judged.where(F.isnotnull("reason")).select(*feed.columns, "reason")
-        sales = judged.where(F.isnull("reason")).select(
+        checked, seen = scratch.measure(checked, years=fact_years())
+        refused = checked.where(F.isnotnull("reason")).select(*feed.columns, "reason")
+        sales = checked.where(F.isnull("reason")).select(
             "source_file",
             F.lit(None).cast("bigint").alias("line_no"),
             F.lit(None).cast("string").alias("admitted_by"),

@@ -124,9 +124,9 @@ def flag_unknown_theaters(sales: DataFrame, theaters: DataFrame) -> DataFrame:
     offered = sales.where(THEATER.is_offered()).select(THEATER.identity)
     known = offered.unionByName(THEATER.with_keys(theaters).select(THEATER.identity)).distinct()
     doubtful = sales.where(needs_known_theater())
-    judged = (
+    checked = (
         lookup(doubtful, known.withColumn("known", F.lit(True)), THEATER.identity)
         .withColumn("reason", F.when(F.isnull("known"), UNKNOWN_THEATER))
         .drop("known")
     )
-    return sales.where(~needs_known_theater()).unionByName(judged)
+    return sales.where(~needs_known_theater()).unionByName(checked)

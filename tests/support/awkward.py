@@ -101,7 +101,10 @@ def _star(chance: random.Random) -> dict[str, list[dict]]:
             room(4, capacity=280, title="La ola"),
             room(5),
         ],
-        "dim_date": [*map(day, days), day("2020-06-30", date_id=7, show_year=1, weekday_name="x")],
+        "dim_date": [
+            *map(day, days),
+            day("2020-06-30", date_id=7, show_year=1, weekday_name="d" * 21),
+        ],
         "dim_room_type": ROOM_TYPES[:3],
     }
 

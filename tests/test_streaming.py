@@ -3,11 +3,16 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starlift.landing.load import Load
+from starlift.landing.staging import STAGED_ROWS
 from starlift.schemas import DIMENSION_TABLES, FACTS, SCHEMAS
+from starlift.sources.drop_folder import DropFolder
 from starlift.sources.tables import read_tables
 from starlift.streaming.base import UpdatedTable
+from starlift.streaming.loads import FolderStream
 from starlift.streaming.monitors import DailyOccupancy, FilmRanking
 from starlift.streaming.replay import instalments
+from starlift.warehouse.tables import Warehouse
 from tests.support.compare import tuples_of
 from tests.support.rows import fact, film, frame, write_star
 
@@ -60,6 +65,21 @@ def test_late_facts_move_titles_out_of_and_back_into_the_ranking(store, dimensio
     assert tuples_of(job.read())[-1] == (date(2020, 4, 1), "A", 50, 1)
 
 
+def test_a_folder_stream_that_died_after_staging_finishes_its_batch(spark, store, tmp_path):
+    folder = DropFolder(spark, tmp_path / "drop").create()
+    (tmp_path / "drop" / "caja.csv").write_text("total\n5\n")
+    warehouse = Warehouse.reset(store)
+    dying = FolderStream(Load(folder, warehouse, should_stop=lambda: True))
+    with pytest.raises(StreamingQueryException, match="LoadStopped"):
+        dying.catch_up(dying.arrivals())
+
+    job = FolderStream(Load(folder, warehouse))
+    job.catch_up(job.arrivals())
+    assert tuples_of(job.audit(), "status", "times_loaded") == [("loaded", 1)]
+    assert store.read(STAGED_ROWS).count() == 1
+    assert folder.manifest().isEmpty()
+
+
 def test_updates_survive_compaction(spark, store):
     table = UpdatedTable(store, "latest", ["key"], compact_after=2)
     for update in ([(1, 1), (None, 1)], [(1, 2)], [(2, 3)], [(1, None)]):
