@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlift.workspace import fresh_folder, written
+from starlift.workspace import materialized
 
 # A hot key is cut into slices of at most a quarter of an even shuffle partition.
 _SLICES_PER_SLOT = 4
@@ -61,7 +61,7 @@ def measured(table: DataFrame) -> DataFrame:
     """Write an aggregate of large sources, so that its own size decides whether it is broadcast."""
     if fits_broadcast(table):
         return table
-    return written(table, fresh_folder(table.sparkSession, "lookup"))
+    return materialized(table, "lookup")
 
 
 def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -80,9 +80,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     The size of the sources bounds any projection or aggregate of them, whereas an estimate of the
     result would be a guess. A source of unknown size, such as a database, never fits.
     """
+    return source_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
+def source_bytes(table: DataFrame) -> int:
+    """The stored size of all that `table` reads."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return sum(map(int, sizes)) <= _broadcast_limit(table.sparkSession)
+    return sum(map(int, sizes))
 
 
 def task_slots(spark: SparkSession) -> int:

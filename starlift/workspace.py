@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -19,15 +18,13 @@ from starlift.sources.filesystem import locate, qualified
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that `spark.checkpoint.dir` names, which all executors share.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    A session without that setting uses its SQL warehouse folder, which they share as well.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starlift-"))
-        shared = context.getCheckpointDir()
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    )
     return f"{qualified(spark, shared)}/{purpose}-{uuid4().hex}"
 
 
@@ -37,6 +34,11 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialized(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` now, into a new shared folder that outlives both the call and any executor."""
+    return written(rows, fresh_folder(rows.sparkSession, purpose))
+
+
 class Scratch:
     """A folder for intermediate tables, made on entering the `with` block and removed on leaving.
 
