@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlift.operators.joins import lookup
+from starlift.operators.joins import compacted, lookup
 from starlift.workspace import Scratch, side_by_side
 
 
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     links = scratch.keep(_flattened(links))
     merged_into = None
     for attempt in count():
-        leaders = scratch.keep(_leaders(links, attempt))
+        leaders = scratch.keep(compacted(_leaders(links, attempt)))
         remaining = _follow(_follow(links, leaders, "left"), leaders, "right")
         remaining = _flattened(remaining.where(F.col("left") != F.col("right")).distinct())
         if merged_into is None:
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             links, merged_into = side_by_side(
                 links.sparkSession,
                 partial(scratch.keep, remaining),
-                partial(scratch.keep, _follow(merged_into, leaders, "leader")),
+                partial(scratch.keep, compacted(_follow(merged_into, leaders, "leader"))),
             )
         if links.isEmpty():
             break
@@ -57,7 +57,7 @@ def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
 
 def _flattened(links: DataFrame) -> DataFrame:
     """The same components, with the links of each Arrow batch reduced to stars."""
-    return links.select("left", "right").mapInArrow(_stars, "left bigint, right bigint")
+    return compacted(links.select("left", "right")).mapInArrow(_stars, "left bigint, right bigint")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

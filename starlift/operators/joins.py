@@ -16,6 +16,8 @@ _SLICES_PER_SLOT = 4
 # Keys are counted by hash bucket, so the count shuffles little however many keys there are.
 _BUCKETS_PER_SLOT = 128
 
+_BYTES_WORTH_A_TASK = 1 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -90,6 +92,16 @@ def source_bytes(table: DataFrame) -> int:
     return sum(map(int, sizes))
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Compute `rows` in no more tasks than the size of their sources is worth.
+
+    Shuffle partitions are set for a job's largest table. Its small ones would otherwise take as
+    many tasks and files wherever adaptive execution does not merge them.
+    """
+    worth = min(source_bytes(rows) // _BYTES_WORTH_A_TASK, 2**31 - 1)
+    return rows.coalesce(max(worth, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many partitions keep the cluster busy."""
     shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -39,14 +39,31 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     return written(rows, fresh_folder(rows.sparkSession, purpose))
 
 
-class Scratch:
-    """A folder for intermediate tables, made on entering the `with` block and removed on leaving.
+class Tables:
+    """A new shared folder for intermediate tables.
 
     A written table cuts the lineage, survives the loss of executors and is computed only once.
     """
 
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = fresh_folder(spark, purpose)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now."""
+        return written(rows, f"{self._folder}/{uuid4().hex}")
+
+    def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """`keep` the rows, and compute some aggregates of them on the way."""
+        observation = Observation()
+        named = (value.alias(name) for name, value in aggregates.items())
+        return self.keep(rows.observe(observation, *named)), observation.get
+
+
+class Scratch(Tables):
+    """`Tables` whose folder is made on entering the `with` block and removed on leaving it."""
+
     def __init__(self, spark: SparkSession):
-        self._folder = fresh_folder(spark, "scratch")
+        super().__init__(spark, "scratch")
 
     def __enter__(self) -> Scratch:
         filesystem, path = locate(self._folder)
@@ -57,16 +74,6 @@ class Scratch:
         filesystem, path = locate(self._folder)
         filesystem.delete_dir(path)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` now. The result can be read until the block ends."""
-        return written(rows, f"{self._folder}/{uuid4().hex}")
-
-    def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """`keep` the rows, and compute some aggregates of them on the way."""
-        observation = Observation()
-        named = (value.alias(name) for name, value in aggregates.items())
-        return self.keep(rows.observe(observation, *named)), observation.get
-
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
