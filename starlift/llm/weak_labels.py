@@ -44,12 +44,11 @@ LABELLERS = (
     Labeller("repeated_phrase", 0.3, 0.6, 10),
 )
 
-# The right vote for each class, shaped to compare with votes by text and labeller.
-_RIGHT_VOTES = np.array([GOOD, *[BAD] * len(LABELLERS)])[:, None, None]
-# Before any data, a labeller counts as right in four of five votes, and half of all text as good.
-_PRIOR_RIGHT, _PRIOR_WRONG = 0.8, 0.2
+# Before any data, half of all text counts as good, and each labeller has cast one vote on each kind
+# that is right with a chance of 0.8.
 _PRIOR_TEXTS = np.array([1, *[1 / len(LABELLERS)] * len(LABELLERS)])
-_TOLERANCE = 1e-7
+_PRIOR_OBJECTING = np.array([0.2, *[0.8] * len(LABELLERS)])[:, None]
+_TOLERANCE = 1e-8
 
 
 def spelling_signs(words: pa.Array) -> dict[str, np.ndarray]:
@@ -96,45 +95,54 @@ def vote_patterns(texts: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The `shares` of the classes of text, and the `accuracies` by class and labeller.
+    """The `shares` of hidden kinds of text, and each labeller's chance of `objecting` to each kind.
 
-    Class 0 is good text. The others are kinds of junk, one started from each labeller, because a
-    labeller that is sure to see one kind may be blind to the next.
+    There are several kinds because a labeller that is sure to see one sort of junk may be blind to
+    the next. A kind is junk if at least two labellers mostly object to it.
     """
 
     shares: np.ndarray
-    accuracies: np.ndarray
+    objecting: np.ndarray
 
     @classmethod
     def fit(cls, pattern_counts: Mapping[int, int]) -> LabelModel:
-        """Run expectation-maximization until the labels settle. Abstaining tells nothing."""
+        """Run expectation-maximization until the likelihood settles. Abstaining tells nothing."""
         patterns = np.array(sorted(pattern_counts), np.int64)
         counts = np.array([pattern_counts[pattern] for pattern in patterns], float)
         votes = _votes(patterns)
-        right = votes == _RIGHT_VOTES
 
+        # One kind starts from the texts that pass, and one from the objections of each labeller.
         objections = (votes == BAD).T
-        membership = np.vstack([0.5 ** objections.sum(axis=0), objections])
-        membership /= membership.sum(axis=0)
+        joint, fit = np.vstack([0.5 ** objections.sum(axis=0), objections]), -np.inf
         while True:
-            texts = membership * counts
-            hits = (texts[:, :, None] * right).sum(axis=1) + _PRIOR_RIGHT
-            cast = texts @ (votes != ABSTAIN) + _PRIOR_RIGHT + _PRIOR_WRONG
+            texts = joint / joint.sum(axis=0) * counts
+            objecting = (texts @ objections.T + _PRIOR_OBJECTING) / (texts @ (votes != ABSTAIN) + 1)
             sizes = texts.sum(axis=1) + _PRIOR_TEXTS
-            model = cls(sizes / sizes.sum(), hits / cast)
-            before, membership = membership, model._membership(votes)
-            if np.abs(membership[0] - before[0]).max(initial=0) < _TOLERANCE:
+            model = cls(sizes / sizes.sum(), objecting)
+            joint = model._joint(votes)
+            before, fit = fit, counts @ np.log(joint.sum(axis=0)) / sizes.sum()
+            if abs(fit - before) < _TOLERANCE:
                 return model
 
+    @property
+    def is_junk(self) -> np.ndarray:
+        """Whether each kind is junk."""
+        return (self.objecting > 0.5).sum(axis=1) >= 2
+
+    @property
+    def accuracies(self) -> np.ndarray:
+        """Each labeller's estimated chance of being right when it votes."""
+        return self.shares @ np.where(self.is_junk[:, None], self.objecting, 1 - self.objecting)
+
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """The chance that a text with these votes is good."""
-        return self._membership(_votes(patterns))[0]
+        joint = self._joint(_votes(patterns))
+        return joint[~self.is_junk].sum(axis=0) / joint.sum(axis=0)
 
-    def _membership(self, votes: np.ndarray) -> np.ndarray:
-        accuracies = self.accuracies[:, None, :]
-        chances = np.where(votes == _RIGHT_VOTES, accuracies, 1 - accuracies)
-        joint = self.shares[:, None] * chances.prod(axis=2, where=votes != ABSTAIN)
-        return joint / joint.sum(axis=0)
+    def _joint(self, votes: np.ndarray) -> np.ndarray:
+        against, passed = np.log(self.objecting), np.log1p(-self.objecting)
+        log_chances = against @ (votes == BAD).T + passed @ (votes == GOOD).T
+        return self.shares[:, None] * np.exp(log_chances)
 
 
 def _votes(patterns: np.ndarray) -> np.ndarray:
