@@ -72,8 +72,8 @@ class Archive:
     def records(self, *, revisit_from: int | None = None) -> DataFrame:
         """The stored records, byte for byte. A missing or altered payload fails the job.
 
-        With `revisit_from`, a response of at least that many bytes whose payload an earlier response
-        has comes as a revisit of that one. Earlier means by `Page-ID`, blank ones last, then by date
+        With `revisit_from`, a response of at least that many bytes whose payload an earlier one has
+        comes as a revisit of that one. Earlier means by `Page-ID`, blank ones last, then by date
         and record id. Exact repeats of the earliest record all stay responses.
         """
         headers, payloads, own = self.headers(), self.payloads(), _capture()

@@ -131,7 +131,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, end_id=END_OF_DOCUMENT, max_length=SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+    checksums = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(checksums, capacity=SEQUENCE_TOKENS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_warc(archive.records(revisit_from=0), f"{folder}/warc")
 
     is_revisit = F.col("record_type") == "revisit"
-    response = F.when(is_revisit, warc.field("WARC-Refers-To")).otherwise(warc.field("WARC-Record-ID"))
+    own_id, revisited_id = warc.field("WARC-Record-ID"), warc.field("WARC-Refers-To")
+    response = F.when(is_revisit, revisited_id).otherwise(own_id)
     records = warc.read_warc(spark, f"{folder}/warc")
     records = records.withColumn("record_type", warc.field("WARC-Type")).select(
         warc.field("Page-ID").try_cast("long").alias("page_id"),

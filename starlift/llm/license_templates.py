@@ -60,13 +60,13 @@ _BSD = (
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution. {} This software is provided by the copyright holders and contributors "
     "as is and any express or implied warranties, including, but not limited to, the implied "
-    "warranties of merchantability and fitness for a particular purpose are disclaimed. In no event "
-    "shall the copyright holder or contributors be liable for any direct, indirect, incidental, "
-    "special, exemplary, or consequential damages (including, but not limited to, procurement of "
-    "substitute goods or services; loss of use, data, or profits; or business interruption) however "
-    "caused and on any theory of liability, whether in contract, strict liability, or tort "
-    "(including negligence or otherwise) arising in any way out of the use of this software, even "
-    "if advised of the possibility of such damage."
+    "warranties of merchantability and fitness for a particular purpose are disclaimed. In no "
+    "event shall the copyright holder or contributors be liable for any direct, indirect, "
+    "incidental, special, exemplary, or consequential damages (including, but not limited to, "
+    "procurement of substitute goods or services; loss of use, data, or profits; or business "
+    "interruption) however caused and on any theory of liability, whether in contract, strict "
+    "liability, or tort (including negligence or otherwise) arising in any way out of the use of "
+    "this software, even if advised of the possibility of such damage."
 )
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
@@ -78,10 +78,10 @@ _NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files (the Software), to deal in the Software "
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software."
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software."
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "

@@ -86,8 +86,10 @@ def scan_licenses(
 
 
 def _passages(text: Column, declares: Column, cues: Sequence[str]) -> Column:
+    wanted = F.lit(list(cues))
+
     def has_cue(part: Column) -> Column:
-        return let(F.lower(part), lambda low: F.exists(F.lit(list(cues)), lambda c: low.contains(c)))
+        return let(F.lower(part), lambda low: F.exists(wanted, lambda cue: low.contains(cue)))
 
     parts = F.concat(*(F.split(text, end) for end in _PASSAGE_ENDS))
     headers = F.when(has_cue(text), F.filter(parts, has_cue)).otherwise(F.array())
@@ -174,5 +176,6 @@ def _nearest_declarations(scanned: DataFrame) -> DataFrame:
     folders = scanned.where(F.isnotnull("folder")).select("repo", "folder").distinct()
     depths = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("folder"))))
     ancestors = depths.withColumn("ancestor", F.slice("folder", 1, F.col("depth")))
-    found = lookup(ancestors, declared.agg(F.max("own").alias("own")), ["repo", "ancestor"], "inner")
+    declared = declared.agg(F.max("own").alias("own"))
+    found = lookup(ancestors, declared, ["repo", "ancestor"], "inner")
     return found.groupBy("repo", "folder").agg(F.max_by("own", "depth").alias("inherited"))

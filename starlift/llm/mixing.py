@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starlift.llm.expressions import whole_text, words_of
 from starlift.llm.rows import with_total_before
-from starlift.operators.joins import lookup
+from starlift.operators.joins import compacted, lookup
 from starlift.workspace import materialized
 
 # One aggregate over the sources tries the midpoints of eight halvings at once.
@@ -29,10 +29,10 @@ _TOLERANCE = 1e-9
 class Mixture:
     """A planned mix.
 
-    `weights` has each `source` with its `source_tokens`, `weight` and `quota` of tokens. `draws` has
-    a row for each use of a document: `doc_id`, `source`, `weight`, `n_tokens`, `epoch` (from 0),
-    `block`, `token_offset` within its source, and `position`. Ordered by `position`, `source` and
-    `token_offset`, the blocks interleave so that every long stretch keeps the weights.
+    `weights` has each `source` with its `source_tokens`, `weight` and `quota` of tokens. `draws`
+    has a row for each use of a document: `doc_id`, `source`, `weight`, `n_tokens`, `epoch` (from
+    0), `block`, `token_offset` within its source, and `position`. Ordered by `position`, `source`
+    and `token_offset`, the blocks interleave so that every long stretch keeps the weights.
     """
 
     exponent: float
@@ -43,7 +43,7 @@ class Mixture:
         """The rows of `docs` with all their columns, each as often as it is drawn."""
         uses = self.draws.groupBy("source", "doc_id").agg(F.count("*").alias("uses"))
         boxed = docs.select(F.struct("*").alias("document"), "source", "doc_id")
-        drawn = lookup(boxed, materialized(uses, "uses"), ["source", "doc_id"], "inner")
+        drawn = lookup(boxed, materialized(compacted(uses), "uses"), ["source", "doc_id"], "inner")
         repeated = drawn.select("document", F.explode(F.sequence(F.lit(1), "uses")))
         return repeated.select("document.*")
 
@@ -72,9 +72,9 @@ def plan_mixture(
     if tokens is None:
         tokens = F.size(words_of(whole_text()))
     sizes = docs.groupBy("source", "doc_id").agg(F.zeroifnull(F.sum(tokens)).alias("n_tokens"))
-    sizes = materialized(sizes, "sizes")
+    sizes = materialized(compacted(sizes), "sizes")
     sources = sizes.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"))
-    sources = materialized(sources.where(F.col("source_tokens") > 0), "sources")
+    sources = materialized(compacted(sources.where(F.col("source_tokens") > 0)), "sources")
 
     found = _bisect_exponent(sources, target_entropy, max_epochs, budget)
     weight = F.pow("source_tokens", found.exponent) / found.scale
@@ -127,7 +127,8 @@ def _draws(sizes: DataFrame, weights: DataFrame, block_tokens: int, seed: int) -
     draw = F.xxhash64(F.lit(seed), "source", "doc_id")
     block = F.pmod(draw, F.ceil(source_tokens / block_tokens)).alias("block")
     # As a struct, the key of a block joins even where its source is null.
-    members = lookup(sizes, weights, ["source"], "inner").withColumn("key", F.struct("source", block))
+    key = F.struct("source", block)
+    members = lookup(sizes, weights, ["source"], "inner").withColumn("key", key)
 
     last_epoch = F.greatest(F.ceil(quota / source_tokens) - 1, F.lit(0)).cast("int")
     visits = (
@@ -152,6 +153,7 @@ def _draws(sizes: DataFrame, weights: DataFrame, block_tokens: int, seed: int) -
         .withColumn("token_offset", F.col("start") + F.col("within"))
         .where(F.col("token_offset") + n_tokens / 2 <= quota)
         .select(
-            "doc_id", "source", "weight", "n_tokens", "epoch", "key.block", "token_offset", "position"
+            *("doc_id", "source", "weight", "n_tokens"),
+            *("epoch", "key.block", "token_offset", "position"),
         )
     )

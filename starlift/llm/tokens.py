@@ -100,7 +100,8 @@ def _pieces(
         owners, numbers = np.arange(len(chunk)).repeat(counts), places(counts)
         lengths = np.minimum(sizes[owners] - numbers * max_length, max_length)
         bounds = pa.py_buffer(np.append(0, np.cumsum(lengths)) * ID_BYTES)
-        cut = pa.Array.from_buffers(pa.large_binary(), len(owners), [None, bounds, pa.py_buffer(ids)])
+        buffers = [None, bounds, pa.py_buffer(ids)]
+        cut = pa.Array.from_buffers(pa.large_binary(), len(owners), buffers)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(owners),

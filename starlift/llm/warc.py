@@ -93,7 +93,8 @@ def payload_digest() -> Column:
         return F.concat(*(F.lpad(part, 8, "0") for part in parts))
 
     digits = string.digits + string.ascii_uppercase[:22]
-    return F.translate(let(F.sha1("payload"), in_base_32), digits, string.ascii_uppercase + "234567")
+    alphabet = string.ascii_uppercase + "234567"
+    return F.translate(let(F.sha1("payload"), in_base_32), digits, alphabet)
 
 
 def as_revisits(responses: DataFrame, record_id: Column, uri: Column, date: Column) -> DataFrame:
@@ -108,7 +109,8 @@ def as_revisits(responses: DataFrame, record_id: Column, uri: Column, date: Colu
         "WARC-Refers-To-Date": date,
         "Content-Length": F.octet_length("http_header"),
     }
-    return responses.select(_header(rest, fields, _BYTEWISE), "http_header", F.lit(b"")).toDF(*RECORD)
+    header = _header(rest, fields, _BYTEWISE)
+    return responses.select(header, "http_header", F.lit(b"")).toDF(*RECORD)
 
 
 def write_warc(records: DataFrame, folder: str, *, level: int = 1) -> int:
@@ -131,7 +133,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     A file that is malformed or cut short fails the job.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return files.select("path").mapInArrow(_read, ", ".join(f"{name} binary" for name in RECORD))
 
 
