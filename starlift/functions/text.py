@@ -19,6 +19,8 @@ WHITE_SPACE = (
 # What exporting programs write for a missing value.
 NULL_WORDS = ("nan", "None")
 
+STAGING_PREFIX = "stg_"
+
 _NULL_WORD = f"(?:{'|'.join(NULL_WORDS)})"
 _BLANK = rf"\A\p{{IsWhite_Space}}*+{_NULL_WORD}?\p{{IsWhite_Space}}*+\z"
 _ALREADY_CLEAN = rf"\A(?!{_NULL_WORD}\z)[!-~][^\t\r\n]*+(?<=[!-~])\z"
@@ -66,9 +68,11 @@ def dataset_of(path: Column) -> Column:
     return F.regexp_replace(F.substring_index(path, "/", -1), r"\.[^.]*+\z", "")
 
 
-def staging_table_of(dataset: Column) -> Column:
+def staging_table_of(dataset: Column, prefix: str = STAGING_PREFIX) -> Column:
     """The name of the staging table that receives a dataset."""
-    return F.concat(F.lit("stg_"), dataset)
+    if "/" in prefix:
+        raise ValueError(f"The staging prefix {prefix!r} must not hold a slash")
+    return F.concat(F.lit(prefix), dataset)
 
 
 def _hangul_letters(character: Column) -> Column:
@@ -84,12 +88,16 @@ def _hangul_letters(character: Column) -> Column:
 
 @cache
 def _base_letters() -> tuple[str, str]:
-    """Every character with a canonical decomposition, and the letter left without its marks."""
+    """Every character that decomposes into one letter and any marks, and that letter.
+
+    Hangul syllables decompose into several letters, so they are not among them.
+    """
     bases = {}
     for character in map(chr, range(_LAST_COMPOSED_CODE_POINT + 1)):
-        if unicodedata.decomposition(character):
-            parts = unicodedata.normalize("NFD", character)
-            base = "".join(part for part in parts if unicodedata.category(part)[0] != "M")
-            if base and base != character:
-                bases[character] = base
-    return "".join(bases), "".join(bases.values())
+        if (parts := unicodedata.normalize("NFD", character)) != character:
+            letters = [part for part in parts if unicodedata.category(part)[0] != "M"]
+            if len(letters) == 1:
+                bases[character] = letters[0]
+    composed, plain = "".join(bases), "".join(bases.values())
+    assert len(composed) == len(plain)
+    return composed, plain

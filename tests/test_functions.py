@@ -89,6 +89,11 @@ def test_folding_every_character_of_unicode_3_2(spark):
     assert applied(spark, folded, texts) == list(map(model.fold, texts))
 
 
+def test_compatibility_ideographs_and_hebrew_forms_fold_to_their_own_letters(spark):
+    texts = ["\uf900", "\ufb2a", "\u05e9\u05c1"]
+    assert applied(spark, folded, texts) == ["\u8c48", "\u05e9", "\u05e9"]
+
+
 def test_reading_random_numbers(spark):
     texts = random_texts([*"0159.+-eE d٣", "00", "999999999", "005"])
     amounts = [None if value and abs(value) >= 1e10 else value for value in map(model.money, texts)]
