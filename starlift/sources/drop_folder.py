@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 from typing import Any
 from uuid import uuid4
 
@@ -11,9 +13,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starlift.functions.text import dataset_of, staging_table_of
+from starlift.functions.text import STAGING_PREFIX, dataset_of, staging_table_of
 from starlift.sources.filesystem import locate, qualified
+from starlift.workspace import materialized
 
 # The extensions that a load takes, and the subfolder to which it moves the files it has loaded.
 EXTENSIONS = ("csv", "xlsx", "xls", "json")
@@ -22,14 +26,30 @@ ARCHIVE = "procesados"
 _LISTING = pa.schema(
     [("file_path", pa.string()), ("size_bytes", pa.int64()), ("modified_ns", pa.int64())]
 )
+# These tell one drop of a name from another.
+SAME_DROP = _LISTING.names
+_ENTRIES_PER_BATCH = 10_000
 
 
 class DropFolder:
-    """A folder on storage that the application and all executors can reach."""
-
-    def __init__(self, spark: SparkSession, path: str):
+    """A folder on storage that the application and all executors can reach.
+
+    A file whose name is in the archive already is put beside that one in a subfolder, or with
+    `replace_archived` in its place. `prefix` starts the names of the files' staging tables.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        prefix: str = STAGING_PREFIX,
+        replace_archived: bool = False,
+    ):
         self.spark = spark
         self.path = qualified(spark, path)
+        self.prefix = prefix
+        self.replace_archived = replace_archived
 
     def create(self) -> DropFolder:
         """Make the folder if it is missing."""
@@ -42,45 +62,44 @@ class DropFolder:
         self.create()
         return _for_each(files.select("file_path", "file_bytes"), self.path, _write_file)
 
-    def manifest(self) -> DataFrame:
-        """The files that a load takes: those directly in the folder with one of `EXTENSIONS`.
+    def listing(self) -> DataFrame:
+        """The files directly in the folder that have one of `EXTENSIONS`, as of each use.
 
-        Spark's file sources cannot give this list, as they pass over empty files and names that
-        start with `_` or `.`. Like theirs, it is one directory listing and opens no file.
+        Spark's file sources cannot give this list: they pass over empty files and names that start
+        with `_` or `.`, and they walk the archive. A task lists the folder and opens no file.
         """
-        filesystem, root = locate(self.path)
-        entries = [info for info in filesystem.get_file_info(fs.FileSelector(root)) if info.is_file]
-        listing = pa.table(
-            [
-                [info.base_name for info in entries],
-                [info.size for info in entries],
-                [info.mtime_ns for info in entries],
-            ],
-            schema=_LISTING,
-        )
         name = F.col("file_path")
         return (
-            self.spark.createDataFrame(listing)
+            self.spark.range(1, numPartitions=1)
+            .mapInArrow(partial(_list, self.path), from_arrow_schema(_LISTING))
             .select(
                 name,
                 dataset_of(name).alias("dataset"),
                 F.lower(F.regexp_extract(name, r"\.([^.]*+)\z", 1)).alias("extension"),
-                staging_table_of(dataset_of(name)).alias("staging_table"),
+                staging_table_of(dataset_of(name), self.prefix).alias("staging_table"),
                 "size_bytes",
                 "modified_ns",
             )
             .where(F.col("extension").isin(*EXTENSIONS))
         )
 
+    def manifest(self) -> DataFrame:
+        """The `listing` as of now, as a written table."""
+        return materialized(self.listing(), "manifest")
+
+    def unchanged(self, manifest: DataFrame) -> DataFrame:
+        """Those of the listed files that are still in the folder as they were listed."""
+        return manifest.mapInArrow(partial(_keep_unchanged, self.path), manifest.schema)
+
     def archive(self, manifest: DataFrame) -> int:
         """Move listed files to `ARCHIVE` and return how many were moved. Safe to repeat.
 
-        A file that has changed since it was listed stays for the next load, and a file that is
-        already in the archive under the same name is not overwritten.
+        A file that has changed since it was listed stays for the next load.
         """
         filesystem, root = locate(self.path)
         filesystem.create_dir(f"{root}/{ARCHIVE}")
-        return _for_each(manifest.select(_LISTING.names), self.path, _archive_file)
+        move = partial(_archive_file, self.replace_archived)
+        return _for_each(manifest.select(SAME_DROP), self.path, move)
 
 
 FileAction = Callable[[fs.FileSystem, str, dict[str, Any]], bool]
@@ -112,14 +131,42 @@ def _write_file(filesystem: fs.FileSystem, root: str, file: dict[str, Any]) -> b
     return True
 
 
-def _archive_file(filesystem: fs.FileSystem, root: str, file: dict[str, Any]) -> bool:
-    name = file["file_path"]
-    source, target = filesystem.get_file_info([f"{root}/{name}", f"{root}/{ARCHIVE}/{name}"])
-    if (source.size, source.mtime_ns) != (file["size_bytes"], file["modified_ns"]):
+def _archive_file(
+    replace: bool, filesystem: fs.FileSystem, root: str, file: dict[str, Any]
+) -> bool:
+    if not _is_unchanged(filesystem, root, file):
         return False
-    folder = f"{root}/{ARCHIVE}"
-    if target.type != fs.FileType.NotFound:
+    name, folder = file["file_path"], f"{root}/{ARCHIVE}"
+    if not replace and filesystem.get_file_info(f"{folder}/{name}").type != fs.FileType.NotFound:
         folder = f"{folder}/{uuid4().hex}"
         filesystem.create_dir(folder)
-    filesystem.move(source.path, f"{folder}/{name}")
+    filesystem.move(f"{root}/{name}", f"{folder}/{name}")
     return True
+
+
+def _is_unchanged(filesystem: fs.FileSystem, root: str, file: dict[str, Any]) -> bool:
+    found = filesystem.get_file_info(f"{root}/{file['file_path']}")
+    return (found.size, found.mtime_ns) == (file["size_bytes"], file["modified_ns"])
+
+
+def _keep_unchanged(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = locate(folder)
+    for batch in batches:
+        unchanged = [_is_unchanged(filesystem, root, file) for file in batch.to_pylist()]
+        yield batch.filter(pa.array(unchanged, pa.bool_()))
+
+
+def _list(folder: str, trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _ in trigger:
+        entries = _entries(*locate(folder))
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=_LISTING)
+
+
+def _entries(filesystem: fs.FileSystem, root: str) -> Iterator[tuple[str, int, int]]:
+    """The name, size and time of each file. Only a mounted folder can be listed bit by bit."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        found = (filesystem.get_file_info(entry.path) for entry in os.scandir(root))
+    else:
+        found = filesystem.get_file_info(fs.FileSelector(root))
+    return ((info.base_name, info.size, info.mtime_ns) for info in found if info.is_file)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
+from typing import Any, BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -35,6 +38,57 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
+class StorageError(RuntimeError):
+    """The storage failed to give a file's bytes, which says nothing about the file."""
+
+
+def open_file(filesystem: fs.FileSystem, path: str) -> BinaryIO:
+    """Open a file for a parser. Failures of the storage, and only those, raise `StorageError`.
+
+    An OSError would not do, as parsers both raise it for damaged files and swallow it.
+    """
+    return io.BufferedReader(_StoredFile(filesystem, path), 1 << 16)
+
+
+class _StoredFile(io.RawIOBase):
+    def __init__(self, filesystem: fs.FileSystem, path: str):
+        self._path, self._position, self._file = path, 0, None
+        self._file = self._guarded(filesystem.open_input_file, path)
+        self._size = self._guarded(self._file.size)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = (0, self._position, self._size)[whence] + offset
+        if position < 0:
+            raise OSError("seek before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        content = self._guarded(self._file.read_at, len(buffer), self._position)
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+    def _guarded(self, action: Callable[..., Any], *arguments: Any) -> Any:
+        try:
+            return action(*arguments)
+        except Exception as error:
+            raise StorageError(f"Could not read {self._path}: {error}") from error
+
+
 @lru_cache(maxsize=4)
 def _default_filesystem(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first()["value"]

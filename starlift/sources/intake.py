@@ -8,13 +8,12 @@ that many tasks read.
 
 from __future__ import annotations
 
-import io
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, count, islice
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -23,18 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starlift.functions.headers import safe_names
+from starlift.operators.joins import lookup
 from starlift.sources.drop_folder import DropFolder
-from starlift.sources.filesystem import locate
+from starlift.sources.filesystem import StorageError, locate, open_file
 from starlift.sources.store import Transaction
 from starlift.sources.text_files import Piece, outline_csv, outline_json, read_csv, read_json
 from starlift.sources.workbooks import read_workbook
-from starlift.workspace import side_by_side
+from starlift.workspace import Tables, side_by_side
 
 log = logging.getLogger(__name__)
 
 # The texts that stand for a missing value in CSV files and workbooks.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
+REJECTED_LINES = "rejected_lines"
+
 PIECE_BYTES = 16 * 1024 * 1024
 _BYTES_PER_TASK = 4 * PIECE_BYTES
 _BYTES_PER_OPEN = 16 * 1024
@@ -59,6 +61,7 @@ _BLOCKS = pa.schema(
     _RANGE
     | {
         "block_no": pa.int32(),
+        "half_read": pa.bool_(),
         "header": _TEXTS,
         "column_names": _TEXTS,
         "records": pa.list_(pa.struct({"row_no": pa.int64(), "cells": _TEXTS})),
@@ -68,7 +71,7 @@ _BLOCKS = pa.schema(
 
 @dataclass(frozen=True)
 class Intake:
-    """Views of the written result of `read_blocks`."""
+    """Views of the result of `read_blocks`."""
 
     blocks: DataFrame
 
@@ -123,15 +126,16 @@ class Intake:
         """The files that have a `problem`."""
         return self.files().where(F.isnotnull("problem")).select("file_path", "problem")
 
+    def rejected_lines(self) -> DataFrame:
+        """The records that are wider than their header, with all their `cells` and a `reason`."""
+        return self.blocks.select("file_path", F.inline("too_long"), "reason")
+
     def report_problems(self, change: Transaction) -> None:
         """Append to the tables `unreadable_files` and `rejected_lines`."""
-        rejected = self.blocks.select(
-            "file_path", F.inline("too_long"), F.lit("more fields than the header").alias("reason")
-        )
         files, lines = side_by_side(
             self.blocks.sparkSession,
             partial(change.write, "unreadable_files", self.unreadable_files()),
-            partial(change.write, "rejected_lines", rejected),
+            partial(change.write, REJECTED_LINES, self.rejected_lines()),
         )
         if files.rows or lines.rows:
             log.warning(
@@ -143,14 +147,19 @@ class Intake:
 
 
 def read_blocks(
-    folder: DropFolder, manifest: DataFrame, piece_bytes: int = PIECE_BYTES
+    folder: DropFolder,
+    manifest: DataFrame,
+    piece_bytes: int = PIECE_BYTES,
+    *,
+    into: Tables | None = None,
 ) -> DataFrame:
-    """Decode the files of `manifest` into blocks of records. Write them, then use `Intake`.
+    """Decode the files of `manifest` into a written table of blocks of records, for `Intake`.
 
-    Every file has one block that `opens_file`. A file with any fault gives only that block, with
-    the `problem`, and never disturbs another file.
+    Every file has one block that `opens_file`. A file with a fault anywhere gives only that block,
+    with the `problem`, whatever its size, and never disturbs another file. A failure of the storage
+    is no fault of a file: it fails the task, which Spark tries again.
     """
-    size = F.col("size_bytes")
+    tables, size = into or Tables(folder.spark, "intake"), F.col("size_bytes")
     effort, largest = manifest.agg(F.sum(size + _BYTES_PER_OPEN), F.max(size)).fillna(0).first()
     tasks = max(math.ceil(effort / _BYTES_PER_TASK), folder.spark.sparkContext.defaultParallelism)
 
@@ -166,7 +175,16 @@ def read_blocks(
     # A workbook or JSON array cannot be cut, but the further work on its records can be shared.
     if largest * 16 > effort / tasks:
         blocks = blocks.repartition(tasks, "file_path", "start", "block_no")
-    return _shaped(blocks)
+    blocks, seen = tables.measure(_shaped(blocks), half_read=F.count_if("half_read"))
+    return tables.keep(_all_or_nothing(blocks, tables)) if seen["half_read"] else blocks
+
+
+def _all_or_nothing(blocks: DataFrame, tables: Tables) -> DataFrame:
+    """Replace all blocks of a file with its problem, if any part of it has one."""
+    faults = blocks.where(F.isnotnull("problem")).groupBy("file_path")
+    faults = tables.keep(faults.agg(F.min("problem").alias("problem")))
+    whole = lookup(blocks, faults.select("file_path"), ["file_path"], "left_anti")
+    return whole.unionByName(faults.withColumn("opens_file", F.lit(True)), allowMissingColumns=True)
 
 
 def _cut_into_pieces(
@@ -198,7 +216,7 @@ def _chain(outlines: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(pieces, _PIECES)
 
 
-PieceReader = Callable[[BinaryIO, str, Piece], list[dict[str, Any]]]
+PieceReader = Callable[[BinaryIO, str, Piece], Iterable[dict[str, Any]]]
 
 
 def _map_pieces(
@@ -215,22 +233,22 @@ def _read_each(
 ) -> Iterator[pa.RecordBatch]:
     filesystem, root = locate(folder)
 
-    def results(row: dict[str, Any]) -> list[dict[str, Any]]:
-        if row.get("problem"):
-            return [row]
+    def results(row: dict[str, Any]) -> Iterator[dict[str, Any]]:
         piece = Piece(**{name: row[name] for name in Piece._fields if row.get(name) is not None})
-        with io.BufferedReader(filesystem.open_input_file(f"{root}/{row['file_path']}")) as stream:
-            return [row | result for result in read(stream, row["extension"], piece)]
+        with open_file(filesystem, f"{root}/{row['file_path']}") as stream:
+            yield from read(stream, row["extension"], piece)
 
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        half_read = row.get("first_line") is not None  # Other pieces of the file may be fine.
         try:
-            output = [pa.RecordBatch.from_pylist([result], schema) for result in results(row)]
-        except MemoryError:
+            for result in [{}] if row.get("problem") else results(row):
+                yield pa.RecordBatch.from_pylist([row | result], schema)
+                half_read = True
+        except (MemoryError, StorageError):
             raise
         except Exception as error:  # Damaged files make parsers raise nearly anything.
-            problem = f"{type(error).__name__}: {error}"
-            output = [pa.RecordBatch.from_pylist([row | {"problem": problem}], schema)]
-        yield from output
+            fault = {"problem": f"{type(error).__name__}: {error}", "half_read": half_read}
+            yield pa.RecordBatch.from_pylist([row | fault], schema)
 
 
 def _outline(stream: BinaryIO, extension: str, piece: Piece) -> list[dict[str, Any]]:
@@ -238,7 +256,7 @@ def _outline(stream: BinaryIO, extension: str, piece: Piece) -> list[dict[str, A
     return [outline(stream, piece)._asdict()]
 
 
-def _decode(stream: BinaryIO, extension: str, piece: Piece) -> list[dict[str, Any]]:
+def _decode(stream: BinaryIO, extension: str, piece: Piece) -> Iterator[dict[str, Any]]:
     match extension:
         case "csv":
             header, records = read_csv(stream, piece)
@@ -249,15 +267,19 @@ def _decode(stream: BinaryIO, extension: str, piece: Piece) -> list[dict[str, An
         case _:
             raise ValueError(f".{extension} files cannot be read; save the file as .xlsx")
     names = {"header": header, "column_names": safe_names(header)}
-    return [
-        names | {"block_no": number, "records": records[start : start + _BLOCK_ROWS]}
-        for number, start in enumerate(range(0, len(records) or 1, _BLOCK_ROWS))
-    ]
+    for number in count():
+        block = list(islice(records, _BLOCK_ROWS))
+        yield names | {"block_no": number, "records": block}
+        if len(block) < _BLOCK_ROWS:
+            return
 
 
 def _shaped(blocks: DataFrame) -> DataFrame:
-    """Set over-long records apart, pad short ones and null the `NULL_TOKENS`."""
-    has_tokens = F.col("extension") != "json"
+    """Set over-long records apart, pad short ones and null the `NULL_TOKENS`.
+
+    A workbook's cells cannot have slipped into other columns, so its over-long rows also stay, cut.
+    """
+    has_tokens, is_workbook = F.col("extension") != "json", F.col("extension") == "xlsx"
 
     def too_long(record: Column) -> Column:
         return F.size(record["cells"]) > F.size("header")
@@ -269,14 +291,18 @@ def _shaped(blocks: DataFrame) -> DataFrame:
 
         return record.withField("cells", F.transform("header", cell))
 
+    kept = F.filter("records", lambda record: is_workbook | ~too_long(record))
+    reason = F.when(is_workbook, "loaded without the cells that lie beyond the header")
     return blocks.select(
         "file_path",
         ((F.col("start") == 0) & (F.coalesce("block_no", F.lit(0)) == 0)).alias("opens_file"),
         "problem",
+        "half_read",
         "header",
         "column_names",
-        F.transform(F.filter("records", lambda record: ~too_long(record)), padded).alias("records"),
+        F.transform(kept, padded).alias("records"),
         F.filter("records", too_long).alias("too_long"),
+        reason.otherwise("more fields than the header").alias("reason"),
     )
 
 

@@ -5,6 +5,7 @@ A piece is a byte range and owns the lines that begin in it; a small file is a s
 
 from __future__ import annotations
 
+import codecs
 import csv
 import json
 import re
@@ -21,6 +22,11 @@ Record = tuple[int, list[str | None]]
 _LONE_CR = re.compile(r"\r(?!\n)")
 _HIDDEN_CR = chr(0xDC0D)
 
+_CHUNK_BYTES = 1 << 20
+_JSON_SPACE = re.compile(r"[ \t\r\n]*")
+# An error this close to the end of the text read so far may only be a token that is cut off.
+_LONGEST_TOKEN = 16
+
 
 class Piece(NamedTuple):
     """A byte range of a file, and what the rest of the file means for reading it."""
@@ -45,17 +51,17 @@ class OpenQuote(ValueError):
     """The text ends inside a quoted field."""
 
 
-def read_csv(stream: BinaryIO, piece: Piece) -> tuple[list[str], list[Record]]:
+def read_csv(stream: BinaryIO, piece: Piece) -> tuple[list[str], Iterator[Record]]:
     """The file's header, and the records that begin in the piece with their line numbers."""
     delimiter, header_line, header = _csv_header(stream)
     own = list(_lines(stream, piece.start, piece.end))
     # The last record may run on into the next piece.
     records = _csv_records(chain(own, map(bytes.decode, stream)), delimiter, piece.starts_quoted)
-    return header, [
+    return header, (
         (piece.first_line + offset, fields)
         for offset, fields in takewhile(lambda record: record[0] < len(own), records)
         if offset >= 0 and piece.first_line + offset > header_line
-    ]
+    )
 
 
 def outline_csv(stream: BinaryIO, piece: Piece) -> Outline:
@@ -74,14 +80,17 @@ def outline_csv(stream: BinaryIO, piece: Piece) -> Outline:
     return Outline(len(own), ends_quoted(False), ends_quoted(True))
 
 
-def read_json(stream: BinaryIO, piece: Piece) -> tuple[list[str], list[Record]]:
+def read_json(stream: BinaryIO, piece: Piece) -> tuple[list[str], Iterator[Record]]:
     """The file's keys in order of first appearance, and the piece's objects as text cells."""
     _, objects = _json_objects(stream, piece)
-    keys = _keys(objects) if piece.keys is None else piece.keys
-    return keys, [
+    keys = piece.keys
+    if keys is None:  # Then this piece is all of the file.
+        objects = list(objects)
+        keys = _keys(objects)
+    return keys, (
         (piece.first_line + offset, [_json_cell(record.get(key)) for key in keys])
         for offset, record in objects
-    ]
+    )
 
 
 def outline_json(stream: BinaryIO, piece: Piece) -> Outline:
@@ -138,27 +147,81 @@ class _Number(str):
     """A JSON number as it was written."""
 
 
-def _json_objects(stream: BinaryIO, piece: Piece) -> tuple[int, list[tuple[int, dict]]]:
+def _json_objects(stream: BinaryIO, piece: Piece) -> tuple[int, Iterable[tuple[int, dict]]]:
     """The piece's line count and numbered objects. An array belongs to the file's first piece."""
-    parse = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse).decode
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
     stream.seek(0)
     chunks = (chunk.lstrip(b"\xef\xbb\xbf \t\r\n") for chunk in iter(stream.read1, b""))
     if next(filter(None, chunks), b"").startswith(b"["):
         lines = []
-        objects = [] if piece.start else list(enumerate(parse("".join(_lines(stream)))))
+        values = [] if piece.start else enumerate(_ArrayItems(stream, decoder))
     else:
         lines = list(_lines(stream, piece.start, piece.end))
-        objects = [(offset, parse(line)) for offset, line in enumerate(lines) if line.strip()]
-    if not all(isinstance(record, dict) for _, record in objects):
+        values = ((at, decoder.decode(line)) for at, line in enumerate(lines) if line.strip())
+    return len(lines), ((at, _an_object(value)) for at, value in values)
+
+
+class _ArrayItems:
+    """The items of a JSON array of any size. Only a chunk of its text is held at a time."""
+
+    def __init__(self, stream: BinaryIO, decoder: json.JSONDecoder):
+        stream.seek(0)
+        self._stream, self._decoder = stream, decoder
+        self._utf8 = codecs.getincrementaldecoder("utf-8-sig")()
+        self._text, self._at = "", 0
+
+    def __iter__(self) -> Iterator[Any]:
+        separator = self._take()
+        if separator == "[" and self._peek() == "]":
+            separator = self._take()
+        elif separator == "[":
+            yield self._item()
+            while (separator := self._take()) == ",":
+                yield self._item()
+        if separator != "]" or self._peek():
+            raise ValueError("the array is malformed")
+
+    def _item(self) -> Any:
+        self._peek()
+        while True:
+            try:
+                item, self._at = self._decoder.raw_decode(self._text, self._at)
+                return item
+            except json.JSONDecodeError as error:
+                at_end = error.pos + _LONGEST_TOKEN > len(self._text) or "Unterminated" in error.msg
+                if not (at_end and self._read_more()):
+                    raise
+
+    def _peek(self) -> str:
+        """The next character that is not white space; empty at the end of the file."""
+        while True:
+            self._at = _JSON_SPACE.match(self._text, self._at).end()
+            if self._at < len(self._text) or not self._read_more():
+                return self._text[self._at : self._at + 1]
+
+    def _take(self) -> str:
+        character = self._peek()
+        self._at += len(character)
+        return character
+
+    def _read_more(self) -> bool:
+        rest = self._text[self._at :]
+        chunk = self._stream.read(max(_CHUNK_BYTES, len(rest)))
+        self._text, self._at = rest + self._utf8.decode(chunk, final=not chunk), 0
+        return bool(chunk)
+
+
+def _an_object(value: Any) -> dict:
+    if not isinstance(value, dict):
         raise ValueError("a record is not a JSON object")
-    return len(lines), objects
+    return value
 
 
 def _refuse(word: str) -> None:
     raise ValueError(f"{word} is not JSON")
 
 
-def _keys(objects: list[tuple[int, dict]]) -> list[str]:
+def _keys(objects: Iterable[tuple[int, dict]]) -> list[str]:
     return list(dict.fromkeys(chain.from_iterable(record for _, record in objects)))
 
 

@@ -22,13 +22,21 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
-def read_workbook(stream: BinaryIO) -> tuple[list[str], list[Record]]:
-    """Row 1, and every later row up to the last that stores a value, with its row number."""
-    with ZipFile(stream) as archive:
-        rows = dict(_FirstSheet(archive).rows())
-    header = [name or "" for name in rows.get(1, [])]
-    numbers = range(2, max(rows, default=1) + 1)
-    return header, [(number, rows.get(number, [])[: len(header)]) for number in numbers]
+def read_workbook(stream: BinaryIO) -> tuple[list[str], Iterator[Record]]:
+    """Row 1, and as they are read, the later rows up to the last that stores a value."""
+    rows = _without_gaps(_FirstSheet(ZipFile(stream)).rows())
+    _, header = next(rows, (1, []))
+    return [name or "" for name in header], rows
+
+
+def _without_gaps(rows: Iterator[Record]) -> Iterator[Record]:
+    last = 0
+    for number, values in rows:
+        if number <= last:
+            raise ValueError("the rows are out of order")
+        yield from ((blank, []) for blank in range(last + 1, number))
+        yield number, values
+        last = number
 
 
 class _FirstSheet:

@@ -1,12 +1,14 @@
 """Reading dropped files. The damaged files here are made up for the tests."""
 
+import io
 import random
+import tracemalloc
 
 import pytest
 
+from starlift.sources import text_files
 from starlift.sources.drop_folder import DropFolder
 from starlift.sources.intake import PIECE_BYTES, Intake, read_blocks
-from starlift.workspace import fresh_folder, written
 from tests.support import model
 from tests.support.compare import rows_of, tuples_of
 from tests.support.files import json_bytes, workbook_bytes
@@ -18,8 +20,7 @@ def read(spark, tmp_path):
         for name, content in contents.items():
             (tmp_path / name).write_bytes(content)
         folder = DropFolder(spark, tmp_path)
-        blocks = read_blocks(folder, folder.manifest(), piece_bytes)
-        return Intake(written(blocks, fresh_folder(spark, "test")))
+        return Intake(read_blocks(folder, folder.manifest(), piece_bytes))
 
     return read_files
 
@@ -94,6 +95,51 @@ def test_text_that_cannot_be_stored_fails_only_its_file(read):
     assert contents_of(intake) == {"half.json": (None, []), "fine.json": (["a"], [["b"]])}
 
 
+@pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 5000])
+def test_a_fault_anywhere_fails_the_whole_file_at_any_size(read, piece_bytes):
+    good, contents = [{"a": "b"}] * 1200, {}
+    for at in (0, 600, 1200):
+        records = [*good[:at], {"a": "\ud800"}, *good[at:]]
+        contents[f"lines {at}.json"] = json_bytes(records, lines=True)
+        contents[f"array {at}.json"] = json_bytes(records)
+        contents[f"{at}.csv"] = b"a\n" + b"0123456789\n" * at + b"\xff\n" + b"b\n" * (1200 - at)
+        row = "<row><c><v>1</v></c></row>"
+        contents[f"{at}.xlsx"] = workbook_bytes(row * (at + 1) + '<row><c t="s"><v>9</v></c></row>')
+    found = contents_of(read(contents | {"fine.json": json_bytes(good)}, piece_bytes))
+    assert found == dict.fromkeys(contents, (None, [])) | {"fine.json": (["a"], [["b"]] * 1200)}
+
+
+@pytest.mark.parametrize("name", ["a.csv", "a.xlsx"])
+def test_a_storage_error_fails_the_job_and_is_no_verdict_on_the_file(spark, tmp_path, name):
+    (tmp_path / name).write_text("a\n1\n")
+    folder = DropFolder(spark, tmp_path)
+    listed = folder.manifest()
+    (tmp_path / name).unlink()
+    with pytest.raises(Exception, match="StorageError"):
+        read_blocks(folder, listed)
+
+
+def test_a_large_json_array_is_never_held_whole():
+    content = json_bytes([{"a": "é" * 100, "b": [number, True]} for number in range(30_000)])
+    stream, piece = io.BytesIO(content), text_files.Piece(0, 1, keys=["b"])
+    tracemalloc.start()
+    try:
+        records = text_files.read_json(stream, piece)[1]
+        right = sum(cells == [f"[{row_no - 1},true]"] for row_no, cells in records)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert right == 30_000 and peak < len(content) / 3
+
+
+def test_workbook_cells_beyond_the_header_are_reported(read):
+    row = '<row r="2"><c><v>1</v></c><c><v>2</v></c></row>'
+    headed = workbook_bytes(f'<row r="1"><c><v>0</v></c></row>{row}')
+    intake = read({"headed.xlsx": headed, "headless.xlsx": workbook_bytes(row)})
+    assert contents_of(intake) == {"headed.xlsx": (["0"], [["1"]]), "headless.xlsx": ([], [[]])}
+    assert tuples_of(intake.rejected_lines(), "row_no", "cells") == [(2, ["1", "2"])] * 2
+
+
 def test_every_kind_of_workbook_cell(read):
     cells = {
         ' t="s"><v>1</v>': "rich text",
