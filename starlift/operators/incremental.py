@@ -15,16 +15,22 @@ def first_deliveries(
     key: Sequence[str],
     delivery: str = "source_file",
     known: DataFrame | None = None,
+    *,
+    continued: bool = False,
 ) -> DataFrame:
     """The rows whose key occurs neither in `known` nor in a smaller `delivery`.
 
     This equals loading the deliveries one after the other, each skipping the keys stored so far:
     repeats within a delivery all stay, and null equals null. Keys are aggregated before the
     shuffle, and only the contested ones are joined back, so a hot key never fills one task.
+
+    If deliveries may be `continued`, `known` has a `delivery` too and counts only against greater
+    ones, so that a delivery gives the same rows whole and in parts.
     """
     sightings = rows.select(*key, delivery, F.lit(False).alias("_known"))
     if known is not None:
-        stored = narrowed(known, rows, key).select(*key, F.lit(True).alias("_known"))
+        columns = [*key, delivery] if continued else key
+        stored = narrowed(known, rows, key).select(*columns, F.lit(not continued).alias("_known"))
         sightings = sightings.unionByName(stored, allowMissingColumns=True)
     first, last, is_known = F.col("_first"), F.col("_last"), F.col("_known")
     contested = (
