@@ -175,15 +175,23 @@ def top_member(star: Star, member: str, within: Sequence[str] = ()) -> DataFrame
     )
 
 
-def cover_cards(star: Star, by: Sequence[str] = ()) -> DataFrame:
-    """Showings, tickets, revenue, the mean occupancy of single showings, top film and top city."""
+def cover_cards(star: Star, by: Sequence[str] = (), *, titles: Star | None = None) -> DataFrame:
+    """Showings, tickets, revenue, the mean occupancy of single showings, top film and top city.
+
+    If `star` holds totals without titles, pass totals of the same facts with them as `titles`.
+    """
     measures = ["showings", "tickets", "revenue", "occupancy_points"]
     is_city, is_title = F.col("is_city"), ~F.col("is_city")
-    members = (
-        star.totals([*by, "title", "city"], measures)
-        .groupingSets([[*by, "title"], [*by, "city"]], *by, "title", "city")
-        .agg((F.grouping("title") == 1).alias("is_city"), *map(total_of, measures))
-    )
+    if titles:
+        cities = star.totals([*by, "city"], measures).withColumn("is_city", F.lit(True))
+        films = titles.totals([*by, "title"], ["tickets"]).withColumn("is_city", F.lit(False))
+        members = cities.unionByName(films, allowMissingColumns=True)
+    else:
+        members = (
+            star.totals([*by, "title", "city"], measures)
+            .groupingSets([[*by, "title"], [*by, "city"]], *by, "title", "city")
+            .agg((F.grouping("title") == 1).alias("is_city"), *map(total_of, measures))
+        )
     return (
         members.groupBy(*by)
         .agg(
@@ -235,16 +243,23 @@ def scorecard(star: Star, member: str, within: Sequence[str] = ()) -> DataFrame:
     """A report page: one row per selected member that has selected facts.
 
     Three measures each override one selection. `prior_revenue` moves the dates back a year,
-    `premium_revenue` takes the premium room types, and `ticket_rank` counts all members.
+    `premium_revenue` takes the premium room types, and `ticket_rank` counts all members. A
+    selection on `show_date` is moved back whole, even where it reaches beyond the calendar.
     """
     by = [*within, member]
     others = [name for name in by if name != "room_type"]
     measures = ["tickets", "capacity", "revenue"]
-    by_type = with_prior_year(star.lifting(member, "room_type"), [*others, "room_type"], measures)
-    premium = F.when(F.col("room_type").isin(*goals.PREMIUM_ROOMS), F.col("revenue"))
+    all_members, is_premium = star.lifting(member), F.col("room_type").isin(*goals.PREMIUM_ROOMS)
+    by_type = with_prior_year(
+        all_members.selecting(room_type=all_members.selected("room_type") | is_premium),
+        [*others, "room_type"],
+        measures,
+        like_for_like="show_date" not in star.selections,
+    )
+    premium = F.when(is_premium, F.col("revenue"))
     totals = (
         by_type.withColumn("premium_revenue", F.sum(premium).over(Window.partitionBy(*others)))
-        .where(star.lifting(member).selected("room_type"))
+        .where(all_members.selected("room_type"))
         .groupBy(*by)
         .agg(
             *map(total_of, [*measures, "prior_revenue"]),

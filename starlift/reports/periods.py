@@ -12,31 +12,47 @@ from starlift.functions.ratios import growth_percent
 from starlift.reports.star import DATE_ATTRIBUTES, MONEY, PERIODS, Star, sum_by, total_of
 
 
-def with_prior_year(star: Star, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def with_prior_year(
+    star: Star, by: Sequence[str], measures: Sequence[str], *, like_for_like: bool = True
+) -> DataFrame:
     """`Star.totals` beside `prior_<measure>`, the same sum over the period moved back a year.
 
-    Each day's sums count twice: on the day itself, and as prior value on the day a year later if
-    the calendar reaches that far. Periods and date selections then apply to both alike. So a
-    partial last year compares like for like, and a missing year is never bridged. A group appears
-    if it has facts in either period, with null for the other.
+    Each day's sums count twice: on the day itself, and as prior value on the day a year later.
+    Periods and date selections then apply to both alike, so a missing year is never bridged. With
+    `like_for_like`, periods end with the calendar, and a partial last year is compared with the
+    same part of the one before. A group appears if it has facts in either period, with null for
+    the other.
     """
+
+    def used(days: DataFrame) -> DataFrame:
+        uses = F.posexplode(F.array("show_date", *_a_year_later(single_days="show_date" in by)))
+        rows = days.select(*days.drop("show_date").columns, uses.alias("use", "show_date"))
+        rows = rows.withColumns({name: F.expr(period) for name, period in PERIODS.items()})
+        day = F.col("show_date")
+        rows = rows.where(day <= star.last_day() if like_for_like else day.isNotNull())
+        if "weekday_name" in (*by, *star.selections):
+            labels = star.dimensions["dim_date"].groupBy("show_date")
+            rows = rows.join(labels.agg(F.min("weekday_name").alias("weekday_name")), "show_date")
+        for name in selected:
+            rows = rows.where(star.selected(name))
+        return rows
+
+    selected = star.selections.keys() & DATE_ATTRIBUTES
+    all_days = star.lifting(*DATE_ATTRIBUTES)
+    if selected and "date_id" in star.facts.columns:
+        # As a list of at most a calendar's days, they reach the scan of the facts.
+        days = used(star.dimensions["dim_date"].select("date_id", "show_date"))
+        needed = days.agg(F.collect_set("date_id")).first()[0]
+        all_days = all_days.over(star.facts.where(F.col("date_id").isin(needed)))
     others = [name for name in by if name not in DATE_ATTRIBUTES]
-    daily = star.lifting(*DATE_ATTRIBUTES).totals([*others, "show_date"], measures)
     is_prior = F.col("use") > 0
-    days = F.posexplode(F.array("show_date", *_a_year_later(single_days="show_date" in by)))
-    rows = (
-        daily.select(*others, *measures, days.alias("use", "show_date"))
-        .where(F.col("show_date") <= star.last_day())
-        .withColumns({name: F.expr(period) for name, period in PERIODS.items()})
-    )
-    if "weekday_name" in (*by, *star.selections):
-        labels = star.dimensions["dim_date"].groupBy("show_date")
-        rows = rows.join(labels.agg(F.min("weekday_name").alias("weekday_name")), "show_date")
-    for name in star.selections.keys() & DATE_ATTRIBUTES:
-        rows = rows.where(star.selected(name))
-    return rows.groupBy(*by).agg(
-        *(total_of(name, ~is_prior) for name in measures),
-        *(total_of(name, is_prior).alias(f"prior_{name}") for name in measures),
+    return (
+        used(all_days.totals([*others, "show_date"], measures))
+        .groupBy(*by)
+        .agg(
+            *(total_of(name, ~is_prior) for name in measures),
+            *(total_of(name, is_prior).alias(f"prior_{name}") for name in measures),
+        )
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,9 @@ log = logging.getLogger(__name__)
 
 SCORECARD = "yearly_scorecard"
 
-# The finest grain that any table of the report needs. It takes a member of every dimension.
-_GRAIN = ["show_year", "show_date", "weekday_name", "city", "room_type", "title"]
+# All tables of the report come from totals at two grains, neither of which grows with the facts.
+DAILY_GRAIN = ["show_year", "show_date", "weekday_name", "city", "room_type"]
+TITLE_GRAIN = ["show_year", "title"]
 
 
 def refresh_report(tables: Mapping[str, DataFrame], store: TableStore) -> None:
@@ -29,11 +31,12 @@ def refresh_report(tables: Mapping[str, DataFrame], store: TableStore) -> None:
     A fact that lacks any member is left out everywhere, and counted in the table `relationships`.
     """
     star = Star.of(tables)
-    totals = star.totals(_GRAIN, [*BASE_MEASURES, "occupancy_points"])
+    totals = replace(star, complete=True).totals
     with Scratch(store.spark) as scratch, store.transaction() as change:
-        totals, relationships = side_by_side(
+        daily, titles, relationships = side_by_side(
             store.spark,
-            partial(scratch.keep, totals),
+            partial(scratch.keep, totals(DAILY_GRAIN, [*BASE_MEASURES, "occupancy_points"])),
+            partial(scratch.keep, totals(TITLE_GRAIN, ["tickets", "capacity"])),
             lambda: change.write(
                 "relationships",
                 orphan_counts(tables),
@@ -43,22 +46,22 @@ def refresh_report(tables: Mapping[str, DataFrame], store: TableStore) -> None:
         )
         if broken := relationships.figures["broken"]:
             log.warning("%d member ids of facts point to no dimension row", broken)
-        change.write_all(_report_tables(star.over(totals)), replace=True)
+        change.write_all(_report_tables(star.over(daily), star.over(titles)), replace=True)
         published = {write.table: store.scan(write) for write in change.writes}
         change.write(SCORECARD, _scorecard(published), replace=True)
 
 
-def _report_tables(star: Star) -> dict[str, DataFrame]:
+def _report_tables(star: Star, titles: Star) -> dict[str, DataFrame]:
     year = "show_year"
     return {
         "occupancy": kpis.occupancy(star, [year]),
         "revenue_growth": kpis.revenue_growth(star, [year]),
-        "film_demand": kpis.film_demand(star, [year, "title"]),
+        "film_demand": kpis.film_demand(titles, [year, "title"]),
         "weekday_attendance": kpis.weekday_attendance(star, [year]),
         "premium_share": kpis.premium_share(star, [year]),
         "city_growth": kpis.ticket_growth(star, [year, "city"]),
-        "yearly_cards": kpis.cover_cards(star, [year]),
-        "summary_cards": kpis.cover_cards(star),
+        "yearly_cards": kpis.cover_cards(star, [year], titles=titles),
+        "summary_cards": kpis.cover_cards(star, titles=titles),
     }
 
 

@@ -45,12 +45,13 @@ class Star:
     """Facts, their dimensions and the selections that a report's reader has made.
 
     Only the dimensions that a result needs are joined, and a fact counts if it has a member in
-    each of those.
+    each of those. In a `complete` star it needs a member in every dimension.
     """
 
     facts: DataFrame
     dimensions: Mapping[str, DataFrame]
     selections: Mapping[str, Column] = field(default_factory=dict)
+    complete: bool = False
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Star:
@@ -123,7 +124,8 @@ class Star:
         missing = attributes - {*self.facts.columns}
         members = {}
         for table, names in _ATTRIBUTES.items():
-            if used := [name for name in names if name in missing]:
+            used = [name for name in names if name in missing]
+            if used or self.complete:
                 columns = (f"{_DERIVED.get(name, name)} AS {name}" for name in used)
                 member_id = ID_COLUMNS[table]
                 members[member_id] = self.dimensions[table].selectExpr(member_id, *columns)

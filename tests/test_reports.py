@@ -127,3 +127,10 @@ def test_running_totals_remember_their_batches_across_restarts(spark, star_of, s
         totals = RunningTotals(TableStore(spark, store.root), "totals", ["city"])
         assert totals.merge(batch, star) == is_new
     assert tuples_of(totals.read()) == [("Bogotá", 2, 100, 200, 1000, 2)]
+
+
+def test_selected_dates_move_back_whole_even_past_the_end_of_the_calendar(star_of):
+    star = star_of(fact(1, "2020-03-01", 10), fact(2, "2020-06-01", 20), fact(3, "2021-03-01", 30))
+    spring = F.col("show_date").between(date(2021, 2, 1), date(2021, 6, 30))
+    page = kpis.scorecard(star.selecting(show_date=spring), "city")
+    assert tuples_of(page, "revenue", "prior_revenue", "growth_pct") == [(300, 300, 0)]
