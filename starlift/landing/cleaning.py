@@ -1,7 +1,7 @@
 """Cleaning many files of different layouts at once.
 
 One aggregate works out each file's layout: its columns, their types and the rules that apply. The
-layouts are joined back to the records, which become maps from column name to cleaned value.
+layouts are joined to the blocks of records, which become maps from column name to cleaned value.
 """
 
 from __future__ import annotations
@@ -40,21 +40,23 @@ class FileCleaner:
     """Cleans the records of an `Intake`. Write the `layouts`, then pass them to `records`."""
 
     def __init__(self, intake: Intake, options: CleaningOptions = CleaningOptions()):
-        records = intake.blocks.select(
-            "file_path", _column_names(options).alias("names"), "records"
-        ).select("file_path", "names", F.inline("records"))
+        blocks = intake.blocks.select("file_path", _column_names(options).alias("names"), "records")
         if options.drop_empty_rows:
-            records = records.where(F.exists("cells", lambda cell: cell.isNotNull()))
+            filled = F.filter("records", lambda record: F.exists(record["cells"], F.isnotnull))
+            blocks = blocks.withColumn("records", filled)
         if options.drop_repeated_rows:
-            records = drop_repeated_rows(records, ["file_path", "names", "cells"], "row_no")
-        self._records = records
+            records = blocks.select("file_path", "names", F.inline("records"))
+            blocks = drop_repeated_rows(records, ["file_path", "names", "cells"], "row_no").select(
+                "file_path", "names", F.array(F.struct("row_no", "cells")).alias("records")
+            )
+        self._blocks = blocks
 
     def column_types(self) -> DataFrame:
         """`infer_types` for every kept column of every file with records."""
         return self._typed_columns().where(F.isnotnull("column_no"))
 
     def layouts(self) -> DataFrame:
-        """One row per file with records: `row_count`, valid `tickets` and the cleaned `columns`.
+        """Per file with records: `row_count`, valid `tickets`, `longest_title`, cleaned `columns`.
 
         The warehouse's rules apply here: `tipo` becomes a room type, `ingreso_total` goes because
         revenue is computed, and a file with dates in `fecha` gains `id_fecha` if it has none.
@@ -65,6 +67,7 @@ class FileCleaner:
         ).when(name != "ingreso_total", _column(name, "plain", inferred, "converted_cells"))
         has_dates = inferred.isin("timestamp", "string") & (F.col("date_cells") > 0)
         key = _column(F.lit("id_fecha"), "date_key", F.lit("integer"), "date_cells")
+        is_title = (name == RULES["title"].cell) & (inferred == "string")
         own = F.sort_array(F.collect_list(column))
         derived = F.collect_list(F.when((name == "fecha") & has_dates, key))
         return (
@@ -73,6 +76,7 @@ class FileCleaner:
             .agg(
                 F.max("row_count").alias("row_count"),
                 F.coalesce(F.sum("tickets"), F.lit(0)).alias("tickets"),
+                F.max(F.when(is_title, F.col("longest_cell"))).alias("longest_title"),
                 F.when(F.bool_or(name == "id_fecha"), own)
                 .otherwise(F.concat(own, derived))
                 .alias("columns"),
@@ -98,15 +102,16 @@ class FileCleaner:
         raw = F.transform("columns", lambda column: F.get("cells", column["position"]))
         values = F.zip_with("columns", F.transform(raw, cleaned), value)
         cells = F.map_from_arrays("columns.name", F.zip_with("columns", values, ruled))
-        records = self._records.select("file_path", "row_no", "cells")
-        joined = lookup(records, layouts, ["file_path"], "inner")
+        blocks = lookup(self._blocks.drop("names"), layouts, ["file_path"], "inner")
+        joined = blocks.select(*layouts.columns, F.inline("records"))
         typed = joined.withColumns({"cells": cells, "types": F.col("columns.type")}).drop("columns")
         return with_lineage(typed, "file_path", loaded_at)
 
     def _typed_columns(self) -> DataFrame:
         """A file whose records have no cells at all gets one row, without a `column_no`."""
         pairs = F.posexplode_outer(F.arrays_zip("names", "cells")).alias("column_no", "cell")
-        cells = self._records.select("file_path", pairs).select(
+        records = self._blocks.select("file_path", "names", F.inline("records"))
+        cells = records.select("file_path", pairs).select(
             "file_path",
             "column_no",
             F.col("cell.names").alias("column_name"),

@@ -41,17 +41,13 @@ def infer_types(
 ) -> DataFrame:
     """Type each `column_name` within each group `by`, from its cells' `raw_text`.
 
-    Gives `inferred_type`, `row_count` and the counts `filled_cells`, `number_cells`, `date_cells`
+    Gives `inferred_type`, `row_count`, `longest_cell`, `filled_cells`, `number_cells`, `date_cells`
     and `converted_cells`. `also_sum` adds sums of expressions over the cleaned cell, `text`.
-    Values repeat a lot, so they are counted first and each distinct one is parsed once.
+    Cells are counted where they lie, so only a row of counts per column and task is shuffled.
     """
     group = [*by, "column_name"]
     text, inferred = F.col("text"), F.col("inferred_type")
-    values = (
-        cells.groupBy(*group, "raw_text")
-        .count()
-        .select(*group, "count", cleaned("raw_text").alias("text"))
-    )
+    values = cells.select(*group, cleaned("raw_text").alias("text"))
     readings = {
         "filled_cells": text,
         "flag_cells": flag("text"),
@@ -61,11 +57,9 @@ def infer_types(
     }
     amounts = {name: reading.isNotNull().cast("int") for name, reading in readings.items()}
     counts = values.groupBy(*group).agg(
-        F.sum("count").alias("row_count"),
-        *(
-            F.sum(amount * F.col("count")).alias(name)
-            for name, amount in {**amounts, **(also_sum or {})}.items()
-        ),
+        F.count("*").alias("row_count"),
+        F.max(F.length(text)).alias("longest_cell"),
+        *(F.sum(amount).alias(name) for name, amount in {**amounts, **(also_sum or {})}.items()),
     )
     converted_cells = (
         F.when(inferred.isin("integer", "double"), F.col("number_cells"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.functions.sketches import distinct_estimate, distinct_sketch
@@ -36,25 +36,22 @@ def with_changes(feed: DataFrame, cells: Sequence[str]) -> DataFrame:
 def profile_cells(feed: DataFrame, cells: Sequence[str]) -> DataFrame:
     """Per dataset and cell: filled cells, greatest length and estimated distinct values.
 
-    Repeats are merged first, which spares nine in ten cells their cleaning and folding. Sketches
-    then stand in for the two further shuffles that exact counts would take.
+    Every task sketches its own rows, so only one row of sketches per dataset and task is shuffled.
     """
-    text = F.col("text")
-    rows = feed.withColumn("dataset", dataset_of("source_file"))
-    return (
-        long_cells(rows, ["dataset"], cells)
-        .groupBy("dataset", "column_name", "raw_text")
-        .count()
-        .withColumn("text", cleaned("raw_text"))
-        .withColumn("key", folded(text))
-        .groupBy("dataset", "column_name")
-        .agg(
-            F.sum(F.when(text.isNotNull(), F.col("count")).otherwise(0)).alias("filled_cells"),
-            F.max(F.length(text)).alias("max_length"),
-            distinct_estimate(distinct_sketch(text)).alias("approx_distinct"),
-            distinct_estimate(distinct_sketch(F.col("key"))).alias("approx_folded"),
+    dataset = dataset_of("source_file").alias("dataset")
+    texts = computed_once(feed.select(dataset, *(cleaned(cell).alias(cell) for cell in cells)))
+
+    def profile(cell: str) -> Column:
+        return F.struct(
+            F.lit(cell).alias("column_name"),
+            F.count(cell).alias("filled_cells"),
+            F.max(F.length(cell)).alias("max_length"),
+            distinct_estimate(distinct_sketch(F.col(cell))).alias("approx_distinct"),
+            distinct_estimate(distinct_sketch(folded(cell))).alias("approx_folded"),
         )
-    )
+
+    profiles = texts.groupBy("dataset").agg(F.array(*map(profile, cells)).alias("profiles"))
+    return profiles.select("dataset", F.inline("profiles"))
 
 
 def frequent_values(feed: DataFrame, cells: Sequence[str], percent: float = 1.0) -> DataFrame:

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlift.plans import feeds, quality, reports
+from starlift.reports.refresh import refresh_report
 from starlift.reports.star import Star
-from starlift.schemas import FACTS
-from starlift.sources.tables import read_table
+from starlift.schemas import FACTS, STAR_TABLES
+from starlift.sources.tables import read_table, read_tables
 from starlift.warehouse.tables import Warehouse
 from starlift.warehouse.validation import valid_values, validate_sales
+from starlift.workspace import Scratch
+from tests.support.rows import fact, film, write_star
 
 
 @pytest.fixture
@@ -65,3 +68,26 @@ def test_validation_needs_no_shuffle_and_cleans_each_cell_once(spark, small_data
     feed = read_table(spark, small_data, "wide_sales")
     assert not re.search("Exchange|Python", plan_of(validate_sales(feed)))
     assert plan_of(valid_values(feed, ["tickets"]).where("tickets > 5")).count("translate(") == 1
+
+
+def test_a_scorecard_reads_only_the_days_and_room_types_it_needs(spark, small_data, plan_of):
+    plan = plan_of(reports.sliced_scorecard(spark, small_data))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan))
+    months = {day[:6] for day in re.search(r"In\(date_id, \[([\d,]+)", pushed)[1].split(",")}
+    assert months == {f"{year}0{month}" for year in (2020, 2021) for month in range(2, 7)}
+    assert "Or(In(room_type, [3D,VIP]),In(room_type, [VIP,XD]))" in pushed
+
+
+@pytest.mark.parametrize("job", [quality.approx_feed_profile, quality.null_profile])
+def test_cells_are_counted_before_any_shuffle(spark, small_data, plan_of, job):
+    shuffles = re.findall(r"hashpartitioning\((.*)\), ENSURE", plan_of(job(spark, small_data)))
+    assert len(shuffles) == 1 and "text" not in shuffles[0]
+
+
+def test_a_refresh_keeps_no_table_near_the_grain_of_the_facts(spark, store, tmp_path, monkeypatch):
+    facts = [fact(0, f"2020-03-{day}", film_id=n) for day in range(10, 30) for n in range(20)]
+    data_dir = write_star(tmp_path / "star", facts, dim_film=[film(n, f"t{n}") for n in range(20)])
+    sizes = []
+    monkeypatch.setattr(Scratch, "keep", lambda _, rows: sizes.append(rows.count()) or rows)
+    refresh_report(read_tables(spark, data_dir, STAR_TABLES), store)
+    assert sizes == [20, 20]
