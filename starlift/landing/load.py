@@ -1,46 +1,65 @@
 """The whole load of a drop folder: read, clean, stage, sync, archive and audit.
 
-A batch of files passes three commits: staged, synced and audited. The commit labels are the only
-record of progress, so a new process picks up exactly where a dead one stopped.
+The result is that of loading the files one by one in name order, but the number of Spark jobs does
+not depend on how many there are. The files with sales are staged and synced first. The others
+follow, and their id lookups pass over the members that files after them added.
+
+Each step is a commit in the load's `Journal`, so a new process picks up where a dead one stopped.
+A step that raises is tried again on halves of its files, until only those at fault are left out.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlift.functions.text import STAGING_PREFIX
 from starlift.landing.cleaning import CleaningOptions, FileCleaner, null_counts
+from starlift.landing.journal import (
+    LOADED,
+    READ_FAILED,
+    STAGING_FAILED,
+    SYNC_FAILED,
+    Journal,
+    failure_of,
+)
+from starlift.landing.planning import Targets, in_dependency_order, plan_load
 from starlift.landing.staging import STAGED_ROWS, FileStaging, plan_staging
-from starlift.schemas import FACTS, SALES_CELLS
+from starlift.operators.joins import lookup
+from starlift.operators.ranges import instalments
+from starlift.schemas import DIMENSION_TABLES, FACTS, SALES_CELLS
 from starlift.sources.drop_folder import DropFolder
-from starlift.sources.intake import Intake, read_blocks
+from starlift.sources.intake import REJECTED_LINES, Intake, read_blocks
 from starlift.sources.store import TableStore
 from starlift.sources.tables import no_rows
-from starlift.warehouse.sync import DELIVERY_AUDIT, sync_feed
+from starlift.warehouse.sync import sync_feed
 from starlift.warehouse.tables import Warehouse
 from starlift.workspace import Scratch, load_time, side_by_side
 
 log = logging.getLogger(__name__)
 
-STAGED_FILES = "staged_files"
 NULL_COUNTS = "null_counts"
 LOAD_AUDIT = "load_audit"
 RUN_AUDIT = "run_audit"
+# The sales of files that are staged only after their sync, as their dataset has lookups or keys.
+UNSTAGED_SALES = "unstaged_sales"
 
 OK, FAILED, PARTLY_FAILED = 0, 1, 2
 
 _AUDIT_SCHEMA = (
     "file_path string, staging_table string, size_bytes bigint, modified_ns bigint, status string, "
-    "problem string, key_set int, rows_read bigint, rows_staged bigint, tickets bigint, "
-    "synced boolean, facts_added bigint, batch string, finished_at timestamp_ntz"
+    "outcome string, problem string, key_set int, rows_read bigint, rows_staged bigint, "
+    "tickets bigint, synced boolean, facts_added bigint, sales_in string, "
+    "started_at timestamp_ntz, finished_at timestamp_ntz"
 )
+_SALES_SCHEMA = "file_path string, sales_in string, row_no bigint, cells map<string, string>"
+_PROBLEM_LENGTH = 1000
 
 
 class LoadStopped(Exception):
@@ -58,20 +77,29 @@ class RunSummary:
     duration_seconds: float
 
 
+class _ReadFailed(Exception):
+    """Reading raised, as it does when the storage fails again and again."""
+
+
 def run_load(
     spark: SparkSession,
     folder: str,
     warehouse_root: str,
     options: CleaningOptions = CleaningOptions(),
+    targets: Targets = Targets(),
+    *,
+    prefix: str = STAGING_PREFIX,
+    replace_archived: bool = False,
 ) -> int:
     """Load a drop folder into the warehouse at `warehouse_root`, and return the exit status.
 
     That is `OK` if no file failed, `PARTLY_FAILED` if some failed and some loaded, and `FAILED` if
-    all failed or the run could not go on.
+    all failed or the run could not go on. The last two settings are those of a `DropFolder`.
     """
     try:
+        drop = DropFolder(spark, folder, prefix=prefix, replace_archived=replace_archived)
         warehouse = Warehouse(TableStore(spark, warehouse_root))
-        return Load(DropFolder(spark, folder), warehouse, options).run().exit_status
+        return Load(drop, warehouse, options, targets=targets).run().exit_status
     except Exception:
         log.exception("The load of %s into %s did not finish", folder, warehouse_root)
         return FAILED
@@ -80,6 +108,9 @@ def run_load(
 class Load:
     """Loads a drop folder into a warehouse, whose store also holds the staging and the audits.
 
+    A failed file stays in the folder for the next run. If only its sync failed, that run does not
+    stage it again.
+
     `should_stop` is asked before each sync and each archiving. If it says so, the load ends with
     `LoadStopped`, which lets a scheduler reclaim the cluster without wasting finished steps.
     """
@@ -90,13 +121,17 @@ class Load:
         warehouse: Warehouse,
         options: CleaningOptions = CleaningOptions(),
         should_stop: Callable[[], bool] = lambda: False,
+        *,
+        targets: Targets = Targets(),
     ):
         self.folder = folder
         self.warehouse = warehouse
         self.store = warehouse.store
         self.spark = warehouse.spark
+        self.staging = FileStaging(self.store)
         self.options = options
         self.should_stop = should_stop
+        self.targets = targets
 
     def run(self) -> RunSummary:
         """Finish what an earlier run left open, load the folder and append to `RUN_AUDIT`."""
@@ -104,110 +139,195 @@ class Load:
         self.warehouse.check()
         try:
             resumed = self.resume()
-            new = self.load(self.folder.manifest())
+            new = self.load(self.folder.listing())
         except Exception:
             self._record(RunSummary(0, 0, 0, FAILED, time.monotonic() - started))
             raise
-        loaded, rows = (self._total(name, resumed + new) for name in ("loaded", "rows_staged"))
-        # The failed files of a resumed batch were still in the folder, and have failed again.
-        failed = self._total("failed", new)
+        loaded, rows = (
+            sum(journal.figure(name) for journal in (*resumed, new))
+            for name in ("loaded", "rows_staged")
+        )
+        # The failed files of a resumed load were still in the folder, and have been tried again.
+        failed = new.figure("failed")
         status = OK if not failed else PARTLY_FAILED if loaded else FAILED
         return self._record(RunSummary(loaded, failed, rows, status, time.monotonic() - started))
 
     def audit(self) -> DataFrame:
-        """One row for each time that a load has taken a file, with what became of it."""
+        """One row for each time that a load has tried a file, with its `outcome` and `problem`."""
         if self.store.has_rows(LOAD_AUDIT):
             return self.store.read(LOAD_AUDIT)
         return no_rows(self.spark, _AUDIT_SCHEMA)
 
-    def resume(self) -> list[str]:
-        """Finish the batches that are staged but not audited, and return their names."""
-        commits = self.store.commits()
-        staged = [label.removesuffix(":staged") for label in commits if label.endswith(":staged")]
-        unfinished = [batch for batch in staged if f"{batch}:audited" not in commits]
-        for batch in unfinished:
-            self._finish(batch)
-        return unfinished
-
-    def load(self, manifest: DataFrame) -> list[str]:
-        """Load the listed files as if one by one in `file_path` order; returns the batch names."""
-        if manifest.isEmpty():
-            return []
-        batches = []
+    def resume(self) -> list[Journal]:
+        """Finish the loads that were stopped or died."""
+        journals = Journal.unfinished(self.store)
+        for journal in journals:
+            self._sync(journal)
+            with Scratch(self.spark) as scratch:
+                left = journal.unstaged(journal.listed())
+                left, seen = scratch.measure(self.folder.unchanged(left), files=F.count("*"))
+                if seen["files"]:
+                    self._isolating(journal, STAGING_FAILED, left)
+            self._close(journal)
+        return journals
+
+    def load(self, listing: DataFrame) -> Journal:
+        """Load the listed files as if one by one in `file_path` order."""
+        journal = Journal.begin(self.store, listing)
+        if journal.is_open:
+            self._isolating(journal, STAGING_FAILED, journal.listed())
+            self._close(journal)
+        return journal
+
+    def _isolating(
+        self, journal: Journal, outcome: str, files: DataFrame, step_works: bool = False
+    ) -> None:
+        """Take `files` through the step that can end in `outcome`, failing those at fault.
+
+        A step that raises even without any file fails them all, and no time is spent on halves.
+        """
+        syncing = outcome == SYNC_FAILED
+        step = partial(self._sync_files if syncing else self._take, journal)
+        if (error := _error_of(step, files)) is None:
+            return
+        with Scratch(self.spark) as scratch:
+            left = scratch.keep(journal.unsynced(files) if syncing else journal.unstaged(files))
+            halves = instalments(left, "file_path", 2)
+            if len(halves) > 1 and (step_works or _error_of(step, left.limit(0)) is None):
+                for half in halves:
+                    self._isolating(journal, outcome, half, step_works=True)
+                return
+            if isinstance(error, _ReadFailed):
+                outcome, error = READ_FAILED, error.__cause__
+            failure = failure_of(outcome, f"{type(error).__name__}: {error}"[:_PROBLEM_LENGTH])
+            with self.store.transaction(journal.step_label()) as change:
+                journal.note(change, left.select("file_path", failure.alias("failure")))
+
+    def _take(self, journal: Journal, files: DataFrame) -> None:
+        """Read, clean, stage and sync some of the listed files."""
         with Scratch(self.spark) as scratch:
-            intake = Intake(scratch.keep(read_blocks(self.folder, manifest)))
+            try:
+                intake = Intake(read_blocks(self.folder, files, into=scratch))
+            except Exception as error:
+                raise _ReadFailed from error
             cleaner = FileCleaner(intake, self.options)
-            listed = manifest.join(intake.unreadable_files(), "file_path", "left")
-            plan = scratch.keep(plan_staging(listed, cleaner.layouts()))
-            for files in _in_dependency_order(plan):
-                batch = uuid4().hex
-                self._stage(batch, cleaner, files, problems=None if batches else intake)
-                self._finish(batch)
-                batches.append(batch)
-        return batches
+            listed = files.join(intake.unreadable_files(), "file_path", "left")
+            plan = plan_staging(listed, cleaner.layouts())
+            postponed, sells = F.col("postponed"), F.col("sells")
+            plan, seen = scratch.measure(
+                plan_load(plan, self.staging, self.audit(), self.targets),
+                postponed=F.count_if(postponed),
+                unstaged_sales=F.count_if(postponed & sells),
+                entangled=F.count_if("entangled"),
+            )
+            stage = partial(self._stage, journal, cleaner)
+            first = plan.where(~postponed | sells)
+            for wave in in_dependency_order(first) if seen["entangled"] else [first]:
+                early = wave.where(postponed) if seen["unstaged_sales"] else None
+                stage(wave.where(~postponed), intake, early)
+                self._sync(journal)
+            if seen["postponed"]:
+                stage(plan.where(postponed).withColumn("sells", F.lit(False)), intake)
 
     def _stage(
-        self, batch: str, cleaner: FileCleaner, files: DataFrame, problems: Intake | None
+        self,
+        journal: Journal,
+        cleaner: FileCleaner,
+        plan: DataFrame,
+        intake: Intake,
+        unstaged_sales: DataFrame | None = None,
     ) -> None:
-        with self.store.transaction(f"{batch}:staged") as change:
-
-            def stage() -> None:
-                staging, dimensions = FileStaging(self.store), self.warehouse.tables()
-                outcome = staging.append(change, cleaner, files, dimensions, load_time())
-                change.write(STAGED_FILES, outcome.select(_file_outcome()))
-
-            jobs = [stage]
+        """Stage planned files in one commit, along with what is to be reported and synced."""
+        label, loaded_at = journal.step_label(), load_time(journal.started)
+        files = plan.where("stages")
+        dimensions = {name: self.store.read(name) for name in DIMENSION_TABLES}
+        with self.store.transaction(label) as change:
+
+            def append() -> None:
+                staged = self.staging.append(change, cleaner, files, dimensions, loaded_at)
+                passed = plan.where(~F.col("stages")).withColumn("rows_staged", F.lit(0))
+                notes = staged.unionByName(passed).withColumnRenamed("row_count", "rows_read")
+                if unstaged_sales is not None:
+                    early = unstaged_sales.select("file_path", "sells", "failure")
+                    notes = notes.unionByName(early, allowMissingColumns=True)
+                sales_in = F.when(F.col("sells"), F.coalesce("sales_in", F.lit(label)))
+                journal.note(change, notes.withColumn("sales_in", sales_in))
+
+            rejected = lookup(intake.rejected_lines(), files, ["file_path"], "left_semi")
+            tables = {REJECTED_LINES: rejected}
             if self.options.report_nulls:
-                jobs.append(partial(change.write, NULL_COUNTS, null_counts(files)))
-            if problems:
-                jobs.append(partial(problems.report_problems, change))
-            side_by_side(self.spark, *jobs)
+                tables[NULL_COUNTS] = null_counts(files)
+            if unstaged_sales is not None:
+                layouts = unstaged_sales.select("file_path", "synced", "columns")
+                tables[UNSTAGED_SALES] = cleaner.records(layouts, loaded_at)
+            side_by_side(self.spark, append, partial(change.write_all, tables))
 
-    def _finish(self, batch: str) -> None:
-        files = self.store.read(STAGED_FILES, f"{batch}:staged")
+    def _sync(self, journal: Journal) -> None:
         self._stop_if_asked()
-        audit = self._sync(batch, files)
+        with Scratch(self.spark) as scratch:
+            due, seen = scratch.measure(journal.unsynced(), files=F.count("*"))
+            if seen["files"]:
+                self._isolating(journal, SYNC_FAILED, due)
+
+    def _sync_files(self, journal: Journal, files: DataFrame) -> None:
+        """Sync the written sales of some files, each as one delivery."""
+        commits, sales = self.store.commits(), no_rows(self.spark, _SALES_SCHEMA)
+        for label in files.agg(F.collect_set("sales_in")).first()[0]:
+            for write in commits[label]:
+                if write.table in (STAGED_ROWS, UNSTAGED_SALES):
+                    rows = self.store.scan(write).withColumn("sales_in", F.lit(label))
+                    sales = sales.union(rows.where("synced").select(sales.columns))
+        feed = lookup(sales, files, files.columns, "left_semi").select(
+            F.col("file_path").alias("source_file"),
+            F.col("row_no").alias("line_no"),
+            *(F.col("cells")[cell].alias(cell) for cell in SALES_CELLS),
+        )
+        added = sync_feed(
+            self.warehouse,
+            feed,
+            deliveries=files.select(F.col("file_path").alias("source_file")),
+            all_new=True,
+            label=journal.step_label(),
+            loaded_at=journal.started,
+        )
+        log.info("The load of %s added %d facts", journal.started, added[FACTS])
+
+    def _close(self, journal: Journal) -> None:
+        """Archive the files that passed every step, and audit all."""
         self._stop_if_asked()
-        loaded = F.col("status") == "loaded"
-        self.folder.archive(files.where(loaded))
+        gone = failure_of(READ_FAILED, "the file was changed or removed after it was listed")
+        unsynced = F.isnotnull("sales_in") & F.isnull("facts_added")
+        failure = F.coalesce(
+            "failure",
+            F.when(F.isnull("rows_staged"), gone),
+            F.when(unsynced, failure_of(SYNC_FAILED, "the sync was never reached")),
+        )
+        counts = ("key_set", "rows_read", "rows_staged", "tickets", "facts_added")
+        audit = journal.progress().withColumns(
+            {
+                "status": F.when(failure.isNull(), LOADED).otherwise("failed"),
+                "outcome": F.coalesce(failure.outcome, F.lit(LOADED)),
+                "problem": failure.problem,
+                "synced": F.isnotnull("facts_added"),
+                **{name: F.zeroifnull(name) for name in counts},
+                "started_at": load_time(journal.started),
+                "finished_at": load_time(),
+            }
+        )
+        loaded = F.col("status") == LOADED
         figures = {
             "loaded": F.count_if(loaded),
             "failed": F.count_if(~loaded),
             "rows_staged": F.sum("rows_staged"),
         }
-        with self.store.transaction(f"{batch}:audited") as change:
-            stamps = {"batch": F.lit(batch), "finished_at": load_time()}
-            change.write(LOAD_AUDIT, audit.withColumns(stamps), figures=figures)
-
-    def _sync(self, batch: str, files: DataFrame) -> DataFrame:
-        """Sync a batch's staged sales unless that is done, and add `facts_added` to its files."""
-        label = f"{batch}:synced"
-        deliveries = files.where("synced").select(F.col("file_path").alias("source_file"))
-        if label not in self.store.commits():
-            if deliveries.isEmpty():
-                return files.withColumn("facts_added", F.lit(0).cast("bigint"))
-            staged = self.store.read(STAGED_ROWS, f"{batch}:staged").where("synced")
-            feed = staged.select(
-                F.col("file_path").alias("source_file"),
-                F.col("row_no").alias("line_no"),
-                *(F.col("cells")[cell].alias(cell) for cell in SALES_CELLS),
-            )
-            added = sync_feed(self.warehouse, feed, deliveries=deliveries, label=label)
-            log.info("Batch %s added %d facts", batch, added[FACTS])
-        facts = self.store.read(DELIVERY_AUDIT, label).select(
-            F.col("source_file").alias("file_path"),
-            (F.col("rows_loaded") + F.col("late_loaded")).alias("facts_added"),
-        )
-        return files.join(facts, "file_path", "left").fillna(0, ["facts_added"])
+        with journal.closing() as change:
+            write = change.write(LOAD_AUDIT, audit.select(self.audit().columns), figures=figures)
+            self.folder.archive(self.store.scan(write).where(loaded))
 
     def _stop_if_asked(self) -> None:
         if self.should_stop():
             raise LoadStopped(f"Stopped loading {self.folder.path}")
 
-    def _total(self, figure: str, batches: list[str]) -> int:
-        commits = self.store.commits()
-        return sum(commits[f"{batch}:audited"][0].figures[figure] for batch in batches)
-
     def _record(self, summary: RunSummary) -> RunSummary:
         log.info("%s", summary)
         values = {"run_no": len(self.store.writes(RUN_AUDIT)) + 1, **asdict(summary)}
@@ -223,38 +343,12 @@ class Load:
         return summary
 
 
-def _file_outcome() -> list[str | Column]:
-    failed = F.isnull("columns")
-    return [
-        "file_path",
-        "staging_table",
-        "size_bytes",
-        "modified_ns",
-        F.when(failed, "failed").otherwise("loaded").alias("status"),
-        F.when(failed, F.coalesce("problem", F.lit("the file has no records"))).alias("problem"),
-        "key_set",
-        F.col("row_count").alias("rows_read"),
-        "rows_staged",
-        "tickets",
-        "synced",
-    ]
-
-
-def _in_dependency_order(files: DataFrame) -> Iterator[DataFrame]:
-    """Split planned files into batches; nearly always there is just one.
-
-    A file whose key holds looked-up ids must see the members that the files before it add. So a
-    batch ends before the first such file that follows a file with sales.
-    """
-    path = F.col("file_path")
-    keyed_by_lookup = (F.col("key_set") == 1) & (F.size("added_ids") > 0)
-    while True:
-        first_sales, last_lookup = files.agg(
-            F.min(F.when(F.col("synced"), path)), F.max(F.when(keyed_by_lookup, path))
-        ).first()
-        if first_sales is None or last_lookup is None or last_lookup <= first_sales:
-            yield files
-            return
-        cut = files.where(keyed_by_lookup & (path > first_sales)).agg(F.min(path)).first()[0]
-        yield files.where(path < cut)
-        files = files.where(path >= cut)
+def _error_of(step: Callable[[DataFrame], None], files: DataFrame) -> Exception | None:
+    try:
+        step(files)
+    except LoadStopped:
+        raise
+    except Exception as error:
+        log.warning("A step of the load failed", exc_info=True)
+        return error
+    return None

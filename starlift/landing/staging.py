@@ -97,13 +97,19 @@ class FileStaging:
         """Stage the files of a written `plan_staging`; returns the plan with `rows_staged`.
 
         A row is skipped if an earlier file of its dataset, in `file_path` order or in an earlier
-        load, has staged its key.
+        load, has staged its key. Of the members that were added at `loaded_at`, a lookup sees only
+        those from files before its own.
         """
         files = plan.where(F.isnotnull("columns"))
         records = partial(_records, cleaner, loaded_at)
+        last_pass, unchecked = files.agg(F.max("pass_no"), F.count_if(F.isnull("pass_no"))).first()
+
+        def stage_unchecked() -> list[Write]:
+            if last_pass is not None and not unchecked:
+                return []
+            return [_write(change, records(files.where(F.isnull("pass_no"))))]
 
         def stage_checked() -> list[Write]:
-            last_pass = files.agg(F.max("pass_no")).first()[0]
             if last_pass is None:
                 return []
             checked = files.where(F.isnotnull("pass_no"))
@@ -113,15 +119,34 @@ class FileStaging:
 
         direct, filtered, _ = side_by_side(
             self.store.spark,
-            lambda: _write(change, records(files.where(F.isnull("pass_no")))),
+            stage_unchecked,
             stage_checked,
             partial(change.write, STAGED_COLUMNS, _catalog(files, loaded_at)),
         )
-        counts = self.store.scan(direct, *filtered).groupBy("file_path").count()
+        counts = self.store.scan(*direct, *filtered).groupBy("file_path").count()
         return plan.join(counts.toDF("file_path", "rows_staged"), "file_path", "left").fillna(
             0, ["row_count", "tickets", "rows_staged"]
         )
 
+    def with_unknown_columns(self, plan: DataFrame) -> DataFrame:
+        """Add the `unknown_columns` of each planned file, which its dataset's first file lacked."""
+        own = F.concat("columns.name", "added_ids")
+        first = F.min_by(own, F.when(own.isNotNull(), F.col("file_path")))
+        known = first.over(Window.partitionBy("staging_table"))
+        if self.store.has_rows(STAGED_COLUMNS):
+            file = F.col("seen_at").dropFields("position").alias("file")
+            created = (
+                self.store.read(STAGED_COLUMNS)
+                .groupBy("staging_table", file)
+                .agg(F.collect_list("column_name").alias("names"))
+                .groupBy("staging_table")
+                .agg(F.min_by("names", "file").alias("created_with"))
+            )
+            plan = plan.join(created, "staging_table", "left")
+            known = F.coalesce("created_with", known)
+        unknown = F.array_except(own, F.concat(known, F.lit(list(_LINEAGE[2:]))))
+        return plan.withColumn("unknown_columns", unknown).drop("created_with")
+
     def table(self, name: str) -> DataFrame:
         """The staging table `name`, with the columns of all its files in order of appearance.
 
@@ -233,14 +258,18 @@ def _with_ids(records: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
         | {f"has_{name}": F.map_contains_key("cells", name) for name in names}
     )
     for way in LOOKUPS:
-        ids, on = way.ids(dimensions, qualified=True), way.columns(qualified=True)
+        ids, on = way.oldest(dimensions, qualified=True), way.columns(qualified=True)
         if way.qualifier:
             on.append(marker := f"has_{way.qualifier}")
-            fallback = way.ids(dimensions, qualified=False).withColumn(marker, F.lit(False))
+            fallback = way.oldest(dimensions, qualified=False).withColumn(marker, F.lit(False))
             ids = ids.withColumn(marker, F.lit(True)).unionByName(
                 fallback, allowMissingColumns=True
             )
+        member = F.col(way.feed_id)
+        same_load = member.added_at == F.col("etl_fecha_carga")
+        too_new = same_load & (member.added_by >= F.col("file_path"))
         rows = lookup(rows, ids, on, keys_from=named)
+        rows = rows.withColumn(way.feed_id, F.when(too_new, None).otherwise(member.id))
     # Cleaning has derived id_fecha wherever fecha holds a date, so here it can only be null.
     rows = rows.withColumn("id_fecha", F.lit(None).cast("bigint"))
     found = F.map_from_arrays(F.lit(list(FEED_IDS)), F.array(*FEED_IDS).cast("array<string>"))

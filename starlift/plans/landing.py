@@ -19,7 +19,7 @@ from starlift.sources.store import TableStore
 from starlift.sources.tables import read_feed, read_tables
 from starlift.warehouse.rules import REQUIRED_CELLS
 from starlift.warehouse.tables import Warehouse
-from starlift.workspace import fresh_folder, load_time, side_by_side, written
+from starlift.workspace import fresh_folder, load_time, materialized, side_by_side
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def clean_table(
 ) -> DataFrame:
     """Clean and type all files, write them with lineage and a null report, and list every cell."""
     cleaner = FileCleaner(_read_all(spark, data_dir), options)
-    layouts = written(cleaner.layouts(), fresh_folder(spark, "layouts"))
+    layouts = materialized(cleaner.layouts(), "layouts")
     report = {NULL_COUNTS: null_counts(layouts)} if options.report_nulls else {}
     store = TableStore.fresh(spark, "cleaned-files")
     store.append(cleaned_records=cleaner.records(layouts, load_time()), **report)
@@ -84,7 +84,7 @@ def staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _restored_folder(spark, data_dir)
     manifest = folder.manifest()
     cleaner = FileCleaner(_read(folder, manifest))
-    plan = written(plan_staging(manifest, cleaner.layouts()), fresh_folder(spark, "staging-plan"))
+    plan = materialized(plan_staging(manifest, cleaner.layouts()), "staging-plan")
     dimensions = read_tables(spark, data_dir, DIMENSION_TABLES)
     store = TableStore.fresh(spark, "staging")
     with store.transaction() as change:
@@ -139,9 +139,10 @@ def _count(name: str, rows: DataFrame, *sums: str) -> DataFrame:
     )
 
 
-def _restored_folder(spark: SparkSession, data_dir: str) -> DropFolder:
+def _restored_folder(spark: SparkSession, data_dir: str, suffix: str = "") -> DropFolder:
     folder = DropFolder(spark, fresh_folder(spark, "drop"))
-    folder.fill(read_feed(spark, data_dir, "landing_files"))
+    files = read_feed(spark, data_dir, "landing_files")
+    folder.fill(files.where(F.lower("file_path").endswith(suffix)))
     return folder
 
 
@@ -151,7 +152,7 @@ def _folder_and_warehouse(spark: SparkSession, data_dir: str) -> tuple[DropFolde
 
 
 def _read(folder: DropFolder, manifest: DataFrame) -> Intake:
-    return Intake(written(read_blocks(folder, manifest), fresh_folder(folder.spark, "intake")))
+    return Intake(read_blocks(folder, manifest))
 
 
 def _read_all(spark: SparkSession, data_dir: str) -> Intake:
@@ -160,8 +161,8 @@ def _read_all(spark: SparkSession, data_dir: str) -> Intake:
 
 
 def _read_format(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
-    folder = _restored_folder(spark, data_dir)
-    intake = _read(folder, folder.manifest().where(F.col("extension") == extension))
+    folder = _restored_folder(spark, data_dir, f".{extension}")
+    intake = _read(folder, folder.manifest())
     with TableStore.fresh(spark, "intake-report").transaction() as change:
         intake.report_problems(change)
     return intake.records()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.landing.load import Load
+from starlift.operators.ranges import instalments
 from starlift.reports.star import Star
 from starlift.schemas import DIMENSION_TABLES, FACT_IDENTITY, FACTS
 from starlift.sources.drop_folder import DropFolder
@@ -13,7 +14,7 @@ from starlift.sources.store import TableStore
 from starlift.sources.tables import read_feed, read_table, read_tables
 from starlift.streaming.loads import FolderStream, NewKeysStream, SalesStream
 from starlift.streaming.monitors import DailyOccupancy, FeedQuality, FilmRanking
-from starlift.streaming.replay import instalments, replay
+from starlift.streaming.replay import replay
 from starlift.warehouse.tables import Warehouse
 from starlift.workspace import fresh_folder
 

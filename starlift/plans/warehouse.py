@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from starlift.functions.text import folded
 from starlift.reports import goals, kpis
 from starlift.reports.star import BASE_MEASURES, Star, sum_by, total_of
-from starlift.schemas import AUDIT_COLUMNS, FACT_IDENTITY, FACTS, MEMBER_IDS, STAR_TABLES
+from starlift.schemas import AUDIT_COLUMNS, FACT_IDENTITY, FACTS, FEED_IDS, MEMBER_IDS, STAR_TABLES
 from starlift.sources.store import TableStore
 from starlift.sources.tables import read_feed, read_table, read_tables
+from starlift.warehouse.corrections import current_facts, find_superseded
 from starlift.warehouse.dimensions import (
     DATE,
     FILM,
@@ -24,8 +25,10 @@ from starlift.warehouse.dimensions import (
     THEATER,
     Dimension,
 )
+from starlift.warehouse.feeds import FeedStaging, typed_keyed_sales, typed_wide_sales
 from starlift.warehouse.keyed import load_keyed_sales
 from starlift.warehouse.rules import RULES
+from starlift.warehouse.staged import sync_staging
 from starlift.warehouse.sync import (
     DELIVERY_AUDIT,
     load_dimension,
@@ -35,7 +38,7 @@ from starlift.warehouse.sync import (
 )
 from starlift.warehouse.tables import Warehouse
 from starlift.warehouse.validation import can_sync, flag_unknown_theaters, validate_sales
-from starlift.workspace import Scratch, fresh_folder, written
+from starlift.workspace import Scratch, materialized
 
 
 def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +173,36 @@ def keyed_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows whose five members are stored, and the stored fact that each equals, if any."""
-    tables = read_tables(spark, data_dir, STAR_TABLES)
-    sales = validate_sales(read_feed(spark, data_dir, "wide_sales"))
-    needed = sales.select("source_file", "line_no", "tickets", "price", *IDENTITY_COLUMNS)
-    matched = match_stored(written(needed, fresh_folder(spark, "sales")), tables)
-    return matched.select("source_file", "line_no", *MEMBER_IDS, "stored_sale_id")
+    return _matched(spark, data_dir).select("source_file", "line_no", *MEMBER_IDS, "stored_sale_id")
+
+
+def superseded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and list the facts that a later load, or a new sale in the main feed, corrects."""
+    incoming = _matched(spark, data_dir).where(F.isnull("stored_sale_id") & F.isnotnull("revenue"))
+    store = TableStore.fresh(spark, "corrections")
+    store.replace(superseded_facts=find_superseded(read_table(spark, data_dir, FACTS), incoming))
+    return store.read("superseded_facts")
+
+
+def restated_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's yearly showings, tickets and revenue without the `superseded_facts`."""
+    star = Star.read(spark, data_dir)
+    restated = star.over(current_facts(star.facts, superseded_facts(spark, data_dir)))
+    return restated.totals(["city", "show_year"], ["showings", "tickets", "revenue"])
+
+
+def sync_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage two feeds under prefixes of their own, then sync twice from the written tables."""
+    staging = TableStore.fresh(spark, "staging")
+    wide = typed_wide_sales(read_feed(spark, data_dir, "wide_sales"))
+    keyed = typed_keyed_sales(read_table(spark, data_dir, "keyed_sales"))
+    FeedStaging(staging, "wide_sales", prefix="raw_").append(wide)
+    FeedStaging(staging, "keyed_sales", prefix="ids_").append(keyed, key=list(FEED_IDS))
+
+    warehouse = _adopt(spark, data_dir)
+    first, replay = (sync_staging(warehouse, TableStore(spark, staging.root)) for _ in range(2))
+    replay = replay.select("staging_table", F.col("facts_added").alias("replay_added"))
+    return first.join(replay, "staging_table")
 
 
 def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +221,13 @@ def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("quarantine").select(*line, "reason")
 
 
+def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = validate_sales(read_feed(spark, data_dir, "wide_sales"))
+    amounts = ("tickets", "price", "revenue")
+    needed = sales.select("source_file", "line_no", *amounts, *IDENTITY_COLUMNS)
+    return match_stored(materialized(needed, "sales"), read_tables(spark, data_dir, STAR_TABLES))
+
+
 def _adopt(spark: SparkSession, data_dir: str, copy: Collection[str] = ()) -> Warehouse:
     return Warehouse.adopt(TableStore.fresh(spark, "warehouse"), data_dir, copy)
 

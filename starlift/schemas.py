@@ -1,4 +1,4 @@
-"""The tables that the library knows: three raw sales feeds, a drop folder and the star."""
+"""The tables that the library knows: three raw sales feeds, two drop folders and the star."""
 
 # The cells of the main feed, in the order of its files.
 SALES_CELLS = (
@@ -28,6 +28,7 @@ SALES_CELLS = (
 # The room types and their fixed ids.
 ROOM_TYPE_IDS = {"2D": 1, "3D": 2, "VIP": 3, "XD": 4}
 
+FEEDS = ("wide_sales", "keyed_sales", "named_sales")
 FACTS = "fact_sales"
 
 # Each table of the star and its id column.
@@ -77,6 +78,9 @@ SCHEMAS = {
         "precio_boleto string, ingreso_total double"
     ),
     "landing_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "landing_drops": (
+        "drop_id bigint, file_path string, dropped_at timestamp_ntz, file_bytes binary"
+    ),
     "dim_film": (
         "film_id bigint, title string, genre string, rating string, runtime int, "
         f"release_date date, {_AUDIT}"

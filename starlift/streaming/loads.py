@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starlift.landing.load import Load
 from starlift.schemas import FEED_IDS
+from starlift.sources.drop_folder import SAME_DROP
 from starlift.sources.store import TableStore
 from starlift.sources.tables import spread
 from starlift.streaming.base import StreamJob
@@ -18,16 +19,14 @@ from starlift.warehouse.sync import sync_feed
 from starlift.warehouse.tables import Warehouse
 from starlift.workspace import Scratch
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SAME_FILE = ["file_path", "size_bytes", "modified_ns"]
-
 
 class FolderStream(StreamJob):
     """Takes each file that arrives in a drop folder through a `Load`, once.
 
-    Spark's file source announces the files and remembers them. A file counts as taken once the
-    load audit has it, so a batch that is offered again loads only what it had not reached. The
-    source cannot see empty and hidden files, so they go with the next batch.
+    Each look at the folder appends its new files to a table of arrivals, and the stream reads that
+    table. So it sees empty and hidden files and names that are used again, never walks the archive,
+    and remembers one entry per look instead of one per file. A file that has failed is not new
+    until it changes; a scheduled load tries it again.
     """
 
     name = "drop_folder"
@@ -35,26 +34,23 @@ class FolderStream(StreamJob):
     def __init__(self, load: Load):
         super().__init__(load.store)
         self.load = load
+        self._arrivals = f"{load.store.root}/arrivals"
 
-    def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
-        """The stream of file names. No content is read for it."""
-        files = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        files = files.options(
-            maxFilesPerTrigger=files_per_batch,
-            # By default the source passes over files that are a week older than the newest,
-            maxFileAge="100000d",
-            # takes a subfolder with `=` in its name for a partition,
-            recursiveFileLookup=True,
-            # and fails on a repeated batch whose files have been archived since.
-            ignoreMissingFiles=True,
-        )
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return files.load(self.load.folder.path).select(name.alias("file_path"))
+    def arrivals(self) -> DataFrame:
+        """The stream of listed files."""
+        # As a pattern, the table need not exist yet.
+        reader = self.spark.readStream.schema(self.load.folder.listing().schema)
+        return reader.parquet(f"{self._arrivals}/*.parquet")
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Ends by taking what the source has not announced, such as a name that is used again."""
+        """Finish a load that was stopped, look at the folder and load what is new."""
+        self.load.resume()
+        with Scratch(self.spark) as scratch:
+            untried = self._untried(self.load.folder.listing())
+            new, seen = scratch.measure(untried, files=F.count("*"))
+            if seen["files"]:
+                new.write.mode("append").parquet(self._arrivals)
         super().catch_up(stream)
-        self.load.load(self._not_taken())
 
     def watch(self, pause_seconds: float, keep_going: Callable[[], bool] = lambda: True) -> None:
         """Catch up with the folder again and again."""
@@ -64,12 +60,8 @@ class FolderStream(StreamJob):
             self.catch_up(self.arrivals())
 
     def commit(self, batch: DataFrame, label: str) -> None:
-        announced = batch.distinct().withColumn("announced", F.lit(True))
-        listed = self._not_taken().join(announced, "file_path", "left")
-        invisible = (F.col("size_bytes") == 0) | F.col("file_path").rlike(r"\A[._]")
-        taken = listed.where(F.col("announced") | invisible).drop("announced")
-        with Scratch(self.spark) as scratch:
-            self.load.load(scratch.keep(taken))
+        """A batch that is offered again finds its files archived or failed, and loads none."""
+        self.load.load(self.load.folder.unchanged(self._untried(batch.distinct())))
 
     def audit(self) -> DataFrame:
         """Each file's latest outcome, and how often it has been loaded."""
@@ -91,9 +83,9 @@ class FolderStream(StreamJob):
             )
         )
 
-    def _not_taken(self) -> DataFrame:
-        self.load.resume()
-        return self.load.folder.manifest().join(self.load.audit(), _SAME_FILE, "left_anti")
+    def _untried(self, listing: DataFrame) -> DataFrame:
+        failed = self.load.audit().where(F.col("status") == "failed")
+        return listing.join(failed, SAME_DROP, "left_anti")
 
 
 class SalesStream(StreamJob):
@@ -113,7 +105,7 @@ class NewKeysStream(StreamJob):
     """Stages id-keyed sales from the first delivery that brings their five ids.
 
     Keys may never be forgotten, so they are looked up in staging and not held in a state store
-    that would grow without end. Deliveries must arrive whole and in `source_file` order.
+    that would grow without end. Rows must arrive in `source_file` order, in any batches.
     """
 
     name = "new_keys"
@@ -127,7 +119,7 @@ class NewKeysStream(StreamJob):
 
     def commit(self, batch: DataFrame, label: str) -> None:
         with Scratch(self.spark) as scratch:
-            self.staging.append(scratch.keep(batch), key=list(FEED_IDS), label=label)
+            self.staging.append(scratch.keep(batch), list(FEED_IDS), continued=True, label=label)
 
     def audit(self) -> DataFrame:
         """The staging audit, with the number of distinct keys that each delivery brought first."""

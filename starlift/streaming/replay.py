@@ -2,36 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from starlift.operators.ranges import instalments
 from starlift.streaming.base import StreamJob
 from starlift.workspace import fresh_folder
 
-_CUT_POINT_CANDIDATES = 1000
-
-
-def instalments(history: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
-    """All of `history` in up to `count` consecutive ranges of the non-null column `order`.
-
-    Rows with equal values stay together. The cuts are taken from a bounded sample of the values,
-    which decides only how even the ranges are.
-    """
-    value = F.col(order)
-    sample = history.select(order).distinct().orderBy(F.xxhash64(value))
-    # As text, a timestamp comes back exactly, whatever the time zones of Python and Spark.
-    texts = F.sort_array(F.collect_list(value)).cast("array<string>")
-    values = sample.limit(_CUT_POINT_CANDIDATES).agg(texts).first()[0]
-    places = sorted({len(values) * part // count for part in range(1, count)} - {0})
-    cuts = [F.lit(values[place]).cast(history.schema[order].dataType) for place in places]
-    parts = []
-    for low, high in pairwise([None, *cuts, None]):
-        part = history if low is None else history.where(value >= low)
-        parts.append(part if high is None else part.where(value < high))
-    return parts
-
 
 def replay(history: DataFrame, order: str, job: StreamJob, count: int = 3) -> None:
     """Deliver `instalments` to a watched folder. The job resumes for each, and stops after it."""

@@ -114,5 +114,7 @@ DATE = Dimension(
 )
 ROOM_TYPE = Dimension("dim_room_type", texts=("room_type",), derive=_room_type_columns)
 
-DIMENSIONS = (FILM, THEATER, ROOM, DATE, ROOM_TYPE)
+# In the order in which sales are joined to them: the text keys of the small ones are gone before
+# the first shuffle.
+DIMENSIONS = (ROOM_TYPE, DATE, THEATER, FILM, ROOM)
 IDENTITY_COLUMNS = tuple(name for dimension in DIMENSIONS for name in dimension.identity)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from starlift.operators.joins import lookup, measured
 from starlift.schemas import FEED_IDS, ID_COLUMNS
+from starlift.sources.tables import no_rows
+
+_LINEAGE = "created_at timestamp_ntz, source_file string"
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,23 @@ class NameLookup:
             return members
         return members.groupBy(names).agg(F.min(self.feed_id).alias(self.feed_id))
 
+    def oldest(self, dimensions: Mapping[str, DataFrame], qualified: bool) -> DataFrame:
+        """The names with their oldest member, as its `added_at`, `added_by` and `id`.
+
+        That is the member which has the lowest id where files are loaded one at a time. The first
+        two are the time of a load and its file, and null for a member that no load added.
+        """
+        table, names = FEED_IDS[self.feed_id], self.columns(qualified)
+        lineage = no_rows(dimensions[table].sparkSession, _LINEAGE)
+        members = dimensions[table].unionByName(lineage, allowMissingColumns=True)
+        member = F.struct(
+            F.when(F.isnotnull("source_file"), F.col("created_at")).alias("added_at"),
+            F.col("source_file").alias("added_by"),
+            F.col(ID_COLUMNS[table]).alias("id"),
+        )
+        members = members.select(*self.stored_as[: len(names)], member).toDF(*names, "member")
+        return members.dropna(subset=names).groupBy(names).agg(F.min("member").alias(self.feed_id))
+
 
 LOOKUPS = (
     NameLookup("id_pelicula", "titulo", None, ("title",)),

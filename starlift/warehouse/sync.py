@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starlift.functions.text import dataset_of
 from starlift.operators.cleaning import computed_once
-from starlift.operators.joins import lookup
+from starlift.operators.joins import fits_broadcast, lookup, measured
 from starlift.schemas import FACT_IDENTITY, FACTS, STAR_TABLES
 from starlift.sources.store import Transaction
 from starlift.warehouse.dimensions import DATE, DIMENSIONS, FILM, ROOM, THEATER, Dimension
@@ -51,6 +51,7 @@ def sync_feed(
     feed: DataFrame,
     *,
     deliveries: DataFrame | None = None,
+    all_new: bool = False,
     label: str | None = None,
     loaded_at: datetime | None = None,
 ) -> dict[str, int]:
@@ -59,7 +60,8 @@ def sync_feed(
         return dict.fromkeys(STAR_TABLES, 0)
     with Scratch(warehouse.spark) as scratch:
         sales = scratch.keep(validate_sales(feed))
-        return sync_sales(warehouse, sales, deliveries=deliveries, label=label, loaded_at=loaded_at)
+        options = {"all_new": all_new, "label": label, "loaded_at": loaded_at}
+        return sync_sales(warehouse, sales, deliveries=deliveries, **options)
 
 
 def sync_sales(
@@ -67,6 +69,7 @@ def sync_sales(
     sales: DataFrame,
     *,
     deliveries: DataFrame | None = None,
+    all_new: bool = False,
     label: str | None = None,
     loaded_at: datetime | None = None,
 ) -> dict[str, int]:
@@ -78,12 +81,27 @@ def sync_sales(
     `deliveries`, a frame of distinct `source_file`, makes each of them a batch of its own, in that
     order. A waiting sale is then tried again with each later delivery of its dataset, and
     `DELIVERY_AUDIT` gains a row per delivery.
+
+    A sale with the file, line and cells of a waiting one is that sale synced again, unless the
+    caller knows that the rows are `all_new`, as when a file name is used again.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.store.transaction(label) as change:
-        _Sync(warehouse, change, scratch, sales, deliveries, load_time(loaded_at)).run()
+        _Sync(warehouse, change, scratch, sales, deliveries, load_time(loaded_at), all_new).run()
     return {table: change.rows_written(table) for table in STAR_TABLES}
 
 
+def sync_folders(warehouse: Warehouse, sales: DataFrame, label: str) -> None:
+    """`sync_sales`, with each top folder of `source_file` as one delivery, in name order.
+
+    `DELIVERY_AUDIT` gains a row per folder. A sale whose theater is not known at its turn waits
+    until its folder is synced again.
+    """
+    folder = F.substring_index("source_file", "/", 1)
+    folders = sales.select(folder.alias("source_file")).distinct()
+    with Scratch(warehouse.spark) as scratch, warehouse.store.transaction(label) as change:
+        _Sync(warehouse, change, scratch, sales, folders, load_time(), by_folder=True).run()
+
+
 def load_dimension(
     warehouse: Warehouse, dimension: Dimension, feed: DataFrame, loaded_at: datetime | None = None
 ) -> int:
@@ -105,8 +123,10 @@ def match_stored(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame
     for dimension in DIMENSIONS:
         ids = dimension.stored_ids(tables[dimension.table], sales)
         rows = lookup(rows, ids, dimension.identity, "inner", keys_from=sales)
+        rows = rows.drop(*dimension.identity)
     facts = tables[FACTS].groupBy(*FACT_IDENTITY).agg(F.min("sale_id").alias("stored_sale_id"))
-    return lookup(rows, facts, FACT_IDENTITY)
+    # A salted join counts its keys first, which would otherwise repeat all the joins above.
+    return lookup(rows if fits_broadcast(facts) else measured(rows), facts, FACT_IDENTITY)
 
 
 @dataclass
@@ -119,6 +139,12 @@ class _Sync:
     batch: DataFrame
     deliveries: DataFrame | None
     loaded_at: Column
+    all_new: bool = False
+    by_folder: bool = False
+
+    @property
+    def delivery(self) -> Column:
+        return F.substring_index("source_file", "/", 1) if self.by_folder else F.col("source_file")
 
     @property
     def by_delivery(self) -> bool:
@@ -148,9 +174,10 @@ class _Sync:
         sales, store = self.batch.withColumn("carried", F.lit(False)), self.warehouse.store
         if not store.has_rows(WAITING_SALES):
             return sales
-        same_row = ["source_file", "line_no", "cells"]
-        again = self.batch.where(needs_known_theater()).select(same_row)
-        carried = self.scratch.keep(store.read(WAITING_SALES).join(again, same_row, "left_anti"))
+        carried, same_row = store.read(WAITING_SALES), ["source_file", "line_no", "cells"]
+        if not self.all_new:
+            again = self.batch.where(needs_known_theater()).select(same_row)
+            carried = self.scratch.keep(carried.join(again, same_row, "left_anti"))
         undecided = carried.drop("reason").withColumn("carried", F.lit(True))
         return sales.unionByName(undecided, allowMissingColumns=True)
 
@@ -160,7 +187,8 @@ class _Sync:
         This is the only time that a dimension is read. The sales are joined to this extract.
         """
         stored = self.warehouse.table(dimension.table)
-        members = dimension.members_named(sales, stored, self.by_delivery)
+        offers = sales.withColumn("source_file", self.delivery)
+        members = dimension.members_named(offers, stored, self.by_delivery)
         members = self.warehouse.with_ids(dimension, members)
         return self.scratch.measure(members, new=F.count_if("is_new"))
 
@@ -176,7 +204,7 @@ class _Sync:
             years=fact_years(),
             late=F.count_if(F.isnull("turn") & F.isnotnull("known_from")),
         )
-        if seen["late"]:
+        if seen["late"] and not self.by_folder:
             keyed = self._admit_late(keyed)
         waiting = keyed.where(F.isnull("turn")).select("as_validated.*")
         waiting = waiting.withColumn("reason", F.lit(UNKNOWN_THEATER))
@@ -202,10 +230,10 @@ class _Sync:
         for dimension in DIMENSIONS:
             since = [known_from.alias("known_from")] if dimension == THEATER else []
             ids = members[dimension].select(dimension.id_column, *dimension.identity, *since)
-            rows = lookup(rows, ids, dimension.identity, keys_from=sales)
+            rows = lookup(rows, ids, dimension.identity, keys_from=sales).drop(*dimension.identity)
         on_time = F.isnotnull("known_from")
         if self.by_delivery:
-            on_time = ~F.col("carried") & (F.col("known_from") <= F.col("source_file"))
+            on_time = ~F.col("carried") & (F.col("known_from") <= self.delivery)
         return rows.select(
             "source_file",
             "line_no",
@@ -214,7 +242,7 @@ class _Sync:
             "carried",
             "known_from",
             "as_validated",
-            F.when(on_time, F.col("source_file")).alias("turn"),
+            F.when(on_time, self.delivery).alias("turn"),
             F.lit(None).cast("string").alias("admitted_by"),
         )
 
@@ -234,7 +262,7 @@ class _Sync:
         counts = [
             _counts(self.deliveries),
             _counts(self.batch, rows_in=F.lit(True), rows_rejected=F.isnotnull("reason")),
-            _counts(keyed, rows_waiting=~F.col("carried") & (late | F.isnull("turn"))),
+            _counts(keyed.where(~F.col("carried")), rows_waiting=late | F.isnull("turn")),
             _counts(
                 facts.withColumn("source_file", F.coalesce("admitted_by", "source_file")),
                 rows_loaded=~late,
@@ -244,7 +272,7 @@ class _Sync:
         ]
         marks = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), counts)
         return (
-            marks.groupBy("source_file")
+            marks.groupBy(self.delivery.alias("source_file"))
             .agg(*(F.count_if(name).alias(name) for name in marks.columns[1:]))
             .select(
                 "source_file",

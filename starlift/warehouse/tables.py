@@ -113,9 +113,8 @@ class Warehouse:
             "modified_by": F.lit(None).cast("string"),
         }
         new = members.where("is_new").withColumns(audit)
-        return self._write(
-            change, dimension.table, new.select(*columns_of(dimension.table), "source_file")
-        )
+        columns = dict.fromkeys([*columns_of(dimension.table), "created_at", "source_file"])
+        return self._write(change, dimension.table, new.select(*columns))
 
     def unstored(
         self, sales: DataFrame, years: Sequence[int], delivery: str | None = None

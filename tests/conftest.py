@@ -7,6 +7,7 @@ import pytest
 from starlift.session import build_session
 from starlift.sources.store import TableStore
 from tests.support.awkward import write_awkward_data
+from tests.support.columns import check_columns
 from tests.support.rows import write_data
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -72,6 +73,8 @@ def no_broadcast(spark):
 def results(request, spark, data_dir, awkward_data):
     """Futures for the rows of each `job` that the module's selected tests ask for.
 
+    A job whose columns or types are not the promised ones fails.
+
     A job on little data mostly waits for its next stage, so a few of them run at a time. The odd
     rows also take the joins meant for large tables, in a time zone other than UTC.
     """
@@ -81,9 +84,12 @@ def results(request, spark, data_dir, awkward_data):
         session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     tests = (test for test in request.session.items if test.module is request.module)
     jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+
+    def rows_of(job):
+        result = job(session, data_dir)
+        check_columns(job, result)
+        return result.toArrow().to_pylist()
+
     with ThreadPoolExecutor(3) as pool:
-        yield {
-            job: pool.submit(lambda job=job: job(session, data_dir).toArrow().to_pylist())
-            for job in jobs
-        }
+        yield {job: pool.submit(rows_of, job) for job in jobs}
         pool.shutdown(cancel_futures=True)

@@ -55,9 +55,32 @@ def write_awkward_data(folder: Path, seed: int = 1) -> str:
             {"file_path": path, "modified_at": THEN, "file_bytes": content}
             for path, content in _files(chance).items()
         ],
+        landing_drops=_drops(chance),
     )
 
 
+def _drops(chance: random.Random) -> list[dict]:
+    """Two months in which names come again, with sales and lookups that depend on each other."""
+    named = {"titulo": "Nueva", "nombre_teatro": "Cine Sol", "numero_sala": 1, "tipo": "2D"}
+    named |= {"fecha": "2/3/2020"}
+    new = sale(titulo_pelicula="Nueva")
+    planted = {
+        "m fact_ventas_boletos.csv": csv_bytes([named]),
+        "n fact_ventas_boletos.csv": csv_bytes([new]),
+        "o fact_ventas_boletos.csv": csv_bytes([named]),
+        "p fact_ventas_boletos.csv": csv_bytes([new | named | {"boletos_vendidos": "7"}]),
+        "q.csv": csv_bytes([sale(titulo_pelicula="t" * 101), sale(boletos_vendidos="8")]),
+    }
+    april, june = datetime(2025, 4, 30, 23, 59), datetime(2025, 6, 1)
+    drops = [(when, *file) for when in (april, june) for file in planted.items()][:-1]
+    for when in (april, june, june):
+        drops += [(when, *file) for file in _files(chance).items() if chance.random() < 0.7]
+    return [
+        {"drop_id": -number, "dropped_at": when, "file_path": path, "file_bytes": content}
+        for number, (when, path, content) in enumerate(drops)
+    ]
+
+
 def _star(chance: random.Random) -> dict[str, list[dict]]:
     """Repeated identities, broken limits, orphans, ties, leap days and a partial last year."""
     days = "2019-02-28 2019-06-15 2019-12-31 2020-02-28 2020-02-29 2020-03-02 2020-06-30".split()

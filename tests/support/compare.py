@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from pathlib import Path
 from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from starlift.schemas import SCHEMAS
-from starlift.sources.tables import table_path
-
 Row = Mapping[str, Any]
 
 
@@ -27,8 +25,8 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(sql: str, data_dir: str) -> list[dict[str, Any]]:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
+from operator import itemgetter
 from xml.dom import minidom
 
 import pyarrow.parquet as pq
@@ -225,17 +226,7 @@ class File:
 
     def cleaned(self):
         """The values of each cleaned column."""
-        readers = {
-            "flag": lambda text: int(text.lower() == "true"),
-            "integer": whole,
-            "double": number,
-            "timestamp": moment,
-            "string": lambda text: text,
-        }
-        columns = {
-            name: list(map(readers[self.inferred[name]], texts))
-            for name, texts in self.texts.items()
-        }
+        columns = {name: typed(name, texts) for name, texts in self.texts.items()}
         keys = [date_key(clean(value)) for value in columns.get("fecha", [])]
         if "id_fecha" not in columns and any(keys):
             columns["id_fecha"] = keys
@@ -245,6 +236,18 @@ class File:
         return columns
 
 
+def typed(name, texts):
+    """A column's cleaned texts as values of the type that they suggest."""
+    readers = {
+        "flag": lambda text: int(text.lower() == "true"),
+        "integer": whole,
+        "double": number,
+        "timestamp": moment,
+        "string": lambda text: text,
+    }
+    return list(map(readers[_infer(name, texts)], texts))
+
+
 def _infer(name, texts):
     numbers = [text for text in texts if number(text) is not None]
     dates = [text for text in texts if moment(text)]
@@ -261,8 +264,21 @@ def _infer(name, texts):
 def dropped_files(data_dir):
     """The files that a load takes, in order."""
     contents = {row["file_path"]: row["file_bytes"] for row in table(data_dir, "landing_files")}
-    taken = (path for path in contents if re.fullmatch(r"(?is)[^/]*\.(csv|xlsx?|json)", path))
-    return [File(path, contents[path]) for path in sorted(taken)]
+    return [File(path, contents[path]) for path in sorted(filter(is_listed, contents))]
+
+
+def is_listed(path):
+    return re.fullmatch(r"(?is)[^/]*\.(csv|xlsx?|json)", path)
+
+
+def monthly_drops(data_dir):
+    """By the first day of each month, its drops in order, each as its id and file."""
+    months = defaultdict(list)
+    for drop in sorted(table(data_dir, "landing_drops"), key=itemgetter("dropped_at", "drop_id")):
+        if is_listed(drop["file_path"]):
+            file = File(drop["file_path"], drop["file_bytes"])
+            months[drop["dropped_at"].date().replace(day=1)].append((drop["drop_id"], file))
+    return months
 
 
 class Warehouse:
@@ -324,8 +340,8 @@ class Warehouse:
         self.added += new
         return counts
 
-    def stage(self, file):
-        """Stage a file, and return its key set, its columns and the rows that were new."""
+    def offered(self, file):
+        """A file's cleaned columns, and its rows with any looked-up ids."""
         columns = file.cleaned()
         rows = [
             {name: values[at] for name, values in columns.items()}
@@ -333,6 +349,11 @@ class Warehouse:
         ]
         if "fact_ventas_boletos" in file.dataset.lower():
             rows = [self._looked_up(row) | row for row in rows]
+        return columns, rows
+
+    def stage(self, file):
+        """Stage a file, and return its key set, its columns and the rows that were new."""
+        columns, rows = self.offered(file)
         key_set = next((n for n, key in enumerate(KEY_SETS, 1) if {*key} <= {*rows[0]}), 0)
         if key_set:
             known = {_key(row, key_set) for row in self.staged[file.dataset]}

@@ -3,8 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starlift.cli import main
+from starlift.landing import load as load_module
 from starlift.landing.cleaning import CleaningOptions, FileCleaner, null_counts
 from starlift.landing.load import LOAD_AUDIT, RUN_AUDIT, Load, LoadStopped, run_load
 from starlift.landing.staging import STAGED_ROWS, FileStaging
@@ -137,3 +139,70 @@ def test_lookups_see_the_members_of_earlier_files_only(spark, drop, store):
     assert tuples_of(before, *ids) == [(None, None, None, None)]
     members = tuples_of(store.read(FACTS), "film_id", "theater_id", "room_id", "room_type_id")
     assert tuples_of(after, *ids) == members
+
+
+def test_interleaved_files_take_the_same_steps_however_many_they_are(spark, tmp_path):
+    named = {"nombre_teatro": "Cine Sol", "numero_sala": 1, "tipo": "2d", "fecha": "2/3/2020"}
+    steps = []
+    for pairs in (1, 100):
+        drop = tmp_path / f"drop {pairs}"
+        drop.mkdir()
+        for number in range(pairs):
+            (drop / f"{number:03} a.csv").write_bytes(csv_bytes([sale(titulo_pelicula=number)]))
+            lookups = [named | {"titulo": title} for title in (number, number + 1)]
+            (drop / f"{number:03} fact_ventas_boletos.csv").write_bytes(csv_bytes(lookups))
+        store = TableStore(spark, tmp_path / f"store {pairs}")
+        Load(DropFolder(spark, drop), Warehouse.reset(store)).run()
+        looked_up = store.read(STAGED_ROWS).where("NOT synced")
+        found = looked_up.selectExpr("row_no", "cells['id_pelicula'] IS NOT NULL")
+        assert tuples_of(found) == [(2, True)] * pairs + [(3, False)] * pairs
+        commits = store.commits().values()
+        steps.append([sorted(write.table for write in writes) for writes in commits])
+    assert steps[0] == steps[1]
+
+
+def test_an_error_in_any_step_fails_only_its_file_and_blocks_no_later_run(
+    spark, drop, store, monkeypatch
+):
+    def failing(step, name, files_in):
+        def run(*arguments, **options):
+            files = files_in(*arguments, **options)
+            if not files.where(F.col(files.columns[0]) == name).isEmpty():
+                raise ConnectionError(name)
+            return step(*arguments, **options)
+
+        return run
+
+    for tickets, name in enumerate("abcd", start=1):
+        (drop / f"{name}.csv").write_bytes(csv_bytes([sale(boletos_vendidos=tickets)]))
+    load = Load(DropFolder(spark, drop), Warehouse.reset(store))
+    with monkeypatch.context() as broken:
+        for owner, step, name, files_in in [
+            (load_module, "read_blocks", "a.csv", lambda _, files, **__: files),
+            (FileStaging, "append", "b.csv", lambda *arguments: arguments[3]),
+            (load_module, "sync_feed", "c.csv", lambda *_, deliveries, **__: deliveries),
+        ]:
+            broken.setattr(owner, step, failing(getattr(owner, step), name, files_in))
+        assert load.run().exit_status == 2
+    assert tuples_of(load.audit(), "file_path", "outcome", "problem", "rows_staged") == [
+        ("a.csv", "read_failed", "ConnectionError: a.csv", 0),
+        ("b.csv", "staging_failed", "ConnectionError: b.csv", 0),
+        ("c.csv", "sync_failed", "ConnectionError: c.csv", 1),
+        ("d.csv", "loaded", None, 1),
+    ]
+    assert names_in(drop) == ["a.csv", "b.csv", "c.csv"]
+
+    summary = load.run()
+    assert (summary.files_loaded, summary.rows_staged, summary.exit_status) == (3, 2, 0)
+    assert store.read(STAGED_ROWS).count() == 4
+    assert tuples_of(store.read(FACTS), "tickets") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_stage_only_run_under_a_prefix_and_a_sync_of_its_own(spark, drop, store):
+    (drop / "ventas.csv").write_bytes(csv_bytes([sale(), sale()]))
+    (drop / "caja.csv").write_text("total\n5\n")
+    Warehouse.reset(store)
+    assert main(["load", store.root, str(drop), "--stage-only", "--prefix", "raw_"]) == 0
+    assert FileStaging(store).table("raw_ventas").count() == 2 and not store.has_rows(FACTS)
+    assert [main(["sync", store.root, "--prefix", "raw_"]) for _ in range(2)] == [0, 0]
+    assert tuples_of(store.read(FACTS), "source_file") == [("raw_ventas/ventas.csv",)] * 2

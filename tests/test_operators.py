@@ -10,7 +10,9 @@ from starlift.operators.incremental import count_kept, first_deliveries
 from starlift.operators.joins import fits_broadcast, lookup
 from starlift.operators.ranking import dense_ranked
 from starlift.plans.feeds import auto_typed_feed
-from tests.support.compare import tuples_of
+from starlift.schemas import SALES_CELLS
+from tests.support import model
+from tests.support.compare import assert_same_rows, tuples_of
 
 
 @pytest.fixture
@@ -106,4 +108,9 @@ def test_the_main_feed_finds_its_own_types(spark, small_data):
         "etl_archivo_fuente": "string",
     }
     assert expected.items() <= dict(typed.dtypes).items()
-    assert typed.count() == spark.read.parquet(f"{small_data}/wide_sales.parquet").count()
+    feed = model.table(small_data, "wide_sales")
+    texts = {cell: [model.clean(row[cell]) for row in feed] for cell in SALES_CELLS}
+    values = {cell: model.typed(cell, texts[cell]) for cell in texts}
+    assert_same_rows(
+        typed, [row | {cell: values[cell][at] for cell in values} for at, row in enumerate(feed)]
+    )

@@ -5,16 +5,16 @@ from pyspark.errors import StreamingQueryException
 
 from starlift.landing.load import Load
 from starlift.landing.staging import STAGED_ROWS
+from starlift.operators.ranges import instalments
 from starlift.schemas import DIMENSION_TABLES, FACTS, SCHEMAS
 from starlift.sources.drop_folder import DropFolder
 from starlift.sources.tables import read_tables
 from starlift.streaming.base import UpdatedTable
-from starlift.streaming.loads import FolderStream
+from starlift.streaming.loads import FolderStream, NewKeysStream
 from starlift.streaming.monitors import DailyOccupancy, FilmRanking
-from starlift.streaming.replay import instalments
 from starlift.warehouse.tables import Warehouse
 from tests.support.compare import tuples_of
-from tests.support.rows import fact, film, frame, write_star
+from tests.support.rows import THEN, fact, film, frame, write_star
 
 
 @pytest.fixture
@@ -80,6 +80,21 @@ def test_a_folder_stream_that_died_after_staging_finishes_its_batch(spark, store
     assert folder.manifest().isEmpty()
 
 
+def test_a_delivery_may_be_split_over_batches(spark, store, tmp_path):
+    job, inbox = NewKeysStream(store), str(tmp_path / "inbox")
+    for batch in (["1/a.csv"], ["1/a.csv", "2/a.csv"]):
+        rows = [{"source_file": name, "received_at": THEN, "id_sala": 1} for name in batch]
+        frame(spark, "keyed_sales", rows).write.mode("append").parquet(inbox)
+        job.catch_up(spark.readStream.schema(SCHEMAS["keyed_sales"]).parquet(inbox))
+    assert tuples_of(job.audit()) == [("1/a.csv", 2, 2, 0, 1), ("2/a.csv", 1, 0, 1, 0)]
+
+
+def test_watching_an_empty_folder_loads_nothing(spark, store, tmp_path):
+    job = FolderStream(Load(DropFolder(spark, tmp_path / "drop").create(), Warehouse.reset(store)))
+    job.catch_up(job.arrivals())
+    assert job.audit().count() == 0
+
+
 def test_updates_survive_compaction(spark, store):
     table = UpdatedTable(store, "latest", ["key"], compact_after=2)
     for update in ([(1, 1), (None, 1)], [(1, 2)], [(2, 3)], [(1, None)]):

@@ -8,7 +8,7 @@ from starlift.operators.ids import with_new_ids
 from starlift.quality.audit import audit_star
 from starlift.schemas import FACTS, FEED_IDS, ID_COLUMNS, SCHEMAS, STAR_TABLES
 from starlift.sources.tables import read_table
-from starlift.warehouse.dimensions import DIMENSIONS, THEATER
+from starlift.warehouse.dimensions import DIMENSIONS, FILM, THEATER
 from starlift.warehouse.feeds import FeedStaging, typed_keyed_sales, typed_wide_sales
 from starlift.warehouse.keyed import REFUSED_SALES, load_keyed_sales
 from starlift.warehouse.sync import DELIVERY_AUDIT, load_dimension, sync_feed
@@ -161,3 +161,18 @@ def test_staging_without_a_key_appends_all_and_reports_nulls(spark, store):
     assert tuples_of(staging.nulls()) == [("a.csv", "ano", 1, 50)]
     staging.append(typed_wide_sales(feed))
     assert staging.rows().count() == 4
+
+
+def test_a_dataset_may_have_a_long_name_in_any_script(spark, store):
+    dataset = "продажи_билетов_кинотеатра_январь" * 3
+    staging = FeedStaging(store, "wide_sales")
+    staging.append(typed_wide_sales(frame(spark, "wide_sales", delivery(f"{dataset}.csv", sale()))))
+    assert tuples_of(staging.rows(dataset), "etl_archivo_fuente") == [(dataset,)]
+
+
+def test_films_match_by_their_decomposed_titles_in_any_script(spark, store):
+    titles = ["\uf900", "\ufb2a", "\u05e9\u05c1"]
+    feed = delivery("a.csv", *(sale(titulo_pelicula=title) for title in titles))
+    warehouse = Warehouse.reset(store)
+    load_dimension(warehouse, FILM, frame(spark, "wide_sales", feed))
+    assert tuples_of(warehouse.table("dim_film"), "title") == [("\u05e9\u05c1",), ("\uf900",)]
