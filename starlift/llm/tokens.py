@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
@@ -21,9 +22,15 @@ from starlift.llm.words import Words, in_chunks, places
 
 ID_BYTES = 4
 
-_CACHED_BYTES = 96 << 20
-_BYTES_PER_CACHE_ENTRY = 128
-_SPACING_PROBE = " One two,\tthree's  4\n\n(five)\r\n\vsix\f"
+_CACHE = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
+_CACHE_BYTES = 96 << 20
+# The cache is searched once per chunk, so chunks are larger here than elsewhere.
+_CHUNK_BYTES = 6 << 20
+_TEXTS_PER_CALL = 4096
+
+_MARKS = ".,;:!?)\"#$%&*"
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PROBE = " One Él,\tthree's  4.\n\n(five)\r\n\vSIX\f" + " ".join(f"Ab{mark * 2}" for mark in _MARKS)
 
 
 def token_pieces(
@@ -41,9 +48,9 @@ def token_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps its copy of a broadcast from task to task, and with it the words it has seen.
-    encoder = docs.sparkSession.sparkContext.broadcast(
-        SimpleNamespace(tokenizer=tokenizer, by_word=_drops_spacing(tokenizer), cache={}, size=0)
-    )
+    cache = _CACHE.empty_table() if _works_by_word(tokenizer) else None
+    context = docs.sparkSession.sparkContext
+    encoder = context.broadcast(SimpleNamespace(tokenizer=tokenizer, cache=cache))
     texts = spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     return texts.mapInArrow(
         partial(_pieces, encoder, end_id, max_length),
@@ -51,48 +58,65 @@ def token_pieces(
     )
 
 
-def _drops_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are just those of its words, which can then be cached."""
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether a text's ids are those of its `_stems_and_marks`, which can then be cached.
+
+    That holds for a tokenizer that ignores case and spacing and sets punctuation apart.
+    """
     encode = partial(tokenizer.encode, add_special_tokens=False)
-    by_word = [token for word in _SPACING_PROBE.split() for token in encode(word).ids]
-    return encode(_SPACING_PROBE).ids == by_word
+    stems, marks = (part.to_pylist() for part in _stems_and_marks(pa.array(_PROBE.split())))
+    parts = chain.from_iterable(zip(stems, marks))
+    return encode(_PROBE).ids == [token for part in parts for token in encode(part).ids]
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Plain words in lower case, and the punctuation after them. Other words stay whole."""
+    stems = pc.utf8_rtrim(words, _MARKS)
+    plain = pc.match_substring_regex(stems, _PLAIN_WORD)
+    marks = pc.replace_substring_regex(words, f"^[^{_MARKS}]+", "", max_replacements=1)
+    return pc.if_else(plain, pc.utf8_lower(stems), words), pc.if_else(plain, marks, "")
 
 
 def _ids_of(encoder: SimpleNamespace, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and where those of each text end."""
-    if encoder.by_word:
+    if encoder.cache is not None:
         words = Words.of(texts)
         distinct, codes = words.encoded()
-        parts, last_parts = _cached(encoder, distinct).take(codes), words.offsets[1:]
+        halves = pa.concat_arrays(_stems_and_marks(distinct.cast(pa.string()))).dictionary_encode()
+        ids = _cached(encoder, halves.dictionary).take(halves.indices)
+        nothing = pa.scalar(b"", ids.type)
+        joined = pc.binary_join_element_wise(ids[: len(distinct)], ids[len(distinct) :], nothing)
+        parts, last_parts = joined.take(codes), words.offsets[1:]
     else:
-        whole = _encoded(encoder.tokenizer, texts.fill_null("").to_pylist())
-        parts, last_parts = pa.array(whole, pa.large_binary()), np.arange(len(texts)) + 1
+        parts = _encoded(encoder.tokenizer, texts.fill_null(""))
+        last_parts = np.arange(len(texts)) + 1
     ends = np.append(0, np.cumsum(pc.binary_length(parts).to_numpy())) // ID_BYTES
     return np.frombuffer(parts.buffers()[2] or b"", np.uint32, ends[-1]), ends[last_parts]
 
 
-def _cached(encoder: SimpleNamespace, distinct: pa.Array) -> pa.Array:
-    if encoder.size > _CACHED_BYTES:
-        encoder.cache, encoder.size = {}, 0
-    words = distinct.to_numpy(zero_copy_only=False)
-    found = list(map(encoder.cache.get, words))
-    missing = [at for at, ids in enumerate(found) if ids is None]
-    for at, ids in zip(missing, _encoded(encoder.tokenizer, words[missing].tolist())):
-        found[at] = encoder.cache[words[at]] = ids
-        encoder.size += len(words[at]) + len(ids) + _BYTES_PER_CACHE_ENTRY
-    return pa.array(found, pa.large_binary())
+def _cached(encoder: SimpleNamespace, words: pa.Array) -> pa.Array:
+    """The ids of distinct words. A full cache keeps only the words that were just asked for."""
+    known = encoder.cache.filter(pc.is_in(encoder.cache["word"], words))
+    new = words.filter(pc.invert(pc.is_in(words, known["word"].combine_chunks())))
+    learned = pa.table([new, _encoded(encoder.tokenizer, new)], schema=_CACHE)
+    asked = pa.concat_tables([known, learned]).combine_chunks()
+    full = encoder.cache.nbytes > _CACHE_BYTES
+    encoder.cache = asked if full else pa.concat_tables([encoder.cache, learned]).combine_chunks()
+    return asked["ids"].combine_chunks().take(pc.index_in(words, asked["word"].combine_chunks()))
 
 
-def _encoded(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+    encodings = chain.from_iterable(encode(some.to_numpy(False).tolist()) for some in calls)
+    return pa.array([array("I", found.ids).tobytes() for found in encodings], pa.large_binary())
 
 
 def _pieces(
     encoder: Broadcast, end_id: int, max_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
-    for chunk in in_chunks(batches):
+    for chunk in in_chunks(batches, _CHUNK_BYTES):
         ids, ends = _ids_of(encoder.value, chunk["text"])
         ids = np.insert(ids, ends, end_id).astype("<u4", copy=False)
         sizes = np.diff(ends, prepend=0) + 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in chunks of about this size, which bounds the memory of a task.
@@ -68,10 +69,12 @@ def places(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with about `CHUNK_BYTES` of `text`. No text is cut."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with about `size` bytes of `text`. No text is cut."""
     for batch in batches:
-        for rows in _chunks(batch["text"]):
+        for rows in _chunks(batch["text"], size):
             yield batch[rows]
 
 
@@ -84,7 +87,19 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     return F.arrow_udf(over_chunks, returns)(F.col("text").cast("string"))
 
 
-def _chunks(texts: pa.Array) -> list[slice]:
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand texts to Python a few chunks at a time, for jobs that need the memory."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 2 * CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)])]
