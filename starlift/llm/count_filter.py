@@ -11,10 +11,11 @@ two-bit tag. The counts of keys tagged `EXACT` lie unquantized beside the filter
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +47,20 @@ class CountFilter:
     exact_counts: np.ndarray
 
     @classmethod
-    def of(cls, shards: pa.Table | pa.RecordBatch) -> CountFilter:
-        """Load rows of a `ShardedFilter`, given in the order of their numbers."""
-        blocks, keys, counts = (
-            np.concatenate([np.frombuffer(cell.as_buffer(), np.uint64) for cell in shards[name]])
-            for name in ("blocks", "exact_keys", "exact_counts")
-        )
-        order = keys.argsort()
-        return cls(blocks.reshape(len(shards), -1), keys[order], counts[order])
+    def of(cls, shards: Iterable[Mapping[str, Any]], n_shards: int = 1) -> CountFilter:
+        """Load the rows of a `ShardedFilter` one by one, in any order."""
+        blocks, keys, counts = None, bytearray(), bytearray()
+        for shard in shards:
+            own = np.frombuffer(shard["blocks"], np.uint64)
+            if blocks is None:
+                blocks = np.empty((n_shards, len(own)), np.uint64)
+            blocks[shard["shard"] % n_shards] = own
+            keys += shard["exact_keys"]
+            counts += shard["exact_counts"]
+        keys, counts = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint64)
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))[keys.argsort()]
+        keys.sort()
+        return cls(blocks, keys, counts)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, 0 for one that is absent."""
@@ -79,7 +86,7 @@ class ShardedFilter:
 
     @classmethod
     def build(cls, entries: DataFrame, shard_bytes: int) -> ShardedFilter:
-        """Store the positive `count` of each distinct `key`. The filter is sized to hold them all."""
+        """Store the positive `count` of each distinct `key`, in a filter sized for them all."""
         exact = F.pmod("key", 1 << TAG_BITS) == EXACT
         levels = F.when(~exact, F.length(F.bin("count")))
         insertions, n_exact = entries.agg(F.zeroifnull(F.sum(levels)), F.count_if(exact)).first()
@@ -97,7 +104,7 @@ class ShardedFilter:
 
     def load(self) -> CountFilter:
         """The whole filter. Check `size` first."""
-        return CountFilter.of(self.shards.toArrow().sort_by("shard"))
+        return CountFilter.of(self.shards.toLocalIterator(), self.n_shards)
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """Add the `count` to each `asker` and `key` that has one, by sending it to its shard.
@@ -159,7 +166,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(batch["key"].is_null().to_numpy(zero_copy_only=False)).tolist()
         for start, end in pairwise([-1, *starts, len(batch)]):
             if start >= 0:
-                shard = CountFilter.of(batch[start : start + 1])
+                shard = CountFilter.of(batch[start : start + 1].to_pylist())
             asked = batch[start + 1 : end].select(["asker", "key"])
             if len(asked):
                 counts = shard.counts(asked["key"].to_numpy().view(np.uint64))

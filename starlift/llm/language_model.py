@@ -1,13 +1,13 @@
 """Scoring documents with an n-gram model whose counts lie in a log-frequency Bloom filter.
 
 Tokens are the words of a text, with A to Z in lower case, and then an end mark. They are known by
-their 62-bit hashes. Unigrams are smoothed by adding one, and longer n-grams by interpolated absolute
+their hashes. Unigrams are smoothed by adding one, and longer n-grams by interpolated absolute
 discounting with a discount of one (Ney, Essen and Kneser, 1994):
 
     P(w | h) = (repeats(h w) + successors(h) * P(w | shorter h)) / (repeats(h) + successors(h))
 
-`repeats(h w)` is the count less one, `repeats(h)` its sum over all w, and `successors(h)` the number
-of distinct w. An n-gram that occurs once is thus counted, yet takes no room in the filter.
+`repeats(h w)` is the count less one, `repeats(h)` its sum over all w, and `successors(h)` the
+number of distinct w. An n-gram that occurs once is thus counted, yet takes no room in the filter.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starlift.llm.count_filter import EXACT, TAG_BITS, CountFilter, ShardedFilter, sorted_lookup
 from starlift.llm.rows import spread
-from starlift.llm.words import CHUNK_BYTES, Words, hashes_of, in_chunks, scrambled
+from starlift.llm.words import CHUNK_BYTES, Words, hashes_of, in_chunks, scrambled, small_batches
 from starlift.workspace import Scratch, materialized
 
 # What a key counts. `_OWN` is a token's count, or the repeats of a longer n-gram.
@@ -37,7 +37,7 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 
 @dataclass(frozen=True)
 class _Tokens:
-    """The tokens of some texts: hashes of the `distinct` ones, `codes` into those, text `starts`."""
+    """Some texts as hashes of their `distinct` tokens, `codes` into those, and their `starts`."""
 
     distinct: np.ndarray
     codes: np.ndarray
@@ -52,12 +52,17 @@ class _Tokens:
         return cls(hashes << np.uint64(TAG_BITS), codes, words.offsets[:-1] + np.arange(len(texts)))
 
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 2 on, the hashes of each token's history and of its n-gram."""
-        grams = tokens = self.distinct[self.codes]
+        """For each length from 2 on, the hashes of each token's history and of its n-gram.
+
+        The two differ by a short hash of the token, which is all that counting has to shuffle.
+        """
+        grams = self.distinct[self.codes]
+        endings = np.maximum(grams >> np.uint64(32), 1) << np.uint64(TAG_BITS)
         for length in range(2, order + 1):
             histories = np.roll(grams, 1)
-            histories[self.starts] = length << TAG_BITS  # Stands for the start of a text.
-            grams = scrambled(scrambled(histories) + tokens) << np.uint64(TAG_BITS)
+            histories[self.starts] = length  # Stands for the start of a text.
+            histories = scrambled(histories) << np.uint64(TAG_BITS)
+            grams = histories ^ endings
             yield histories, grams
 
 
@@ -100,7 +105,7 @@ class _Scorer:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model: its `order`, the number of training tokens and of distinct ones, the filter."""
+    """A fitted model: its `order`, its numbers of tokens and of distinct ones, and its filter."""
 
     order: int
     train_tokens: int
@@ -114,10 +119,10 @@ class LanguageModel:
         A null or empty text adds an end mark. Without any row, every token has probability 1.
         """
         texts = spread(docs.select(F.col("text").cast("string")))
-        seen = texts.mapInArrow(partial(_ngrams, order), "history bigint, gram bigint, n bigint")
-        counted = seen.groupBy("history", "gram").agg(F.sum("n").alias("n"))
+        seen = texts.mapInArrow(partial(_ngrams, order), "history bigint, ending bigint, n bigint")
+        counted = seen.groupBy("history", "ending").agg(F.sum("n").alias("n"))
         is_token = F.pmod("key", 1 << TAG_BITS) == EXACT
-        with Scratch(docs.sparkSession) as scratch:
+        with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
             entries = scratch.keep(_entries(counted))
             sizes = entries.where(is_token).agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
             return cls(order, *sizes, ShardedFilter.build(entries, shard_bytes))
@@ -137,7 +142,11 @@ class LanguageModel:
         scorer = _Scorer(self.order, self.train_tokens, self.vocabulary)
         if self.counts.size <= max_broadcast_bytes:
             shared = docs.sparkSession.sparkContext.broadcast(vars(self.counts.load()))
-            return docs.mapInArrow(partial(_scored_in_place, scorer, shared), _SCORES)
+            scores = docs.mapInArrow(partial(_scored_in_place, scorer, shared), _SCORES)
+            with small_batches(docs.sparkSession):
+                scores = materialized(scores, "scores")
+            shared.destroy()
+            return scores
 
         def ask(bundle: pa.Table) -> pa.Table:
             return _questions(scorer.order, bundle)
@@ -154,38 +163,37 @@ def _tagged(hashes: np.ndarray, tag: int) -> np.ndarray:
 
 
 def _ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of n-grams. Single tokens have the history 0."""
-    names = ["history", "gram", "n"]
+    """Occurrences of n-grams. A single token is its own `history`, with the `ending` 0."""
+    names = ["history", "ending", "n"]
     for chunk in in_chunks(batches):
         tokens = _Tokens.of(chunk["text"])
         singles = tokens.distinct.view(np.int64)
-        yield pa.record_batch([np.zeros_like(singles), singles, np.bincount(tokens.codes)], names)
+        yield pa.record_batch([singles, np.zeros_like(singles), np.bincount(tokens.codes)], names)
         for histories, grams in tokens.ngrams(order):
-            once = np.ones(len(grams), np.int64)
-            yield pa.record_batch([histories.view(np.int64), grams.view(np.int64), once], names)
+            # In runs, the histories all but vanish when the shuffle is compressed.
+            pairs = np.array([histories, histories ^ grams]).view(np.int64)[:, histories.argsort()]
+            yield pa.record_batch([*pairs, np.ones(len(grams), np.int64)], names)
 
 
 def _entries(counted: DataFrame) -> DataFrame:
     """The `key` and `count` of all that the filter holds, from the count `n` of each n-gram."""
-    n, single, zero = F.col("n"), F.col("history") == 0, F.lit(0).cast("long")
-
-    def share(of: str, exact: Column, own: Column, repeats: Column, successors: Column) -> Column:
-        counts = {"exact": exact, "own": own, "repeats": repeats, "successors": successors}
-        return F.struct(F.col(of).alias("hash"), *(v.alias(name) for name, v in counts.items()))
-
-    # Each n-gram adds to its own counts and to those of its history.
-    shares = F.array(
-        F.when(single, share("gram", n, n, zero, zero)).otherwise(
-            share("history", zero, zero, n - 1, zero + 1)
-        ),
-        F.when(~single & (n > 1), share("gram", zero, n - 1, zero, zero)),
+    history, n, single = F.col("history"), F.col("n"), F.col("ending") == 0
+
+    def tagged(rows: DataFrame, hashed: Column, counts: dict[int, Column]) -> DataFrame:
+        pairs = (
+            F.struct(hashed.bitwiseOR(tag).alias("key"), count.alias("count"))
+            for tag, count in counts.items()
+        )
+        return rows.select(F.inline(F.array(*pairs))).where(F.col("count") > 0)
+
+    of_grams = {EXACT: F.when(single, n), _OWN: F.when(single, n).otherwise(n - 1)}
+    grams = tagged(counted.where(single | (n > 1)), history.bitwiseXOR(F.col("ending")), of_grams)
+    # Both parts read the same shuffle, as long as no filter of theirs can be pushed below it.
+    sums = counted.groupBy(history).agg(
+        F.sum(F.when(~single, n - 1)).alias("repeats"), F.count_if(~single).alias("successors")
     )
-    sums = counted.select(F.inline(shares)).where(F.isnotnull("hash")).groupBy("hash")
-    needed_successors = F.when(F.sum("repeats") > 0, F.sum("successors"))
-    by_tag = F.array(F.sum("exact"), F.sum("own"), F.sum("repeats"), needed_successors)
-    tagged = sums.agg(by_tag.alias("counts")).select("hash", F.posexplode("counts"))
-    key = F.col("hash").bitwiseOR(F.col("pos"))
-    return tagged.where(F.col("col") > 0).select(key.alias("key"), F.col("col").alias("count"))
+    of_histories = {_REPEATS: F.col("repeats"), _SUCCESSORS: F.col("successors")}
+    return grams.union(tagged(sums.where(F.col("repeats") > 0), history, of_histories))
 
 
 def _scored_in_place(
@@ -206,7 +214,7 @@ def _questions(order: int, docs: pa.Table) -> pa.Table:
     tokens = _Tokens.of(docs["text"].combine_chunks())
     keys = [_tagged(tokens.distinct, tag) for tag in (EXACT, _OWN)]
     for histories, grams in tokens.ngrams(order):
-        keys += [_tagged(histories, _REPEATS), _tagged(histories, _SUCCESSORS), _tagged(grams, _OWN)]
+        keys += [_tagged(grams, _OWN), *(_tagged(histories, t) for t in (_REPEATS, _SUCCESSORS))]
     keys = pd.unique(np.concatenate(keys)).view(np.int64)
     return pa.table({"asker": pa.repeat(docs["asker"][0], len(keys)), "key": keys})
 
