@@ -1 +1,4 @@
 """What can be learned from the sales: duplicates, effects, segments and predictions."""
+
+# An optimizer runs until its loss stops falling, however many steps that takes.
+UNTIL_CONVERGED = {"tol": 1e-6, "maxIter": 2**31 - 1}

@@ -13,6 +13,7 @@ from __future__ import annotations
 from datetime import date
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlift.functions.ratios import clipped, ratio
+from starlift.models import UNTIL_CONVERGED
 from starlift.reports import goals
 from starlift.reports.star import Star, sum_by
 from starlift.sources.store import TableStore
@@ -43,7 +45,10 @@ _FEATURE_SLOTS = 1 << 15
 
 # An effect is shrunk as if this many further showings had shown none.
 _PRIOR_SHOWINGS = 4
-_FITTING = {"weightCol": "showings", "standardization": False, "maxIter": 15}
+_FITTING = {"weightCol": "showings", "standardization": False, **UNTIL_CONVERGED}
+
+# Chances are ranked within this many ranges, so that no task sorts them all.
+_CHANCE_RANGES = 1000
 
 
 def predict_tickets(star: Star, holdout_from: date, store: TableStore) -> DataFrame:
@@ -119,21 +124,32 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 
 def _fit(estimator: Estimator, examples: DataFrame, store: TableStore) -> Model:
-    """Fit a model, save it under `models/` in the store and return the saved one."""
+    """Fit a model, save it under `models/` in the store and return the saved one.
+
+    The table `fitting` gets the `loss` after each `step`.
+    """
     model = estimator.fit(_hashed(spread(examples)))
+    losses = model.summary.objectiveHistory
+    steps = pa.table({"step": range(len(losses)), "loss": losses})
+    store.replace(fitting=store.spark.createDataFrame(steps).coalesce(1))
     path = f"{store.root}/models/{type(model).__name__}-{uuid4().hex}"
     model.save(path)
     return type(model).load(path)
 
 
 def _quality(predictions: DataFrame) -> DataFrame:
-    """The ROC curve is traced over chances to four decimals, so over at most 10,001 points."""
+    """The area is exact: the share of pairs of a met and a missed goal that are ranked right."""
     met, missed = F.col("met"), F.col("missed")
-    levels = predictions.groupBy(F.round("goal_chance", 4).alias("chance")).agg(
-        F.count_if("goal_met").alias("met"), F.count_if(~F.col("goal_met")).alias("missed")
+    levels = (
+        predictions.groupBy(F.col("goal_chance").alias("chance"))
+        .agg(F.count_if("goal_met").alias("met"), F.count_if(~F.col("goal_met")).alias("missed"))
+        .withColumn("range", F.floor(F.col("chance") * _CHANCE_RANGES))
     )
-    outranked = F.sum(missed).over(Window.orderBy("chance")) - missed / 2
-    return levels.withColumn("outranked", outranked).agg(
+    ranges = levels.groupBy("range").agg(F.sum(missed).alias("missed"))
+    ranges = ranges.withColumn("below", F.sum(missed).over(Window.orderBy("range")) - missed)
+    within = F.sum(missed).over(Window.partitionBy("range").orderBy("chance")) - missed / 2
+    ranked = levels.join(F.broadcast(ranges.drop("missed")), "range")
+    return ranked.withColumn("outranked", F.col("below") + within).agg(
         ratio(F.sum(met * F.col("outranked")), F.sum(met) * 1.0 * F.sum(missed)).alias(
             "area_under_roc"
         ),

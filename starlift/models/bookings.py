@@ -1,79 +1,152 @@
-"""Suggesting titles to a theater from what sells at theaters with a similar audience."""
+"""Suggesting titles to a theater from what sells at theaters with a similar taste.
+
+A title's appeal at a theater is the tickets it sold over those that the theater's usual occupancy
+gives. It is modeled as the title's appeal in the whole chain plus the product of two taste vectors,
+which alternating least squares learns from what that leaves unexplained.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlift.functions.ratios import ratio
+from starlift.functions.ratios import clipped, ratio
 from starlift.operators.joins import lookup
 from starlift.reports.star import Star, total_of
-from starlift.workspace import Scratch
+from starlift.workspace import Scratch, side_by_side
+
+SUGGESTIONS = (
+    "theater_id bigint, choice_no int, title string, appeal double, expected_occupancy_pct double"
+)
 
 # An appeal is shrunk as if this many further tickets had sold just as expected.
 _PRIOR_TICKETS = 500.0
+_TASTES = 4
+# Spark's alternating least squares has no test for convergence. From about ten sweeps on, its
+# lineage overflows the stack of a session that has no checkpoint folder.
+_LEARNING = {"rank": _TASTES, "regParam": 0.03, "maxIter": 5, "seed": 1}
 
 
-def suggest_titles(
-    star: Star, theaters: DataFrame, scratch: Scratch, top: int = 5, current_days: int = 56
-) -> DataFrame:
-    """For each theater with a `segment_no`, the `top` current titles that it has never shown.
+@dataclass(frozen=True)
+class Tastes:
+    """Written tables of `theaters` and `titles`, with all that is learned about each."""
 
-    A title is current if it played in the last `current_days` of the calendar. Each segment lists
-    the current titles by their appeal there. A theater walks down its segment's list just far
-    enough to pass the titles it has shown, so theaters are never paired with all titles. The
-    result can be read as long as `scratch` is open.
-    """
-    recent = F.datediff(star.last_day(), "show_date") < current_days
-    played = scratch.keep(
+    theaters: DataFrame
+    titles: DataFrame
+
+    @classmethod
+    def fit(cls, runs: DataFrame, scratch: Scratch) -> Tastes:
+        """Learn from written `title_runs`. The result can be read as long as `scratch` is open."""
+        usual = ratio(F.sum("tickets"), F.sum("capacity")).alias("usual_occupancy")
+        theaters = scratch.keep(runs.groupBy("theater_id").agg(usual))
+        runs = lookup(runs, theaters, ["theater_id"])
+        sold, expected = F.col("tickets"), F.col("capacity") * F.col("usual_occupancy")
+        popularity = (F.sum(sold) + _PRIOR_TICKETS) / (F.sum(expected) + _PRIOR_TICKETS)
+        current = F.max("recent").alias("current")
+        titles = scratch.keep(runs.groupBy("title").agg(popularity.alias("popularity"), current))
+        surprise = (sold - expected * F.col("popularity")) / (expected + _PRIOR_TICKETS)
+        ratings = scratch.keep(
+            lookup(runs, titles, ["title"])
+            .select(F.hash("theater_id"), F.hash("title"), surprise)
+            .toDF("user", "item", "rating")
+        )
+        blocks = runs.sparkSession.sparkContext.defaultParallelism
+        model = ALS(numUserBlocks=blocks, numItemBlocks=blocks, **_LEARNING).fit(ratings)
+
+        def with_factors(rows: DataFrame, key: str, factors: DataFrame, name: str) -> DataFrame:
+            joined = rows.join(factors, F.hash(key) == factors.id)
+            return scratch.keep(joined.select(*rows.columns, factors.features.alias(name)))
+
+        return cls(
+            *side_by_side(
+                runs.sparkSession,
+                lambda: with_factors(theaters, "theater_id", model.userFactors, "taste"),
+                lambda: with_factors(titles, "title", model.itemFactors, "flavor"),
+            )
+        )
+
+
+def title_runs(star: Star, current_days: int = 56) -> DataFrame:
+    """Tickets and capacity per theater and title, and whether it played in the last days."""
+    return (
         star.totals(["theater_id", "title", "show_date"], ["tickets", "capacity"])
-        .withColumn("recent", recent)
+        .withColumn("recent", F.datediff(star.last_day(), "show_date") < current_days)
         .groupBy("theater_id", "title")
         .agg(total_of("tickets"), total_of("capacity"), F.max("recent").alias("recent"))
     )
-    shown = played.join(played.where("recent").select("title").distinct(), "title", "left_semi")
-    usual = ratio(F.sum("tickets"), F.sum("capacity")).alias("usual_occupancy")
-    audiences = scratch.keep(
-        theaters.select("theater_id", "segment_no")
-        .join(played.groupBy("theater_id").agg(usual), "theater_id")
+
+
+def suggest_titles(
+    runs: DataFrame, scratch: Scratch, top: int = 5, shortlist: int = 50
+) -> DataFrame:
+    """For each theater of written `title_runs`, the `top` current titles that it has never shown.
+
+    Theaters are never paired with all titles. Those whose taste vectors agree in every sign form
+    one of at most 16 audiences, which ranks the current titles by its mean taste. A theater
+    takes the first `shortlist` of its audience that are new to it, and orders those by its own.
+    """
+    tastes = Tastes.fit(runs, scratch)
+    current = tastes.titles.where("current")
+    shown = lookup(runs, current.select("title"), ["title"], "left_semi")
+    coordinates = [F.col("taste")[at] for at in range(_TASTES)]
+    audience = sum(F.when(value > 0, 1 << at).otherwise(0) for at, value in enumerate(coordinates))
+    theaters, seen = scratch.measure(
+        tastes.theaters.withColumn("audience", audience)
         .join(shown.groupBy("theater_id").count(), "theater_id", "left")
-        .withColumn("depth", (F.coalesce("count", F.lit(0)) + top).cast("int"))
+        .withColumn("depth", (F.zeroifnull("count") + max(shortlist, top)).cast("int")),
+        deepest=F.max("depth"),
     )
-    segments, deepest = audiences.agg(F.max("segment_no"), F.max("depth")).fillna(1).first()
+
+    centers = theaters.groupBy("audience").agg(F.array(*map(F.avg, coordinates)).alias("taste"))
+    centers = centers.agg(F.collect_list(F.struct("audience", "taste"))).scalar()
 
     # With a limit on the place, Spark cuts each list short before it shuffles it.
-    best_first = Window.partitionBy("segment_no").orderBy(F.desc("appeal"), "title")
     lists = (
-        _appeal(lookup(shown, audiences, ["theater_id"], "inner"), segments)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= deepest)
+        current.withColumn("centers", centers)
+        .select(*current.columns, F.inline("centers"))
+        .withColumn("place", _best_first("audience"))
+        .where(F.col("place") <= seen["deepest"])
+        .drop("taste")
     )
-    choice = F.row_number().over(Window.partitionBy("theater_id").orderBy("place"))
-    outlook = F.least(F.col("usual_occupancy") * F.col("appeal") * 100, F.lit(100.0))
+    outlook = clipped(F.col("usual_occupancy") * _appeal() * 100, 0, 100)
     return (
-        audiences.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
-        .join(lists, ["segment_no", "place"])
+        theaters.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
+        .join(lists, ["audience", "place"])
         .join(shown, ["theater_id", "title"], "left_anti")
-        .withColumn("choice_no", choice)
+        .withColumn("choice_no", _best_first("theater_id"))
         .where(F.col("choice_no") <= top)
-        .withColumn("expected_occupancy_pct", outlook)
+        .withColumns({"appeal": _appeal(), "expected_occupancy_pct": outlook})
         .select("theater_id", "choice_no", "title", "appeal", "expected_occupancy_pct")
     )
 
 
-def _appeal(shown: DataFrame, segments: int) -> DataFrame:
-    """Per title and segment: tickets sold over those that the theaters' usual occupancy gives.
+def held_out_errors(runs: DataFrame, scratch: Scratch, every: int = 10) -> DataFrame:
+    """Learn without one in `every` pairs of theater and title, and predict the occupancy of those.
 
-    With few showings in a segment, the title's appeal in the whole chain takes over.
+    Returns their number and the root mean square `taste_error` and `popularity_error`.
     """
-    sold, expected = F.col("tickets"), F.col("capacity") * F.col("usual_occupancy")
-    chain_wide = (F.sum(sold) + _PRIOR_TICKETS) / (F.sum(expected) + _PRIOR_TICKETS)
+    held_out = F.pmod(F.xxhash64("theater_id", "title"), every) == 0
+    tastes = Tastes.fit(runs.where(~held_out), scratch)
+    pairs = lookup(runs.where(held_out), tastes.theaters, ["theater_id"], "inner")
+
+    def error(appeal: Column) -> Column:
+        miss = F.col("usual_occupancy") * appeal - ratio(F.col("tickets"), F.col("capacity"))
+        return F.sqrt(F.avg(miss * miss))
+
+    return lookup(pairs, tastes.titles, ["title"], "inner").agg(
+        F.count("*").alias("pairs"),
+        error(_appeal()).alias("taste_error"),
+        error(F.col("popularity")).alias("popularity_error"),
+    )
+
+
+def _appeal() -> Column:
+    taste, flavor = F.col("taste"), F.col("flavor")
+    return sum((taste[at] * flavor[at] for at in range(_TASTES)), F.col("popularity"))
 
-    def in_segment(number: int) -> Column:
-        here = (F.col("segment_no") == number).cast("int")
-        evidence = F.sum(sold * here) + chain_wide * _PRIOR_TICKETS
-        appeal = evidence / (F.sum(expected * here) + _PRIOR_TICKETS)
-        return F.struct(F.lit(number).alias("segment_no"), appeal.alias("appeal"))
 
-    appeals = F.array(*map(in_segment, range(1, segments + 1))).alias("appeals")
-    return shown.groupBy("title").agg(appeals).select("title", F.inline("appeals"))
+def _best_first(group: str) -> Column:
+    return F.row_number().over(Window.partitionBy(group).orderBy(_appeal().desc(), "title"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starlift.operators.components import connected_components
 from starlift.operators.joins import lookup
 from starlift.warehouse.dimensions import FILM
-from starlift.workspace import Scratch
+from starlift.workspace import Scratch, materialized
 
 _DETAILS = [name for name in FILM.identity if name != "title_key"]
 
@@ -39,7 +39,7 @@ def near_copy_links(films: DataFrame) -> DataFrame:
         .where(F.col("lowest") < F.col("highest"))
     )
     return (
-        lookup(patterns, shared, ["pattern"], "inner")
+        lookup(patterns, materialized(shared, "patterns"), ["pattern"], "inner")
         .where(F.col("film_id") != F.col("lowest"))
         .select(F.col("film_id").alias("left"), F.col("lowest").alias("right"))
         .distinct()

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlift.functions.ratios import clipped
 from starlift.functions.text import folded
+from starlift.models import UNTIL_CONVERGED
 from starlift.sources.store import TableStore
 from starlift.warehouse.validation import valid_values
 from starlift.workspace import Scratch
@@ -17,6 +18,10 @@ from starlift.workspace import Scratch
 # Every tenth line is held out to measure the error.
 HOLDOUT_EVERY = 10
 
+# Each factor is hashed into two slots, so that sharing one with another factor does no harm.
+_FEATURE_SLOTS = 1 << 13
+_SPELLINGS = ("=", ":")
+
 
 def estimate_prices(feed: DataFrame, store: TableStore) -> DataFrame:
     """Estimate the price of the raw sales that have none, and of the held-out ones.
@@ -53,7 +58,9 @@ def _with_tariff(feed: DataFrame) -> DataFrame:
         "year": F.year("show_date"),
         "weekday": F.weekday("show_date"),
     }
-    tariff = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in factors.items()))
+    tariff = F.array(
+        *(F.concat_ws(sign, F.lit(name), factors[name]) for name in factors for sign in _SPELLINGS)
+    )
     return (
         valid_values(feed, [*needed, "price"], ["source_file", "line_no"])
         .dropna(subset=needed)
@@ -62,9 +69,9 @@ def _with_tariff(feed: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> PipelineModel:
-    one_hot = CountVectorizer(inputCol="tariff", outputCol="features")
+    one_hot = HashingTF(inputCol="tariff", outputCol="features", numFeatures=_FEATURE_SLOTS)
     # Huber's loss, because the median of a rare tariff may be a mistyped price after all.
-    regression = LinearRegression(loss="huber", weightCol="sales", regParam=1e-6, maxIter=30)
+    regression = LinearRegression(loss="huber", weightCol="sales", regParam=1e-6, **UNTIL_CONVERGED)
     return Pipeline(stages=[one_hot, regression]).fit(examples)
 
 

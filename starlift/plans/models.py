@@ -10,7 +10,7 @@ from starlift.models import attendance, bookings, duplicates, effects, forecast,
 from starlift.reports.star import Star
 from starlift.schemas import FACTS
 from starlift.sources.store import TableStore
-from starlift.sources.tables import read_feed, read_table
+from starlift.sources.tables import no_rows, read_feed, read_table
 from starlift.workspace import Scratch
 
 # Models learn from the showings before this day and are measured on the rest.
@@ -84,7 +84,10 @@ def recommend_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.read(spark, data_dir)
     store = TableStore.fresh(spark, "bookings")
     with Scratch(spark) as scratch:
-        theaters = segments.with_segments(scratch.keep(segments.weekly_patterns(star)))
-        store.replace(suggestions=bookings.suggest_titles(star, theaters, scratch))
+        runs = scratch.keep(bookings.title_runs(star))
+        if runs.isEmpty():
+            store.replace(suggestions=no_rows(spark, bookings.SUGGESTIONS))
+        else:
+            store.replace(suggestions=bookings.suggest_titles(runs, scratch))
     names = star.dimensions["dim_theater"].select("theater_id", "theater", "city")
     return names.join(store.read("suggestions"), "theater_id")

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starlift.models import attendance, forecast, prices
+from starlift.models import attendance, bookings, forecast, prices
 from starlift.operators.components import connected_components
 from starlift.plans import models, quality, reports
 from starlift.plans.sql import statement
@@ -20,6 +20,7 @@ from starlift.reports.star import Star
 from starlift.sources.tables import read_table
 from starlift.workspace import Scratch
 from tests.support import model
+from tests.support.columns import check_columns
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples_of
 from tests.support.rows import delivery, fact, film, frame, sale, theater, write_star
 
@@ -127,6 +128,11 @@ def test_effects_settle_when_theaters_share_few_titles(spark, tmp_path):
     check_effects(models.film_theater_effects(spark, data_dir).toPandas())
 
 
+def check_converged(store):
+    *_, (_, before), (_, last) = tuples_of(store.read("fitting"), "step", "loss")
+    assert before - last < 1e-6 * last
+
+
 def test_predicted_tickets_beat_the_baseline(spark, medium_data, store):
     star = Star.read(spark, medium_data)
     held_out = star.showings("seats", "show_date").where(F.col("show_date") >= HOLDOUT)
@@ -136,6 +142,7 @@ def test_predicted_tickets_beat_the_baseline(spark, medium_data, store):
     assert rows.predicted_tickets.between(0, rows.seats).all()
     assert error <= 0.75 * (rows.baseline_tickets - rows.tickets).abs().mean()
     assert store.read("evaluation").first().predicted_error == pytest.approx(error)
+    check_converged(store)
 
 
 def test_predictions_ignore_held_out_outcomes(spark, small_data, store):
@@ -155,7 +162,8 @@ def test_goal_chances_discriminate_and_are_calibrated(spark, medium_data, store)
     area = (rows.goal_chance.rank()[rows.goal_met].sum() - met * (met + 1) / 2) / (met * missed)
     assert area >= 0.8
     assert abs(rows.goal_chance.mean() - rows.goal_met.mean()) <= 0.1
-    assert store.read("evaluation").first().area_under_roc == pytest.approx(area, abs=0.005)
+    assert store.read("evaluation").first().area_under_roc == pytest.approx(area)
+    check_converged(store)
 
 
 @pytest.mark.parametrize("job", [models.predict_showing_tickets, models.predict_occupancy_goal])
@@ -294,6 +302,28 @@ def test_suggestions_follow_what_sells_at_similar_theaters(spark, tmp_path):
     assert choices == [(1, 1, "Hit"), (1, 2, "Flop")]
 
 
+def test_learned_taste_beats_popularity_and_decides_the_suggestions(spark, tmp_path):
+    """Odd theaters fill their rooms with odd titles and even ones with even titles."""
+    facts = [
+        fact(0, tickets=80 if (place + title) % 2 == 0 else 20, theater_id=place, film_id=title)
+        for place in range(1, 17)
+        for title in range(1, 31)
+        if title not in (place, place + 1)
+    ] * 20
+    data_dir = write_star(
+        tmp_path,
+        facts,
+        dim_film=[film(title, str(title)) for title in range(1, 31)],
+        dim_theater=[theater(place, f"Cine {place}") for place in range(1, 17)],
+    )
+    first_choices = models.recommend_bookings(spark, data_dir).where("choice_no = 1")
+    assert tuples_of(first_choices, "theater_id", "title") == [(n, str(n)) for n in range(1, 17)]
+    with Scratch(spark) as scratch:
+        runs = scratch.keep(bookings.title_runs(Star.read(spark, data_dir)))
+        errors = bookings.held_out_errors(runs, scratch).first()
+    assert errors.pairs > 30 and errors.taste_error < 0.6 * errors.popularity_error
+
+
 def exact_rows(name, data_dir):
     return sorted(tuple(row.values()) for row in run_sql(statement(name), data_dir))
 
@@ -329,3 +359,24 @@ def test_occupancy_quantiles_are_within_a_percent_of_rank(spark, data_dir):
             low = max(math.floor((share - 0.01) * count), 1)
             high = min(math.ceil((share + 0.01) * count), count)
             assert exact[city, kind][low - 1] <= estimate <= exact[city, kind][high - 1]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.film_duplicate_groups,
+        models.film_theater_effects,
+        models.forecast_city_demand,
+        models.impute_ticket_price,
+        models.predict_occupancy_goal,
+        models.predict_showing_tickets,
+        models.recommend_bookings,
+        models.theater_segments,
+        quality.approx_feed_profile,
+        reports.approx_occupancy_quantiles,
+        reports.approx_titles_shown,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_columns_and_types_even_without_rows(spark, empty_data, job):
+    check_columns(job, job(spark, empty_data))
