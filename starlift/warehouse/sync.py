@@ -268,7 +268,10 @@ class _Sync:
                 rows_loaded=~late,
                 late_loaded=late,
             ),
-            *(_counts(members[kind], **{name: F.col("is_new")}) for name, kind in _ADDED.items()),
+            *(
+                _counts(members[kind].where("is_new"), **{name: F.lit(True)})
+                for name, kind in _ADDED.items()
+            ),
         ]
         marks = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), counts)
         return (

@@ -176,3 +176,11 @@ def test_films_match_by_their_decomposed_titles_in_any_script(spark, store):
     warehouse = Warehouse.reset(store)
     load_dimension(warehouse, FILM, frame(spark, "wide_sales", feed))
     assert tuples_of(warehouse.table("dim_film"), "title") == [("\u05e9\u05c1",), ("\uf900",)]
+
+
+def test_the_audit_has_rows_only_for_the_deliveries_of_its_sync(store, tmp_path):
+    warehouse = Warehouse.adopt(store, write_star(tmp_path / "star", [fact(1)]))
+    waiting = sale(zona=None, nombre_teatro="Cine Nuevo")
+    sync(warehouse, *delivery("a.csv", waiting, sale(zona=None)), in_order=True)
+    sync(warehouse, *delivery("b.csv", sale()), in_order=True)
+    assert tuples_of(store.read(DELIVERY_AUDIT), "source_file") == [("a.csv",), ("b.csv",)]
