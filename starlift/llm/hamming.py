@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlift.operators.joins import compacted
+
 BITS = 64
 
 # Shuffling one probe costs about as much as verifying this many candidates.
@@ -99,7 +101,7 @@ def spanning_links(
     )
     found = probes.join(buckets.hint("merge"), ["key", "slice"])
     found = found.select(own, verified.alias("neighbors")).where(F.size("neighbors") > 0)
-    return found.mapInArrow(_forest, "left bigint, right bigint")
+    return compacted(found).mapInArrow(_forest, "left bigint, right bigint")
 
 
 def group_correlated_bits(correlations: np.ndarray, partitions: int) -> list[list[int]]:
@@ -181,7 +183,8 @@ def _probes(
         for bits, thresholds in zip(index.partitions, allocate_thresholds(costs, distance)):
             for away in range(min(thresholds.max(initial=-1), len(bits)) + 1):
                 askers, flips = prints[thresholds >= away], _flips(bits, away)
-                for some in np.array_split(askers, askers.size * flips.size // _PROBES_PER_BATCH + 1):
+                parts = askers.size * flips.size // _PROBES_PER_BATCH + 1
+                for some in np.array_split(askers, parts):
                     keys = ((some & _mask(bits))[:, None] ^ flips).ravel()
                     yield pa.record_batch({"fingerprint": some.repeat(flips.size), "key": keys})
 

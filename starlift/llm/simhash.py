@@ -15,7 +15,7 @@ from starlift.llm.hamming import spanning_links
 from starlift.llm.rows import kept_rows, locator, seniority, spread, stored
 from starlift.llm.words import Words, per_text, places
 from starlift.operators.components import connected_components
-from starlift.operators.joins import lookup
+from starlift.operators.joins import compacted, lookup
 from starlift.workspace import Scratch, materialized
 
 HASH_SEED = 42
@@ -50,17 +50,16 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         # Copies become one row here, so the search never sees a large group of them.
         distinct = prints.groupBy("fingerprint").agg(F.min(own).alias("keeper"), F.count("*"))
-        distinct = scratch.keep(distinct.toDF("fingerprint", "keeper", "copies"))
-        components = connected_components(spanning_links(distinct, max_distance), scratch)
+        distinct = scratch.keep(compacted(distinct.toDF("fingerprint", "keeper", "copies")))
+        # Written first, so that no task needs two Python workers at once.
+        links = scratch.keep(spanning_links(distinct, max_distance))
+        components = connected_components(links, scratch)
         nodes = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-        grouped = scratch.keep(
-            nodes.where(F.isnotnull("component") | (F.col("copies") > 1)).withColumn(
-                "component", F.coalesce("component", "fingerprint")
-            )
-        )
+        grouped = compacted(nodes.where(F.isnotnull("component") | (F.col("copies") > 1)))
+        grouped = scratch.keep(grouped.withColumn("component", F.nvl("component", "fingerprint")))
         lowest = grouped.groupBy("component").agg(F.min("keeper").alias("keeper"))
         keepers = lookup(grouped.select("fingerprint", "component"), lowest, ["component"])
-        keepers = materialized(keepers.drop("component"), "keepers")
+        keepers = materialized(compacted(keepers.drop("component")), "keepers")
 
     keeper = F.coalesce("keeper", own)
     return lookup(prints, keepers, ["fingerprint"]).select(

@@ -23,7 +23,8 @@ from starlift.llm.words import Words, in_chunks, places
 ID_BYTES = 4
 
 _CACHE = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 64 << 20
+_CACHE_PARTS = 1000
 # The cache is searched once per chunk, so chunks are larger here than elsewhere.
 _CHUNK_BYTES = 6 << 20
 _TEXTS_PER_CALL = 4096
@@ -100,8 +101,8 @@ def _cached(encoder: SimpleNamespace, words: pa.Array) -> pa.Array:
     new = words.filter(pc.invert(pc.is_in(words, known["word"].combine_chunks())))
     learned = pa.table([new, _encoded(encoder.tokenizer, new)], schema=_CACHE)
     asked = pa.concat_tables([known, learned]).combine_chunks()
-    full = encoder.cache.nbytes > _CACHE_BYTES
-    encoder.cache = asked if full else pa.concat_tables([encoder.cache, learned]).combine_chunks()
+    full = encoder.cache.nbytes > _CACHE_BYTES or encoder.cache["word"].num_chunks > _CACHE_PARTS
+    encoder.cache = asked if full else pa.concat_tables([encoder.cache, learned])
     return asked["ids"].combine_chunks().take(pc.index_in(words, asked["word"].combine_chunks()))
 
 

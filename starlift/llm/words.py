@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Texts are worked on in chunks of about this size, which bounds the memory of a task.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -76,6 +78,8 @@ def in_chunks(
     for batch in batches:
         for rows in _chunks(batch["text"], size):
             yield batch[rows]
+    # An idle worker would otherwise hold on to its peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
@@ -87,16 +91,20 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     return F.arrow_udf(over_chunks, returns)(F.col("text").cast("string"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few chunks at a time, which saves memory on both sides."""
+    spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have Spark hand texts to Python a few chunks at a time, for jobs that need the memory."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, 2 * CHUNK_BYTES)
+    """`use_small_batches` for the jobs that run in a block."""
+    before = spark.conf.get(_BATCH_BYTES)
+    use_small_batches(spark)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(_BATCH_BYTES, before)
 
 
 def _chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
