@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return those documents' own columns, whatever further ones they have and however those
 are named. Texts are always read whole, and an empty table gives an empty table.
+
+The stages that run Python set the session's Arrow batches to a few megabytes.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from starlift.llm.jobs import packing_manifest, read_documents
 from starlift.llm.mixing import plan_mixture
 from starlift.llm.quality_classifier import QualityClassifier
 from starlift.llm.simhash import drop_near_duplicates
+from starlift.llm.words import use_small_batches
 from starlift.workspace import fresh_folder, written
 
 
@@ -22,6 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Only the text counts, so repeated rows share their fate and other columns may be null.
     """
+    use_small_batches(spark)
     return QualityClassifier.fit(docs).keep_good(docs)
 
 
@@ -38,6 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The smallest id stays and null ids come last. Of repeated rows one stays.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -55,6 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end token. Repeated rows are each packed, and ids may be null.
     """
+    use_small_batches(spark)
     return packing_manifest(docs)
 
 
