@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from starlift.llm.expressions import SPACE, whole_text
 from starlift.llm.rows import kept_rows, locator, parquet_path, seniority, sieved, stored
-from starlift.operators.joins import lookup
+from starlift.operators.joins import compacted, lookup
 from starlift.workspace import Scratch, fresh_folder, materialized
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -29,6 +29,8 @@ _STATE_SETTINGS = {
     # All state partitions of an executor share one memory budget.
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every state partition reserves megabytes of disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -77,7 +79,7 @@ class DedupStream:
         if ledger.isEmpty():
             return _decisions(ledger.withColumns({"keeper": seniority(), "copies": F.lit(1)}))
         repeated = materialized(self.state().where(F.col("copies") > 1), "repeated")
-        grouped = materialized(lookup(ledger, repeated, ["digest"]), "copies")
+        grouped = materialized(compacted(lookup(ledger, repeated, ["digest"])), "copies")
         collisions = self._check_hits(grouped)
         if not collisions.isEmpty():
             grouped = self._regrouped_by_text(grouped, collisions)
@@ -122,9 +124,9 @@ class DedupStream:
         hits = grouped.select("locator", "digest", F.col("keeper.locator").alias("original"))
         hits = hits.where(F.col("locator") != F.col("original"))
         with Scratch(self._spark) as scratch:
-            hits = scratch.keep(hits.join(checked.parquet(path), "locator", "left_anti"))
+            hits = scratch.keep(compacted(hits.join(checked.parquet(path), "locator", "left_anti")))
             wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
-            texts = scratch.keep(self._texts(wanted.distinct()))
+            texts = scratch.keep(compacted(self._texts(wanted.distinct())))
             pairs = lookup(
                 hits.join(texts, "locator", "left"),
                 texts.toDF("original", "original_text"),

@@ -1,14 +1,13 @@
 import re
 from collections import defaultdict
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from starlift.llm import jobs
 from starlift.llm.exact_dedup import DedupStream, drop_exact_duplicates, exact_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.compare import assert_same_rows, run_sql, tuples_of
 
 
 def grouped_by_hand(rows):
@@ -29,10 +28,7 @@ def test_odd_rows_are_grouped_as_by_hand(spark):
 
 
 def test_the_job_equals_its_sql(spark, small_data):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{small_data}/documents.parquet'")
-        result = database.sql(jobs.EXACT_DUPLICATES_SQL)
-        expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
+    expected = run_sql(jobs.EXACT_DUPLICATES_SQL, small_data)
     assert_same_rows(jobs.exact_duplicates(spark, small_data), expected)
 
 
