@@ -137,24 +137,49 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    n_windows = F.size(words) - (WINDOW_WORDS - 1)
-    starts = F.sequence(F.lit(1), n_windows)
+    """Windows are compared word for word, but only those whose hashes are equal."""
 
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
+        text = F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " ")
+        return F.struct(text.alias("key"), start.alias("start"))
 
-    def repeated_starts(ordered: Column) -> Column:
+    def covered(starts: Column) -> Column:
+        gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
+        return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(WINDOW_WORDS))))
+
+    def counted(hashes: Column) -> Column:
+        hashed = F.transform(hashes, lambda key, at: F.struct(key.alias("key"), at.alias("start")))
+        repeated = _starts_with_twins(F.transform(_starts_with_twins(hashed), window))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(repeated, covered))
+
+    return let(_window_hashes(words), counted)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, from those of its halves, and theirs likewise down to single words."""
+
+    def of_width(width: int) -> Column:
+        if width == 1:
+            return F.transform(words, lambda word: F.xxhash64(word))
+
+        def joined(halves: Column) -> Column:
+            shift = width // 2
+            return F.transform(halves, lambda one, at: F.xxhash64(one, F.get(halves, at + shift)))
+
+        return let(of_width(width - width // 2), joined)
+
+    n_windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
+    return F.slice(of_width(WINDOW_WORDS), 1, n_windows)
+
+
+def _starts_with_twins(windows: Column) -> Column:
+    """In order, each `start` whose `key` another window has too."""
+
+    def among(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            return own.text.isin(F.get(ordered, at - 1).text, F.get(ordered, at + 1).text)
+            return (own.key == F.get(ordered, at - 1).key) | (own.key == F.get(ordered, at + 1).key)
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 
-    def covered(found: Column) -> Column:
-        gaps = F.transform(found, lambda start, at: F.get(found, at + 1) - start)
-        return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(WINDOW_WORDS))))
-
-    windows = F.transform(starts, lambda at: F.struct(window(at).alias("text"), at.alias("start")))
-    exact = let(let(F.sort_array(windows), repeated_starts), covered)
-    # Windows whose hashes all differ cannot repeat, which spares most texts the sort.
-    hashes = F.array_distinct(F.transform(starts, lambda at: F.xxhash64(window(at))))
-    return F.when(n_windows < 2, 0).when(F.size(hashes) == n_windows, 0).otherwise(exact)
+    return let(F.sort_array(windows), among)
