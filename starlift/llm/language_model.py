@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starlift.llm.count_filter import EXACT, TAG_BITS, CountFilter, ShardedFilter, sorted_lookup
 from starlift.llm.rows import spread
-from starlift.llm.words import CHUNK_BYTES, Words, hashes_of, in_chunks, scrambled, small_batches
+from starlift.llm.words import CHUNK_BYTES, Words, hashes_of, in_chunks, scrambled, sparingly
 from starlift.workspace import Scratch, materialized
 
 # What a key counts. `_OWN` is a token's count, or the repeats of a longer n-gram.
@@ -122,7 +122,7 @@ class LanguageModel:
         seen = texts.mapInArrow(partial(_ngrams, order), "history bigint, ending bigint, n bigint")
         counted = seen.groupBy("history", "ending").agg(F.sum("n").alias("n"))
         is_token = F.pmod("key", 1 << TAG_BITS) == EXACT
-        with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
+        with Scratch(docs.sparkSession) as scratch, sparingly(docs.sparkSession):
             entries = scratch.keep(_entries(counted))
             sizes = entries.where(is_token).agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
             return cls(order, *sizes, ShardedFilter.build(entries, shard_bytes))
@@ -143,7 +143,7 @@ class LanguageModel:
         if self.counts.size <= max_broadcast_bytes:
             shared = docs.sparkSession.sparkContext.broadcast(vars(self.counts.load()))
             scores = docs.mapInArrow(partial(_scored_in_place, scorer, shared), _SCORES)
-            with small_batches(docs.sparkSession):
+            with sparingly(docs.sparkSession):
                 scores = materialized(scores, "scores")
             shared.destroy()
             return scores

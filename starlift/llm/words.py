@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 2 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -97,14 +98,16 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """`use_small_batches` for the jobs that run in a block."""
-    before = spark.conf.get(_BATCH_BYTES)
+def sparingly(spark: SparkSession) -> Iterator[None]:
+    """Within the block, `use_small_batches` and drop a job's shuffle files as soon as it ends."""
+    before = {name: spark.conf.get(name) for name in (_BATCH_BYTES, _SHUFFLE_CLEANUP)}
     use_small_batches(spark)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_BYTES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
