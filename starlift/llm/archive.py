@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlift.llm.rows import sieved
 from starlift.llm.warc import RECORD, as_revisits, field
 from starlift.operators.joins import lookup
 from starlift.workspace import materialized
@@ -34,18 +35,12 @@ class Archive:
         parts count as empty, repeated records are all kept, and further columns are ignored. An
         archive that was left unfinished cannot be read.
         """
-        spark = records.sparkSession
-        records = records.select(*(F.coalesce(name, F.lit(b"")).alias(name) for name in RECORD))
-        records = records.withColumn("address", _address())
-        headers = records.withColumn("payload_bytes", F.octet_length("payload")).drop("payload")
-        headers.write.parquet(f"{folder}/headers", compression="zstd")
+        spark, records = records.sparkSession, _addressed(records)
+        _headers(records).write.parquet(f"{folder}/headers", compression="zstd")
 
         # With as many buckets as shuffle partitions, each bucket is written by a single task.
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        contents = F.collect_set("payload")
-        collision = F.raise_error(F.lit("Different payloads have the same SHA-256"))
-        payload = F.when(F.size(contents) == 1, contents[0]).otherwise(collision)
-        writer = records.groupBy("address").agg(payload.alias("payload")).write
+        writer = _distinct_payloads(records).write
         with _passing_table(spark) as table:
             writer.bucketBy(buckets, "address").saveAsTable(
                 table, "parquet", path=f"{folder}/payloads", compression="zstd"
@@ -53,6 +48,26 @@ class Archive:
         spark.range(buckets, buckets + 1, 1, 1).toDF("buckets").write.parquet(f"{folder}/layout")
         return cls(spark, folder)
 
+    def add(self, records: DataFrame) -> None:
+        """Store further `records` as `create` does, but only those payloads that are new.
+
+        A payload whose address is known is compared with the stored one. Payloads are written
+        first, so a job that is cut short leaves no header without its payload. There must be only
+        one writer at a time.
+        """
+        records = _addressed(records)
+        headers = materialized(_headers(records), "headers")
+        known = sieved(self.payloads(), headers, "address").toDF("address", "stored")
+        offered = _distinct_payloads(records).join(known, "address", "left")
+        is_new = (
+            F.when(F.isnull("stored"), True)
+            .when(F.col("stored") == F.col("payload"), False)
+            .otherwise(_collision())
+        )
+        with self._payload_table() as table:
+            offered.where(is_new).drop("stored").write.insertInto(table)
+        headers.write.parquet(f"{self._folder}/headers", "append", compression="zstd")
+
     def headers(self) -> DataFrame:
         """Each record's `warc_header`, `http_header`, `address` and `payload_bytes`."""
         schema = "warc_header binary, http_header binary, address string, payload_bytes int"
@@ -60,13 +75,7 @@ class Archive:
 
     def payloads(self) -> DataFrame:
         """Each `address` with its `payload`."""
-        layout = self._spark.read.schema("buckets bigint").parquet(f"{self._folder}/layout").first()
-        location = f"{self._folder}/payloads".replace("\\", "\\\\").replace("'", "\\'")
-        with _passing_table(self._spark) as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} (address string, payload binary) USING parquet "
-                f"CLUSTERED BY (address) INTO {layout.buckets} BUCKETS LOCATION '{location}'"
-            )
+        with self._payload_table() as table:
             return self._spark.table(table)
 
     def records(self, *, revisit_from: int | None = None) -> DataFrame:
@@ -96,11 +105,42 @@ class Archive:
         needed = payloads.join(later.select("address").distinct(), "address", "left_semi")
         return result.union(_verified(lookup(later, needed, ["address"])))
 
+    @contextmanager
+    def _payload_table(self) -> Iterator[str]:
+        layout = self._spark.read.schema("buckets bigint").parquet(f"{self._folder}/layout").first()
+        location = f"{self._folder}/payloads".replace("\\", "\\\\").replace("'", "\\'")
+        with _passing_table(self._spark) as table:
+            self._spark.sql(
+                f"CREATE TABLE {table} (address string, payload binary) "
+                "USING parquet OPTIONS (compression 'zstd') "
+                f"CLUSTERED BY (address) INTO {layout.buckets} BUCKETS LOCATION '{location}'"
+            )
+            yield table
+
 
 def _address() -> Column:
     return F.sha2("payload", 256)
 
 
+def _collision() -> Column:
+    return F.raise_error(F.lit("Different payloads have the same SHA-256"))
+
+
+def _addressed(records: DataFrame) -> DataFrame:
+    parts = (F.coalesce(name, F.lit(b"")).alias(name) for name in RECORD)
+    return records.select(*parts).withColumn("address", _address())
+
+
+def _headers(addressed: DataFrame) -> DataFrame:
+    return addressed.withColumn("payload_bytes", F.octet_length("payload")).drop("payload")
+
+
+def _distinct_payloads(addressed: DataFrame) -> DataFrame:
+    contents = F.collect_set("payload")
+    payload = F.when(F.size(contents) == 1, contents[0]).otherwise(_collision())
+    return addressed.groupBy("address").agg(payload.alias("payload"))
+
+
 def _capture() -> Column:
     """Describes a record, and sorts first for the one that others revisit."""
     page_id = field("Page-ID").try_cast("long")

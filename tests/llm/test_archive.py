@@ -68,6 +68,18 @@ def test_records_come_back_byte_for_byte_from_payloads_stored_once(spark, archiv
     assert not spark.catalog.listTables(pattern="payloads_*")
 
 
+def test_a_later_crawl_adds_only_its_new_payloads(spark, tmp_path, no_broadcast):
+    first, later = (
+        warc.response_records(pages_frame(spark, rows), datetime(2024, month, 1))
+        for month, rows in ((5, PAGES[:3]), (6, PAGES[1:6] + PAGES[7:12]))
+    )
+    archive = Archive.create(first, str(tmp_path / "archive"))
+    archive.add(later)
+    archive.add(later.limit(0))
+    assert archive.payloads().count() == 5
+    assert tuples_of(archive.records()) == tuples_of(first.union(later))
+
+
 def test_small_payloads_are_not_revisited(archive):
     kinds = archive.records(revisit_from=4).select(warc.field("Page-ID"), warc.field("WARC-Type"))
     assert sorted(page for page, kind in kinds.collect() if kind == "revisit") == ["", "3"]
@@ -103,3 +115,6 @@ def test_an_altered_payload_is_noticed(spark, tmp_path):
     file.with_name(f".{file.name}.crc").unlink()
     with pytest.raises(Exception, match="Missing or altered payload"):
         archive.records().collect()
+    with pytest.raises(Exception, match="same SHA-256"):
+        archive.add(records)
+    assert archive.headers().count() == 1
