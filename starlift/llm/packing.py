@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlift.llm.rows import with_total_before
+from starlift.llm.rows import locator, with_total_before
 from starlift.workspace import materialized
 
 _SLOT_COLUMNS = ("slot_length", "first_rank", "ranks", "each", "first_sequence", "first_offset")
@@ -40,8 +40,10 @@ def pack(pieces: DataFrame, *, capacity: int = 4096, seed: int = 0) -> DataFrame
     slots = pieces.sparkSession.createDataFrame(_slots(histogram, capacity))
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece").alias("draw")
-    boxed = pieces.select(F.struct("*").alias("piece"), "length", draw)
-    ranked = with_total_before(boxed, ["length"], ["draw"], F.lit(1))
+    # Pieces that share an id must not trade places when a task is tried again.
+    tie_breaker = F.xxhash64(locator(pieces)).alias("tie_breaker")
+    boxed = pieces.select(F.struct("*").alias("piece"), "length", draw, tie_breaker)
+    ranked = with_total_before(boxed, ["length"], ["draw", "tie_breaker"], F.lit(1))
     rank = F.col("before") - F.col("first_rank")
     in_slots = (F.col("length") == F.col("slot_length")) & (rank >= 0) & (rank < F.col("ranks"))
     return ranked.join(F.broadcast(slots), in_slots).select(

@@ -90,6 +90,18 @@ def test_packing_is_tight_and_does_not_depend_on_partitions(spark):
     assert_same_rows(pack(pieces.repartition(3)), placed)
 
 
+def test_pieces_that_share_an_id_keep_their_places_however_they_are_read(spark):
+    session = spark.newSession()
+    # Spark reads the larger of two files first, unless they are cut into ranges.
+    padding = "repeat(sha2(string(id), 512), int(id div 10)) AS padding"
+    pieces = session.range(40, numPartitions=4)
+    pieces = pieces.selectExpr("id", padding, "7 AS doc_id", "0 AS piece", "3 AS length")
+    packed = pack(pieces, capacity=6)
+    placed = rows_of(packed.select("id", "sequence_id", "offset"))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    assert_same_rows(packed.select("id", "sequence_id", "offset"), placed)
+
+
 @pytest.mark.parametrize("length", [None, 0, 4097])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="no length from 1 to 4096"):
