@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from starlift.llm.expressions import SPACE, whole_text
-from starlift.llm.rows import kept_rows, locator, parquet_path, seniority, sieved, stored
+from starlift.llm.rows import in_files, kept_rows, locator, parquet_path, seniority, sieved, stored
 from starlift.operators.joins import compacted, lookup
 from starlift.workspace import Scratch, fresh_folder, materialized
 
@@ -145,9 +145,9 @@ class DedupStream:
         return lookup(grouped, collisions, ["digest"], "left_anti").unionByName(parted)
 
     def _texts(self, wanted: DataFrame) -> DataFrame:
-        """The normalized `text` at each `locator` that is wanted."""
+        """The normalized `text` at each `locator` that is wanted, read from just their files."""
         scan = self._spark.read.schema(self._schema).parquet(self._source)
-        likely = sieved(scan.select(locator(scan), "text"), wanted, "locator")
+        likely = sieved(in_files(scan, wanted).select(locator(scan), "text"), wanted, "locator")
         return likely.join(wanted, "locator", "left_semi").withColumn("text", normalized_text())
 
 

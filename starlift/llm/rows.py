@@ -14,6 +14,7 @@ from starlift.workspace import fresh_folder, materialized
 _BYTES_PER_SCAN_TASK = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 _SIEVE_WORDS = 1 << 18
+_FILE_GROUPS = 1 << 16
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -50,6 +51,20 @@ def locator(scan: DataFrame) -> Column:
     return F.struct(place.file_path.alias("file"), place.row_index.alias("row")).alias("locator")
 
 
+def in_files(scan: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A Parquet scan that opens hardly any file but those into which a `locator` is `wanted`.
+
+    Files are chosen in a fixed number of groups, by the hash of their paths, so the filter has a
+    bounded size however many there are.
+    """
+
+    def group(path: Column) -> Column:
+        return F.pmod(F.hash(path), _FILE_GROUPS)
+
+    groups = wanted.agg(F.collect_set(group(F.col("locator.file")))).first()[0]
+    return scan.where(group(scan.metadataColumn("_metadata").file_path).isin(groups))
+
+
 def seniority(*tie_breakers: str) -> Column:
     """Sorts first for the copy that stays: by `doc_id`, nulls last, and in the end by `locator`."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *tie_breakers, "locator")

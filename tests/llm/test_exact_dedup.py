@@ -58,5 +58,17 @@ def test_a_hit_whose_original_is_gone_fails_loudly(spark, tmp_path):
         stream.catch_up()
 
 
+def test_a_catch_up_opens_no_old_file_without_a_hit(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    stream = DedupStream(spark, str(inbox), str(tmp_path / "state"))
+    documents(spark, [(1, "unrelated")]).coalesce(1).write.parquet(str(inbox))
+    (unrelated,) = inbox.glob("*.parquet")
+    documents(spark, [(2, "same")]).coalesce(1).write.mode("append").parquet(str(inbox))
+    stream.catch_up()
+    unrelated.write_bytes(b"deliberately corrupted, so that opening it fails")
+    documents(spark, [(3, "same")]).coalesce(1).write.mode("append").parquet(str(inbox))
+    assert tuples_of(stream.catch_up(), "doc_id", "keep_id") == [(1, 1), (2, 2), (3, 2)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
