@@ -28,9 +28,10 @@ from starlift.workspace import materialized
 TAG_BITS = 2
 EXACT = 0
 
-# All bits of an insertion lie in one 64-bit block. About one probe in 250 is a false positive.
+# An insertion sets six bits of one 64-bit block. About one probe in 250 is a false positive.
 _BITS_PER_INSERTION = 16
-_BITS_SET = 6
+_SINGLE_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_BIT_PAIRS = (_SINGLE_BITS[:, None] | _SINGLE_BITS).ravel()
 _EXACT_ENTRY_BYTES = 16
 _LEVELS = 63
 _LEVEL_SALTS = scrambled(np.arange(1, _LEVELS + 1, dtype=np.uint64))
@@ -67,11 +68,14 @@ class CountFilter:
         exact, counts = _is_exact(keys), np.zeros(len(keys))
         counts[exact] = sorted_lookup(self.exact_keys, self.exact_counts, keys[exact])
         present = np.flatnonzero(~exact)
-        for salt, estimate in zip(_LEVEL_SALTS, _ESTIMATES[1:]):
-            at, bits = _positions(keys[present], salt, *self.blocks.shape)
-            present = present[self.blocks.ravel()[at] & bits == bits]
-            if not present.size:
+        keys = keys[present]
+        first = _first_blocks(keys, *self.blocks.shape)
+        for level, estimate in enumerate(_ESTIMATES[1:]):
+            bits = _bits(keys, level)
+            found = np.flatnonzero(self.blocks.ravel()[level:].take(first) & bits == bits)
+            if not found.size:
                 break
+            present, keys, first = present.take(found), keys.take(found), first.take(found)
             counts[present] = estimate
         return counts
 
@@ -122,10 +126,13 @@ class ShardedFilter:
 
 def sorted_lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key among sorted `keys`, 0 for one that is absent."""
-    if not len(keys):
-        return np.zeros(len(wanted))
-    at = np.searchsorted(keys, wanted) % len(keys)
-    return np.where(keys[at] == wanted, values[at], 0)
+    found = np.zeros(len(wanted))
+    if len(keys):
+        # In order, each search mostly retraces the one before and stays in the processor's cache.
+        order = wanted.argsort()
+        at = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
+        found[order] = np.where(keys[at] == wanted[order], values[at], 0)
+    return found
 
 
 def _shard_of_key(n_shards: int) -> Column:
@@ -136,25 +143,27 @@ def _is_exact(keys: np.ndarray) -> np.ndarray:
     return keys & np.uint64((1 << TAG_BITS) - 1) == EXACT
 
 
-def _positions(
-    keys: np.ndarray, salt: np.uint64, n_shards: int, n_blocks: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The block of each key at one level, and its bits there."""
-    hashes = scrambled(keys + salt)
-    bits = np.zeros_like(hashes)
-    for shift in range(0, 6 * _BITS_SET, 6):
-        bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
+def _first_blocks(keys: np.ndarray, n_shards: int, n_blocks: int) -> np.ndarray:
+    """The block of each key's first level. The others follow it, so probing them is cheap."""
     shard = (keys >> np.uint64(TAG_BITS)).view(np.int64) % n_shards
-    return shard * n_blocks + (hashes >> np.uint64(6 * _BITS_SET)).view(np.int64) % n_blocks, bits
+    within = (scrambled(keys) >> np.uint64(32)) * np.uint64(n_blocks - _LEVELS) >> np.uint64(32)
+    return shard * n_blocks + within.view(np.int64)
+
+
+def _bits(keys: np.ndarray, level: int) -> np.ndarray:
+    """The bits that each key sets in its block of one level."""
+    hashes, last = scrambled(keys + _LEVEL_SALTS[level]).view(np.int64), len(_BIT_PAIRS) - 1
+    one, two, three = (_BIT_PAIRS.take(hashes >> shift & last) for shift in (0, 16, 32))
+    return one | two | three
 
 
 def _filled_shard(n_blocks: int, number: pa.Table, entries: pa.Table) -> pa.Table:
     keys, counts = (entries[name].to_numpy().view(np.uint64) for name in ("key", "count"))
-    exact, blocks = _is_exact(keys), np.zeros(n_blocks, np.uint64)
-    rising = np.flatnonzero(~exact)
-    for level, salt in enumerate(_LEVEL_SALTS):
+    exact, blocks = _is_exact(keys), np.zeros(n_blocks + _LEVELS, np.uint64)
+    rising, first = np.flatnonzero(~exact), _first_blocks(keys, 1, len(blocks))
+    for level in range(_LEVELS):
         rising = rising[counts[rising] >= 1 << level]
-        np.bitwise_or.at(blocks, *_positions(keys[rising], salt, 1, n_blocks))
+        np.bitwise_or.at(blocks, first[rising] + level, _bits(keys[rising], level))
     arrays = {"blocks": blocks, "exact_keys": keys[exact], "exact_counts": counts[exact]}
     cells = {name: [array.tobytes()] for name, array in arrays.items()}
     return pa.table({"shard": number["shard"], **cells})

@@ -89,8 +89,7 @@ class _Scorer:
             # An n-gram is no more frequent than its parts, which rules out most false positives.
             own = np.minimum(own, repeats)
             possible = np.flatnonzero(own)
-            codes, grams = pd.factorize(grams[possible])
-            own[possible] = np.minimum(own[possible], counts(_tagged(grams, _OWN))[codes])
+            own[possible] = np.minimum(own[possible], counts(_tagged(grams[possible], _OWN)))
             chance = (own + successors * chance) / (repeats + successors)
         return pa.record_batch(
             {
@@ -119,7 +118,7 @@ class LanguageModel:
         A null or empty text adds an end mark. Without any row, every token has probability 1.
         """
         texts = spread(docs.select(F.col("text").cast("string")))
-        seen = texts.mapInArrow(partial(_ngrams, order), "history bigint, ending bigint, n bigint")
+        seen = texts.mapInArrow(partial(_ngrams, order), "history bigint, ending int, n bigint")
         counted = seen.groupBy("history", "ending").agg(F.sum("n").alias("n"))
         is_token = F.pmod("key", 1 << TAG_BITS) == EXACT
         with Scratch(docs.sparkSession) as scratch, sparingly(docs.sparkSession):
@@ -167,11 +166,13 @@ def _ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     names = ["history", "ending", "n"]
     for chunk in in_chunks(batches):
         tokens = _Tokens.of(chunk["text"])
-        singles = tokens.distinct.view(np.int64)
-        yield pa.record_batch([singles, np.zeros_like(singles), np.bincount(tokens.codes)], names)
+        singles, counts = tokens.distinct.view(np.int64), np.bincount(tokens.codes)
+        yield pa.record_batch([singles, np.zeros(len(singles), np.int32), counts], names)
         for histories, grams in tokens.ngrams(order):
             # In runs, the histories all but vanish when the shuffle is compressed.
-            pairs = np.array([histories, histories ^ grams]).view(np.int64)[:, histories.argsort()]
+            runs = histories.argsort()
+            endings = ((histories ^ grams) >> np.uint64(TAG_BITS)).astype(np.int32)
+            pairs = histories.view(np.int64).take(runs), endings.take(runs)
             yield pa.record_batch([*pairs, np.ones(len(grams), np.int64)], names)
 
 
@@ -187,7 +188,8 @@ def _entries(counted: DataFrame) -> DataFrame:
         return rows.select(F.inline(F.array(*pairs))).where(F.col("count") > 0)
 
     of_grams = {EXACT: F.when(single, n), _OWN: F.when(single, n).otherwise(n - 1)}
-    grams = tagged(counted.where(single | (n > 1)), history.bitwiseXOR(F.col("ending")), of_grams)
+    ending = F.shiftleft(F.col("ending").bitwiseAND(0xFFFF_FFFF), TAG_BITS)
+    grams = tagged(counted.where(single | (n > 1)), history.bitwiseXOR(ending), of_grams)
     # Both parts read the same shuffle, as long as no filter of theirs can be pushed below it.
     sums = counted.groupBy(history).agg(
         F.sum(F.when(~single, n - 1)).alias("repeats"), F.count_if(~single).alias("successors")
