@@ -3,7 +3,7 @@
 A source's weight is its share of the tokens raised to an exponent, normalized. Exponent 1 keeps the
 corpus as it is, and 0 makes all sources equal. Each source is cut into blocks, and passes over them
 in a new order in every epoch until its part of the budget is spent. Only built-in functions run,
-and no text is shuffled before the documents themselves are asked for.
+and no text is shuffled unless there are too many sources to broadcast a row for each.
 """
 
 from __future__ import annotations
@@ -25,6 +25,35 @@ _SEARCHES = 3
 _TOLERANCE = 1e-9
 
 
+@dataclass(frozen=True)
+class BlockOrder:
+    """The order in which a source is read, from `source`, `source_tokens`, `doc_id` and `epoch`."""
+
+    block_tokens: int
+    seed: int
+
+    @property
+    def draw(self) -> Column:
+        """Decides a document's block and its place there."""
+        return F.xxhash64(F.lit(self.seed), "source", "doc_id")
+
+    @property
+    def key(self) -> Column:
+        """A document's `source` and `block`. As a struct, it joins even for a null source."""
+        blocks = F.ceil(F.col("source_tokens") / self.block_tokens)
+        return F.struct("source", F.pmod(self.draw, blocks).alias("block"))
+
+    def turn(self, key: Column) -> Column:
+        """Decides a block's place in an epoch."""
+        return F.xxhash64(F.lit(self.seed), "epoch", key)
+
+    @property
+    def place(self) -> Column:
+        """Sorts all uses of a source's documents as they are read."""
+        block = self.turn(self.key).alias("turn"), self.key.alias("key")
+        return F.struct("epoch", *block, self.draw.alias("draw"), "doc_id")
+
+
 @dataclass(frozen=True)
 class Mixture:
     """A planned mix.
@@ -38,13 +67,21 @@ class Mixture:
     exponent: float
     weights: DataFrame
     draws: DataFrame
+    order: BlockOrder
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs` with all their columns, each as often as it is drawn."""
-        uses = self.draws.groupBy("source", "doc_id").agg(F.count("*").alias("uses"))
+        """The rows that the mix was planned on, with all their columns, as often as they are drawn.
+
+        A source is read in a fixed order up to its last draw. So that one draw tells how often
+        each of its documents is used, and the texts can stay where they are.
+        """
+        sized = lookup(self.draws, self.weights.select("source", "source_tokens"), ["source"])
+        ends = sized.groupBy("source", "source_tokens").agg(F.max(self.order.place).alias("last"))
         boxed = docs.select(F.struct("*").alias("document"), "source", "doc_id")
-        drawn = lookup(boxed, materialized(compacted(uses), "uses"), ["source", "doc_id"], "inner")
-        repeated = drawn.select("document", F.explode(F.sequence(F.lit(1), "uses")))
+        drawn = lookup(boxed, materialized(compacted(ends), "ends"), ["source"], "inner")
+        drawn = drawn.withColumn("epoch", F.col("last.epoch"))
+        uses = F.col("epoch") + (self.order.place <= F.col("last")).cast("int")
+        repeated = drawn.select("document", F.explode(F.array_repeat(F.lit(0), uses)))
         return repeated.select("document.*")
 
 
@@ -80,7 +117,8 @@ def plan_mixture(
     weight = F.pow("source_tokens", found.exponent) / found.scale
     quota = F.round(weight * found.budget).cast("long")
     weights = sources.withColumns({"weight": weight, "quota": quota})
-    return Mixture(found.exponent, weights, _draws(sizes, weights, block_tokens, seed))
+    order = BlockOrder(block_tokens, seed)
+    return Mixture(found.exponent, weights, _draws(sizes, weights, order), order)
 
 
 def _bisect_exponent(
@@ -122,20 +160,16 @@ def _bisect_exponent(
     return found
 
 
-def _draws(sizes: DataFrame, weights: DataFrame, block_tokens: int, seed: int) -> DataFrame:
+def _draws(sizes: DataFrame, weights: DataFrame, order: BlockOrder) -> DataFrame:
     n_tokens, quota, source_tokens = F.col("n_tokens"), F.col("quota"), F.col("source_tokens")
-    draw = F.xxhash64(F.lit(seed), "source", "doc_id")
-    block = F.pmod(draw, F.ceil(source_tokens / block_tokens)).alias("block")
-    # As a struct, the key of a block joins even where its source is null.
-    key = F.struct("source", block)
-    members = lookup(sizes, weights, ["source"], "inner").withColumn("key", key)
+    members = lookup(sizes, weights, ["source"], "inner").withColumn("key", order.key)
 
     last_epoch = F.greatest(F.ceil(quota / source_tokens) - 1, F.lit(0)).cast("int")
     visits = (
         members.groupBy("key", "source", "source_tokens", "quota")
         .agg(F.sum(n_tokens).alias("size"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "epoch", "key"))
+        .withColumn("turn", order.turn(F.col("key")))
     )
     visits = with_total_before(visits, ["source", "epoch"], ["turn", "key"], F.col("size"))
     start = F.col("epoch") * source_tokens + F.col("before")
@@ -146,7 +180,7 @@ def _draws(sizes: DataFrame, weights: DataFrame, block_tokens: int, seed: int) -
         ((start + F.least(start + F.col("size"), quota)) / (2 * quota)).alias("position"),
     )
 
-    so_far = F.sum(n_tokens).over(Window.partitionBy("key").orderBy(draw, "doc_id"))
+    so_far = F.sum(n_tokens).over(Window.partitionBy("key").orderBy(order.draw, "doc_id"))
     return (
         members.withColumn("within", so_far - n_tokens)
         .join(visits, "key")

@@ -58,6 +58,21 @@ def test_documents_come_as_often_as_drawn_whatever_the_partitions(uneven, mixtur
     assert tuples_of(again.documents(uneven), "doc_id") == tuples_of(mixture.draws, "doc_id")
 
 
+def test_texts_are_not_shuffled(uneven, mixture, capsys):
+    mixture.documents(uneven).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_budget_that_ends_among_odd_rows_gives_just_those_drawn(spark):
+    rows = [(at or None, "w " * (at % 3), [None, "a"][at % 2]) for at in range(60)] * 2
+    docs = documents(spark, rows, clashing=True)
+    mixture = plan_mixture(docs, budget=70, block_tokens=25)
+    drawn = [row for row in tuples_of(mixture.draws, "doc_id", "source") for _ in range(2)]
+    assert 0 < len(drawn) < len(rows)
+    assert tuples_of(mixture.documents(docs), "doc_id", "source") == drawn
+
+
 def test_the_repetition_limit_stops_the_flattening(uneven):
     weights = rows_of(plan_mixture(uneven, target_entropy=1, max_epochs=2, budget=8000).weights)
     assert max(row["quota"] / row["source_tokens"] for row in weights) == 2
