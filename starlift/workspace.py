@@ -18,13 +18,14 @@ from starlift.sources.filesystem import locate, qualified
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that `spark.checkpoint.dir` names, which all executors share.
 
-    A session without that setting uses its SQL warehouse folder, which they share as well.
+    Without that setting a local session uses its SQL warehouse folder. A cluster raises instead, as
+    that folder lies on one machine by default.
     """
-    shared = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
-    )
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        shared = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     return f"{qualified(spark, shared)}/{purpose}-{uuid4().hex}"
 
 
