@@ -111,19 +111,47 @@ class ShardedFilter:
         return CountFilter.of(self.shards.toLocalIterator(), self.n_shards)
 
     def answer(self, questions: DataFrame) -> DataFrame:
-        """Add the `count` to each `asker` and `key` that has one, by sending it to its shard.
+        """The `counts` of the `keys` in each row of `Questions`, by sending it to its shard.
 
         A task holds one shard at a time and lets the questions for it stream past.
         """
-        routed = questions.withColumn("shard", _shard_of_key(self.n_shards))
         return (
-            routed.unionByName(self.shards, allowMissingColumns=True)
+            questions.unionByName(self.shards, allowMissingColumns=True)
             .repartition("shard")
-            .sortWithinPartitions("shard", F.isnotnull("key"))
-            .mapInArrow(_answers, "asker bigint, key bigint, count double")
+            .sortWithinPartitions("shard", F.isnotnull("asker"))
+            .mapInArrow(_answers, "asker bigint, shard bigint, counts array<double>")
         )
 
 
+class Questions:
+    """The distinct keys that one asker has for a `ShardedFilter`, in one row per shard.
+
+    The same keys always give the same rows, so the answers need not carry them back.
+    """
+
+    SCHEMA = "asker bigint, shard bigint, keys array<bigint>"
+
+    def __init__(self, keys: np.ndarray, n_shards: int):
+        keys = np.sort(keys)
+        self._keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        self._shards = _shards_of(self._keys, n_shards).astype(np.min_scalar_type(n_shards))
+        self._by_shard = self._shards.argsort(kind="stable")
+
+    def rows(self, asker: pa.Scalar) -> pa.Table:
+        """What `ShardedFilter.answer` takes."""
+        sizes = np.bincount(self._shards)
+        shards = np.flatnonzero(sizes)
+        offsets = np.append(0, sizes[shards].cumsum())
+        keys = pa.ListArray.from_arrays(offsets, self._keys[self._by_shard].view(np.int64))
+        return pa.table({"asker": pa.repeat(asker, len(shards)), "shard": shards, "keys": keys})
+
+    def answered(self, answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+        """`CountFilter.counts` for these keys, from the answers to all their `rows`."""
+        counts = np.empty(len(self._keys))
+        counts[self._by_shard] = answers.sort_by("shard")["counts"].combine_chunks().flatten()
+        return partial(sorted_lookup, self._keys, counts)
+
+
 def sorted_lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key among sorted `keys`, 0 for one that is absent."""
     found = np.zeros(len(wanted))
@@ -139,13 +167,17 @@ def _shard_of_key(n_shards: int) -> Column:
     return F.shiftrightunsigned("key", TAG_BITS) % n_shards
 
 
+def _shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    return (keys >> np.uint64(TAG_BITS)).view(np.int64) % n_shards
+
+
 def _is_exact(keys: np.ndarray) -> np.ndarray:
     return keys & np.uint64((1 << TAG_BITS) - 1) == EXACT
 
 
 def _first_blocks(keys: np.ndarray, n_shards: int, n_blocks: int) -> np.ndarray:
     """The block of each key's first level. The others follow it, so probing them is cheap."""
-    shard = (keys >> np.uint64(TAG_BITS)).view(np.int64) % n_shards
+    shard = _shards_of(keys, n_shards)
     within = (scrambled(keys) >> np.uint64(32)) * np.uint64(n_blocks - _LEVELS) >> np.uint64(32)
     return shard * n_blocks + within.view(np.int64)
 
@@ -172,11 +204,13 @@ def _filled_shard(n_blocks: int, number: pa.Table, entries: pa.Table) -> pa.Tabl
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shard = None
     for batch in batches:
-        starts = np.flatnonzero(batch["key"].is_null().to_numpy(zero_copy_only=False)).tolist()
+        starts = np.flatnonzero(batch["asker"].is_null().to_numpy(zero_copy_only=False)).tolist()
         for start, end in pairwise([-1, *starts, len(batch)]):
             if start >= 0:
                 shard = CountFilter.of(batch[start : start + 1].to_pylist())
-            asked = batch[start + 1 : end].select(["asker", "key"])
+            asked = batch[start + 1 : end]
             if len(asked):
-                counts = shard.counts(asked["key"].to_numpy().view(np.uint64))
-                yield asked.append_column("count", pa.array(counts)).filter(pa.array(counts > 0))
+                found = shard.counts(asked["keys"].flatten().to_numpy().view(np.uint64))
+                offsets = asked["keys"].offsets.to_numpy()
+                counts = pa.ListArray.from_arrays(offsets - offsets[0], found)
+                yield asked.select(["asker", "shard"]).append_column("counts", counts)

@@ -2,19 +2,19 @@
 
 Tokens are the words of a text, with A to Z in lower case, and then an end mark. They are known by
 their hashes. Unigrams are smoothed by adding one, and longer n-grams by interpolated absolute
-discounting with a discount of one (Ney, Essen and Kneser, 1994):
+discounting with the usual discount D of 0.75 (Ney, Essen and Kneser, 1994):
 
-    P(w | h) = (repeats(h w) + successors(h) * P(w | shorter h)) / (repeats(h) + successors(h))
+    P(w | h) = (max(count(h w) - D, 0) + D * successors(h) * P(w | shorter h)) / total(h)
 
-`repeats(h w)` is the count less one, `repeats(h)` its sum over all w, and `successors(h)` the
-number of distinct w. An n-gram that occurs once is thus counted, yet takes no room in the filter.
+`total(h)` is the sum of `count(h w)` over all w, and `successors(h)` the number of distinct w. The
+filter holds every n-gram and history, however rare. An unseen history leaves it to the shorter one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -23,13 +23,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlift.llm.count_filter import EXACT, TAG_BITS, CountFilter, ShardedFilter, sorted_lookup
+from starlift.llm.count_filter import EXACT, TAG_BITS, CountFilter, Questions, ShardedFilter
 from starlift.llm.rows import spread
 from starlift.llm.words import CHUNK_BYTES, Words, hashes_of, in_chunks, scrambled, sparingly
 from starlift.workspace import Scratch, materialized
 
-# What a key counts. `_OWN` is a token's count, or the repeats of a longer n-gram.
-_OWN, _REPEATS, _SUCCESSORS = 1, 2, 3
+# What a key counts. `_OWN` is the count of a token or of a longer n-gram.
+_OWN, _TOTAL, _SUCCESSORS = 1, 2, 3
+_DISCOUNT = 0.75
+# Probes outweigh their texts, so only one of this many parts of them is on disk at a time.
+_PASSES = 4
 # No word holds white space, so none can be mistaken for the end.
 _END = "\n"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -84,13 +87,14 @@ class _Scorer:
         chance = (own + 1) / outcomes
         for histories, grams in tokens.ngrams(self.order):
             codes, histories = pd.factorize(histories)
-            repeats = counts(_tagged(histories, _REPEATS))[codes]
-            successors = np.maximum(counts(_tagged(histories, _SUCCESSORS)), 1)[codes]
+            total = counts(_tagged(histories, _TOTAL))[codes]
+            successors = np.clip(counts(_tagged(histories, _SUCCESSORS))[codes], 1, total)
             # An n-gram is no more frequent than its parts, which rules out most false positives.
-            own = np.minimum(own, repeats)
+            own = np.minimum(own, total)
             possible = np.flatnonzero(own)
             own[possible] = np.minimum(own[possible], counts(_tagged(grams[possible], _OWN)))
-            chance = (own + successors * chance) / (repeats + successors)
+            smoothed = np.maximum(own - _DISCOUNT, 0) + _DISCOUNT * successors * chance
+            np.divide(smoothed, total, out=chance, where=total > 0)
         return pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
@@ -147,14 +151,11 @@ class LanguageModel:
             shared.destroy()
             return scores
 
-        def ask(bundle: pa.Table) -> pa.Table:
-            return _questions(scorer.order, bundle)
-
-        bundles = _bundled(docs)
-        questions = bundles.groupBy("asker").applyInArrow(ask, "asker bigint, key bigint")
-        answers = self.counts.answer(questions).groupBy("asker")
-        answered = bundles.groupBy("asker").cogroup(answers)
-        return answered.applyInArrow(partial(_scored_from_answers, scorer), _SCORES)
+        with Scratch(docs.sparkSession) as scratch, sparingly(docs.sparkSession):
+            bundles = scratch.keep(_bundled(docs))
+            parts = (bundles.where(F.col("asker") % _PASSES == part) for part in range(_PASSES))
+            scores = (_scored_by_asking(scorer, self.counts, part) for part in parts)
+            return reduce(DataFrame.union, [materialized(part, "scores") for part in scores])
 
 
 def _tagged(hashes: np.ndarray, tag: int) -> np.ndarray:
@@ -187,15 +188,14 @@ def _entries(counted: DataFrame) -> DataFrame:
         )
         return rows.select(F.inline(F.array(*pairs))).where(F.col("count") > 0)
 
-    of_grams = {EXACT: F.when(single, n), _OWN: F.when(single, n).otherwise(n - 1)}
     ending = F.shiftleft(F.col("ending").bitwiseAND(0xFFFF_FFFF), TAG_BITS)
-    grams = tagged(counted.where(single | (n > 1)), history.bitwiseXOR(ending), of_grams)
+    grams = tagged(counted, history.bitwiseXOR(ending), {EXACT: F.when(single, n), _OWN: n})
     # Both parts read the same shuffle, as long as no filter of theirs can be pushed below it.
     sums = counted.groupBy(history).agg(
-        F.sum(F.when(~single, n - 1)).alias("repeats"), F.count_if(~single).alias("successors")
+        F.sum(F.when(~single, n)).alias("total"), F.count_if(~single).alias("successors")
     )
-    of_histories = {_REPEATS: F.col("repeats"), _SUCCESSORS: F.col("successors")}
-    return grams.union(tagged(sums.where(F.col("repeats") > 0), history, of_histories))
+    of_histories = {_TOTAL: F.col("total"), _SUCCESSORS: F.col("successors")}
+    return grams.union(tagged(sums, history, of_histories))
 
 
 def _scored_in_place(
@@ -209,20 +209,28 @@ def _bundled(docs: DataFrame) -> DataFrame:
     """Deal the rows to askers of about a chunk each, which ask for a common n-gram only once."""
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 0
     asker = F.pmod(F.xxhash64(F.monotonically_increasing_id()), size // CHUNK_BYTES + 1)
-    return materialized(docs.withColumn("asker", asker), "bundles")
+    return docs.withColumn("asker", asker)
+
+
+def _scored_by_asking(scorer: _Scorer, counts: ShardedFilter, bundles: DataFrame) -> DataFrame:
+    questions_of = partial(_questions, scorer.order, counts.n_shards)
+
+    def ask(docs: pa.Table) -> pa.Table:
+        return questions_of(docs).rows(docs["asker"][0])
 
+    def scored(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        found = questions_of(docs).answered(answers)
+        batches = docs.combine_chunks().to_batches()
+        return pa.Table.from_batches([scorer(batch, found) for batch in batches])
 
-def _questions(order: int, docs: pa.Table) -> pa.Table:
+    answers = counts.answer(bundles.groupBy("asker").applyInArrow(ask, Questions.SCHEMA))
+    return bundles.groupBy("asker").cogroup(answers.groupBy("asker")).applyInArrow(scored, _SCORES)
+
+
+def _questions(order: int, n_shards: int, docs: pa.Table) -> Questions:
     tokens = _Tokens.of(docs["text"].combine_chunks())
     keys = [_tagged(tokens.distinct, tag) for tag in (EXACT, _OWN)]
     for histories, grams in tokens.ngrams(order):
-        keys += [_tagged(grams, _OWN), *(_tagged(histories, t) for t in (_REPEATS, _SUCCESSORS))]
-    keys = pd.unique(np.concatenate(keys)).view(np.int64)
-    return pa.table({"asker": pa.repeat(docs["asker"][0], len(keys)), "key": keys})
-
-
-def _scored_from_answers(scorer: _Scorer, docs: pa.Table, answers: pa.Table) -> pa.Table:
-    keys = answers["key"].to_numpy().view(np.uint64)
-    order = keys.argsort()
-    counts = partial(sorted_lookup, keys[order], answers["count"].to_numpy()[order])
-    return pa.Table.from_batches([scorer(batch, counts) for batch in docs.to_batches()])
+        histories = pd.unique(histories)
+        keys += [_tagged(grams, _OWN), *(_tagged(histories, tag) for tag in (_TOTAL, _SUCCESSORS))]
+    return Questions(np.concatenate(keys), n_shards)

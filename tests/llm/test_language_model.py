@@ -49,17 +49,17 @@ def test_base_scores_equal_those_computed_by_hand(spark, tmp_path):
 
 def test_scores_are_close_to_those_from_plain_dictionaries(spark):
     pairs = Counter(pair for _, text in ROWS for pair in zip(["", *tokens(text)], tokens(text)))
-    singles, repeats, successors = Counter(), Counter(), Counter()
+    singles, totals, successors = Counter(), Counter(), Counter()
     for (history, token), count in pairs.items():
         singles[token] += count
-        repeats[history] += count - 1
+        totals[history] += count
         successors[history] += 1
 
     def chance(history, token):
         single = (quantized(singles[token]) + 1) / (singles.total() + len(singles) + 1)
-        weight = quantized(successors[history])
-        own = quantized(pairs[history, token] - 1)
-        return (own + weight * single) / (quantized(repeats[history]) + weight)
+        weight = 0.75 * quantized(successors[history])
+        own = quantized(pairs[history, token]) - 0.75
+        return (own + weight * single) / quantized(totals[history])
 
     docs = documents(spark, ROWS)
     scores = dict(tuples_of(LanguageModel.fit(docs).score(docs), "doc_id", "score"))
@@ -68,6 +68,16 @@ def test_scores_are_close_to_those_from_plain_dictionaries(spark):
         assert scores[doc_id] == pytest.approx(expected, rel=0.03)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_a_pair_seen_once_is_likelier_than_one_never_seen(spark, max_broadcast_bytes):
+    model = LanguageModel.fit(documents(spark, [(1, "red fox"), (2, "blue jay")]))
+    docs = documents(spark, [(1, "red fox"), (2, "red jay")])
+    scores = model.score(docs, max_broadcast_bytes=max_broadcast_bytes)
+    (_, seen), (_, unseen) = tuples_of(scores, "doc_id", "score")
+    backed_off = 0.75 * 2 / 12
+    assert seen - unseen == pytest.approx(math.log10((0.25 + backed_off) / backed_off))
+
+
 def test_held_out_text_is_likelier_than_under_unigrams(spark, medium_data):
     held_out = jobs.language_model_scores(spark, medium_data).where("held_out")
     gain = (F.sum("score") - F.sum("base_score")) / F.sum("n_tokens")
