@@ -57,13 +57,18 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 3.5),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 3.8),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 3.5),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 3.5),
 )
 
+# A word of a name. Letters of one case that fill a whole window are judged by their entropy.
+_WORD = r"[A-Z]?[a-z]{2,19}+(?![a-z])|[A-Z]{2,19}+(?![A-Za-z])"
+
 # Strings that look random and are no secrets.
 ALLOW_LIST = (
     r"^[0-9]+$",  # Numbers
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[0-9]{1,4}+(?!\p{Alnum})|[/_+-])++$",  # Names, paths
+    "^(?:" + _WORD + r"|[0-9]{1,4}+(?!\p{Alnum})|[/_+-])++$",  # Names, paths
     r"^sha(256|384|512)-",  # Integrity hashes of packages and scripts
     r"(?i)example|placeholder|changeme|xxxxxxxx",  # Stand-ins in documentation
     r"(?i)abcdefghij|0123456789",  # Alphabets

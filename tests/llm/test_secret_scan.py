@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -14,7 +15,7 @@ from starlift.llm.secret_scan import CHARACTER_CLASSES, find_secrets, peak_entro
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.compare import assert_same_rows, rows_of
 
-HEX, BASE32, BASE64 = CHARACTER_CLASSES
+HEX, BASE32, BASE64 = CHARACTER_CLASSES[:3]
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
 
 
@@ -65,7 +66,8 @@ def test_known_forms_are_found_where_a_plain_search_finds_them(spark, tmp_path):
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark, characters):
     width = characters.window
-    runs = ["A" * width, *(made_up_key(characters, width + 7 * seed, seed) for seed in range(12))]
+    dull = characters.alphabet[0] * width
+    runs = [dull, *(made_up_key(characters, width + 7 * seed, seed) for seed in range(12))]
 
     def entropy(window):
         return -sum(n / width * math.log2(n / width) for n in Counter(window).values())
@@ -86,6 +88,18 @@ def test_random_keys_are_found_without_a_keyword(spark):
     assert all((kind.kind, key) in spans for (kind, key), spans in zip(keys, found))
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_keys_in_one_case_are_found_with_or_without_digits(spark, letters):
+    chance = random.Random(0)
+    with_digits = ["".join(chance.choices(letters + string.digits, k=20)) for _ in range(200)]
+    without = ["".join(chance.choices(letters, k=40)) for _ in range(30)]
+    names = ["internationalization", "MAXIMUM_BACKOFF_JITTER_SECONDS"]
+    found = secrets_in(spark, with_digits + without + names)
+    assert sum(map(bool, found[:200])) >= 185
+    assert all(found[200:230])
+    assert not any(found[230:])
+
+
 def test_the_allow_list_suppresses_harmless_strings_but_no_known_form(spark):
     harmless = [
         "31415926535897932384626",
