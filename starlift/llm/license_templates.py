@@ -42,11 +42,21 @@ _NAMES = {
     "Unlicense": ("Unlicense",),
 }
 
+# On its own line a name is a notice, but amid other words it is only a mention.
+BARE_NAMES = frozenset(name for names in _NAMES.values() for name in names)
+
 # The sentences in which a name is cited.
 _CITATIONS = (
     "{}",
     "Licensed under the {}",
+    "Licensed under a {}",
+    "Licensed under {}",
     "Released under the {}",
+    "Released under {}",
+    "Distributed under the {}",
+    "Available under the {}",
+    "Governed by the {}",
+    "Under the terms of the {}",
     "This work is licensed under the {}",
     "This file is distributed under the terms of the {}",
 )
@@ -114,6 +124,12 @@ _NOTICES = {
 TEMPLATES = (
     *_NOTICES.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *(
+        (spdx, f"SPDX-License-Identifier: {spdx}-{versions}")
+        for spdx in _NAMES
+        if "GPL" in spdx
+        for versions in ("only", "or-later")
+    ),
     *(
         (spdx, citation.format(name))
         for spdx, names in _NAMES.items()

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlift.llm.expressions import let, whole_text
-from starlift.llm.license_templates import PROPRIETARY, TEMPLATES
+from starlift.llm.license_templates import BARE_NAMES, PROPRIETARY, TEMPLATES
 from starlift.llm.rows import spread
 from starlift.operators.joins import lookup
 from starlift.workspace import materialized
@@ -45,8 +46,9 @@ def scan_licenses(
     - `similarity` to the template, and `license_path`, the file in which it was found
 
     A header is any sentence, paragraph or comment that holds a cue, wherever it stands in the whole
-    text. A license file is also compared as a whole. Of several matches in a file or a folder, a
-    grant beats "all rights reserved", then the longest wins, then the last by name. A license file
+    text. So is a run of words that spells a template other than a bare name, whatever surrounds it.
+    A license file is also compared as a whole. Of several matches in a file or a folder, a grant
+    beats "all rights reserved", then the longest wins, then the last by name. A license file
     without a match is `NOASSERTION`, and hides those further up.
 
     A null or empty text has no header. A null `repo` is a repository of its own, and a file with a
@@ -59,7 +61,7 @@ def scan_licenses(
         *_FILE,
         F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
         declares.alias("declares"),
-        _passages(whole_text(), declares, cues).alias("passages"),
+        _passages(whole_text(), declares, cues, _wordings(templates)).alias("passages"),
     )
     listed = materialized(listed, "files")
     matched = materialized(_best_matches(listed, templates, min_similarity), "matches")
@@ -85,14 +87,27 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, declares: Column, cues: Sequence[str]) -> Column:
+def _wordings(templates: Sequence[tuple[str, str]]) -> str:
+    """A pattern for the words of any template, longest first, across lines and comment marks."""
+    notices = (text.lower() for _, text in templates if text not in BARE_NAMES)
+    runs = {tuple(re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", text)) for text in notices} - {()}
+    runs = [list(map(re.escape, run)) for run in sorted(runs, key=lambda run: (-len(run), run))]
+    openings = "|".join(sorted({run[0] for run in runs}))
+    spelled = "|".join(r"[^\p{L}\p{N}]*+".join(run) for run in runs)
+    # The opening words spare most places the long list. The end keeps MIT-0 from passing as MIT.
+    return rf"\b(?={openings})(?:{spelled})(?![-.]?[\p{{L}}\p{{N}}])"
+
+
+def _passages(text: Column, declares: Column, cues: Sequence[str], wordings: str) -> Column:
     wanted = F.lit(list(cues))
 
     def has_cue(part: Column) -> Column:
         return let(F.lower(part), lambda low: F.exists(wanted, lambda cue: low.contains(cue)))
 
     parts = F.concat(*(F.split(text, end) for end in _PASSAGE_ENDS))
-    headers = F.when(has_cue(text), F.filter(parts, has_cue)).otherwise(F.array())
+    windows = F.regexp_extract_all(F.lower(text), F.lit(wordings), 0)
+    candidates = F.concat(F.filter(parts, has_cue), windows)
+    headers = F.when(has_cue(text), candidates).otherwise(F.array())
     return F.array_distinct(F.concat(headers, F.when(declares, F.array(text)).otherwise(F.array())))
 
 

@@ -73,6 +73,26 @@ def test_files_take_their_own_license_or_the_nearest_above(spark, no_broadcast):
         assert (row["license"], row["origin"], row["license_path"]) == TREE[row["doc_id"] or 0][3:]
 
 
+def test_a_notice_is_found_amid_further_words(spark):
+    # The headers are made up, after common ones.
+    found_in = "license found in the\n * LICENSE file in the root directory of this source tree."
+    expected = {
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": "GPL-2.0",
+        "// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": "Apache-2.0",
+        f"This source code is licensed under the MIT {found_in}": "MIT",
+        "Harbour photos taken at dawn, licensed under\n# CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        f"This source code is licensed under the {found_in}": None,
+        "Our lawyers debated whether the MIT license suits hardware designs": None,
+        "Frobnicate is licensed under the Eclipse Public License, Version 2.0": None,
+        "// SPDX-License-Identifier: MIT-Modern-Variant": None,
+    }
+    files = spark.createDataFrame([(at, "r", "a", text) for at, text in enumerate(expected)], FILES)
+    found = {row["doc_id"]: row["license"] for row in rows_of(scan_licenses(files))}
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_similarity_is_the_best_cosine_over_all_templates(spark):
     texts = [
         "This code is released under the terms of the MIT license",
