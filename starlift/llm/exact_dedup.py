@@ -32,6 +32,8 @@ _STATE_SETTINGS = {
     # Otherwise every state partition reserves megabytes of disk, however little it holds.
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
+# By default a file stream passes over files dated a week before the newest one that it has seen.
+_ANY_AGE = f"{1 << 62}ms"
 
 
 def normalized_text() -> Column:
@@ -96,7 +98,7 @@ class DedupStream:
         # A stream takes a folder or a pattern. As a pattern, the source may also be a single file.
         pattern = re.sub(r"[^/]+$", r"{\g<0>}", self._source)
         reader = session.readStream.option("maxBytesPerTrigger", self._bytes_per_batch)
-        arrivals = reader.schema(self._schema).parquet(pattern)
+        arrivals = reader.option("maxFileAge", _ANY_AGE).schema(self._schema).parquet(pattern)
         digest = self._digest(normalized_text()).alias("digest")
         entries = arrivals.select("doc_id", locator(arrivals), digest)
         ledger = f"{self._folder}/ledger"

@@ -1,3 +1,4 @@
+import os
 import re
 from collections import defaultdict
 
@@ -49,6 +50,19 @@ def test_state_outlives_restarts_and_colliding_digests_are_told_apart(spark, tmp
     assert list((tmp_path / "state").rglob("*.sst"))
 
 
+def test_a_later_catch_up_takes_a_back_dated_file(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    stream = DedupStream(spark, str(inbox), str(tmp_path / "state"))
+    rows = [(1, "same"), (2, "same"), (3, "other")]
+    documents(spark, rows[:1]).write.parquet(str(inbox))
+    stream.catch_up()
+    taken = set(inbox.glob("*.parquet"))
+    documents(spark, rows[1:]).write.mode("append").parquet(str(inbox))
+    for file in set(inbox.glob("*.parquet")) - taken:
+        os.utime(file, (1, 1))
+    assert_same_rows(stream.catch_up(), grouped_by_hand(rows))
+
+
 def test_a_hit_whose_original_is_gone_fails_loudly(spark, tmp_path):
     stream = DedupStream(spark, str(tmp_path / "inbox"), str(tmp_path / "state"))
     documents(spark, [(1, "same")]).write.parquet(str(tmp_path / "inbox"))
