@@ -66,12 +66,15 @@ class DropFolder:
         """The files directly in the folder that have one of `EXTENSIONS`, as of each use.
 
         Spark's file sources cannot give this list: they pass over empty files and names that start
-        with `_` or `.`, and they walk the archive. A task lists the folder and opens no file.
+        with `_` or `.`, and they walk the archive. One task lists the names, and all tasks look up
+        their sizes and times. No file is opened.
         """
         name = F.col("file_path")
         return (
             self.spark.range(1, numPartitions=1)
-            .mapInArrow(partial(_list, self.path), from_arrow_schema(_LISTING))
+            .mapInArrow(partial(_list, self.path), "file_path string")
+            .repartition(self.spark.sparkContext.defaultParallelism, name)
+            .mapInArrow(partial(_describe, self.path), from_arrow_schema(_LISTING))
             .select(
                 name,
                 dataset_of(name).alias("dataset"),
@@ -158,15 +161,23 @@ def _keep_unchanged(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _list(folder: str, trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _ in trigger:
-        entries = _entries(*locate(folder))
-        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=_LISTING)
+        names = _names(*locate(folder))
+        while some := list(islice(names, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch({"file_path": some})
 
 
-def _entries(filesystem: fs.FileSystem, root: str) -> Iterator[tuple[str, int, int]]:
-    """The name, size and time of each file. Only a mounted folder can be listed bit by bit."""
+def _names(filesystem: fs.FileSystem, root: str) -> Iterator[str]:
+    """The name of each entry. Only a mounted folder can be listed bit by bit."""
     if isinstance(filesystem, fs.LocalFileSystem):
-        found = (filesystem.get_file_info(entry.path) for entry in os.scandir(root))
-    else:
-        found = filesystem.get_file_info(fs.FileSelector(root))
-    return ((info.base_name, info.size, info.mtime_ns) for info in found if info.is_file)
+        return (entry.name for entry in os.scandir(root))
+    return (info.base_name for info in filesystem.get_file_info(fs.FileSelector(root)))
+
+
+def _describe(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The name, size and time of each named entry that is a file."""
+    filesystem, root = locate(folder)
+    for batch in batches:
+        paths = [f"{root}/{name}" for name in batch["file_path"].to_pylist()]
+        found = filesystem.get_file_info(paths)
+        if files := [(info.base_name, info.size, info.mtime_ns) for info in found if info.is_file]:
+            yield pa.record_batch(list(zip(*files)), schema=_LISTING)
