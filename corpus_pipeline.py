@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starlift.llm.exact_dedup import drop_exact_duplicates
-from starlift.llm.jobs import packing_manifest, read_documents
+from starlift.llm.jobs import packed_tokens, read_documents
 from starlift.llm.mixing import plan_mixture
 from starlift.llm.quality_classifier import QualityClassifier
 from starlift.llm.simhash import drop_near_duplicates
@@ -58,10 +58,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row in sequences of at most 4096, and return a row per piece.
 
+    Each piece has its token `ids`, its `sequence_id` and its `offset` there.
+
     A null or empty text is one end token. Repeated rows are each packed, and ids may be null.
     """
     use_small_batches(spark)
-    return packing_manifest(docs)
+    return packed_tokens(docs)
 
 
 STAGES = [

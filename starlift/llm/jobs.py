@@ -129,10 +129,18 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
     """
+    return pack(_checksummed_pieces(docs, tokenizer_dir).drop("ids"), capacity=SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `packing_manifest` with the token `ids` of each piece, for `assemble_sequences`."""
+    return pack(_checksummed_pieces(docs, tokenizer_dir), capacity=SEQUENCE_TOKENS)
+
+
+def _checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, end_id=END_OF_DOCUMENT, max_length=SEQUENCE_TOKENS)
-    checksums = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(checksums, capacity=SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 import re
+import zlib
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from starlift.llm import jobs
+from starlift.llm.packing import assemble_sequences
 from starlift.workspace import materialized
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, junk, prose
 from tests.support.compare import tuples_of
@@ -34,6 +36,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, no_broadc
     assert packed == mixed
 
 
+def test_the_last_stage_holds_the_tokens_of_every_sequence(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 5000)), (2, prose(2)), (3, None)])
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
+    manifest = jobs.packing_manifest(docs).collect()
+    width, rest = divmod(sum(map(len, sequences.values())), sum(row.length for row in manifest))
+    assert width and not rest
+    for row in manifest:
+        ids = sequences[row.sequence_id][width * row.offset : width * (row.offset + row.length)]
+        assert zlib.crc32(ids) == row.ids_crc32
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
