@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from starlift.operators.ranges import instalments
+from starlift.sources.filesystem import locate
 from starlift.streaming.base import StreamJob
-from starlift.workspace import fresh_folder
+from starlift.workspace import fresh_folder, side_by_side
+
+# A row group is read by one task, so a few large files would leave most cores idle in each batch.
+_ROWS_PER_FILE = 100_000
 
 
 def replay(history: DataFrame, order: str, job: StreamJob, count: int = 3) -> None:
-    """Deliver `instalments` to a watched folder. The job resumes for each, and stops after it."""
+    """Deliver `instalments` to a watched folder. The job resumes for each, and stops after it.
+
+    Of a history that is stored in order, each lies in only some of the files. So all are written
+    at once, beside the watched folder, and each is moved in at its turn.
+    """
     spark = history.sparkSession
-    inbox = fresh_folder(spark, "inbox")
-    for part in instalments(history, order, count):
-        part.write.mode("append").parquet(inbox)
-        job.catch_up(spark.readStream.schema(history.schema).parquet(inbox))
+    folder = fresh_folder(spark, "replay")
+    writers = [
+        partial(part.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet, f"{folder}/{turn}")
+        for turn, part in enumerate(instalments(history, order, count))
+    ]
+    side_by_side(spark, *writers)
+    filesystem, root = locate(folder)
+    filesystem.create_dir(f"{root}/inbox")
+    for turn in range(len(writers)):
+        for file in filesystem.get_file_info(fs.FileSelector(f"{root}/{turn}")):
+            if file.extension == "parquet":
+                filesystem.move(file.path, f"{root}/inbox/{file.base_name}")
+        job.catch_up(spark.readStream.schema(history.schema).parquet(f"{folder}/inbox"))

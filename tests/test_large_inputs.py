@@ -2,8 +2,12 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from starlift.operators.incremental import first_deliveries
 from starlift.sources.tables import read_table
+from starlift.streaming.base import StreamJob
+from starlift.streaming.replay import replay
 from starlift.warehouse.feeds import typed_wide_sales
 from tests.support.compare import tuples_of
 
@@ -24,3 +28,26 @@ def test_deliveries_are_sorted_by_a_hash_before_their_keys(spark):
     kept = first_deliveries(rows, ["key"])
     assert set(re.findall(r"Sort \[(\w+)#", plan(kept))) == {"_groupingexpression"}
     assert {*tuples_of(kept)} == {("a", "x"), ("b", None)}
+
+
+def test_a_replay_delivers_each_instalment_at_its_turn_in_bounded_files(spark, store):
+    batches = []
+
+    class Counter(StreamJob):
+        name = "counter"
+
+        def transform(self, stream):
+            return stream.select("id", "_metadata.file_name")
+
+        def commit(self, batch, label):
+            files = batch.groupBy("file_name").agg(F.count("*"), F.min("id"), F.max("id"))
+            batches.append(list(zip(*files.collect()))[1:])
+
+    replay(spark.range(450_000, numPartitions=1), "id", Counter(store))
+    assert len(batches) == 3
+    delivered = 0
+    for sizes, lowest, highest in batches:
+        assert max(sizes) <= 100_000
+        assert (min(lowest), max(highest) + 1) == (delivered, delivered + sum(sizes))
+        delivered += sum(sizes)
+    assert delivered == 450_000
