@@ -23,6 +23,7 @@ class Dimension:
 
     A row offers a member if these and the `required` details are valid. `derive` computes the
     id and the other columns of a new member; without it, the member gets a generated id.
+    `numerous` members repeat too rarely within a file to be worth a shuffle that merges them.
     """
 
     table: str
@@ -31,6 +32,7 @@ class Dimension:
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     derive: Callable[[], dict[str, Column]] | None = None
+    numerous: bool = False
 
     @property
     def id_column(self) -> str:
@@ -78,11 +80,12 @@ class Dimension:
                 return F.min(F.when(offered, entry))[name].alias(name)
             return F.min(F.when(offered, F.col(name))).alias(name)
 
-        # A minimum of text needs a sort, so the repeats are first merged by hashing.
-        variants = sales.select("source_file", *self.identity, *chosen).distinct()
+        # A minimum of text needs a sort, so the repeats are first merged by hashing. Spark drops
+        # a `distinct` that stands directly below a minimum.
+        named = sales.select("source_file", *self.identity, *chosen).dropna(subset=self.identity)
+        variants = named if self.numerous else computed_once(named.distinct())
         return (
-            variants.dropna(subset=self.identity)
-            .groupBy(self.identity)
+            variants.groupBy(self.identity)
             .agg(*map(smallest, ["source_file", *chosen]))
             .join(self.stored_ids(stored, sales), self.identity, "left")
             .withColumn("is_new", F.isnull(self.id_column))
@@ -106,9 +109,16 @@ def _room_type_columns() -> dict[str, Column]:
     return {"room_type_id": ids[F.col("room_type")].cast("bigint")}
 
 
-FILM = Dimension("dim_film", texts=("title", "genre", "rating"), values=("runtime", "release_date"))
+FILM = Dimension(
+    "dim_film",
+    texts=("title", "genre", "rating"),
+    values=("runtime", "release_date"),
+    numerous=True,
+)
 THEATER = Dimension("dim_theater", texts=("theater", "city"), required=("zone_name",))
-ROOM = Dimension("dim_room", texts=("room_title",), values=("room_number", "capacity"))
+ROOM = Dimension(
+    "dim_room", texts=("room_title",), values=("room_number", "capacity"), numerous=True
+)
 DATE = Dimension(
     "dim_date", values=("show_date",), optional=("weekday_name",), derive=_calendar_columns
 )

@@ -8,6 +8,7 @@ from starlift.operators.incremental import first_deliveries
 from starlift.sources.tables import read_table
 from starlift.streaming.base import StreamJob
 from starlift.streaming.replay import replay
+from starlift.warehouse.dimensions import THEATER
 from starlift.warehouse.feeds import typed_wide_sales
 from tests.support.compare import tuples_of
 
@@ -51,3 +52,10 @@ def test_a_replay_delivers_each_instalment_at_its_turn_in_bounded_files(spark, s
         assert (min(lowest), max(highest) + 1) == (delivered, delivered + sum(sizes))
         delivered += sum(sizes)
     assert delivered == 450_000
+
+
+def test_repeated_offers_are_merged_before_they_are_sorted(spark, empty_data, no_broadcast):
+    names = ["source_file", *THEATER.attributes, *THEATER.identity]
+    sales = spark.range(10**9).selectExpr(*(f"string(id % 3) AS {name}" for name in names))
+    members = THEATER.members_named(sales, read_table(spark, empty_data, THEATER.table))
+    assert "HashAggregate" in plan(members).partition("Range (")[0].rpartition("Sort [")[2]
