@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starlift.workspace import materialized
 
@@ -18,6 +19,9 @@ _BUCKETS_PER_SLOT = 128
 
 _BYTES_WORTH_A_TASK = 1 << 20
 
+# A hash table cannot spill, and takes many times the stored size of its rows.
+_HASHED_BYTES_PER_TASK = 8 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -31,32 +35,39 @@ def lookup(
 
     A table that `fits_broadcast` is broadcast. Otherwise both sides are shuffled, and each key
     that would overfill a partition is salted: its rows are dealt over several partitions and its
-    table rows are copied to each. `how` is left, inner, left_semi or left_anti.
+    table rows are copied to each. Where a partition's share of the table is small it is hashed,
+    so that the rows need no sort. `how` is left, inner, left_semi or left_anti.
 
     Hot keys are counted in `keys_from` if given. Pass a cheap scan that `rows` derive from, so
     that a chain of lookups does not repeat its earlier joins. It affects only the balance.
     """
-    key = F.struct(*on).alias("_key")
-    table = table.select(key, *(name for name in table.columns if name not in on))
-    keyed = rows.select("*", key)
+    theirs = [f"_key_{number}" for number in range(len(on))]
+    table = table.withColumnsRenamed(dict(zip(on, theirs)))
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in zip(on, theirs)]
     if fits_broadcast(table):
-        return keyed.join(F.broadcast(table), "_key", how).drop("_key")
+        return rows.join(F.broadcast(table), matches, how).drop(*theirs)
 
     slots = task_slots(rows.sparkSession)
-    key_type = keyed.select("_key").union(table.select("_key")).schema["_key"].dataType
-    bucket = F.pmod(F.xxhash64(F.col("_key").cast(key_type)), slots * _BUCKETS_PER_SLOT)
-    counted = (rows if keys_from is None else keys_from).select(key).select(bucket.alias("_bucket"))
+    key_type = _common_key(rows.select(*on), table.select(*theirs))
+
+    def bucket(key: Sequence[str]) -> Column:
+        return F.pmod(_hashed(key, key_type), slots * _BUCKETS_PER_SLOT)
+
+    counted = (rows if keys_from is None else keys_from).select(bucket(on).alias("_bucket"))
     hot = F.broadcast(_hot_buckets(counted, slots * _SLICES_PER_SLOT))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sliced = side.join(hot, bucket == F.col("_bucket"), "left")
-        return sliced.withColumn("_salt", salt).drop("_bucket", "_slices")
+    def salted(side: DataFrame, key: Sequence[str], salt: Column) -> DataFrame:
+        sliced = side.join(hot, bucket(key) == F.col("_bucket"), "left")
+        return sliced.select("*", salt).drop("_bucket", "_slices")
 
     slices = F.coalesce("_slices", F.lit(1))
     # The partition id parts even exact copies, and a retried task deals its rows the same way.
-    dealt = salted(keyed, F.spark_partition_id() % slices)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, ["_key", "_salt"], how).drop("_key", "_salt")
+    dealt = salted(rows, on, (F.spark_partition_id() % slices).alias("_salt"))
+    copied = salted(table, theirs, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_copy"))
+    if source_bytes(table) <= _shuffle_partitions(rows.sparkSession) * _HASHED_BYTES_PER_TASK:
+        copied = copied.hint("shuffle_hash")
+    matches.append(F.col("_salt") == F.col("_copy"))
+    return dealt.join(copied, matches, how).drop(*theirs, "_salt", "_copy")
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -104,8 +115,20 @@ def compacted(rows: DataFrame) -> DataFrame:
 
 def task_slots(spark: SparkSession) -> int:
     """How many partitions keep the cluster busy."""
-    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffled, spark.sparkContext.defaultParallelism)
+    return max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _common_key(one: DataFrame, other: DataFrame) -> StructType:
+    return one.union(other).schema.toNullable()
+
+
+def _hashed(key: Sequence[str], key_type: StructType) -> Column:
+    """Equal values hash alike only if they are of one type."""
+    return F.xxhash64(*(F.col(name).cast(part.dataType) for name, part in zip(key, key_type)))
 
 
 def _hot_buckets(buckets: DataFrame, total_slices: int) -> DataFrame:

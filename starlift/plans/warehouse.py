@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlift.functions.text import folded
+from starlift.operators.joins import lookup, measured
 from starlift.reports import goals, kpis
 from starlift.reports.star import BASE_MEASURES, Star, sum_by, total_of
 from starlift.schemas import AUDIT_COLUMNS, FACT_IDENTITY, FACTS, FEED_IDS, MEMBER_IDS, STAR_TABLES
@@ -150,7 +151,11 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _adopt(spark, data_dir, copy=[FACTS])
     sync_feed(warehouse, read_feed(spark, data_dir, "wide_sales"))
     star = Star.of({**warehouse.tables(), FACTS: warehouse.loaded_rows(FACTS)})
-    return star.showings("title", "theater", "city", "seats").select(
+    # Film and room are looked up for each pair of them, so that the facts are shuffled only once.
+    pair = [FILM.id_column, ROOM.id_column]
+    pairs = star.over(measured(star.facts.select(pair).distinct())).showings("title", "seats")
+    titled = star.over(lookup(star.facts, pairs, pair, "inner"))
+    return titled.showings("theater", "city").select(
         "source_file",
         "line_no",
         "sale_id",

@@ -23,6 +23,7 @@ from starlift.operators.joins import fits_broadcast, lookup, measured
 from starlift.schemas import FACT_IDENTITY, FACTS, STAR_TABLES
 from starlift.sources.store import Transaction
 from starlift.warehouse.dimensions import DATE, DIMENSIONS, FILM, ROOM, THEATER, Dimension
+from starlift.warehouse.rules import revenue_of
 from starlift.warehouse.tables import REJECTED_SALES, WAITING_SALES, Warehouse, fact_years
 from starlift.warehouse.validation import (
     UNKNOWN_THEATER,
@@ -210,6 +211,8 @@ class _Sync:
         waiting = waiting.withColumn("reason", F.lit(UNKNOWN_THEATER))
         ready = keyed.where(F.isnotnull("turn")).drop("as_validated")
         new = self.warehouse.unstored(ready, seen["years"], "turn" if self.by_delivery else None)
+        # Computing the revenue again costs less than carrying it through the shuffles.
+        new = new.withColumn("revenue", revenue_of(F.col("tickets"), F.col("price")))
         facts, _ = side_by_side(
             self.warehouse.spark,
             partial(self.warehouse.append_facts, self.change, new, last_sale_id, self.loaded_at),
@@ -238,7 +241,6 @@ class _Sync:
             "source_file",
             "line_no",
             *FACT_IDENTITY,
-            "revenue",
             "carried",
             "known_from",
             "as_validated",

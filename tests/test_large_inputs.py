@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from starlift.operators.incremental import first_deliveries
+from starlift.operators.joins import lookup
 from starlift.sources.tables import read_table
 from starlift.streaming.base import StreamJob
 from starlift.streaming.replay import replay
@@ -59,3 +60,11 @@ def test_repeated_offers_are_merged_before_they_are_sorted(spark, empty_data, no
     sales = spark.range(10**9).selectExpr(*(f"string(id % 3) AS {name}" for name in names))
     members = THEATER.members_named(sales, read_table(spark, empty_data, THEATER.table))
     assert "HashAggregate" in plan(members).partition("Range (")[0].rpartition("Sort [")[2]
+
+
+def test_a_shuffled_lookup_neither_copies_its_keys_nor_sorts_its_rows(spark, no_broadcast):
+    rows = spark.range(100).selectExpr("int(nullif(id % 2, 0)) AS x", "'k' AS y")
+    table = spark.range(2).selectExpr("nullif(id, 0) AS x", "'k' AS y", "id AS value")
+    joined = lookup(rows, table, ["x", "y"])
+    assert not re.search(r"struct\(|Sort", plan(joined))
+    assert tuples_of(joined.groupBy("value").count()) == [(0, 50), (1, 50)]
