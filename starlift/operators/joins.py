@@ -22,6 +22,9 @@ _BYTES_WORTH_A_TASK = 1 << 20
 # A hash table cannot spill, and takes many times the stored size of its rows.
 _HASHED_BYTES_PER_TASK = 8 << 20
 
+# A key sets three bits in one of this many 64-bit words, so the bitmap has a bounded size.
+_BITMAP_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame,
@@ -80,11 +83,22 @@ def measured(table: DataFrame) -> DataFrame:
 def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """`history`, less some rows that match nothing in `batch`.
 
-    A small batch filters a large history as it is scanned, which spares the history its shuffle.
+    A smaller batch filters a large history as it is scanned, which spares the history most of its
+    shuffle. If the batch's keys are too many to broadcast, a bitmap of their hashes stands in.
     """
-    if fits_broadcast(history) or not fits_broadcast(batch):
+    if fits_broadcast(history):
+        return history
+    if fits_broadcast(batch):
+        return lookup(history, batch.select(*on).distinct(), on, "left_semi")
+    if 2 * source_bytes(batch) > source_bytes(history):
         return history
-    return lookup(history, batch.select(*on).distinct(), on, "left_semi")
+
+    hashed = _hashed(on, _common_key(history.select(*on), batch.select(*on))).alias("_hash")
+    word = F.pmod(F.shiftright("_hash", 18), _BITMAP_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in (0, 6, 12)))
+    bitmap = batch.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return history.select("*", hashed).join(F.broadcast(bitmap), is_set, "left_semi").drop("_hash")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from starlift.operators.incremental import first_deliveries
-from starlift.operators.joins import lookup
+from starlift.operators.joins import lookup, narrowed
 from starlift.sources.tables import read_table
 from starlift.streaming.base import StreamJob
 from starlift.streaming.replay import replay
@@ -55,6 +55,14 @@ def test_a_replay_delivers_each_instalment_at_its_turn_in_bounded_files(spark, s
     assert delivered == 450_000
 
 
+def test_a_batch_too_large_to_broadcast_still_narrows_the_history(spark, no_broadcast):
+    history = spark.range(50_000).selectExpr("nullif(id, 0) AS x", "string(id % 7) AS y")
+    batch = spark.range(0, 50_000, 100).selectExpr("int(nullif(id, 0)) AS x", "string(id % 7) AS y")
+    kept = tuples_of(narrowed(history, batch, ["x", "y"]))
+    assert {*tuples_of(batch)} <= {*kept}
+    assert len(kept) < 600
+
+
 def test_repeated_offers_are_merged_before_they_are_sorted(spark, empty_data, no_broadcast):
     names = ["source_file", *THEATER.attributes, *THEATER.identity]
     sales = spark.range(10**9).selectExpr(*(f"string(id % 3) AS {name}" for name in names))
