@@ -84,7 +84,8 @@ def _load_monthly(
     tries = no_rows(spark, _TRIES)
     for month in sorted(survivors.agg(F.collect_set("month")).first()[0]):
         dropped = survivors.where(F.col("month") == month)
-        folder.fill(lookup(files, dropped, ["drop_id"], "left_semi"))
+        of_month = files.where(F.trunc("dropped_at", "month") == month)
+        folder.fill(lookup(of_month, dropped, ["drop_id"], "left_semi"))
         store = TableStore(spark, root)
         audited = len(store.writes(LOAD_AUDIT))
         status = run(Load(folder, Warehouse(store), targets=targets))

@@ -52,13 +52,14 @@ class NameLookup:
         table, names = FEED_IDS[self.feed_id], self.columns(qualified)
         lineage = no_rows(dimensions[table].sparkSession, _LINEAGE)
         members = dimensions[table].unionByName(lineage, allowMissingColumns=True)
-        member = F.struct(
-            F.when(F.isnotnull("source_file"), F.col("created_at")).alias("added_at"),
-            F.col("source_file").alias("added_by"),
-            F.col(ID_COLUMNS[table]).alias("id"),
-        )
-        members = members.select(*self.stored_as[: len(names)], member).toDF(*names, "member")
-        return members.dropna(subset=names).groupBy(names).agg(F.min("member").alias(self.feed_id))
+        added_at = F.when(F.isnotnull("source_file"), F.col("created_at"))
+        origin = ["added_at", "added_by"]
+        stored = [*self.stored_as[: len(names)], added_at, "source_file", ID_COLUMNS[table]]
+        members = members.select(stored).toDF(*names, *origin, "id").dropna(subset=names)
+        if self.qualifier and not qualified:
+            # Many members share such a name. Merged by hashing, few are left to be sorted.
+            members = members.groupBy(*names, *origin).agg(F.min("id").alias("id"))
+        return members.groupBy(names).agg(F.min(F.struct(*origin, "id")).alias(self.feed_id))
 
 
 LOOKUPS = (

@@ -11,7 +11,9 @@ from starlift.streaming.base import StreamJob
 from starlift.streaming.replay import replay
 from starlift.warehouse.dimensions import THEATER
 from starlift.warehouse.feeds import typed_wide_sales
+from starlift.warehouse.lookups import LOOKUPS
 from tests.support.compare import tuples_of
+from tests.support.rows import THEN
 
 
 def plan(rows):
@@ -63,6 +65,19 @@ def test_a_batch_too_large_to_broadcast_still_narrows_the_history(spark, no_broa
     assert len(kept) < 600
 
 
+def test_rooms_that_share_a_number_are_merged_before_they_are_sorted(spark):
+    rooms = spark.createDataFrame(
+        [(9, 1, THEN, None), (7, 1, THEN, None), (3, 1, THEN, "a.csv"), (4, 2, THEN, "b.csv")],
+        "room_id bigint, room_number int, created_at timestamp_ntz, source_file string",
+    )
+    oldest = LOOKUPS[2].oldest({"dim_room": rooms}, qualified=False)
+    assert "HashAggregate" in plan(oldest).rpartition("Sort [")[2]
+    assert tuples_of(oldest, "numero_sala", "id_sala.*") == [
+        (1, None, None, 7),
+        (2, THEN, "b.csv", 4),
+    ]
+
+
 def test_repeated_offers_are_merged_before_they_are_sorted(spark, empty_data, no_broadcast):
     names = ["source_file", *THEATER.attributes, *THEATER.identity]
     sales = spark.range(10**9).selectExpr(*(f"string(id % 3) AS {name}" for name in names))
