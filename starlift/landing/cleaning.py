@@ -62,9 +62,10 @@ class FileCleaner:
         revenue is computed, and a file with dates in `fecha` gains `id_fecha` if it has none.
         """
         name, inferred = F.col("column_name"), F.col("inferred_type")
+        rule = F.when(F.col("verbatim"), "verbatim").otherwise("plain")
         column = F.when(
             name == "tipo", _column(name, "room_type", F.lit("string"), "room_type_cells")
-        ).when(name != "ingreso_total", _column(name, "plain", inferred, "converted_cells"))
+        ).when(name != "ingreso_total", _column(name, rule, inferred, "converted_cells"))
         has_dates = inferred.isin("timestamp", "string") & (F.col("date_cells") > 0)
         key = _column(F.lit("id_fecha"), "date_key", F.lit("integer"), "date_cells")
         is_title = (name == RULES["title"].cell) & (inferred == "string")
@@ -89,19 +90,22 @@ class FileCleaner:
         `cells` maps each column name to its `converted` text, and `types` lists their types.
         """
 
-        def value(column: Column, text: Column) -> Column:
-            return converted(text, column["read_as"])
+        def clean(column: Column) -> Column:
+            raw = F.get("cells", column["position"])
+            return F.when(column["rule"] == "verbatim", raw).otherwise(cleaned(raw))
 
         def ruled(column: Column, text: Column) -> Column:
+            value = converted(text, column["read_as"])
+            # A key is derived only from dates and texts, whose conversion changes no day.
             return (
-                F.when(column["rule"] == "plain", text)
-                .when(column["rule"] == "room_type", category(text, ROOM_TYPE_IDS))
+                F.when(column["rule"] == "verbatim", text)
+                .when(column["rule"] == "plain", value)
+                .when(column["rule"] == "room_type", category(value, ROOM_TYPE_IDS))
                 .otherwise(date_key(moment(text)).cast("string"))
             )
 
-        raw = F.transform("columns", lambda column: F.get("cells", column["position"]))
-        values = F.zip_with("columns", F.transform(raw, cleaned), value)
-        cells = F.map_from_arrays("columns.name", F.zip_with("columns", values, ruled))
+        values = F.zip_with("columns", F.transform("columns", clean), ruled)
+        cells = F.map_from_arrays("columns.name", values)
         blocks = lookup(self._blocks.drop("names"), layouts, ["file_path"], "inner")
         joined = blocks.select(*layouts.columns, F.inline("records"))
         typed = joined.withColumns({"cells": cells, "types": F.col("columns.type")}).drop("columns")
@@ -167,7 +171,7 @@ def typed_cells(records: DataFrame) -> DataFrame:
     )
 
 
-def _column(name: Column, rule: str, column_type: Column, filled: str) -> Column:
+def _column(name: Column, rule: Column | str, column_type: Column, filled: str) -> Column:
     """A cleaned column: `rule` applied to the cells at `position`, converted as `read_as`."""
     return F.struct(
         F.col("column_no").alias("position"),

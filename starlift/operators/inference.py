@@ -30,6 +30,12 @@ SPARK_TYPES = {
     "string": "string",
 }
 
+# A whole number in its standard spelling, which needs no further test.
+_COUNT = r"\A(?:0|[1-9]\d{0,17})\z"
+# Numbers and dates start with a digit, a sign or a point, all of which sort before this.
+_AFTER_DIGITS = ":"
+_OTHER, _FLAG, _DATE, _WHOLE, _FRACTION = range(5)
+
 
 def long_cells(rows: DataFrame, keep: Sequence[str], cells: Sequence[str]) -> DataFrame:
     """One row per cell: the columns `keep`, `column_name` and `raw_text`."""
@@ -42,25 +48,38 @@ def infer_types(
     """Type each `column_name` within each group `by`, from its cells' `raw_text`.
 
     Gives `inferred_type`, `row_count`, `longest_cell`, `filled_cells`, `number_cells`, `date_cells`
-    and `converted_cells`. `also_sum` adds sums of expressions over the cleaned cell, `text`.
+    and `converted_cells`. A column is `verbatim` if it is known that cleaning and conversion change
+    none of its cells. `also_sum` adds sums of expressions over the cleaned cell, `text`.
     Cells are counted where they lie, so only a row of counts per column and task is shuffled.
     """
     group = [*by, "column_name"]
-    text, inferred = F.col("text"), F.col("inferred_type")
-    values = cells.select(*group, cleaned("raw_text").alias("text"))
-    readings = {
-        "filled_cells": text,
-        "flag_cells": flag("text"),
-        "number_cells": number("text"),
-        "whole_cells": whole("text"),
-        "date_cells": moment("text"),
+    raw, text, kind, inferred = map(F.col, ("raw_text", "text", "kind", "inferred_type"))
+    values = (
+        cells.select(*group, raw, ((raw < _AFTER_DIGITS) & raw.rlike(_COUNT)).alias("is_count"))
+        .withColumn("text", F.when(F.col("is_count"), raw).otherwise(cleaned("raw_text")))
+        .withColumn("kind", F.when(F.col("is_count"), _WHOLE).otherwise(_kind("text")))
+    )
+    tests = {
+        "filled_cells": text.isNotNull(),
+        "flag_cells": kind == _FLAG,
+        "number_cells": kind.isin(_WHOLE, _FRACTION),
+        "whole_cells": kind == _WHOLE,
+        "date_cells": kind == _DATE,
+        "count_cells": F.col("is_count").eqNullSafe(True),
+        "unclean_cells": ~text.eqNullSafe(raw),
     }
-    amounts = {name: reading.isNotNull().cast("int") for name, reading in readings.items()}
+    amounts = {name: test.cast("int") for name, test in tests.items()}
     counts = values.groupBy(*group).agg(
         F.count("*").alias("row_count"),
         F.max(F.length(text)).alias("longest_cell"),
         *(F.sum(amount).alias(name) for name, amount in {**amounts, **(also_sum or {})}.items()),
     )
+    standard_cells = (
+        F.when(inferred == "string", F.col("filled_cells"))
+        .when(inferred == "integer", F.col("count_cells"))
+        .when(inferred == "double", F.col("number_cells"))
+    )
+    verbatim = (F.col("unclean_cells") == 0) & standard_cells.eqNullSafe(F.col("filled_cells"))
     converted_cells = (
         F.when(inferred.isin("integer", "double"), F.col("number_cells"))
         .when(inferred == "timestamp", F.col("date_cells"))
@@ -69,7 +88,8 @@ def infer_types(
     return (
         counts.withColumn("inferred_type", _verdict())
         .withColumn("converted_cells", converted_cells)
-        .drop("flag_cells", "whole_cells")
+        .withColumn("verbatim", verbatim)
+        .drop("flag_cells", "whole_cells", "count_cells", "unclean_cells")
     )
 
 
@@ -99,6 +119,17 @@ def nulls_after_conversion(types: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _kind(text: str) -> Column:
+    """What a cleaned cell reads as. The kinds exclude each other, so one match ends the tests."""
+    return (
+        F.when(F.col(text) >= _AFTER_DIGITS, F.when(flag(text).isNull(), _OTHER).otherwise(_FLAG))
+        .when(moment(text).isNotNull(), _DATE)
+        .when(number(text).isNull(), _OTHER)
+        .when(whole(text).isNull(), _FRACTION)
+        .otherwise(_WHOLE)
+    )
+
+
 def _verdict() -> Column:
     needed = F.col("row_count") * CONVERSION_PERCENT
     numeric = F.col("number_cells") * 100 >= needed

@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from starlift.operators.incremental import first_deliveries
+from starlift.operators.inference import infer_types
 from starlift.operators.joins import lookup, narrowed
 from starlift.sources.tables import read_table
 from starlift.streaming.base import StreamJob
@@ -85,6 +87,28 @@ def test_repeated_offers_are_merged_before_they_are_sorted(spark, empty_data, no
     assert "HashAggregate" in plan(members).partition("Range (")[0].rpartition("Sort [")[2]
 
 
+@pytest.mark.parametrize(
+    "texts, expected",
+    [
+        (["0", "12", "7", None], ("integer", True)),
+        (["007", "12"], ("integer", False)),
+        (["+7", "-3", "1e3"], ("integer", False)),
+        ([".5", "9" * 19], ("double", True)),
+        (["1.5", "2", "3", "x"], ("double", False)),
+        (["2D", "VIP", None], ("string", True)),
+        (["a", "b "], ("string", False)),
+        (["a", "nan"], ("string", False)),
+        (["TRUE", "false"], ("flag", False)),
+        (["3/4/2024", "2024-04-03"], ("timestamp", False)),
+    ],
+)
+def test_only_columns_that_need_no_change_are_verbatim(spark, texts, expected):
+    cells = spark.range(1).select(
+        F.lit("fecha").alias("column_name"), F.explode(F.lit(texts)).alias("raw_text")
+    )
+    assert tuples_of(infer_types(cells, []), "inferred_type", "verbatim") == [expected]
+
+
 def test_a_shuffled_lookup_neither_copies_its_keys_nor_sorts_its_rows(spark, no_broadcast):
     rows = spark.range(100).selectExpr("int(nullif(id % 2, 0)) AS x", "'k' AS y")
     table = spark.range(2).selectExpr("nullif(id, 0) AS x", "'k' AS y", "id AS value")
