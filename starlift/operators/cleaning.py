@@ -11,6 +11,9 @@ from starlift.functions.headers import safe_names
 from starlift.functions.text import cleaned, dataset_of
 from starlift.operators.inference import SPARK_TYPES, converted, infer_types, long_cells
 
+_BUCKETS = 4096
+_ROWS_PER_TASK = 100_000
+
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Give every column a safe name. Follow with `drop_repeated_columns`, as names may meet."""
@@ -34,18 +37,32 @@ def drop_empty_rows(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
 def drop_repeated_rows(rows: DataFrame, same: Sequence[str], position: str) -> DataFrame:
     """Of the rows that agree on `same`, keep the one with the lowest `position`.
 
-    Adds `copies`, their number. Copies are merged before the shuffle, however many there are.
+    Adds `copies`, their number. The rows are counted first, by hash bucket, so that a task groups
+    a bounded number of them however large the input and its files are. Only the buckets that
+    copies overfill are merged before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*same, position)]
-    return (
-        rows.groupBy(*same)
-        .agg(
-            F.min(position).alias(position),
-            F.count(F.lit(1)).alias("copies"),
-            *(F.min_by(name, position).alias(name) for name in others),
+
+    def merged(part: DataFrame) -> DataFrame:
+        return (
+            part.groupBy(*same)
+            .agg(
+                F.min(position).alias(position),
+                F.count(F.lit(1)).alias("copies"),
+                *(F.min_by(name, position).alias(name) for name in others),
+            )
+            .select(*rows.columns, "copies")
         )
-        .select(*rows.columns, "copies")
-    )
+
+    bucket = F.pmod(F.xxhash64(*same), _BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    tasks = max(total // _ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    hot = [number for number, size in sizes.items() if size > total / _BUCKETS + _ROWS_PER_TASK]
+    if not hot:
+        return merged(rows.repartition(tasks, *same))
+    cold = rows.where(~bucket.isin(hot)).repartition(tasks, *same)
+    return merged(cold).union(merged(rows.where(bucket.isin(hot))))
 
 
 def clean_strings(rows: DataFrame, cells: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starlift.operators import cleaning
 from starlift.operators.incremental import first_deliveries
 from starlift.operators.inference import infer_types
 from starlift.operators.joins import lookup, narrowed
@@ -115,3 +116,11 @@ def test_a_shuffled_lookup_neither_copies_its_keys_nor_sorts_its_rows(spark, no_
     joined = lookup(rows, table, ["x", "y"])
     assert not re.search(r"struct\(|Sort", plan(joined))
     assert tuples_of(joined.groupBy("value").count()) == [(0, 50), (1, 50)]
+
+
+def test_a_task_groups_a_bounded_number_of_distinct_rows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "_ROWS_PER_TASK", 100, raising=False)
+    rows = spark.range(9000).selectExpr("id AS line_no", "IF(id < 6000, id div 2, NULL) AS cell")
+    kept = cleaning.drop_repeated_rows(rows, ["cell"], "line_no")
+    assert tuples_of(kept) == [*((2 * cell, cell, 2) for cell in range(3000)), (6000, None, 3000)]
+    assert max(size for _, size in tuples_of(kept.groupBy(F.spark_partition_id()).count())) <= 100
