@@ -18,7 +18,7 @@ from starlift.functions.cells import moment, whole
 from starlift.landing.cleaning import FileCleaner
 from starlift.operators.incremental import first_deliveries
 from starlift.operators.inference import SPARK_TYPES
-from starlift.operators.joins import lookup
+from starlift.operators.joins import fits_broadcast, lookup
 from starlift.schemas import FEED_IDS
 from starlift.sources.store import TableStore, Transaction, Write
 from starlift.warehouse.lookups import LOOKUPS
@@ -114,7 +114,8 @@ class FileStaging:
                 return []
             checked = files.where(F.isnotnull("pass_no"))
             with Scratch(self.store.spark) as scratch:
-                rows = scratch.keep(_with_ids(records(checked), dimensions))
+                rows = _with_ids(records(checked), dimensions, scratch)
+                rows = scratch.keep(rows.withColumn("key", _key()))
                 return self._write_new(change, checked, rows, last_pass + 1)
 
         direct, filtered, _ = side_by_side(
@@ -181,8 +182,8 @@ class FileStaging:
             in_pass = F.col("pass_no") == number
             tables = files.where(in_pass & has_key).select("staging_table", "key_set").distinct()
             known = self._staged_keys(tables, writes)
-            keyed = rows.where(in_pass & has_key).withColumn("key", _key())
-            new = first_deliveries(keyed, ["staging_table", "key"], "file_path", known).drop("key")
+            keyed = rows.where(in_pass & has_key)
+            new = first_deliveries(keyed, ["staging_table", "key"], "file_path", known)
             writes.append(_write(change, new.unionByName(rows.where(in_pass & ~has_key))))
         return writes
 
@@ -246,17 +247,20 @@ def _key() -> Column:
     return F.struct(*map(part, names))
 
 
-def _with_ids(records: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def _with_ids(
+    records: DataFrame, dimensions: Mapping[str, DataFrame], scratch: Scratch
+) -> DataFrame:
     """Put each record's `added_ids` into its cells.
 
     Files with and without a qualifier column share one join, to the union of both kinds of match.
     """
     wanted = F.size("added_ids") > 0
     names = dict.fromkeys(name for way in LOOKUPS for name in way.columns(qualified=True))
-    rows = named = records.where(wanted).withColumns(
+    named = records.where(wanted).withColumns(
         {name: _typed_cell(name) for name in names}
         | {f"has_{name}": F.map_contains_key("cells", name) for name in names}
     )
+    matches = {}
     for way in LOOKUPS:
         ids, on = way.oldest(dimensions, qualified=True), way.columns(qualified=True)
         if way.qualifier:
@@ -265,6 +269,12 @@ def _with_ids(records: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
             ids = ids.withColumn(marker, F.lit(True)).unionByName(
                 fallback, allowMissingColumns=True
             )
+        matches[way] = ids, on
+    # Each salted join counts its keys first, which would otherwise clean the files again.
+    if not all(fits_broadcast(ids) for ids, _ in matches.values()):
+        named = scratch.keep(named)
+    rows = named
+    for way, (ids, on) in matches.items():
         member = F.col(way.feed_id)
         same_load = member.added_at == F.col("etl_fecha_carga")
         too_new = same_load & (member.added_by >= F.col("file_path"))

@@ -1,22 +1,26 @@
 """The work that loads do on inputs too large to broadcast. All rows are made up for the tests."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from starlift.landing import staging
 from starlift.operators import cleaning
 from starlift.operators.incremental import first_deliveries
 from starlift.operators.inference import infer_types
 from starlift.operators.joins import lookup, narrowed
-from starlift.sources.tables import read_table
+from starlift.schemas import DIMENSION_TABLES
+from starlift.sources.tables import read_table, read_tables
 from starlift.streaming.base import StreamJob
 from starlift.streaming.replay import replay
 from starlift.warehouse.dimensions import THEATER
 from starlift.warehouse.feeds import typed_wide_sales
 from starlift.warehouse.lookups import LOOKUPS
+from starlift.workspace import Scratch
 from tests.support.compare import tuples_of
-from tests.support.rows import THEN
+from tests.support.rows import THEN, fact, write_star
 
 
 def plan(rows):
@@ -88,6 +92,26 @@ def test_repeated_offers_are_merged_before_they_are_sorted(spark, empty_data, no
     assert "HashAggregate" in plan(members).partition("Range (")[0].rpartition("Sort [")[2]
 
 
+def test_large_lookups_do_not_clean_the_records_again(spark, tmp_path, no_broadcast):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    records = spark.range(1, numPartitions=1).select(
+        F.lit("a.csv").alias("file_path"),
+        F.lit(datetime(2020, 1, 1)).cast("timestamp_ntz").alias("etl_fecha_carga"),
+        F.expr("map('numero_sala', '1') AS cells"),
+        F.lit(["id_sala"]).alias("added_ids"),
+    )
+    dimensions = read_tables(spark, write_star(tmp_path / "star", [fact(1)]), DIMENSION_TABLES)
+    with Scratch(spark) as scratch:
+        rows = staging._with_ids(records.mapInArrow(counted, records.schema), dimensions, scratch)
+        assert [row.cells for row in rows.collect()] == [{"numero_sala": "1", "id_sala": "1"}]
+    assert passes.value == 2  # One for the files with lookups, and one for the others.
+
+
 @pytest.mark.parametrize(
     "texts, expected",
     [
