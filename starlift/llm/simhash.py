@@ -58,8 +58,9 @@ def near_duplicate_groups(
         grouped = compacted(nodes.where(F.isnotnull("component") | (F.col("copies") > 1)))
         grouped = scratch.keep(grouped.withColumn("component", F.nvl("component", "fingerprint")))
         lowest = grouped.groupBy("component").agg(F.min("keeper").alias("keeper"))
-        keepers = lookup(grouped.select("fingerprint", "component"), lowest, ["component"])
-        keepers = materialized(compacted(keepers.drop("component")), "keepers")
+        members = grouped.select("fingerprint", "component")
+        keepers = lookup(members, lowest, ["component"], compact=True)
+        keepers = materialized(keepers.drop("component"), "keepers")
 
     keeper = F.coalesce("keeper", own)
     return lookup(prints, keepers, ["fingerprint"]).select(

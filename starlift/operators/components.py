@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             links, merged_into = side_by_side(
                 links.sparkSession,
                 partial(scratch.keep, remaining),
-                partial(scratch.keep, compacted(_follow(merged_into, leaders, "leader"))),
+                partial(scratch.keep, _follow(merged_into, leaders, "leader", compact=True)),
             )
         if links.isEmpty():
             break
@@ -49,9 +49,9 @@ def _leaders(links: DataFrame, attempt: int) -> DataFrame:
     return candidates.groupBy("node").agg(F.min_by("leader", order).alias("leader"))
 
 
-def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
+def _follow(rows: DataFrame, leaders: DataFrame, column: str, compact: bool = False) -> DataFrame:
     """Replace each node in `column` with its leader, if it has one."""
-    joined = lookup(rows, leaders.toDF(column, "_leader"), [column])
+    joined = lookup(rows, leaders.toDF(column, "_leader"), [column], compact=compact)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 

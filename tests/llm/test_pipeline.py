@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from starlift import workspace
 from starlift.llm import jobs
 from starlift.llm.packing import assemble_sequences
 from starlift.workspace import materialized
@@ -48,6 +49,33 @@ def test_the_last_stage_holds_the_tokens_of_every_sequence(spark, tmp_path):
         assert zlib.crc32(ids) == row.ids_crc32
 
 
+def merged_steps(node, merged=False):
+    """The steps of a plan that one task runs for several partitions in a row."""
+    name, children = node.nodeName(), node.children()
+    merged = name == "Coalesce" or merged and "Exchange" not in name
+    below = (merged_steps(children.apply(at), merged) for at in range(children.size()))
+    return set([name] if merged else []).union(*below)
+
+
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies]
+)
+def test_no_task_piles_up_the_hash_tables_of_many_partitions(
+    spark, tmp_path, no_broadcast, monkeypatch, stage
+):
+    steps, write = set(), workspace.written
+
+    def written(rows, path):
+        plan = rows._jdf.queryExecution().executedPlan()
+        steps.update(merged_steps(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan))
+        return write(rows, path)
+
+    monkeypatch.setattr(workspace, "written", written)
+    docs = documents(spark, [(doc_id, prose(doc_id % 3)) for doc_id in range(9)])
+    assert tuples_of(stage(spark, docs, str(tmp_path)), "doc_id") == [(0,), (1,), (2,)]
+    assert steps and "ShuffledHashJoin" not in steps
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -34,6 +34,19 @@ def test_typing_the_main_feed_needs_no_method_too_large_to_compile(spark, empty_
     assert 0 < max(sizes) <= 8000
 
 
+def test_a_compact_lookup_merges_many_partitions_in_little_memory(spark):
+    session = spark.newSession()
+    cores = session.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 40 * cores)
+    rows, table = session.range(20_000), session.range(10_000).withColumn("found", F.lit(1))
+    joined = lookup(rows, table, ["id"], compact=True).withColumn("task", F.spark_partition_id())
+    result = joined.toArrow()
+    assert (len(result), result["found"].null_count) == (20_000, 10_000)
+    assert len(result["task"].unique()) <= cores
+
+
 def test_deliveries_are_sorted_by_a_hash_before_their_keys(spark):
     rows = spark.createDataFrame([("b", "x"), ("a", "x"), ("b", None)], ["source_file", "key"])
     kept = first_deliveries(rows, ["key"])
