@@ -11,10 +11,10 @@ two-bit tag. The counts of keys tagged `EXACT` lie unquantized beside the filter
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -22,11 +22,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlift.llm.words import scrambled
+from starlift.llm.words import deflated, gathered, inflated, scrambled
 from starlift.workspace import materialized
 
 TAG_BITS = 2
 EXACT = 0
+# Keys outweigh the texts that they come from, so they are shuffled in this many parts, in turn.
+PASSES = 2
+
+_TAG_MASK = (1 << TAG_BITS) - 1
+# A task holds at most about this much of a filter that is not broadcast.
+_SECTION_BYTES = 32 << 20
+_SECTIONS_PER_CORE = 4
+# Questions are answered this many bytes at a time.
+_QUESTION_BYTES = 128 << 10
 
 # An insertion sets six bits of one 64-bit block. About one probe in 250 is a false positive.
 _BITS_PER_INSERTION = 16
@@ -41,43 +50,125 @@ _ESTIMATES = np.sqrt([0.0, *(2.0**level * (2.0 ** (level + 1) - 1) for level in
 
 @dataclass(frozen=True)
 class CountFilter:
-    """One shard or all shards, in memory."""
+    """The shards `held` of a filter with `n_shards`, in memory."""
 
+    held: range
+    n_shards: int
     blocks: np.ndarray
     exact_keys: np.ndarray
     exact_counts: np.ndarray
 
     @classmethod
-    def of(cls, shards: Iterable[Mapping[str, Any]], n_shards: int = 1) -> CountFilter:
+    def of(cls, shards: Iterable[Mapping[str, Any]], held: range, n_shards: int) -> CountFilter:
         """Load the rows of a `ShardedFilter` one by one, in any order."""
         blocks, keys, counts = None, bytearray(), bytearray()
         for shard in shards:
             own = np.frombuffer(shard["blocks"], np.uint64)
             if blocks is None:
-                blocks = np.empty((n_shards, len(own)), np.uint64)
-            blocks[shard["shard"] % n_shards] = own
+                blocks = np.empty((len(held), len(own)), np.uint64)
+            blocks[held.index(shard["shard"])] = own
             keys += shard["exact_keys"]
             counts += shard["exact_counts"]
         keys, counts = np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint64)
         counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))[keys.argsort()]
         keys.sort()
-        return cls(blocks, keys, counts)
+        return cls(held, n_shards, blocks, keys, counts)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, 0 for one that is absent."""
-        exact, counts = _is_exact(keys), np.zeros(len(keys))
-        counts[exact] = sorted_lookup(self.exact_keys, self.exact_counts, keys[exact])
+        return _counts(keys, self.readings(keys))
+
+    def readings(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each `EXACT` key and the level of each other, 0 for one that is absent."""
+        exact, readings = _is_exact(keys), np.zeros(len(keys), np.int64)
+        readings[exact] = sorted_lookup(self.exact_keys, self.exact_counts, keys[exact])
         present = np.flatnonzero(~exact)
-        keys = keys[present]
-        first = _first_blocks(keys, *self.blocks.shape)
-        for level, estimate in enumerate(_ESTIMATES[1:]):
+        keys, n_blocks = keys[present], self.blocks.shape[1]
+        shards = _shards_of(keys, self.n_shards) - self.held.start
+        first = shards * n_blocks + _first_blocks(keys, n_blocks)
+        for level in range(_LEVELS):
             bits = _bits(keys, level)
             found = np.flatnonzero(self.blocks.ravel()[level:].take(first) & bits == bits)
             if not found.size:
                 break
             present, keys, first = present.take(found), keys.take(found), first.take(found)
-            counts[present] = estimate
-        return counts
+            readings[present] = level + 1
+        return readings
+
+
+@dataclass(frozen=True)
+class Sections:
+    """How keys travel to a filter of `n_shards`, which is cut into sections of `width` shards.
+
+    A key travels as its place in the order of all possible keys by shard. Sorted, an asker's places
+    fall into one run per section, and the gaps between them are much shorter than keys. The same
+    keys always give the same runs, so the answers need not carry them back.
+    """
+
+    SCHEMA = "asker bigint, section bigint, gaps binary, tags binary"
+
+    n_shards: int
+    width: int
+
+    def questions(self, asker: int, keys: Iterable[np.ndarray], part: int) -> pa.Table:
+        """The distinct `keys` in a row per section, for the sections of one of the `PASSES`."""
+        in_part = np.arange(self.n_shards) // self.width % PASSES == part
+        places = self._distinct(
+            some.compress(in_part.take(_shards_of(some, self.n_shards))) for some in keys
+        )
+        cuts = self._starts()[self.width :: self.width] << np.uint64(TAG_BITS)
+        rows = []
+        for section, run in enumerate(np.split(places, places.searchsorted(cuts))):
+            if len(run):
+                # Keys that differ only in their tags share a gap. A further bit marks the first.
+                gaps = np.diff(run >> np.uint64(TAG_BITS), prepend=np.uint64(0))
+                tags = run.astype(np.uint8) & _TAG_MASK | (gaps > 0).view(np.uint8) << TAG_BITS
+                cells = {"gaps": deflated(gaps[gaps > 0]), "tags": deflated(tags)}
+                rows.append({"asker": asker, "section": section, **cells})
+        return pa.Table.from_pylist(rows)
+
+    def keys(self, question: Mapping[str, Any]) -> np.ndarray:
+        """The keys in one row of `questions`."""
+        tags, starts = inflated(question["tags"]), self._starts()
+        gaps = np.zeros(len(tags), np.uint64)
+        gaps[np.flatnonzero(tags > _TAG_MASK)] = inflated(question["gaps"])
+        places = gaps.cumsum()
+        shards = starts.searchsorted(places, "right") - 1
+        hashes = (places - starts[shards]) * np.uint64(self.n_shards) + shards.view(np.uint64)
+        return hashes << np.uint64(TAG_BITS) | tags & _TAG_MASK
+
+    def answered(
+        self, keys: Iterable[np.ndarray], answers: pa.Table
+    ) -> Callable[[np.ndarray], np.ndarray]:
+        """`CountFilter.counts` for any of `keys`, from the answers to all their `questions`."""
+        places = self._distinct(keys)
+        runs = answers.sort_by("section")["readings"].to_pylist()
+        readings = np.concatenate([inflated(run) for run in runs])
+        return lambda some: _counts(some, sorted_lookup(places, readings, self._places(some)))
+
+    def shards(self, section: int) -> range:
+        """The shards of one section."""
+        return range(self.n_shards)[section * self.width : (section + 1) * self.width]
+
+    def _starts(self) -> np.ndarray:
+        """How many possible hashes belong to the shards before each."""
+        each, extra = divmod(1 << 64 - TAG_BITS, self.n_shards)
+        shards = np.arange(self.n_shards, dtype=np.uint64)
+        return shards * np.uint64(each) + np.minimum(shards, extra)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        hashes = (keys >> np.uint64(TAG_BITS)).view(np.int64)
+        within = hashes // self.n_shards
+        places = self._starts().take(hashes - within * self.n_shards) + within.view(np.uint64)
+        return places << np.uint64(TAG_BITS) | keys & np.uint64(_TAG_MASK)
+
+    def _distinct(self, keys: Iterable[np.ndarray]) -> np.ndarray:
+        """The places of all these keys, in order and each once."""
+        places = np.concatenate([self._places(some) for some in keys])
+        places.sort()
+        first = np.ones(len(places), bool)
+        first[1:] = places[1:] != places[:-1]
+        return places[first]
 
 
 @dataclass(frozen=True)
@@ -98,68 +189,59 @@ class ShardedFilter:
         size = 8 * blocks + _EXACT_ENTRY_BYTES * n_exact
         n_shards = size // shard_bytes + 1
 
-        numbers = entries.sparkSession.range(n_shards).toDF("shard").groupBy("shard")
-        dealt = entries.withColumn("shard", _shard_of_key(n_shards)).groupBy("shard")
-        shards = numbers.cogroup(dealt).applyInArrow(
-            partial(_filled_shard, blocks // n_shards + 1),
-            "shard bigint, blocks binary, exact_keys binary, exact_counts binary",
-        )
-        return cls(materialized(shards, "filter"), n_shards, size)
+        numbers = entries.sparkSession.range(n_shards).toDF("shard")
+        dealt = entries.withColumn("shard", _shard_of_key(n_shards))
+
+        def filled(part: int) -> DataFrame:
+            in_part = F.col("shard") % PASSES == part
+            own, theirs = (rows.where(in_part).groupBy("shard") for rows in (numbers, dealt))
+            shards = own.cogroup(theirs).applyInArrow(
+                partial(_filled_shard, blocks // n_shards + 1),
+                "shard bigint, blocks binary, exact_keys binary, exact_counts binary",
+            )
+            return materialized(shards, "filter")
+
+        parts = map(filled, range(min(PASSES, n_shards)))
+        return cls(reduce(DataFrame.union, parts), n_shards, size)
 
     def load(self) -> CountFilter:
         """The whole filter. Check `size` first."""
-        return CountFilter.of(self.shards.toLocalIterator(), self.n_shards)
+        return CountFilter.of(self.shards.toLocalIterator(), range(self.n_shards), self.n_shards)
 
-    def answer(self, questions: DataFrame) -> DataFrame:
-        """The `counts` of the `keys` in each row of `Questions`, by sending it to its shard.
+    def sections(self) -> Sections:
+        """Sections that are small enough for a task, and many enough to keep every core busy."""
+        cores = self.shards.sparkSession.sparkContext.defaultParallelism
+        wanted = max(self.size // _SECTION_BYTES + 1, PASSES * _SECTIONS_PER_CORE * cores)
+        return Sections(self.n_shards, math.ceil(self.n_shards / wanted))
 
-        A task holds one shard at a time and lets the questions for it stream past.
+    def answer(self, sections: Sections, questions: DataFrame, part: int) -> DataFrame:
+        """The `readings` for each row of the `questions` of one pass, by sending it to its section.
+
+        A task holds one section at a time and lets the questions for it stream past.
         """
+        shards = self.shards.withColumn("section", F.floor(F.col("shard") / sections.width))
+        shards = shards.where(F.col("section") % PASSES == part)
+        schema = "asker bigint, section bigint, readings binary"
         return (
-            questions.unionByName(self.shards, allowMissingColumns=True)
-            .repartition("shard")
-            .sortWithinPartitions("shard", F.isnotnull("asker"))
-            .mapInArrow(_answers, "asker bigint, shard bigint, counts array<double>")
+            questions.unionByName(shards, allowMissingColumns=True)
+            .repartition("section")
+            .sortWithinPartitions("section", F.isnotnull("asker"))
+            .mapInArrow(partial(_answers, sections), schema)
         )
 
 
-class Questions:
-    """The distinct keys that one asker has for a `ShardedFilter`, in one row per shard.
-
-    The same keys always give the same rows, so the answers need not carry them back.
-    """
-
-    SCHEMA = "asker bigint, shard bigint, keys array<bigint>"
-
-    def __init__(self, keys: np.ndarray, n_shards: int):
-        keys = np.sort(keys)
-        self._keys = keys[np.append(True, keys[1:] != keys[:-1])]
-        self._shards = _shards_of(self._keys, n_shards).astype(np.min_scalar_type(n_shards))
-        self._by_shard = self._shards.argsort(kind="stable")
-
-    def rows(self, asker: pa.Scalar) -> pa.Table:
-        """What `ShardedFilter.answer` takes."""
-        sizes = np.bincount(self._shards)
-        shards = np.flatnonzero(sizes)
-        offsets = np.append(0, sizes[shards].cumsum())
-        keys = pa.ListArray.from_arrays(offsets, self._keys[self._by_shard].view(np.int64))
-        return pa.table({"asker": pa.repeat(asker, len(shards)), "shard": shards, "keys": keys})
-
-    def answered(self, answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
-        """`CountFilter.counts` for these keys, from the answers to all their `rows`."""
-        counts = np.empty(len(self._keys))
-        counts[self._by_shard] = answers.sort_by("shard")["counts"].combine_chunks().flatten()
-        return partial(sorted_lookup, self._keys, counts)
-
-
 def sorted_lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key among sorted `keys`, 0 for one that is absent."""
-    found = np.zeros(len(wanted))
+    found = np.zeros(len(wanted), values.dtype)
     if len(keys):
         # In order, each search mostly retraces the one before and stays in the processor's cache.
-        order = wanted.argsort()
-        at = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
-        found[order] = np.where(keys[at] == wanted[order], values[at], 0)
+        # A rough order will do, so the low bits carry the positions, which is faster than argsort.
+        low = np.uint64((1 << len(wanted).bit_length()) - 1)
+        positions = np.arange(len(wanted), dtype=np.uint64)
+        order = (np.sort(wanted & ~low | positions) & low).view(np.int64)
+        wanted = wanted.take(order)
+        at = keys.searchsorted(wanted)
+        found[order] = values.take(at, mode="clip") * (keys.take(at, mode="clip") == wanted)
     return found
 
 
@@ -168,18 +250,24 @@ def _shard_of_key(n_shards: int) -> Column:
 
 
 def _shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return (keys >> np.uint64(TAG_BITS)).view(np.int64) % n_shards
+    # Numpy divides several times as fast as it takes remainders.
+    hashes = (keys >> np.uint64(TAG_BITS)).view(np.int64)
+    return hashes - hashes // n_shards * n_shards
 
 
 def _is_exact(keys: np.ndarray) -> np.ndarray:
-    return keys & np.uint64((1 << TAG_BITS) - 1) == EXACT
+    return keys & np.uint64(_TAG_MASK) == EXACT
+
+
+def _counts(keys: np.ndarray, readings: np.ndarray) -> np.ndarray:
+    readings = readings.astype(np.int64, copy=False)
+    return np.where(_is_exact(keys), readings, _ESTIMATES.take(readings, mode="clip"))
 
 
-def _first_blocks(keys: np.ndarray, n_shards: int, n_blocks: int) -> np.ndarray:
-    """The block of each key's first level. The others follow it, so probing them is cheap."""
-    shard = _shards_of(keys, n_shards)
+def _first_blocks(keys: np.ndarray, n_blocks: int) -> np.ndarray:
+    """The block of each key's first level in its shard. The others follow, so probing is cheap."""
     within = (scrambled(keys) >> np.uint64(32)) * np.uint64(n_blocks - _LEVELS) >> np.uint64(32)
-    return shard * n_blocks + within.view(np.int64)
+    return within.view(np.int64)
 
 
 def _bits(keys: np.ndarray, level: int) -> np.ndarray:
@@ -192,7 +280,7 @@ def _bits(keys: np.ndarray, level: int) -> np.ndarray:
 def _filled_shard(n_blocks: int, number: pa.Table, entries: pa.Table) -> pa.Table:
     keys, counts = (entries[name].to_numpy().view(np.uint64) for name in ("key", "count"))
     exact, blocks = _is_exact(keys), np.zeros(n_blocks + _LEVELS, np.uint64)
-    rising, first = np.flatnonzero(~exact), _first_blocks(keys, 1, len(blocks))
+    rising, first = np.flatnonzero(~exact), _first_blocks(keys, len(blocks))
     for level in range(_LEVELS):
         rising = rising[counts[rising] >= 1 << level]
         np.bitwise_or.at(blocks, first[rising] + level, _bits(keys[rising], level))
@@ -201,16 +289,20 @@ def _filled_shard(n_blocks: int, number: pa.Table, entries: pa.Table) -> pa.Tabl
     return pa.table({"shard": number["shard"], **cells})
 
 
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard = None
-    for batch in batches:
-        starts = np.flatnonzero(batch["asker"].is_null().to_numpy(zero_copy_only=False)).tolist()
-        for start, end in pairwise([-1, *starts, len(batch)]):
-            if start >= 0:
-                shard = CountFilter.of(batch[start : start + 1].to_pylist())
-            asked = batch[start + 1 : end]
-            if len(asked):
-                found = shard.counts(asked["keys"].flatten().to_numpy().view(np.uint64))
-                offsets = asked["keys"].offsets.to_numpy()
-                counts = pa.ListArray.from_arrays(offsets - offsets[0], found)
-                yield asked.select(["asker", "shard"]).append_column("counts", counts)
+def _answers(sections: Sections, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def kind(row: pa.RecordBatch) -> tuple[int, bool]:
+        return row["section"][0].as_py(), row["asker"][0].is_valid
+
+    rows = (batch[at : at + 1] for batch in batches for at in range(len(batch)))
+    for (section, asking), run in groupby(rows, kind):
+        if not asking:
+            shards = (row.to_pylist()[0] for row in run)
+            held = CountFilter.of(shards, sections.shards(section), sections.n_shards)
+            continue
+        for asked in gathered(run, _QUESTION_BYTES):
+            keys = [sections.keys(question) for question in asked.to_pylist()]
+            cuts = np.cumsum([len(some) for some in keys])[:-1]
+            readings = np.split(held.readings(np.concatenate(keys)), cuts)
+            cells = pa.array([deflated(some) for some in readings])
+            answers = asked.select(["asker", "section"]).append_column("readings", cells)
+            yield from answers.combine_chunks().to_batches()

@@ -23,19 +23,31 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlift.llm.count_filter import EXACT, TAG_BITS, CountFilter, Questions, ShardedFilter
+from starlift.llm.count_filter import EXACT, PASSES, TAG_BITS, CountFilter, Sections, ShardedFilter
 from starlift.llm.rows import spread
-from starlift.llm.words import CHUNK_BYTES, Words, hashes_of, in_chunks, scrambled, sparingly
+from starlift.llm.words import (
+    CHUNK_BYTES,
+    Words,
+    deflated,
+    gathered,
+    hashes_of,
+    in_chunks,
+    inflated,
+    scrambled,
+    sparingly,
+)
+from starlift.operators.joins import task_slots
 from starlift.workspace import Scratch, materialized
 
 # What a key counts. `_OWN` is the count of a token or of a longer n-gram.
 _OWN, _TOTAL, _SUCCESSORS = 1, 2, 3
 _DISCOUNT = 0.75
-# Probes outweigh their texts, so only one of this many parts of them is on disk at a time.
-_PASSES = 4
+# This many bundles of texts share their probes, so a common n-gram is asked for only once.
+_BUNDLES_PER_ASKER = 8
 # No word holds white space, so none can be mistaken for the end.
 _END = "\n"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_BUNDLES = "doc_ids array<bigint>, hashes binary, codes binary, starts binary"
 
 
 @dataclass(frozen=True)
@@ -54,19 +66,37 @@ class _Tokens:
         codes = np.insert(codes, words.offsets[1:], len(distinct))
         return cls(hashes << np.uint64(TAG_BITS), codes, words.offsets[:-1] + np.arange(len(texts)))
 
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 2 on, the hashes of each token's history and of its n-gram.
-
-        The two differ by a short hash of the token, which is all that counting has to shuffle.
+    @classmethod
+    def of_bundles(cls, bundles: pa.Table) -> Iterator[_Tokens]:
+        """The tokens in each row of `_bundles`."""
+        for bundle in bundles.drop_columns("doc_ids").to_pylist():
+            codes, starts = (inflated(bundle[name]).astype(int) for name in ("codes", "starts"))
+            yield cls(np.frombuffer(bundle["hashes"], np.uint64), codes, starts)
+
+    def keys(self, order: int) -> np.ndarray:
+        """Every key whose count scoring may need."""
+        keys = [_tagged(self.distinct, tag) for tag in (EXACT, _OWN)]
+        for histories, _, grams in self.ngrams(order):
+            keys += [_tagged(histories, tag) for tag in (_TOTAL, _SUCCESSORS)]
+            keys.append(_tagged(grams, _OWN))
+        return np.concatenate(keys)
+
+    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from 2 on: hashed histories, each token's code into them, and its n-gram.
+
+        An n-gram differs from its history by a short hash of the token, so counting shuffles less.
         """
-        grams = self.distinct[self.codes]
-        endings = np.maximum(grams >> np.uint64(32), 1) << np.uint64(TAG_BITS)
+        shorter, codes = self.distinct, self.codes
+        endings = (np.maximum(shorter >> np.uint64(32), 1) << np.uint64(TAG_BITS)).take(codes)
         for length in range(2, order + 1):
-            histories = np.roll(grams, 1)
-            histories[self.starts] = length  # Stands for the start of a text.
-            histories = scrambled(histories) << np.uint64(TAG_BITS)
-            grams = histories ^ endings
-            yield histories, grams
+            # The last history stands for the start of a text.
+            histories = scrambled(np.append(shorter, np.uint64(length))) << np.uint64(TAG_BITS)
+            before = np.roll(codes, 1)
+            before[self.starts] = len(shorter)
+            grams = histories.take(before) ^ endings
+            yield histories, before, grams
+            if length < order:
+                codes, shorter = pd.factorize(grams)
 
 
 @dataclass(frozen=True)
@@ -78,15 +108,13 @@ class _Scorer:
     vocabulary: int
 
     def __call__(
-        self, docs: pa.RecordBatch, counts: Callable[[np.ndarray], np.ndarray]
+        self, doc_ids: pa.Array, tokens: _Tokens, counts: Callable[[np.ndarray], np.ndarray]
     ) -> pa.RecordBatch:
-        tokens = _Tokens.of(docs["text"])
         outcomes = self.train_tokens + self.vocabulary + 1
         exact = counts(_tagged(tokens.distinct, EXACT))[tokens.codes]
         own = np.minimum(counts(_tagged(tokens.distinct, _OWN)), self.train_tokens)[tokens.codes]
         chance = (own + 1) / outcomes
-        for histories, grams in tokens.ngrams(self.order):
-            codes, histories = pd.factorize(histories)
+        for histories, codes, grams in tokens.ngrams(self.order):
             total = counts(_tagged(histories, _TOTAL))[codes]
             successors = np.clip(counts(_tagged(histories, _SUCCESSORS))[codes], 1, total)
             # An n-gram is no more frequent than its parts, which rules out most false positives.
@@ -97,7 +125,7 @@ class _Scorer:
             np.divide(smoothed, total, out=chance, where=total > 0)
         return pa.record_batch(
             {
-                "doc_id": docs["doc_id"],
+                "doc_id": doc_ids,
                 "n_tokens": np.diff(tokens.starts, append=len(tokens.codes)),
                 "n_known": np.add.reduceat(exact > 0, tokens.starts, dtype=np.int64),
                 "base_score": np.add.reduceat(np.log10((exact + 1) / outcomes), tokens.starts),
@@ -120,13 +148,13 @@ class LanguageModel:
         """Count the n-grams of every whole `text`, repeated rows too. None is pruned.
 
         A null or empty text adds an end mark. Without any row, every token has probability 1.
+        `docs` are read more than once.
         """
         texts = spread(docs.select(F.col("text").cast("string")))
-        seen = texts.mapInArrow(partial(_ngrams, order), "history bigint, ending int, n bigint")
-        counted = seen.groupBy("history", "ending").agg(F.sum("n").alias("n"))
         is_token = F.pmod("key", 1 << TAG_BITS) == EXACT
         with Scratch(docs.sparkSession) as scratch, sparingly(docs.sparkSession):
-            entries = scratch.keep(_entries(counted))
+            parts = (_entries(_counted(texts, order, part)) for part in range(PASSES))
+            entries = reduce(DataFrame.union, map(scratch.keep, parts))
             sizes = entries.where(is_token).agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
             return cls(order, *sizes, ShardedFilter.build(entries, shard_bytes))
 
@@ -140,6 +168,7 @@ class LanguageModel:
 
         A filter of at most `max_broadcast_bytes` is broadcast, and every Python worker holds a
         copy. The probes of a larger one travel to its shards instead. The scores are the same.
+        That way needs the right to create a table in the session's catalog, and drops it at once.
         """
         docs = spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
         scorer = _Scorer(self.order, self.train_tokens, self.vocabulary)
@@ -152,29 +181,42 @@ class LanguageModel:
             return scores
 
         with Scratch(docs.sparkSession) as scratch, sparingly(docs.sparkSession):
-            bundles = scratch.keep(_bundled(docs))
-            parts = (bundles.where(F.col("asker") % _PASSES == part) for part in range(_PASSES))
-            scores = (_scored_by_asking(scorer, self.counts, part) for part in parts)
-            return reduce(DataFrame.union, [materialized(part, "scores") for part in scores])
+            asker = F.expr(f"monotonically_increasing_id() div {_BUNDLES_PER_ASKER}")
+            bundles = docs.mapInArrow(_bundles, _BUNDLES).withColumn("asker", asker)
+            bundles = scratch.keep_by(bundles, "asker", task_slots(docs.sparkSession))
+            return materialized(_scored_by_asking(scorer, self.counts, bundles, scratch), "scores")
 
 
 def _tagged(hashes: np.ndarray, tag: int) -> np.ndarray:
     return hashes | np.uint64(tag)
 
 
-def _ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(texts: DataFrame, order: int, part: int) -> DataFrame:
+    """The count `n` of each n-gram whose history belongs to one of the `PASSES`."""
+    seen = texts.mapInArrow(partial(_ngrams, order, part), "history bigint, ending int, n bigint")
+    return seen.groupBy("history", "ending").agg(F.sum("n").alias("n"))
+
+
+def _ngrams(order: int, part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of n-grams. A single token is its own `history`, with the `ending` 0."""
+
+    def in_part(histories: np.ndarray) -> np.ndarray:
+        return (histories >> np.uint64(TAG_BITS)) % PASSES == part
+
     names = ["history", "ending", "n"]
     for chunk in in_chunks(batches):
         tokens = _Tokens.of(chunk["text"])
-        singles, counts = tokens.distinct.view(np.int64), np.bincount(tokens.codes)
+        own = in_part(tokens.distinct)
+        singles, counts = tokens.distinct.view(np.int64)[own], np.bincount(tokens.codes)[own]
         yield pa.record_batch([singles, np.zeros(len(singles), np.int32), counts], names)
-        for histories, grams in tokens.ngrams(order):
+        for histories, codes, grams in tokens.ngrams(order):
+            own = np.flatnonzero(in_part(histories).take(codes))
+            codes = codes.take(own).astype(np.int64)
+            endings = (histories.take(codes) ^ grams.take(own)).view(np.int64) >> TAG_BITS
             # In runs, the histories all but vanish when the shuffle is compressed.
-            runs = histories.argsort()
-            endings = ((histories ^ grams) >> np.uint64(TAG_BITS)).astype(np.int32)
-            pairs = histories.view(np.int64).take(runs), endings.take(runs)
-            yield pa.record_batch([*pairs, np.ones(len(grams), np.int64)], names)
+            pairs, counts = np.unique(codes << 32 | endings, return_counts=True)
+            runs = histories.view(np.int64).take(pairs >> 32)
+            yield pa.record_batch([runs, pairs.astype(np.int32), counts], names)
 
 
 def _entries(counted: DataFrame) -> DataFrame:
@@ -202,35 +244,38 @@ def _scored_in_place(
     scorer: _Scorer, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
-        yield scorer(chunk, CountFilter(**shared.value).counts)
+        yield scorer(chunk["doc_id"], _Tokens.of(chunk["text"]), CountFilter(**shared.value).counts)
 
 
-def _bundled(docs: DataFrame) -> DataFrame:
-    """Deal the rows to askers of about a chunk each, which ask for a common n-gram only once."""
-    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 0
-    asker = F.pmod(F.xxhash64(F.monotonically_increasing_id()), size // CHUNK_BYTES + 1)
-    return docs.withColumn("asker", asker)
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids and tokens of a chunk or two of documents in each row."""
+    for docs in gathered(in_chunks(batches), CHUNK_BYTES):
+        tokens = _Tokens.of(docs["text"].combine_chunks())
+        doc_ids = pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"].combine_chunks())
+        cells = {"codes": [deflated(tokens.codes)], "starts": [deflated(tokens.starts)]}
+        yield pa.record_batch({"doc_ids": doc_ids, "hashes": [tokens.distinct.tobytes()], **cells})
 
 
-def _scored_by_asking(scorer: _Scorer, counts: ShardedFilter, bundles: DataFrame) -> DataFrame:
-    questions_of = partial(_questions, scorer.order, counts.n_shards)
+def _scored_by_asking(
+    scorer: _Scorer, counts: ShardedFilter, bundles: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Only questions, shards and answers are shuffled. The `bundles` stay in their buckets."""
+    sections = counts.sections()
 
-    def ask(docs: pa.Table) -> pa.Table:
-        return questions_of(docs).rows(docs["asker"][0])
+    def keys(own: pa.Table) -> Iterator[np.ndarray]:
+        return (tokens.keys(scorer.order) for tokens in _Tokens.of_bundles(own))
 
-    def scored(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        found = questions_of(docs).answered(answers)
-        batches = docs.combine_chunks().to_batches()
-        return pa.Table.from_batches([scorer(batch, found) for batch in batches])
+    def answered(part: int) -> DataFrame:
+        def ask(own: pa.Table) -> pa.Table:
+            return sections.questions(own["asker"][0].as_py(), keys(own), part)
 
-    answers = counts.answer(bundles.groupBy("asker").applyInArrow(ask, Questions.SCHEMA))
-    return bundles.groupBy("asker").cogroup(answers.groupBy("asker")).applyInArrow(scored, _SCORES)
+        questions = bundles.groupBy("asker").applyInArrow(ask, Sections.SCHEMA)
+        return scratch.keep(counts.answer(sections, questions, part))
 
+    def scored(own: pa.Table, answers: pa.Table) -> pa.Table:
+        found = sections.answered(keys(own), answers)
+        each = zip(own["doc_ids"], _Tokens.of_bundles(own))
+        return pa.Table.from_batches([scorer(ids.values, tokens, found) for ids, tokens in each])
 
-def _questions(order: int, n_shards: int, docs: pa.Table) -> Questions:
-    tokens = _Tokens.of(docs["text"].combine_chunks())
-    keys = [_tagged(tokens.distinct, tag) for tag in (EXACT, _OWN)]
-    for histories, grams in tokens.ngrams(order):
-        histories = pd.unique(histories)
-        keys += [_tagged(grams, _OWN), *(_tagged(histories, tag) for tag in (_TOTAL, _SUCCESSORS))]
-    return Questions(np.concatenate(keys), n_shards)
+    answers = reduce(DataFrame.union, map(answered, range(PASSES)))
+    return bundles.groupBy("asker").cogroup(answers.groupBy("asker")).applyInArrow(scored, _SCORES)

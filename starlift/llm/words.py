@@ -72,6 +72,39 @@ def places(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def deflated(values: np.ndarray) -> bytes:
+    """Unsigned integers, compressed one byte position at a time, so small ones take little room."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    sink = pa.BufferOutputStream()
+    sink.write(bytes([width]))
+    with pa.CompressedOutputStream(sink, "zstd") as stream:
+        for position in values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T:
+            stream.write(position.tobytes())
+            stream.flush()
+    return sink.getvalue().to_pybytes()
+
+
+def inflated(data: bytes) -> np.ndarray:
+    """The integers that were `deflated`, in the narrowest type that holds them."""
+    width, raw = data[0], pa.CompressedInputStream(pa.BufferReader(data[1:]), "zstd").read()
+    positions = np.frombuffer(raw, np.uint8).reshape(width, -1)
+    return np.stack(positions, axis=1).view(f"<u{width}").ravel()
+
+
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows, with batches joined until they have `size` bytes."""
+    held, filled = [], 0
+    for batch in batches:
+        held.append(batch)
+        filled += batch.nbytes
+        if filled >= size:
+            yield pa.Table.from_batches(held)
+            held, filled = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+    pa.default_memory_pool().release_unused()
+
+
 def in_chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

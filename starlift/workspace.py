@@ -53,6 +53,17 @@ class Tables:
         """Compute `rows` now."""
         return written(rows, f"{self._folder}/{uuid4().hex}")
 
+    def keep_by(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """`keep` the rows in buckets, so that grouping them by `key` shuffles none of them."""
+        spark, name = rows.sparkSession, f"starlift_{uuid4().hex}"
+        writer = rows.write.format("parquet").bucketBy(buckets, key)
+        writer.saveAsTable(name, path=f"{self._folder}/{name}")
+        try:
+            return spark.table(name)
+        finally:
+            # The table is external, so only its name goes. The scan knows its files and buckets.
+            spark.sql(f"DROP TABLE {name}")
+
     def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
         """`keep` the rows, and compute some aggregates of them on the way."""
         observation = Observation()

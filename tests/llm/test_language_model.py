@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starlift.llm import jobs
+from starlift import workspace
+from starlift.llm import count_filter, jobs
 from starlift.llm.count_filter import ShardedFilter
 from starlift.llm.language_model import LanguageModel
 from tests.llm.corpus import ODD_ROWS, documents, lowered, prose, words
@@ -91,6 +92,50 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
     assert_same_rows(model.score(docs, max_broadcast_bytes=0), rows_of(model.score(docs)))
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_asking_a_large_filter_shuffles_few_bytes_a_token(spark):
+    docs = documents(spark, [(seed, prose(seed, 1000)) for seed in range(60)])
+    model, tables = LanguageModel.fit(docs), spark.catalog.listTables()
+    before = shuffled_bytes(spark)
+    scores = model.score(docs, max_broadcast_bytes=0)
+    assert 0 < shuffled_bytes(spark) - before - model.counts.size < 8 * model.train_tokens
+    assert tuples_of(scores) == tuples_of(model.score(docs))
+    assert spark.catalog.listTables() == tables
+
+
+def test_fitting_shuffles_only_a_part_of_the_ngrams_at_a_time(spark, monkeypatch):
+    shuffles, write = [], workspace.written
+
+    def written(rows, path):
+        before = shuffled_bytes(spark)
+        scan = write(rows, path)
+        shuffles.append(shuffled_bytes(spark) - before)
+        return scan
+
+    monkeypatch.setattr(workspace, "written", written)
+    docs = documents(spark, [(seed, prose(seed, 1000)) for seed in range(60)])
+    LanguageModel.fit(docs, shard_bytes=10_000)
+    assert max(shuffles) < 0.4 * sum(shuffles)
+
+
+@pytest.mark.parametrize(("n_shards", "width"), [(1, 1), (7, 3), (1000, 32)])
+def test_each_key_reaches_the_section_of_its_shard_once(n_shards, width):
+    drawn = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64).tolist()
+    keys = [*drawn, *drawn[:99], *range(40), *range(2**64 - 40, 2**64)]
+    sections, arrived = count_filter.Sections(n_shards, width), []
+    for part in range(count_filter.PASSES):
+        for question in sections.questions(0, [np.array(keys, np.uint64)], part).to_pylist():
+            asked, shards = sections.keys(question), sections.shards(question["section"])
+            assert all((key >> 2) % n_shards in shards for key in asked.tolist())
+            arrived += asked.tolist()
+    assert sorted(arrived) == sorted(set(keys))
+
+
 def test_the_filter_never_underestimates_and_rarely_overestimates(spark):
     chance = np.random.default_rng(0)
     keys = chance.integers(-(2**63), 2**63 - 1, 40_000) | 1
